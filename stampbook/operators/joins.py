@@ -81,6 +81,8 @@ class Lookup:
         limit = facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         if self.size_bytes <= int(limit):
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
+        if facts.isStreaming:
+            return facts.join(self.rows, list(self.keys), how)
         return salted_join(facts, self.rows, self.keys, how)
 
 

@@ -12,6 +12,7 @@ from stampbook.functions.numbers import (
     is_malformed_card,
     number,
     or_zero,
+    total,
     whole_number,
 )
 from stampbook.functions.text import is_one_of, strip
@@ -50,6 +51,19 @@ def once_each(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return transactions.select("transaction_id", *columns).distinct()
 
 
+def terminal_totals(txn: DataFrame) -> DataFrame:
+    """The `purchases`, `amount` and `last_day` of each stripped terminal id, null included."""
+    return (
+        once_each(purchases(txn), "terminal_id", "total_txn_value", "partition_dt")
+        .groupBy("terminal_id")
+        .agg(
+            F.count("*").alias("purchases"),
+            total("total_txn_value").alias("amount"),
+            F.max("partition_dt").alias("last_day"),
+        )
+    )
+
+
 def header_points() -> Column:
     return or_zero("std_points_value") + or_zero("bonus_points_value")
 

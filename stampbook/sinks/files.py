@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from stampbook.functions.escaping import escaped_header, escaped_record
 from stampbook.sources.delimited import QUOTED_DIALECT
-from stampbook.sources.files import table_suffix
+from stampbook.sources.files import read_parquet_if_present, table_suffix
 
 # Gzipped and multi-line CSV cannot be split by a reader, so files are kept small.
 RECORDS_PER_FILE = 200_000
@@ -27,24 +27,25 @@ def write_table(rows: DataFrame, target: str, *, quoted: bool = False) -> None:
 
 
 def write_parquet(
-    rows: DataFrame,
-    target: str,
-    *,
-    partition_by: Sequence[str] = (),
-    compression: str | None = None,
-    keep_other_partitions: bool = False,
+    rows: DataFrame, target: str, *, partition_by: Sequence[str] = (), compression: str = "snappy"
 ) -> DataFrame:
-    """Write Parquet and return the stored table.
-
-    Partitioned output is rebalanced first: a small partition gets one file and a large one is
-    split over several tasks. `keep_other_partitions` replaces only the partitions in `rows`.
-    """
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    scope = "dynamic" if keep_other_partitions else "static"
-    balanced.write.option("partitionOverwriteMode", scope).parquet(
-        target, mode="overwrite", partitionBy=list(partition_by), compression=compression
+    """Write Parquet, optionally with a folder per partition, and return the stored table."""
+    writer = _partitioned_writer(rows, partition_by) if partition_by else rows.write
+    writer.option("partitionOverwriteMode", "static").parquet(
+        target, mode="overwrite", compression=compression
     )
-    return rows.sparkSession.read.schema(rows.schema).parquet(target).to(rows.schema.toNullable())
+    return read_parquet_if_present(rows.sparkSession, target, rows.schema)
+
+
+def replace_partitions(rows: DataFrame, target: str, partition_by: Sequence[str]) -> None:
+    """Replace the Parquet partitions that occur in `rows`, and leave the others alone."""
+    writer = _partitioned_writer(rows, partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(target, mode="overwrite")
+
+
+def _partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Rebalancing gives a small partition one file and splits a large one over several tasks."""
+    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
 
 
 def write_quoted_csv(rows: DataFrame, target: str, *, compression: str = "none") -> None:

@@ -19,6 +19,12 @@ from stampbook.storage import FileStore
 _FINISHED = re.compile(r"(?P<path>.*/(?P<kind>full|changes)-(?P<version>[0-9]+))/_SUCCESS")
 
 
+def write_with_marker(rows: DataFrame, folder: str) -> None:
+    """Write Parquet over any unfinished attempt, and a `_SUCCESS` file once it is complete."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(folder, mode="overwrite")
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
     """The table is its latest `full-N` folder, merged with the `changes-N` folders after it.
@@ -46,20 +52,17 @@ class IncrementalTable:
         rows = self._stored(folders)
         return self._merged(rows) if len(folders) > 1 else rows
 
-    def commit(self, rows: DataFrame, version: int) -> None:
-        """Apply a batch. Numbers must rise; one that the table has already reached is ignored."""
+    def commit(self, rows: DataFrame, version: int) -> bool:
+        """Apply a batch and return True, unless the table has already reached its number."""
         folders = self._folders()
         if folders and version <= int(folders[-1]["version"]):
-            return
+            return False
         compact = self.merge is not None and len(folders) >= self.compact_after
         if compact:
             rows = self._stored(folders).unionByName(rows)
         kind = "full" if compact or not folders else "changes"
-        (
-            self._merged(rows)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(f"{self.path}/{kind}-{version}", mode="overwrite")
-        )
+        write_with_marker(self._merged(rows), f"{self.path}/{kind}-{version}")
+        return True
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows if self.merge is None else self.merge(rows).select(*rows.columns)

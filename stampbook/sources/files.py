@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stampbook.functions import column_named
 from stampbook.sources.delimited import read_escaped_csv, read_quoted_csv
+from stampbook.storage import FileStore
 
 TABLE_SUFFIXES = (".csv", ".csv.gz", ".parquet")
 
@@ -28,6 +30,15 @@ def read_table(
     return (read_quoted_csv if quoted else read_escaped_csv)(spark, path, schema)
 
 
+def read_parquet_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The columns of `schema` in its order, and no rows if nothing has been written yet."""
+    reader = spark.read.schema(schema)
+    empty = reader.parquet()
+    if not FileStore(spark, path).exists(path):
+        return empty
+    return reader.parquet(path).select(*map(column_named, empty.columns))
+
+
 def read_dated_parquet(
     spark: SparkSession,
     root: str,
