@@ -15,3 +15,6 @@ PURCHASE_CODES = (SHOP_PURCHASE, ONLINE_PURCHASE)
 
 # Tills that stand in no outlet: VIRT01 to VIRT10.
 VIRTUAL_TERMINALS = tuple(f"VIRT{number:02d}" for number in range(1, 11))
+
+# Cards that tills swipe for walk-in customers.
+HOUSE_CARDS = (9910000000000001,)

@@ -50,7 +50,7 @@ def expand(query: str) -> str:
     used = {}
 
     def include(text: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+        for name in re.findall(r"(?i)\b(?:FROM|JOIN)\s+(\w+)", text):
             if name in shared and name not in used:
                 include(shared[name])
                 used[name] = f"{name} AS (\n{shared[name]})"

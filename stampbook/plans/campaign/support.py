@@ -20,7 +20,12 @@ from stampbook.plans.campaign.rules import (
     read_qualifying,
 )
 from stampbook.plans.transactions import is_purchase, with_clean_keys
+from stampbook.sinks.deliveries import write_daily_files
+from stampbook.sources.delimited import read_escaped_csv
 from stampbook.sources.warehouse import Warehouse
+from stampbook.storage import scratch_path
+
+REMINDER_FILE_NAME = "reminders.csv"
 
 
 def campaign_rejection_reasons(
@@ -119,3 +124,18 @@ def campaign_reminder_list(
         .join(rewarded, "card_no", "left_anti")
         .select("card_no", "closes_on", days_left, "mobile")
     )
+
+
+def deliver_reminders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_day: date = RUN_DAY,
+    rules: CampaignRules = DEFAULT_RULES,
+    target: str | None = None,
+) -> DataFrame:
+    """Deliver the reminder list as `<target>/<run day>/reminders.csv`; return the file's rows."""
+    reminders = campaign_reminder_list(spark, data_dir, run_day=run_day, rules=rules)
+    target = target or scratch_path(spark, "campaign")
+    files = write_daily_files(reminders, F.lit(run_day), run_day, run_day, target, REMINDER_FILE_NAME)
+    return read_escaped_csv(spark, files, reminders.schema)

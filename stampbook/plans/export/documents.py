@@ -1,5 +1,6 @@
 """Nesting purchases into documents, and rendering those in the receiver's columns."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from stampbook.operators.joins import Lookup
 from stampbook.plans.export.dimensions import Dimensions
 from stampbook.plans.transactions import is_purchase, purchases, typed_line_columns
 from stampbook.sinks.rejects import Rejects
-from stampbook.sources.warehouse import Warehouse
+from stampbook.sources.warehouse import Warehouse, within_ids
 
 # What the receiver calls this feed and the system that sends it.
 FEED = "issue"
@@ -38,6 +39,16 @@ EXPORT_SCHEMA = (
     .add("longitude", "double")
 )
 
+# The header fields that are exported, and the receiver's names for them.
+HEADER_NAMES = {
+    "card_no": "cardId",
+    "total_txn_value": "amount",
+    "transaction_date": "issuedAt",
+    "merch_ref": "merchantReference",
+    "form_of_pmt": "paymentMode",
+    "terminal_id": "terminalId",
+}
+
 # The columns of the export that hold JSON, and what is in them.
 JSON_COLUMNS = {
     "user": "struct<id: string, type: string>",
@@ -94,70 +105,63 @@ def checked_export(
     return render(nest(txn, warehouse.read("txn_detail"), dimensions))
 
 
-def within_ids(rows: DataFrame, from_id: int | None, before_id: int | None) -> DataFrame:
-    """The rows of a half-open range of transaction ids. None leaves that side open."""
-    if from_id is not None:
-        rows = rows.where(F.col("transaction_id") >= from_id)
-    if before_id is not None:
-        rows = rows.where(F.col("transaction_id") < before_id)
-    return rows
-
-
 def nest(txn: DataFrame, txn_detail: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One row per purchase in `txn`: its header, its `places` and the four nested columns.
+    """The `purchase_headers` of `txn` with the four nested columns.
 
     The receiver gets an item once for each copy of the header and each match in a lookup, and a
     purchase without lines gets an item of defaults. Items are sorted, so reruns are identical.
     """
-    bought = purchases(txn)
-    with_users = dimensions.by_card.attach(bought)
-    details = [F.first(name).alias(name) for name in with_users.columns if name != "transaction_id"]
-    headers = with_users.groupBy("transaction_id").agg(F.count("*").alias("copies"), *details)
-    baskets = basket_items(lines_of(bought, txn_detail), dimensions.by_group)
-
-    nothing = F.lit(None).cast("double")
-    no_code = nothing.cast("bigint")
-    default_item = line_item(nothing, no_code, nothing, nothing, no_code, nothing)
-    items = F.coalesce("items", F.array(default_item))
+    baskets = basket_items(lines_of(purchases(txn), txn_detail), dimensions.by_group)
+    items = F.coalesce("items", F.array(line_item(lambda _: F.lit(None))))
     repeats = F.col("copies") * _matches("contact_matches") * _matches("outlet_matches")
     repeated = F.flatten(F.transform(items, lambda item: F.array_repeat(item, repeats.cast("int"))))
-    no_user = F.struct(F.lit("").alias("id"), F.lit("").alias("type"))
-    nested = {
-        "user": F.coalesce("user", no_user),
-        "gateway": gateway(F.col("transaction_id")),
-        "points": points_pair(F.col("std_points_value"), F.col("bonus_points_value")),
-        "products": F.when(repeats == 1, items).otherwise(repeated),
-    }
+    products = F.when(repeats == 1, items).otherwise(repeated)
     return (
-        dimensions.by_terminal.attach(headers)
+        purchase_headers(txn, dimensions)
         .join(baskets, "transaction_id", "left")
-        .withColumns(nested)
-        .select(*bought.columns, "places", *nested)
+        .withColumns(header_structs() | {"products": products})
+        .drop("items")
     )
 
 
 def render(documents: DataFrame) -> DataFrame:
     """One row of `EXPORT_SCHEMA` per document and place, then `transaction_id` and the load day."""
-    place = F.col("place")
-    columns = {
-        "cardId": F.col("card_no"),
-        "amount": F.col("total_txn_value"),
-        "issuedAt": F.col("transaction_date"),
-        "merchantReference": strip("merch_ref"),
-        "partner": F.coalesce(place["participant_name"], F.lit("")),
-        "paymentMode": strip("form_of_pmt"),
-        "terminalId": F.col("terminal_id"),
+    computed = {
+        "merchantReference": strip("merchantReference"),
+        "paymentMode": strip("paymentMode"),
+        "partner": F.coalesce("place.participant_name", F.lit("")),
         "type": F.lit(FEED),
-        "latitude": or_zero(place["latitude"]),
-        "longitude": or_zero(place["longitude"]),
+        "latitude": or_zero("place.latitude"),
+        "longitude": or_zero("place.longitude"),
         **{name: escape_quotes(json_text(name)) for name in JSON_COLUMNS},
     }
-    in_order = [columns[name].alias(name) for name in EXPORT_SCHEMA.names]
-    return documents.withColumn("place", F.explode_outer("places")).select(
-        *in_order, "transaction_id", "partition_dt"
+    return (
+        documents.withColumn("place", F.explode_outer("places"))
+        .withColumnsRenamed(HEADER_NAMES)
+        .withColumns(computed)
+        .select(*EXPORT_SCHEMA.names, "transaction_id", "partition_dt")
     )
 
 
+def purchase_headers(txn: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """One row per purchase, with its number of `copies` and its card's and terminal's lookups."""
+    with_users = dimensions.by_card.attach(purchases(txn))
+    details = [F.first(name).alias(name) for name in with_users.columns if name != "transaction_id"]
+    headers = with_users.groupBy("transaction_id").agg(F.count("*").alias("copies"), *details)
+    return dimensions.by_terminal.attach(headers)
+
+
+def header_structs() -> dict[str, Column]:
+    """The nested columns that need no lines. Points are the header's own and never summed."""
+    no_user = F.struct(F.lit("").alias("id"), F.lit("").alias("type"))
+    transaction_id = F.col("transaction_id").cast("string").alias("transactionId")
+    return {
+        "user": F.coalesce("user", no_user),
+        "gateway": F.struct(F.lit(GATEWAY_ID).alias("id"), transaction_id),
+        "points": _points(F.col("std_points_value"), F.col("bonus_points_value")),
+    }
+
+
 def lines_of(headers: DataFrame, txn_detail: DataFrame) -> DataFrame:
     """The lines that belong to `headers`.
 
@@ -174,8 +178,7 @@ def lines_of(headers: DataFrame, txn_detail: DataFrame) -> DataFrame:
 
 def basket_items(txn_detail: DataFrame, groups: Lookup) -> DataFrame:
     """The sorted `items` of each transaction. Identical lines all count."""
-    fields = ("value", "group_code", "std_pts", "bonus_pts", "product_code", "qty")
-    copies = F.array_repeat(line_item(*map(F.col, fields)), _matches("group_matches").cast("int"))
+    copies = F.array_repeat(line_item(), _matches("group_matches").cast("int"))
     return (
         groups.attach(txn_detail.withColumns(typed_line_columns()))
         .select("transaction_id", F.explode(copies).alias("item"))
@@ -184,27 +187,21 @@ def basket_items(txn_detail: DataFrame, groups: Lookup) -> DataFrame:
     )
 
 
-def line_item(
-    amount: Column, group: Column, standard: Column, bonus: Column, product: Column, qty: Column
-) -> Column:
+def line_item(field: Callable[[str], Column] = F.col) -> Column:
+    """A typed line, whose values `field` gives by name, as an item with defaults for nulls."""
     return F.struct(
-        or_zero(amount).alias("amount"),
-        code_text(group).alias("categoryCode"),
-        points_pair(standard, bonus).alias("points"),
-        or_zero(product).alias("productCode"),
-        or_zero(qty).alias("quantity"),
+        or_zero(field("value")).alias("amount"),
+        code_text(field("group_code")).alias("categoryCode"),
+        _points(field("std_pts"), field("bonus_pts")).alias("points"),
+        or_zero(field("product_code")).alias("productCode"),
+        or_zero(field("qty")).alias("quantity"),
     )
 
 
-def points_pair(standard: Column, bonus: Column) -> Column:
+def _points(standard: Column, bonus: Column) -> Column:
     return F.struct(or_zero(standard).alias("standard"), or_zero(bonus).alias("bonus"))
 
 
-def gateway(transaction_id: Column) -> Column:
-    text = transaction_id.cast("string")
-    return F.struct(F.lit(GATEWAY_ID).alias("id"), text.alias("transactionId"))
-
-
 def _matches(count: str) -> Column:
     """A row without a match in a lookup still counts once."""
     return F.coalesce(count, F.lit(1))

@@ -1,5 +1,6 @@
 """Rules that flag single purchases or days. No card is exempt, however many rows it has."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,10 @@ from stampbook.plans.merchants.sites import position_lookup, site_lookup
 from stampbook.plans.transactions import card_purchases, once_each, purchases
 from stampbook.sources.warehouse import Warehouse
 
+# Below this amount, rounding the points distorts a purchase's rate.
+MIN_RATED_AMOUNT = 10.0
+INFLATION_FACTOR = 4.0
+
 
 def card_velocity_alerts(
     spark: SparkSession, data_dir: str, *, min_swipes: int = 5, within_seconds: int = 3600
@@ -97,18 +102,29 @@ def points_rate_anomalies(
     data_dir: str,
     *,
     snapshot_day: date = RUN_DAY,
-    min_amount: float = 10.0,
-    factor: float = 4.0,
+    min_amount: float = MIN_RATED_AMOUNT,
+    factor: float = INFLATION_FACTOR,
 ) -> DataFrame:
-    """Flag purchases that earned far more points per unit paid than their partner's exact median.
-
-    Small purchases are left out, because rounding the points distorts their rate.
-    """
+    """Flag purchases that earned far more points per unit paid than is usual at their partner."""
     warehouse = Warehouse(spark, data_dir)
     sites = site_lookup(warehouse, snapshot_day)
+    return inflated_purchases(warehouse.read("txn"), sites, min_amount, factor)
+
+
+def inflated_purchases(
+    txn: DataFrame,
+    sites: Lookup,
+    min_amount: float = MIN_RATED_AMOUNT,
+    factor: float = INFLATION_FACTOR,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The purchases whose `rate` exceeds `factor` times their partner's exact median rate.
+
+    `keep` names further header columns to return.
+    """
     has_rate = (F.col("total_txn_value") >= min_amount) & F.isnotnull("std_points_value")
-    sited = sites.attach(purchases(warehouse.read("txn").where(has_rate)), "inner")
-    rated = once_each(sited, "partner_id", "total_txn_value", "std_points_value").withColumn(
+    sited = sites.attach(purchases(txn.where(has_rate)), "inner")
+    rated = once_each(sited, *keep, "partner_id", "total_txn_value", "std_points_value").withColumn(
         "rate", F.try_divide("std_points_value", "total_txn_value")
     )
     usual = values_at_ranks(rated, ["partner_id"], "rate", {"usual_rate": lower_middle_rank})

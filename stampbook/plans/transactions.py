@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stampbook.defaults import PURCHASE_CODES
+from stampbook.defaults import ONLINE_PURCHASE, PURCHASE_CODES
 from stampbook.functions import ColumnOrName
 from stampbook.functions.numbers import (
     card_number,
@@ -51,6 +51,17 @@ def once_each(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return transactions.select("transaction_id", *columns).distinct()
 
 
+def card_spending(txn: DataFrame, type_codes: Iterable[str] = PURCHASE_CODES) -> DataFrame:
+    """Each purchase with a card once, with a `spend` of at least 0 and an `online` of 0 or 1."""
+    return once_each(
+        card_purchases(txn, type_codes),
+        "card_no",
+        "partition_dt",
+        F.greatest("total_txn_value", F.lit(0.0)).alias("spend"),
+        is_purchase([ONLINE_PURCHASE]).cast("int").alias("online"),
+    )
+
+
 def terminal_totals(txn: DataFrame) -> DataFrame:
     """The `purchases`, `amount` and `last_day` of each stripped terminal id, null included."""
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stampbook.functions import ColumnOrName, as_column
 from stampbook.functions.escaping import escaped_header, escaped_record
 from stampbook.functions.numbers import floor_divide
 from stampbook.operators.calendar import calendar
@@ -29,11 +30,11 @@ def dated_folder(root: str, day: date) -> str:
 
 
 def write_daily_files(
-    rows: DataFrame, day: str, first_day: date, last_day: date, target: str, file_name: str
+    rows: DataFrame, day: ColumnOrName, first_day: date, last_day: date, target: str, file_name: str
 ) -> list[str]:
     """Write one file `<target>/<day>/<file_name>` for each day of a range; return their paths.
 
-    `day` names the column that holds a row's day. A day without rows gets the header alone.
+    `day` gives each row's day. A day without rows gets the header alone.
     Each file takes the place of its earlier edition once all are written; nothing else in the
     target is touched. One task writes a day, so this suits lists and not whole fact tables.
     """
@@ -42,7 +43,7 @@ def write_daily_files(
         "_day", F.lit(False).alias("_is_record"), F.lit(escaped_header(rows.schema)).alias("text")
     )
     records = rows.select(
-        F.col(day).cast("date").alias("_day"), F.lit(True), escaped_record(rows.schema)
+        as_column(day).cast("date").alias("_day"), F.lit(True), escaped_record(rows.schema)
     ).where(F.col("_day").between(first_day, last_day))
     lines = headers.union(records).repartition("_day").sortWithinPartitions(*headers.columns)
 
