@@ -12,7 +12,9 @@ TOLERANCE = 0.01
 
 def with_segments(points: DataFrame, count: int, max_passes: int = 30) -> DataFrame:
     """Add `segment`, the number of the learned centre that is nearest to `features`."""
-    if points.isEmpty():
+    lowest, highest = points.agg(*[end(F.xxhash64("features")) for end in (F.min, F.max)]).first()
+    # MLlib needs at least two different points.
+    if lowest == highest:
         return points.withColumn("segment", F.lit(0))
     learner = KMeans(k=count, predictionCol="segment", maxIter=max_passes, tol=TOLERANCE, seed=SEED)
     return learner.fit(points).transform(points)

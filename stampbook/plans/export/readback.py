@@ -15,6 +15,12 @@ from stampbook.sinks.rejects import Rejects
 from stampbook.sources.delimited import read_escaped_records, typed_fields
 from stampbook.storage import materialize, scratch_path
 
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "junk",
+}
+
 
 def export_readback(
     spark: SparkSession,
@@ -41,24 +47,35 @@ def read_export(spark: SparkSession, path: str, rejects: Rejects) -> DataFrame:
 
     A record must have all 14 fields and valid JSON. Others are set aside with their `problem`.
     """
-    bad_json = reduce(operator.or_, [F.isnull(F.try_parse_json(name)) for name in JSON_COLUMNS])
+    bad_json = reduce(operator.or_, map(F.isnull, JSON_COLUMNS))
     problem = F.when(F.size("fields") != len(EXPORT_SCHEMA), "field_count").when(bad_json, "json")
     checked = materialize(
         read_escaped_records(spark, path)
         .withColumn("fields", split_fields("record"))
         .select("*", *typed_fields("fields", EXPORT_SCHEMA))
-        .withColumns({name: unescape_quotes(name) for name in JSON_COLUMNS})
+        .transform(_with_parsed_json)
         .withColumn("problem", problem)
         .withColumn("record", F.when(F.isnotnull("problem"), F.col("record")))
         .drop("fields")
     )
     unreadable = checked.where(F.isnotnull("problem")).select("file_path", "problem", "record")
     rejects.quarantine("unreadable_records", unreadable)
-    return (
-        checked.where(F.isnull("problem"))
-        .select(*EXPORT_SCHEMA.names)
-        .withColumns({name: F.from_json(name, shape) for name, shape in JSON_COLUMNS.items()})
-    )
+    return checked.where(F.isnull("problem")).select(*EXPORT_SCHEMA.names)
+
+
+def _with_parsed_json(records: DataFrame) -> DataFrame:
+    """Replace each JSON column by its value, or by null unless all of it has the right shape.
+
+    Spark's parser ignores what follows a complete value, so each cell is parsed inside an object
+    whose last field shows that the end was reached.
+    """
+    parsed, values = {}, {}
+    for name, shape in JSON_COLUMNS.items():
+        wrapped = F.concat(F.lit('{"value":'), unescape_quotes(name), F.lit(',"ended":true}'))
+        parsed[name] = F.from_json(wrapped, f"value {shape}, ended boolean, junk string", STRICT_JSON)
+        cell = F.col(name)
+        values[name] = F.when(cell["ended"] & F.isnull(cell["junk"]), cell["value"])
+    return records.withColumns(parsed).withColumns(values)
 
 
 def line_items(export: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ class FileStore:
     def publish(self, written: str, name: str) -> None:
         """Give a freshly written file its final name, taking the place of an earlier edition."""
         source, target = self._path(written), self._path(name)
-        if self._fs.isFile(target) and self._fs.getScheme() != "file":
+        if self._fs.isFile(target):
             options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
             options[0] = self._hadoop.Options.Rename.OVERWRITE
             context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)

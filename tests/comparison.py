@@ -1,6 +1,8 @@
 """Comparing a job's result with what DuckDB computes from the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,6 +46,12 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _in_order(rows: DataFrame | list) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [None if isinstance(value, float) else (value,) for value in row]
