@@ -44,7 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the warehouse tables")
         command.add_argument(
@@ -55,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _options_of(job):
             if dataclasses.is_dataclass(option.default):
                 for field in dataclasses.fields(option.default):
-                    _add_option(command, field.name, field.type, getattr(option.default, field.name))
+                    default = getattr(option.default, field.name)
+                    _add_option(command, field.name, field.type, default)
             else:
                 _add_option(command, option.name, option.annotation, option.default)
     return parser

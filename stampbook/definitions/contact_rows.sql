@@ -2,6 +2,7 @@
 SELECT *,
        CARD(card_no) AS card,
        coalesce(STRIP(email), STRIP(mobile)) AS user_id,
-       CASE WHEN email IS NOT NULL THEN 'email' WHEN mobile IS NOT NULL THEN 'mobile' END AS user_type
+       CASE WHEN email IS NOT NULL THEN 'email' WHEN mobile IS NOT NULL THEN 'mobile' END
+           AS user_type
 FROM contacts
 WHERE CARD(card_no) IS NOT NULL

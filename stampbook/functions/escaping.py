@@ -5,8 +5,6 @@ JSON cells carry a backslash before each double quote, which reaches the file as
 Spark's CSV source can neither write nor read this dialect, so records are handled as text.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,13 +12,15 @@ from pyspark.sql import types as T
 from stampbook.functions import ColumnOrName, column_named
 from stampbook.functions.dates import timestamp_text
 
-_NEEDS_ESCAPE = r"[,\\\r\n]"
+# The backslash comes first, so that the escapes of the others are not escaped again.
+_SPECIAL_CHARACTERS = "\\,\r\n"
 _RECORD = r"(?s)\G(?!\z)((?:[^\\\n]++|\\.?)*+)\n?"
-_FIELD = r"(?s)\G((?:[^\\,]++|\\.)*+),"
+_FIELD = r"(?s:[^\\,]++|\\.)*+"
 
 
 def escaped_header(schema: T.StructType) -> str:
-    return ",".join(re.sub(_NEEDS_ESCAPE, r"\\\g<0>", name) for name in schema.names)
+    escapes = str.maketrans({special: "\\" + special for special in _SPECIAL_CHARACTERS})
+    return ",".join(name.translate(escapes) for name in schema.names)
 
 
 def escaped_record(schema: T.StructType) -> Column:
@@ -36,7 +36,9 @@ def _escaped_field(field: T.StructField) -> Column:
         return value.cast("string")
     nested = isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType))
     text = F.to_json(value) if nested else value.cast("string")
-    return F.regexp_replace(text, _NEEDS_ESCAPE, r"\\$0")
+    for special in _SPECIAL_CHARACTERS:
+        text = F.replace(text, F.lit(special), F.lit("\\" + special))
+    return text
 
 
 def split_records(text: ColumnOrName) -> Column:
@@ -51,12 +53,20 @@ def ends_record(line: ColumnOrName) -> Column:
 
 def split_fields(record: ColumnOrName) -> Column:
     """The fields of a record, escapes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def field_at(record: ColumnOrName, index: int) -> Column:
+    """One field, counted from 0, with its escapes. The rest of the record is not looked at."""
+    return F.regexp_extract(record, rf"\A(?:{_FIELD},){{{index}}}({_FIELD})", 1)
 
 
 def unescape_field(field: Column) -> Column:
     """A field's value. An empty field is null."""
-    return F.when(field != "", F.regexp_replace(field, r"(?s)\\(.)", "$1"))
+    value = field
+    for special in reversed(_SPECIAL_CHARACTERS):
+        value = F.replace(value, F.lit("\\" + special), F.lit(special))
+    return F.when(field != "", value)
 
 
 def json_text(value: ColumnOrName) -> Column:

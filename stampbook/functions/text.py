@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stampbook.functions import ColumnOrName
+from stampbook.functions import ColumnOrName, as_column
 
 # Padding is Unicode white space and the four separator controls U+001C to U+001F.
 _PADDING = r"\p{IsWhite_Space}\x1c-\x1f"
@@ -28,8 +28,10 @@ def padded(pattern: str) -> str:
 
 def is_one_of(text: ColumnOrName, codes: Iterable[str]) -> Column:
     """Whether the stripped text equals one of `codes`."""
-    alternatives = [re.escape(code) for code in codes]
-    return F.rlike(text, F.lit(padded("|".join(alternatives)))) if alternatives else F.lit(False)
+    codes = list(codes)
+    unpadded = as_column(text).isin(codes)
+    pattern = padded("|".join(map(re.escape, codes)))
+    return unpadded | F.rlike(text, F.lit(pattern)) if codes else unpadded
 
 
 def remove_commas(text: ColumnOrName) -> Column:

@@ -41,7 +41,7 @@ def shared_set_counts(
     large = weighted.where(F.col("size") > tile_items)
     aside = _sets_to_put_aside(large, min_count) if observed["large_sets"] else []
     aside_bit = sum(
-        (F.when(F.col("set_id") == set_id, 1 << bit).otherwise(0) for bit, set_id in enumerate(aside)),
+        (F.when(F.col("set_id") == one, 1 << bit).otherwise(0) for bit, one in enumerate(aside)),
         start=F.lit(0).cast("bigint"),
     )
     items = (

@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stampbook.operators.joins import Lookup
-from stampbook.storage import materialize_counted
+from stampbook.operators.joins import FIELD_BYTES, Lookup
+from stampbook.storage import materialize_counted, materialize_observed
 
 ROOTED, ORPHAN, CYCLE = "rooted", "orphan", "cycle"
 
+# What a walk occupies in a lookup besides the ids on its path.
+PATH_HEADER_BYTES = 64
+
 
 def root_paths(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Follow each `node` along its single `parent`, never leaving its values of `scope`.
@@ -21,28 +24,22 @@ def root_paths(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     `status` is rooted if the walk ends at a node without a parent, orphan if it reaches an
     unlisted one, and cycle if it never ends. Rooted nodes get their `path` from the root down.
     """
-    walking = F.isnull("status")
-    walks = links.withColumns({"path": F.array("node"), "status": F.when(F.isnull("parent"), ROOTED)})
-    walks, still_walking = materialize_counted(walks, walking)
-    node_count, longest_path, before = walks.count(), 1, None
-    # A walk that can end has a link to one that ends in the next pass, so a pass in which none
-    # ends leaves only cycles.
-    while still_walking not in (0, before):
-        above = walks.select(
-            *scope, F.col("node").alias("parent"), F.struct("parent", "path", "status").alias("above")
-        )
-        lookup = Lookup.of_rows(above, [*scope, "parent"], node_count * (longest_path + 1))
-        continued = lookup.attach(walks.where(walking)).select(
-            *scope,
-            "node",
-            "above.parent",
-            F.concat("above.path", "path").alias("path"),
-            F.when(F.isnull("above"), ORPHAN).otherwise(F.col("above.status")).alias("status"),
-        )
-        before, longest_path = still_walking, 2 * longest_path
-        walks, still_walking = materialize_counted(
-            walks.where(~walking).unionByName(continued), walking
+    at_root = F.when(F.isnull("parent"), ROOTED)
+    walks = links.withColumns({"path": F.array("node"), "status": at_root})
+    unfinished_before = None
+    while True:
+        walks, found = materialize_observed(
+            walks,
+            nodes=F.count("*"),
+            path_bytes=F.sum(PATH_HEADER_BYTES + FIELD_BYTES * F.size("path").cast("bigint")),
+            unfinished=F.count_if(F.isnull("status")),
         )
+        # A walk that can end leads to one that ends in the next pass. So after a pass in which
+        # none ends, only cycles are left.
+        if found["unfinished"] in (0, unfinished_before):
+            break
+        unfinished_before = found["unfinished"]
+        walks = _doubled(walks, scope, found["nodes"], found["path_bytes"])
     return walks.select(
         *scope,
         "node",
@@ -51,6 +48,21 @@ def root_paths(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _doubled(walks: DataFrame, scope: Sequence[str], node_count: int, path_bytes: int) -> DataFrame:
+    """Extend each unfinished walk by the walk of the `parent` at which it stopped."""
+    walk = F.struct("parent", "path", "status").alias("above")
+    above = walks.select(*scope, F.col("node").alias("parent"), walk)
+    lookup = Lookup.of_rows(above, [*scope, "parent"], node_count, path_bytes)
+    extended = lookup.attach(walks.where(F.isnull("status"))).select(
+        *scope,
+        "node",
+        "above.parent",
+        F.concat("above.path", "path").alias("path"),
+        F.when(F.isnull("above"), ORPHAN).otherwise(F.col("above.status")).alias("status"),
+    )
+    return walks.where(F.isnotnull("status")).unionByName(extended)
+
+
 def ancestors(links: DataFrame) -> DataFrame:
     """Each `node` with every `ancestor` that it reaches through any `parent`, itself included.
 

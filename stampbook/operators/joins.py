@@ -1,14 +1,16 @@
 """Joins of a large table, in which one key may hold much of the rows, to a table of keys."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stampbook.functions import column_named
+from stampbook.functions.numbers import or_zero, total
 from stampbook.operators.skew import hot_key_test, shuffle_partitions
+from stampbook.storage import materialize_observed
 
 BROADCAST_BYTES_SETTING = "spark.stampbook.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -65,16 +67,23 @@ class Lookup:
     ) -> "Lookup":
         """Measure `rows`, or else `bound`: a table that is cheaper to read and no smaller."""
         measured = rows if bound is None else bound
-        row_bytes = F.lit(_fixed_bytes(rows)).cast("bigint")
-        for field in measured.schema:
-            if (length := _variable_bytes(field)) is not None:
-                row_bytes += F.coalesce(length, F.lit(0))
-        return cls(rows, keys, measured.agg(F.sum(row_bytes)).first()[0] or 0)
+        return cls(rows, keys, measured.agg(_total_bytes(measured, _fixed_bytes(rows))).first()[0])
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, keys: Sequence[str], row_count: int) -> "Lookup":
-        """A lookup of fixed-width columns that is known to have at most `row_count` rows."""
-        return cls(rows, keys, row_count * _fixed_bytes(rows))
+    def store(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Compute `rows` once and measure them as they are written."""
+        stored, found = materialize_observed(rows, size=_total_bytes(rows, _fixed_bytes(rows)))
+        return cls(stored, keys, found["size"])
+
+    @classmethod
+    def of_rows(
+        cls, rows: DataFrame, keys: Sequence[str], row_count: int, nested_bytes: int = 0
+    ) -> "Lookup":
+        """A lookup known to have at most `row_count` rows, and `nested_bytes` in all its arrays."""
+        return cls(rows, keys, row_count * _fixed_bytes(rows) + nested_bytes)
+
+    def where(self, condition: Column) -> "Lookup":
+        return replace(self, rows=self.rows.where(condition))
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join `facts`, as the left side, to the lookup. Null keys match nothing."""
@@ -90,9 +99,12 @@ def _fixed_bytes(rows: DataFrame) -> int:
     return ROW_BYTES + FIELD_BYTES * len(rows.columns)
 
 
-def _variable_bytes(field: T.StructField) -> Column | None:
-    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-        return F.octet_length(column_named(field.name))
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        return F.octet_length(F.to_json(column_named(field.name)))
-    return None
+def _total_bytes(rows: DataFrame, fixed_bytes: int) -> Column:
+    """An aggregate that adds the length of each row's text and nested values to `fixed_bytes`."""
+    row_bytes = F.lit(fixed_bytes).cast("bigint")
+    for field in rows.schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            row_bytes += or_zero(F.octet_length(column_named(field.name)))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            row_bytes += or_zero(F.octet_length(F.to_json(column_named(field.name))))
+    return total(row_bytes)

@@ -39,16 +39,20 @@ lower_middle_rank = covering_rank(1, 2)
 
 
 def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, Rank]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks: dict[str, Rank],
+    copies: str | None = None,
 ) -> DataFrame:
     """One row per key, with a column for each of `ranks`: the value at that ascending position.
 
-    Rows with a null key or value are ignored.
+    Rows with a null key or value are ignored. `copies` may name how often each row counts.
     """
     histogram = (
         rows.where(reduce(operator.and_, map(F.isnotnull, [*keys, value])))
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("_copies"))
+        .agg((F.sum(copies) if copies else F.count("*")).alias("_copies"))
         .withColumn("_band", F.coalesce(value_band(value), F.lit(0)))
     )
     positions = {name: rank(F.col("_size")) for name, rank in ranks.items()}
@@ -77,8 +81,10 @@ def values_at_ranks(
     )
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def medians(
+    rows: DataFrame, keys: Sequence[str], value: str, copies: str | None = None
+) -> DataFrame:
     """Each key's exact median of `value`: the mean of the middle two for an even count."""
     middle = {"_lower": lower_middle_rank, "_upper": upper_middle_rank}
     median = F.col("_lower") / 2 + F.col("_upper") / 2
-    return values_at_ranks(rows, keys, value, middle).select(*keys, median.alias(value))
+    return values_at_ranks(rows, keys, value, middle, copies).select(*keys, median.alias(value))

@@ -23,7 +23,7 @@ def similar_sets(memberships: DataFrame, min_similarity: float) -> DataFrame:
     `memberships` has the columns `owner` and `member`, and may repeat rows. `size_a` and `size_b`
     are exact. The estimate has a standard error below 0.01.
     """
-    memberships = memberships.select("owner", "member").distinct()
+    memberships = memberships.where(F.isnotnull("owner")).select("owner", "member").distinct()
     sketches = memberships.groupBy("owner").agg(F.theta_sketch_agg("member", SKETCH_LOG_SIZE))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_LOG_SIZE))

@@ -13,15 +13,13 @@ from stampbook.functions.numbers import total
 from stampbook.plans.campaign.rules import (
     DEFAULT_RULES,
     CampaignRules,
-    has_any,
-    member_days,
-    member_events,
-    member_lookup,
+    all_members,
+    any_in_window,
     new_members,
     qualifying_purchases,
     read_qualifying,
 )
-from stampbook.plans.transactions import card_purchases
+from stampbook.plans.transactions import purchases
 from stampbook.sources.warehouse import Warehouse
 
 FUNNEL_STAGES = ("signed_up", "has_card", "purchased", "in_window", "qualified")
@@ -38,16 +36,15 @@ def campaign_funnel(
     warehouse = Warehouse(spark, data_dir)
     stage = {name: number for number, name in enumerate(FUNNEL_STAGES, start=1)}
     signups = warehouse.read("app_members").where(rules.is_new_signup())
-    events = member_events(warehouse.read("cards"), signups)
-    members = member_days(events).where("in_app")
-    has_card = has_any("assign_days")
-    before_buying = F.when(has_card, stage["has_card"]).otherwise(stage["signed_up"])
+    issued = warehouse.read("cards").where(F.isnotnull("assign_date"))
+    members = all_members(issued, signups, rules).where(F.col("in_app"))
+    before_buying = F.when(F.col("in_cards"), stage["has_card"]).otherwise(stage["signed_up"])
 
     scanned = warehouse.loads(rules.scan_start, run_day).where(rules.is_during_campaign())
-    bought = member_lookup(members.where(has_card), events).attach(
-        card_purchases(scanned, rules.type_codes), "inner"
+    bought = members.where(F.col("in_cards")).attach(
+        rules.with_window(purchases(scanned, rules.type_codes)), "inner"
     )
-    in_window = has_any(rules.in_window("assign_days")) & has_any(rules.in_window("signup_days"))
+    in_window = any_in_window("assign_days") & any_in_window("signup_days")
     by_buying = (
         F.when(in_window & rules.is_large_enough(), stage["qualified"])
         .when(in_window, stage["in_window"])
@@ -56,7 +53,7 @@ def campaign_funnel(
 
     reached = F.array(*[F.count_if(F.col("furthest") >= number) for number in stage.values()])
     return (
-        members.select("card_no", before_buying.alias("stage"))
+        members.rows.select("card_no", before_buying.alias("stage"))
         .union(bought.select("card_no", by_buying))
         .groupBy("card_no")
         .agg(F.max("stage").alias("furthest"))
@@ -86,7 +83,7 @@ def campaign_rule_sweep(
     same aggregation, so the shuffle carries one row per card however many variants there are.
     """
     loosest = replace(rules, min_amount=min(min_amounts), max_days=max(window_lengths))
-    nearest_start = F.least(F.array_max("assign_days"), F.array_max("signup_days"))
+    nearest_start = F.least("last_issue", "last_signup")
     qualifying = read_qualifying(Warehouse(spark, data_dir), loosest, run_day).withColumn(
         "days_needed", days_between(nearest_start, "transaction_date")
     )

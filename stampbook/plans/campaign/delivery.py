@@ -120,7 +120,7 @@ def with_holder_details(firsts: DataFrame, cards: DataFrame) -> DataFrame:
     key = ["card_no", "registration_date"]
     holders = first_per_key(card_holders(cards), key, [*by_cleaned_text, "mobile", "name"])
     return (
-        firsts.withColumn("registration_date", F.array_min("assign_days"))
+        firsts.withColumnRenamed("first_issue", "registration_date")
         .join(holders, key)
         .select(
             "transaction_id",

@@ -41,9 +41,11 @@ def reward_ledger_merge(
     if loads:
         qualifying = read_qualifying(Warehouse(spark, data_dir), rules, run_day)
         pending = loaded_between(qualifying, loads[0].first_day, run_day)
-        entries = materialize(new_ledger_entries(pending, ledger.read()))
+        claims = pending.select("card_no", "partition_dt", "transaction_id", "total_txn_value")
+        daily_claims = materialize(first_purchases(claims, "partition_dt"))
         for load in loads:
-            ledger.commit(entries.where(load.covers("rewarded_on")), load.version)
+            loaded = loaded_between(daily_claims, load.first_day, load.last_day)
+            ledger.commit(new_ledger_entries(loaded, ledger.read()), load.version)
     return ledger.read()
 
 
@@ -92,7 +94,7 @@ def missed_first_purchases(
     `partition_dt` is the run day to repeat.
     """
     qualifying = read_qualifying(Warehouse(spark, data_dir), rules, run_day)
-    known_on = F.greatest(F.array_min("assign_days"), F.array_min("signup_days"))
+    known_on = F.greatest("first_issue", "first_signup")
     return (
         first_purchases(qualifying.withColumn("known_on", known_on))
         .select("card_no", "transaction_id", "partition_dt", "known_on")

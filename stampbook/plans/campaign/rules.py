@@ -15,7 +15,7 @@ from stampbook.defaults import PURCHASE_CODES
 from stampbook.functions.dates import day_of, days_between
 from stampbook.operators.joins import Lookup
 from stampbook.operators.ranking import first_per_key
-from stampbook.plans.transactions import card_purchases, with_valid_cards
+from stampbook.plans.transactions import purchases, with_valid_cards
 from stampbook.sources.warehouse import Warehouse, loaded_between
 
 
@@ -44,55 +44,76 @@ class CampaignRules:
         """Whether the card's window can still be open when the campaign starts."""
         return F.col("assign_date") >= self.purchase_start - timedelta(days=self.max_days)
 
-    def in_window(self, days: str | Column) -> Column:
-        """Those of `days` that `transaction_date` follows by `min_days` to `max_days` days."""
-        return F.filter(
-            days,
-            lambda day: days_between(day, "transaction_date").between(self.min_days, self.max_days),
+    def with_window(self, txn: DataFrame) -> DataFrame:
+        """Add the range of days in which a transaction's card and sign-up must each have one.
+
+        This belongs before the join to the members, so that it is computed once for each row.
+        """
+        day = day_of("transaction_date")
+        return txn.withColumns(
+            {
+                "window_start": F.date_sub(day, self.max_days),
+                "window_end": F.date_sub(day, self.min_days),
+            }
         )
 
 
 DEFAULT_RULES = CampaignRules()
 
 
-def has_any(days: str | Column) -> Column:
+def has_any(days: str) -> Column:
     return F.array_size(days) > 0
 
 
-def member_events(cards: DataFrame, app_members: DataFrame) -> DataFrame:
-    """Both member tables as rows of `card_no`, `in_cards`, and the `day` of issue or sign-up."""
+def any_in_window(days: str) -> Column:
+    return F.exists(days, _is_in_window)
+
+
+def days_in_window(days: str) -> Column:
+    return F.filter(days, _is_in_window)
+
+
+def _is_in_window(day: Column) -> Column:
+    return day.between(F.col("window_start"), F.col("window_end"))
+
+
+def all_members(cards: DataFrame, app_members: DataFrame, rules: CampaignRules) -> Lookup:
+    """Every card of either table, whether it is `in_cards` and `in_app`, and its recent days.
+
+    `assign_days` and `signup_days` hold only days that a purchase could qualify with, so the
+    length of the campaign bounds them.
+    """
     issued = with_valid_cards(cards).select(
-        "card_no", F.lit(True).alias("in_cards"), F.col("assign_date").alias("day")
+        "card_no",
+        F.lit(True).alias("in_cards"),
+        F.when(rules.is_recent_card(), F.col("assign_date")).alias("day"),
     )
     linked = app_members.where(F.isnotnull("card_id")).select(
-        "card_id", F.lit(False), day_of("created_at")
+        "card_id", F.lit(False), F.when(rules.is_new_signup(), day_of("created_at"))
     )
-    return issued.union(linked)
-
-
-def member_days(events: DataFrame) -> DataFrame:
-    """One row per card with its `assign_days` and `signup_days`, which the calendar bounds."""
-    in_cards, day = F.col("in_cards"), F.col("day")
-    return events.groupBy("card_no").agg(
+    events, in_cards, day = issued.union(linked), F.col("in_cards"), F.col("day")
+    members = events.groupBy("card_no").agg(
         F.collect_set(F.when(in_cards, day)).alias("assign_days"),
         F.collect_set(F.when(~in_cards, day)).alias("signup_days"),
         F.bool_or(in_cards).alias("in_cards"),
         F.bool_or(~in_cards).alias("in_app"),
     )
+    # Each event adds at most one card, with two sets of at most 24 bytes, or one day to a set.
+    event_count = events.count()
+    return Lookup.of_rows(members, ["card_no"], event_count, nested_bytes=48 * event_count)
 
 
-def member_lookup(members: DataFrame, events: DataFrame) -> Lookup:
-    """A lookup of `members`, which must be made from `member_days(events)`."""
-    return Lookup.measure(members, ["card_no"], bound=events.select(F.array("day", "day")))
+def new_members(cards: DataFrame, app_members: DataFrame, rules: CampaignRules) -> Lookup:
+    """The cards that have both a recent issue and a new sign-up."""
+    recent = cards.where(rules.is_recent_card()), app_members.where(rules.is_new_signup())
+    return all_members(*recent, rules).where(has_any("assign_days") & has_any("signup_days"))
 
 
-def new_members(cards: DataFrame, app_members: DataFrame, rules: CampaignRules) -> Lookup:
-    """The days of the cards that are recent enough for some purchase to qualify."""
-    events = member_events(
-        cards.where(rules.is_recent_card()), app_members.where(rules.is_new_signup())
-    )
-    members = member_days(events).drop("in_cards", "in_app")
-    return member_lookup(members.where(has_any("assign_days") & has_any("signup_days")), events)
+def candidate_purchases(txn: DataFrame, rules: CampaignRules, run_day: date | None) -> DataFrame:
+    """The purchases through `run_day` that pass every test of their own, with their windows."""
+    scanned = loaded_between(txn, rules.scan_start, run_day)
+    large = scanned.where(rules.is_large_enough() & rules.is_during_campaign())
+    return rules.with_window(purchases(large, rules.type_codes))
 
 
 def qualifying_purchases(
@@ -100,17 +121,21 @@ def qualifying_purchases(
 ) -> DataFrame:
     """The purchases loaded through `run_day` that qualify, copies included.
 
-    `assign_days` and `signup_days` keep only the days that the purchase qualifies with.
-    `day_diff` counts from the latest of those sign-ups.
+    Each has the first and last issue and sign-up that it qualifies with, and `day_diff`, which
+    counts from that last sign-up.
     """
-    scanned = loaded_between(txn, rules.scan_start, run_day)
-    candidates = scanned.where(rules.is_large_enough() & rules.is_during_campaign())
-    day_diff = days_between(F.array_max("signup_days"), "transaction_date").cast("bigint")
+    issues, signups = days_in_window("assign_days"), days_in_window("signup_days")
+    member_days = {
+        "first_issue": F.array_min(issues),
+        "last_issue": F.array_max(issues),
+        "first_signup": F.array_min(signups),
+        "last_signup": F.array_max(signups),
+    }
     return (
-        members.attach(card_purchases(candidates, rules.type_codes), "inner")
-        .withColumns({days: rules.in_window(days) for days in ("assign_days", "signup_days")})
-        .where(has_any("assign_days") & has_any("signup_days"))
-        .withColumn("day_diff", day_diff)
+        members.attach(candidate_purchases(txn, rules, run_day), "inner")
+        .where(any_in_window("assign_days") & any_in_window("signup_days"))
+        .withColumns(member_days)
+        .withColumn("day_diff", days_between("last_signup", "transaction_date").cast("bigint"))
     )
 
 

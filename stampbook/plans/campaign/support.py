@@ -13,10 +13,9 @@ from stampbook.plans.campaign.delivery import card_holders
 from stampbook.plans.campaign.rules import (
     DEFAULT_RULES,
     CampaignRules,
+    all_members,
+    any_in_window,
     has_any,
-    member_days,
-    member_events,
-    member_lookup,
     read_qualifying,
 )
 from stampbook.plans.transactions import is_purchase, with_clean_keys
@@ -41,15 +40,14 @@ def campaign_rejection_reasons(
     purchase or a `repeat`.
     """
     warehouse = Warehouse(spark, data_dir)
-    events = member_events(warehouse.read("cards"), warehouse.read("app_members"))
-    scanned = with_clean_keys(warehouse.loads(rules.scan_start, run_day))
+    members = all_members(warehouse.read("cards"), warehouse.read("app_members"), rules)
+    scanned = rules.with_window(with_clean_keys(warehouse.loads(rules.scan_start, run_day)))
     tests = _reward_tests(rules)
     failures = [
         F.when(~passes.eqNullSafe(True), index) for index, passes in enumerate(tests.values())
     ]
     judged = (
-        member_lookup(member_days(events), events)
-        .attach(scanned)
+        members.attach(scanned)
         .select("transaction_id", "card_no", "partition_dt", F.coalesce(*failures).alias("failed"))
         .dropDuplicates(["transaction_id"])
     )
@@ -67,16 +65,15 @@ def campaign_rejection_reasons(
 
 def _reward_tests(rules: CampaignRules) -> dict[str, Column]:
     """What a transaction must pass, in order, each under the name of its failure."""
-    new_signups = F.filter("signup_days", lambda day: day >= rules.signup_start)
     return {
         "type": is_purchase(rules.type_codes),
         "card_number": F.isnotnull("card_no"),
         "unknown_card": F.col("in_cards"),
         "no_app": F.col("in_app"),
         "before_campaign": rules.is_during_campaign(),
-        "old_member": has_any(new_signups),
-        "signup_window": has_any(rules.in_window(new_signups)),
-        "card_window": has_any(rules.in_window("assign_days")),
+        "old_member": has_any("signup_days"),
+        "signup_window": any_in_window("signup_days"),
+        "card_window": any_in_window("assign_days"),
         "amount": rules.is_large_enough(),
     }
 
@@ -137,5 +134,6 @@ def deliver_reminders(
     """Deliver the reminder list as `<target>/<run day>/reminders.csv`; return the file's rows."""
     reminders = campaign_reminder_list(spark, data_dir, run_day=run_day, rules=rules)
     target = target or scratch_path(spark, "campaign")
-    files = write_daily_files(reminders, F.lit(run_day), run_day, run_day, target, REMINDER_FILE_NAME)
+    day = F.lit(run_day)
+    files = write_daily_files(reminders, day, run_day, run_day, target, REMINDER_FILE_NAME)
     return read_escaped_csv(spark, files, reminders.schema)

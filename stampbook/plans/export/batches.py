@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.defaults import EXPORT_START, RUN_DAY
-from stampbook.functions.escaping import split_fields, unescape_quotes
+from stampbook.functions.escaping import field_at, unescape_field, unescape_quotes
 from stampbook.functions.keys import batch_number, partition_date
 from stampbook.functions.numbers import total
 from stampbook.operators.calendar import calendar
@@ -14,7 +14,7 @@ from stampbook.plans.export.documents import EXPORT_SCHEMA, FEED, checked_export
 from stampbook.plans.export.markers import FEED_PREFIX, resume_dates
 from stampbook.sinks.deliveries import MARKER_NAME, dated_folder, write_numbered_batches
 from stampbook.sinks.rejects import Rejects
-from stampbook.sources.delimited import read_escaped_records, typed_fields
+from stampbook.sources.delimited import read_escaped_records
 from stampbook.sources.objects import list_objects
 from stampbook.sources.warehouse import Warehouse
 from stampbook.storage import FileStore, scratch_path
@@ -122,10 +122,13 @@ def _deliver(rows: DataFrame, root: str, batch_width: int) -> DataFrame:
         rows, EXPORT_SCHEMA, "partition_dt", "transaction_id", root, batch_width
     )
     key = F.concat(F.lit(f"{FEED_FOLDER}/"), F.substring_index("file_path", "/", -4))
-    transaction_id = F.get_json_object(unescape_quotes("gateway"), "$.transactionId")
-    return (
-        read_escaped_records(spark, [dated_folder(root, day) for day in days])
-        .select(key.alias("object_key"), split_fields("record").alias("fields"))
-        .select("object_key", *typed_fields("fields", EXPORT_SCHEMA, ["gateway", "amount"]))
-        .select("object_key", transaction_id.cast("bigint").alias("transaction_id"), "amount")
+    gateway, amount = (
+        unescape_field(field_at("record", EXPORT_SCHEMA.names.index(name)))
+        for name in ("gateway", "amount")
+    )
+    transaction_id = F.get_json_object(unescape_quotes(gateway), "$.transactionId")
+    return read_escaped_records(spark, [dated_folder(root, day) for day in days]).select(
+        key.alias("object_key"),
+        transaction_id.cast("bigint").alias("transaction_id"),
+        amount.cast("double").alias("amount"),
     )

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampbook.concurrency import concurrently
 from stampbook.defaults import RUN_DAY, VIRTUAL_TERMINALS
 from stampbook.functions.identity import user_identity
 from stampbook.functions.numbers import truncated_number
@@ -17,7 +18,6 @@ from stampbook.plans.merchants.sites import terminal_chains
 from stampbook.plans.transactions import with_valid_cards
 from stampbook.sinks.rejects import Rejects
 from stampbook.sources.warehouse import Warehouse
-from stampbook.storage import materialize
 
 GROUP_LABELS = ("category", "sub_category", "product_type")
 
@@ -90,6 +90,11 @@ class Dimensions:
             outlets=outlet_dimension(warehouse.snapshot("outlets", snapshot_day), chains),
         )
 
+    def prepare(self) -> None:
+        """Prepare all three lookups side by side."""
+        lookups = lambda: self.by_terminal, lambda: self.by_card, lambda: self.by_group
+        concurrently(self.groups.sparkSession, *lookups)
+
     @cached_property
     def by_group(self) -> Lookup:
         """Adds `group_matches` by `group_code`."""
@@ -114,7 +119,7 @@ class Dimensions:
             .groupBy("terminal_id")
             .agg(F.collect_set(place).alias("places"), F.count("*").alias("outlet_matches"))
         )
-        return Lookup.measure(materialize(places), ["terminal_id"])
+        return Lookup.store(places, ["terminal_id"])
 
 
 def prepare_dimensions(

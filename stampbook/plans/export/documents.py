@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stampbook.concurrency import concurrently
 from stampbook.defaults import RUN_DAY
 from stampbook.functions.escaping import escape_quotes, json_text
 from stampbook.functions.numbers import code_text, or_zero
@@ -111,7 +112,10 @@ def nest(txn: DataFrame, txn_detail: DataFrame, dimensions: Dimensions) -> DataF
     The receiver gets an item once for each copy of the header and each match in a lookup, and a
     purchase without lines gets an item of defaults. Items are sorted, so reruns are identical.
     """
-    baskets = basket_items(lines_of(purchases(txn), txn_detail), dimensions.by_group)
+    lines, _ = concurrently(
+        txn.sparkSession, lambda: lines_of(txn.where(is_purchase()), txn_detail), dimensions.prepare
+    )
+    baskets = basket_items(lines, dimensions.by_group)
     items = F.coalesce("items", F.array(line_item(lambda _: F.lit(None))))
     repeats = F.col("copies") * _matches("contact_matches") * _matches("outlet_matches")
     repeated = F.flatten(F.transform(items, lambda item: F.array_repeat(item, repeats.cast("int"))))

@@ -4,7 +4,8 @@ WITH resume AS (
     WHERE feed = 'issue' AND name = '0.csv'
 ),
 days AS (
-    SELECT unnest(generate_series(first_day, DATE '2024-10-05', INTERVAL 1 DAY))::DATE AS export_date
+    SELECT unnest(generate_series(first_day, DATE '2024-10-05', INTERVAL 1 DAY))::DATE
+               AS export_date
     FROM resume
 )
 SELECT export_date,

@@ -13,7 +13,7 @@ from stampbook.plans.export.documents import EXPORT_SCHEMA, JSON_COLUMNS, transa
 from stampbook.sinks.files import write_escaped_csv
 from stampbook.sinks.rejects import Rejects
 from stampbook.sources.delimited import read_escaped_records, typed_fields
-from stampbook.storage import materialize, scratch_path
+from stampbook.storage import materialize, output_path
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -35,11 +35,11 @@ def export_readback(
 
     Records that cannot be read go to quarantine; `strict` fails on them.
     """
-    target = target or scratch_path(spark, "export.csv")
+    path = output_path(spark, target, "export.csv")
     rejects = Rejects(spark, rejects_dir, strict)
     export = transaction_export(spark, data_dir, run_day=run_day, rejects_dir=rejects.folder)
-    write_escaped_csv(export, target)
-    return line_items(read_export(spark, target, rejects))
+    write_escaped_csv(export, path)
+    return line_items(read_export(spark, path, rejects))
 
 
 def read_export(spark: SparkSession, path: str, rejects: Rejects) -> DataFrame:
@@ -72,7 +72,8 @@ def _with_parsed_json(records: DataFrame) -> DataFrame:
     parsed, values = {}, {}
     for name, shape in JSON_COLUMNS.items():
         wrapped = F.concat(F.lit('{"value":'), unescape_quotes(name), F.lit(',"ended":true}'))
-        parsed[name] = F.from_json(wrapped, f"value {shape}, ended boolean, junk string", STRICT_JSON)
+        schema = f"value {shape}, ended boolean, junk string"
+        parsed[name] = F.from_json(wrapped, schema, STRICT_JSON)
         cell = F.col(name)
         values[name] = F.when(cell["ended"] & F.isnull(cell["junk"]), cell["value"])
     return records.withColumns(parsed).withColumns(values)

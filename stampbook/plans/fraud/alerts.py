@@ -11,9 +11,9 @@ from stampbook.functions.dates import day_of, minute_number, seconds_between
 from stampbook.functions.geo import distance_km
 from stampbook.operators.joins import Lookup
 from stampbook.operators.quantiles import lower_middle_rank, values_at_ranks
-from stampbook.operators.windows import slices_for_hot_keys, with_previous, with_running_totals
+from stampbook.operators.windows import with_previous, with_running_totals
 from stampbook.plans.merchants.sites import position_lookup, site_lookup
-from stampbook.plans.transactions import card_purchases, once_each, purchases
+from stampbook.plans.transactions import card_purchases, hot_card_slices, once_each, purchases
 from stampbook.sources.warehouse import Warehouse
 
 # Below this amount, rounding the points distorts a purchase's rate.
@@ -28,41 +28,50 @@ def card_velocity_alerts(
 
     That is a sign of staff collecting their customers' points.
     """
-    peaks = daily_bursts(Warehouse(spark, data_dir).read("txn"), timedelta(seconds=within_seconds))
-    return peaks.where(F.col("peak") >= min_swipes)
+    txn = Warehouse(spark, data_dir).read("txn")
+    day = day_of("transaction_date").alias("alert_day")
+    greatest_then_earliest = F.struct((-F.col("burst")).alias("order"), "transaction_date", "burst")
+    peaks = (
+        bursts(txn, timedelta(seconds=within_seconds))
+        .where(F.col("burst") >= min_swipes)
+        .groupBy("card_no", day)
+        .agg(F.min(greatest_then_earliest).alias("top"))
+    )
+    daily = _swipes(txn).groupBy("card_no", day).agg(F.count("*").alias("purchases"))
+    return peaks.join(daily, ["card_no", "alert_day"]).select(
+        "card_no",
+        "alert_day",
+        F.col("top.burst").alias("peak"),
+        F.col("top.transaction_date").alias("peak_at"),
+        "purchases",
+    )
 
 
-def daily_bursts(txn: DataFrame, span: timedelta) -> DataFrame:
-    """Per card and day, the most purchases within any `span` that ends on one of that day's.
+def bursts(txn: DataFrame, span: timedelta) -> DataFrame:
+    """Each dated purchase's `burst`: its card's purchases in the `span` that ends with it.
 
-    Each purchase enters a running count at its time and leaves it just after `span`. This is
-    linear in the rows, whereas a sliding window frame recounts its whole content for every row.
+    A purchase enters a running count at its time and leaves it just after `span`. This is linear
+    in the rows, whereas a sliding window frame recounts its whole content for every row.
     """
-    timed = card_purchases(txn).where(F.isnotnull("transaction_date"))
 
     def event(delay: timedelta, change: int) -> Column:
         moment = F.col("transaction_date") + delay
-        return F.struct(moment.alias("moment"), F.lit(change).alias("change"))
+        return F.struct(moment.alias("transaction_date"), F.lit(change).alias("change"))
 
     entering_and_leaving = F.array(event(timedelta(), 1), event(span + timedelta.resolution, -1))
-    events = once_each(timed, "card_no", "transaction_date").select(
-        "card_no", F.inline(entering_and_leaving)
-    )
-    slices = slices_for_hot_keys(timed, ["card_no"], minute_number("moment"))
-    greatest_then_earliest = F.struct((-F.col("burst")).alias("order"), "moment", "burst")
-    return (
-        with_running_totals(events, ["card_no"], ["moment"], slices, {"burst": F.col("change")})
-        .where(F.col("change") > 0)
-        .groupBy("card_no", day_of("moment").alias("alert_day"))
-        .agg(F.min(greatest_then_earliest).alias("top"), F.count("*").alias("purchases"))
-        .select(
-            "card_no",
-            "alert_day",
-            F.col("top.burst").alias("peak"),
-            F.col("top.moment").alias("peak_at"),
-            "purchases",
-        )
+    counted = with_running_totals(
+        _swipes(txn).select("card_no", F.inline(entering_and_leaving)),
+        keys=["card_no"],
+        order=["transaction_date"],
+        slices=hot_card_slices(txn, minute_number("transaction_date")),
+        totals={"burst": F.col("change")},
     )
+    return counted.where(F.col("change") > 0).drop("change")
+
+
+def _swipes(txn: DataFrame) -> DataFrame:
+    usable = purchases(txn).where(F.isnotnull("card_no") & F.isnotnull("transaction_date"))
+    return once_each(usable, "card_no", "transaction_date")
 
 
 def impossible_travel(
@@ -75,13 +84,14 @@ def impossible_travel(
 ) -> DataFrame:
     """Flag consecutive purchases on one card at outlets too far apart for the time between them."""
     warehouse = Warehouse(spark, data_dir)
-    timed = card_purchases(warehouse.read("txn")).where(F.isnotnull("transaction_date"))
+    txn = warehouse.read("txn")
+    timed = card_purchases(txn).where(F.isnotnull("transaction_date"))
     sited = site_lookup(warehouse, snapshot_day).attach(timed, "inner")
     placed = position_lookup(warehouse, snapshot_day).attach(
         once_each(sited, "card_no", "transaction_date", "outlet_id"), "inner"
     )
     stop = F.struct("transaction_date", "transaction_id", "latitude", "longitude").alias("stop")
-    slices = slices_for_hot_keys(timed, ["card_no"], minute_number("stop.transaction_date"))
+    slices = hot_card_slices(txn, minute_number("stop.transaction_date"))
     minutes = seconds_between("before.transaction_date", "stop.transaction_date") / 60
     km = F.col("km")
     return (
@@ -124,8 +134,10 @@ def inflated_purchases(
     """
     has_rate = (F.col("total_txn_value") >= min_amount) & F.isnotnull("std_points_value")
     sited = sites.attach(purchases(txn.where(has_rate)), "inner")
-    rated = once_each(sited, *keep, "partner_id", "total_txn_value", "std_points_value").withColumn(
-        "rate", F.try_divide("std_points_value", "total_txn_value")
+    rated = (
+        once_each(sited, *keep, "partner_id", "total_txn_value", "std_points_value")
+        .withColumn("rate", F.try_divide("std_points_value", "total_txn_value"))
+        .where(F.isnotnull("partner_id") & F.isnotnull("rate"))
     )
     usual = values_at_ranks(rated, ["partner_id"], "rate", {"usual_rate": lower_middle_rank})
     # There are no more partners than sites.

@@ -10,13 +10,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stampbook.concurrency import concurrently
 from stampbook.defaults import RUN_DAY
 from stampbook.functions.numbers import or_zero, total
 from stampbook.operators.joins import Lookup
 from stampbook.operators.quantiles import value_band
 from stampbook.operators.stacking import stack
 from stampbook.operators.windows import with_running_totals
-from stampbook.plans.fraud.alerts import daily_bursts, impossible_travel, inflated_purchases
+from stampbook.plans.fraud.alerts import bursts, impossible_travel, inflated_purchases
 from stampbook.plans.members.households import linked_card_groups
 from stampbook.plans.merchants.sites import site_lookup
 from stampbook.sources.warehouse import Warehouse
@@ -52,12 +53,15 @@ def card_signals(warehouse: Warehouse, snapshot_day: date) -> DataFrame:
     """The `SIGNALS` of every card that has a holder or a dated purchase."""
     spark, txn = warehouse.spark, warehouse.read("txn")
     swipes, trips, inflated, linked = SIGNALS
-    bursts = daily_bursts(txn, timedelta(hours=1))
-    travel = impossible_travel(spark, warehouse.root, snapshot_day=snapshot_day)
-    anomalies = inflated_purchases(txn, site_lookup(warehouse, snapshot_day), keep=["card_no"])
-    groups = linked_card_groups(spark, warehouse.root)
+    swiping, travel, anomalies, groups = concurrently(
+        spark,
+        lambda: bursts(txn, timedelta(hours=1)),
+        lambda: impossible_travel(spark, warehouse.root, snapshot_day=snapshot_day),
+        lambda: inflated_purchases(txn, site_lookup(warehouse, snapshot_day), keep=["card_no"]),
+        lambda: linked_card_groups(spark, warehouse.root),
+    )
     findings = [
-        bursts.select("card_no", F.col("peak").alias(swipes)),
+        swiping.select("card_no", F.col("burst").alias(swipes)),
         travel.select("card_no", F.lit(1).alias(trips)),
         anomalies.select("card_no", F.lit(1).alias(inflated)),
         groups.select("card_no", (F.col("group_size") - 1).alias(linked)),
@@ -65,7 +69,10 @@ def card_signals(warehouse: Warehouse, snapshot_day: date) -> DataFrame:
     return (
         stack(findings)
         .groupBy("card_no")
-        .agg(or_zero(F.max(swipes)).alias(swipes), *[total(name).alias(name) for name in SIGNALS[1:]])
+        .agg(
+            or_zero(F.max(swipes)).alias(swipes),
+            *[total(name).alias(name) for name in (trips, inflated, linked)],
+        )
         .where(F.isnotnull("card_no"))
     )
 
@@ -86,7 +93,9 @@ def _scored_profiles(cards: DataFrame) -> DataFrame:
     at_least = F.sum(F.sum("cards")).over(signal.orderBy(F.desc("value")))
     rarity = F.log(F.sum(F.sum("cards")).over(signal) / at_least)
     return (
-        values.join(values.groupBy("signal", "value").agg(rarity.alias("rarity")), ["signal", "value"])
+        values.groupBy("signal", "value")
+        .agg(rarity.alias("rarity"))
+        .join(values, ["signal", "value"])
         .groupBy(*SIGNALS, "cards")
         .agg(
             F.round(F.sum("rarity"), 6).alias("score"),

@@ -63,7 +63,8 @@ class CorrectedAmounts:
 
     def read(self) -> DataFrame:
         untouched = F.isnull("object_key")
-        state = F.when(untouched, "original").when(F.col("existed"), "updated").otherwise("inserted")
+        change = F.when(F.col("existed"), "updated").otherwise("inserted")
+        state = F.when(untouched, "original").otherwise(change)
         return (
             self._originals.read()
             .withColumn("existed", F.lit(True))

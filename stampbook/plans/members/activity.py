@@ -41,7 +41,8 @@ def rfm_scores(spark: SparkSession, data_dir: str, *, run_day: date = RUN_DAY) -
     }
     ranks = {f"cut_{step}": covering_rank(step, SCORE_LEVELS) for step in range(1, SCORE_LEVELS)}
     by_score = cards.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    cuts = {row.score: row[1:] for row in values_at_ranks(by_score, ["score"], "merit", ranks).collect()}
+    quintiles = values_at_ranks(by_score, ["score"], "merit", ranks)
+    cuts = {name: values for name, *values in quintiles.collect()}
 
     def score(name: str) -> Column:
         return sum(((merits[name] > cut).cast("int") for cut in cuts.get(name, ())), start=F.lit(1))

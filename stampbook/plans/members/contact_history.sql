@@ -4,7 +4,8 @@ WITH days AS (
     GROUP BY snapshot_date
 ),
 islands AS (
-    SELECT *, day_no - row_number() OVER (PARTITION BY card, email, mobile ORDER BY day_no) AS island
+    SELECT *,
+           day_no - row_number() OVER (PARTITION BY card, email, mobile ORDER BY day_no) AS island
     FROM contact_details
     JOIN days USING (snapshot_date)
 ),

@@ -11,7 +11,7 @@ from stampbook.operators.joins import Lookup
 from stampbook.plans.transactions import with_valid_cards
 from stampbook.sinks.files import write_parquet
 from stampbook.sources.warehouse import Warehouse
-from stampbook.storage import scratch_path
+from stampbook.storage import output_path
 
 
 def _details() -> Column:
@@ -32,7 +32,7 @@ def contact_changes(
     contacts = Warehouse(spark, data_dir).read("contacts").where(day.isin(*days.values()))
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     details = [
-        F.col(side)[field].alias(f"{side}_{field}") for side in days for field in ("email", "mobile")
+        F.col(side)[name].alias(f"{side}_{name}") for side in days for name in ("email", "mobile")
     ]
     return (
         with_valid_cards(contacts)
@@ -47,7 +47,7 @@ def contact_changes(
 def contact_history(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Condense all contact snapshots into a stored history with validity periods."""
     periods = validity_periods(Warehouse(spark, data_dir).read("contacts"))
-    return write_parquet(periods, target or scratch_path(spark, "contact_history"))
+    return write_parquet(periods, output_path(spark, target, "contact_history"))
 
 
 def validity_periods(contacts: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ WITH RECURSIVE holder_rows AS (
 ),
 held AS (
     SELECT card, 'email' AS kind,
-           translate(STRIP(email), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS value
+           translate(STRIP(email), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS value
     FROM holder_rows
     UNION
     SELECT card, 'mobile', regexp_replace(mobile, '[^0-9]', '', 'g') FROM holder_rows
@@ -17,7 +18,9 @@ personal AS (
     QUALIFY count(*) OVER (PARTITION BY kind, value) <= 20
 ),
 links AS (
-    SELECT DISTINCT a.card AS one, b.card AS other FROM personal a JOIN personal b USING (kind, value)
+    SELECT DISTINCT a.card AS one, b.card AS other
+    FROM personal a
+    JOIN personal b USING (kind, value)
 ),
 reach(card, reached) AS (
     SELECT card, card FROM holder_rows WHERE card IS NOT NULL

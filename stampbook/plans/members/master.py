@@ -11,7 +11,7 @@ from stampbook.operators.stacking import stack_labelled
 from stampbook.plans.transactions import with_valid_cards
 from stampbook.sinks.catalog import replace_table
 from stampbook.sources.warehouse import Warehouse
-from stampbook.storage import scratch_path
+from stampbook.storage import output_path
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def member_master(
     warehouse = Warehouse(spark, data_dir)
     contacts = warehouse.snapshot("contacts", snapshot_day)
     members = member_records(warehouse.read("cards"), warehouse.read("app_members"), contacts)
-    return replace_table(members, name, target or scratch_path(spark, name))
+    return replace_table(members, name, output_path(spark, target, name))
 
 
 def member_records(cards: DataFrame, app_members: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The site of a terminal: its participant's parent is the outlet and its grandparent the partner."""
+"""A terminal's site: its participant's parent is the outlet, and the grandparent the partner."""
 
 from datetime import date
 
@@ -82,7 +82,8 @@ def point_in_time_attribution(
     """
     warehouse = Warehouse(spark, data_dir)
     terminals, participants = warehouse.read("terminals"), warehouse.read("participants")
-    snapshot_days = terminals.select("snapshot_date").intersect(participants.select("snapshot_date"))
+    terminal_days = terminals.select("snapshot_date").distinct()
+    snapshot_days = terminal_days.intersect(participants.select("snapshot_date").distinct())
     sites = terminal_sites(terminals, participants)
     past = Lookup.measure(sites, ["snapshot_date", "terminal_id"], bound=terminals)
     current_partners = sites.where(F.col("snapshot_date") == run_day).select(

@@ -41,7 +41,9 @@ def member_lapse_model(spark: SparkSession, data_dir: str, *, cutoff: date = CUT
     return current.select("card_no", "label", score.alias("score"))
 
 
-def member_spend_forecast(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def member_spend_forecast(
+    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF
+) -> DataFrame:
     """Predict each active member's spend in the four weeks after the cutoff.
 
     The model works on ln(1 + spend), so it forecasts a typical spend rather than a mean. It never

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stampbook.defaults import RUN_DAY
 from stampbook.functions.dates import day_of
-from stampbook.functions.numbers import total
 from stampbook.functions.text import strip
 from stampbook.operators.joins import Lookup
 from stampbook.operators.regression import fit_probability
@@ -86,7 +85,8 @@ def _history_features(txn: DataFrame, signups: Lookup, rules: CampaignRules) ->
     earlier = bought.where(F.col("partition_dt") < F.col("signup_day"))
     in_window = day_of("transaction_date") >= F.date_add("signup_day", rules.min_days)
     return (
-        once_each(earlier, "card_no", rules.is_large_enough().alias("large"), in_window.alias("new"))
+        once_each(earlier, "card_no", "signup_day", "transaction_date", "total_txn_value")
+        .withColumns({"large": rules.is_large_enough(), "new": in_window})
         .groupBy("card_no")
         .agg(
             F.log1p(F.count("*")).alias("log_purchases"),

@@ -22,7 +22,7 @@ from stampbook.storage import materialize_counted
 
 TASTE_SEGMENTS = 24
 TASTE_PASSES = 5
-GROUP_FEATURES = 1024
+GROUP_SLOTS = 1024
 
 # The overall share counts as much as the segment's own cards, plus this many.
 PRIOR_CARDS = 100
@@ -54,7 +54,7 @@ def product_recommendations(
 def _with_tastes(cards: DataFrame) -> DataFrame:
     weighting = Pipeline(
         stages=[
-            HashingTF(inputCol="groups", outputCol="flags", numFeatures=GROUP_FEATURES, binary=True),
+            HashingTF(inputCol="groups", outputCol="flags", numFeatures=GROUP_SLOTS, binary=True),
             IDF(inputCol="flags", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
         ]
@@ -81,7 +81,7 @@ def _rankings(cards: DataFrame, card_count: int) -> DataFrame:
 
 
 def _best_unbought(cards: DataFrame, rankings: Lookup, top: int) -> DataFrame:
-    """A card that bought n products finds its `top` new ones among its segment's first n + `top`."""
+    """A card that bought n products finds `top` new ones among its segment's first n + `top`."""
     ranks = F.sequence(F.lit(1), F.size("bought") + top)
     wanted = cards.select("card_no", "segment", F.explode(ranks).alias("rank"))
     bought = cards.select("card_no", F.explode("bought").alias("product_code"))

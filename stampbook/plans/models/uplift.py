@@ -4,7 +4,7 @@ Rewarded members are buyers by definition, so comparing them with all others wou
 with their habits. They are compared instead with new app members who made just such a purchase but
 got nothing, because their card was not handed out at the right time. Remaining differences are
 adjusted twice, by propensity weights and by a regression of the outcome; the estimate holds if
-either model does. What is not measured, such as habits that go with an older card, can still bias it.
+either model does. What is not measured, such as habits that go with an older card, can bias it.
 """
 
 from datetime import date, timedelta
@@ -21,12 +21,12 @@ from stampbook.operators.regression import fit_estimate, fit_probability
 from stampbook.plans.campaign.rules import (
     DEFAULT_RULES,
     CampaignRules,
-    has_any,
-    member_days,
-    member_events,
-    member_lookup,
+    all_members,
+    any_in_window,
+    candidate_purchases,
+    days_in_window,
 )
-from stampbook.plans.transactions import card_purchases, card_spending
+from stampbook.plans.transactions import card_spending
 from stampbook.sources.warehouse import Warehouse
 from stampbook.storage import materialize, materialize_counted
 
@@ -75,15 +75,13 @@ def campaign_uplift(
 def _entry_purchases(warehouse: Warehouse, rules: CampaignRules, last_day: date) -> DataFrame:
     """Each card's rewarded purchase, or else its earliest that fails only the card's window."""
     signups = warehouse.read("app_members").where(rules.is_new_signup())
-    events = member_events(warehouse.read("cards"), signups)
-    members = member_lookup(member_days(events).where(F.col("in_app") & F.col("in_cards")), events)
-    scanned = warehouse.loads(rules.scan_start, last_day)
-    candidates = scanned.where(rules.is_large_enough() & rules.is_during_campaign())
+    members = all_members(warehouse.read("cards"), signups, rules)
     in_signup_window = (
-        members.attach(card_purchases(candidates, rules.type_codes), "inner")
-        .withColumn("signup_day", F.array_max(rules.in_window("signup_days")))
-        .where(F.isnotnull("signup_day"))
-        .withColumn("rewarded", has_any(rules.in_window("assign_days")).cast("int"))
+        members.where(F.col("in_app") & F.col("in_cards"))
+        .attach(candidate_purchases(warehouse.read("txn"), rules, last_day), "inner")
+        .where(any_in_window("signup_days"))
+        .withColumn("signup_day", F.array_max(days_in_window("signup_days")))
+        .withColumn("rewarded", any_in_window("assign_days").cast("int"))
     )
     order = [F.desc("rewarded"), "partition_dt", "transaction_id"]
     return first_per_key(in_signup_window, ["card_no"], order).select(
@@ -138,5 +136,6 @@ def reward_effect(members: DataFrame) -> DataFrame:
         scored.rollup("week")
         .agg(*[estimate.alias(name) for name, estimate in estimates.items()])
         .select(F.when(F.isnull("week"), "total").otherwise("week").alias("level"), "*")
-        .withColumns({"uplift_low": F.col("uplift") - margin, "uplift_high": F.col("uplift") + margin})
+        .withColumn("uplift_low", F.col("uplift") - margin)
+        .withColumn("uplift_high", F.col("uplift") + margin)
     )

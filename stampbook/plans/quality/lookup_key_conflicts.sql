@@ -9,7 +9,8 @@ WITH keyed(source_table, snapshot_date, key_text, variant) AS (
            json_array(category, sub_category, product_type)
     FROM product_groups
     UNION ALL
-    SELECT 'participants', snapshot_date, participant_id::VARCHAR, json_array(parent_id, description)
+    SELECT 'participants', snapshot_date, participant_id::VARCHAR,
+           json_array(parent_id, description)
     FROM participants
     UNION ALL
     SELECT 'outlets', snapshot_date, outlet_id::VARCHAR, json_array(latitude, longitude)

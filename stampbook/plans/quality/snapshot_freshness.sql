@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT 'participants' AS source_table, snapshot_date, count(*) AS n FROM participants GROUP BY ALL
+    SELECT 'participants' AS source_table, snapshot_date, count(*) AS n
+    FROM participants GROUP BY ALL
     UNION ALL SELECT 'terminals', snapshot_date, count(*) FROM terminals GROUP BY ALL
     UNION ALL SELECT 'outlets', snapshot_date, count(*) FROM outlets GROUP BY ALL
     UNION ALL SELECT 'product_groups', snapshot_date, count(*) FROM product_groups GROUP BY ALL

@@ -70,7 +70,8 @@ def restate_late_days(
     target = target or scratch_path(spark, "terminal_totals")
     table = RestatedTable(spark, target, TOTALS_SCHEMA, "business_day", _add_up)
     for load in pending_loads(table.recover(), run_day - timedelta(days=daily_merges), run_day):
-        table.commit(_business_day_totals(warehouse.loads(load.first_day, load.last_day)), load.version)
+        loaded = warehouse.loads(load.first_day, load.last_day)
+        table.commit(_business_day_totals(loaded), load.version)
     return table.read()
 
 

@@ -1,5 +1,6 @@
 WITH RECURSIVE items AS (
-    SELECT DISTINCT transaction_id, group_code, count(DISTINCT transaction_id) OVER () AS all_baskets
+    SELECT DISTINCT transaction_id, group_code,
+           count(DISTINCT transaction_id) OVER () AS all_baskets
     FROM purchases
     JOIN basket_lines USING (transaction_id)
     WHERE group_code IS NOT NULL

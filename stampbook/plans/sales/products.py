@@ -16,7 +16,7 @@ from stampbook.plans.merchants.sites import site_lookup
 from stampbook.plans.transactions import line_points, lines_with_headers, purchases
 from stampbook.sinks.files import write_parquet
 from stampbook.sources.warehouse import Warehouse
-from stampbook.storage import scratch_path
+from stampbook.storage import materialize, output_path
 
 
 def sold_lines(txn_detail: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def sold_lines(txn_detail: DataFrame) -> DataFrame:
 def label_lookup(warehouse: Warehouse, snapshot_day: date) -> Lookup:
     """Adds the `GROUP_LABELS` by `group_code`. Of several rows for a code, the lowest counts."""
     groups = group_dimension(warehouse.snapshot("product_groups", snapshot_day))
-    labels = first_per_key(groups, ["group_code"], [F.asc_nulls_last(name) for name in GROUP_LABELS])
+    lowest_first = [F.asc_nulls_last(name) for name in GROUP_LABELS]
+    labels = first_per_key(groups, ["group_code"], lowest_first)
     return Lookup.measure(labels, ["group_code"], bound=groups)
 
 
@@ -54,8 +55,8 @@ def enriched_line_facts(
         .attach(lines)
         .select(*headers.columns, "product_code", "group_code", *GROUP_LABELS, "qty", "amount")
     )
-    target = target or scratch_path(spark, "line_facts")
-    return write_parquet(facts, target, partition_by=["partition_dt"])
+    path = output_path(spark, target, "line_facts")
+    return write_parquet(facts, path, partition_by=["partition_dt"])
 
 
 def category_sales(
@@ -100,12 +101,19 @@ def top_products_per_outlet(
 
 def derive_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a product lookup from the basket lines: each product's usual group and unit price."""
-    lines = sold_lines(Warehouse(spark, data_dir).read("txn_detail"))
+    amount, qty = F.col("amount"), F.col("qty")
+    unit_price = F.when((amount > 0) & (qty > 0), amount / qty).alias("unit_price")
+    # Both summaries below come from this histogram, so the lines are parsed only once.
+    histogram = materialize(
+        sold_lines(Warehouse(spark, data_dir).read("txn_detail"))
+        .groupBy("product_code", "group_code", unit_price)
+        .count()
+    ).where(F.isnotnull("product_code"))
     grouped_lines = F.when(F.isnotnull("group_code"), F.col("count"))
     most_frequent_first = F.struct(-or_zero(grouped_lines), "group_code")
     groups = (
-        lines.groupBy("product_code", "group_code")
-        .count()
+        histogram.groupBy("product_code", "group_code")
+        .agg(F.sum("count").alias("count"))
         .groupBy("product_code")
         .agg(
             F.min(most_frequent_first)["group_code"].alias("group_code"),
@@ -113,8 +121,6 @@ def derive_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.sum("count") - total(grouped_lines)).alias("missing_lines"),
             (total(grouped_lines) - or_zero(F.max(grouped_lines))).alias("conflicting_lines"),
         )
-        .where(F.isnotnull("product_code"))
     )
-    amount, qty = F.col("amount"), F.col("qty")
-    priced = lines.withColumn("unit_price", F.when((amount > 0) & (qty > 0), amount / qty))
-    return groups.join(medians(priced, ["product_code"], "unit_price"), "product_code", "left")
+    prices = medians(histogram, ["product_code"], "unit_price", copies="count")
+    return groups.join(prices, "product_code", "left")

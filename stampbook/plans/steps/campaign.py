@@ -11,10 +11,9 @@ from stampbook.plans.campaign.delivery import card_holders
 from stampbook.plans.campaign.rules import (
     DEFAULT_RULES,
     CampaignRules,
+    all_members,
     first_purchases,
-    member_days,
-    member_events,
-    member_lookup,
+    has_any,
     read_qualifying,
 )
 from stampbook.plans.transactions import card_purchases, is_purchase, once_each
@@ -44,25 +43,21 @@ def filter_code_in(
 def join_normalized_key(
     spark: SparkSession, data_dir: str, *, rules: CampaignRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Show each purchase with its card's latest issue and sign-up, however the number is spelt."""
+    """Show in which member tables each purchase's card is found, however its number is spelt."""
     warehouse = Warehouse(spark, data_dir)
-    events = member_events(warehouse.read("cards"), warehouse.read("app_members"))
-    bought = card_purchases(warehouse.read("txn"), rules.type_codes)
-    return once_each(
-        member_lookup(member_days(events), events).attach(bought),
-        *PURCHASE_COLUMNS,
-        F.array_max("assign_days").alias("last_issued"),
-        F.array_max("signup_days").alias("last_signup"),
-    )
+    members = all_members(warehouse.read("cards"), warehouse.read("app_members"), rules)
+    bought = members.attach(card_purchases(warehouse.read("txn"), rules.type_codes))
+    is_new = has_any("signup_days").alias("is_new_member")
+    return once_each(bought, *PURCHASE_COLUMNS, "in_cards", "in_app", is_new).fillna(False)
 
 
 def filter_thresholds(
     spark: SparkSession, data_dir: str, *, rules: CampaignRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Show the purchases that are large enough and, like their sign-up, made during the campaign."""
-    is_new_member = F.col("last_signup") >= rules.signup_start
+    """Show the purchases that are large enough and, like their sign-up, made in the campaign."""
+    passes = rules.is_large_enough() & rules.is_during_campaign() & F.col("is_new_member")
     joined = join_normalized_key(spark, data_dir, rules=rules)
-    return joined.where(rules.is_large_enough() & rules.is_during_campaign() & is_new_member)
+    return joined.where(passes).select("transaction_id", *PURCHASE_COLUMNS)
 
 
 def filter_day_window(

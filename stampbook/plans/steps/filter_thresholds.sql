@@ -1,9 +1,6 @@
-SELECT transaction_id, card AS card_no, partition_dt, transaction_date, total_txn_value,
-       max(assign_date) AS last_issued, max(created_at)::DATE AS last_signup
+SELECT DISTINCT transaction_id, card AS card_no, partition_dt, transaction_date, total_txn_value
 FROM purchases
 JOIN app_members ON card_id = card
-LEFT JOIN holders USING (card)
 WHERE total_txn_value >= 30
   AND transaction_date >= TIMESTAMP '2024-07-22'
   AND created_at >= TIMESTAMP '2024-07-22'
-GROUP BY ALL

@@ -75,7 +75,7 @@ def strict_cast(
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each spelling in the lines' numeric fields, its frequency, and the number read from it."""
+    """Show each spelling in the lines' numeric fields, its frequency, and the number it gives."""
     lines = Warehouse(spark, data_dir).read("txn_detail")
     cells = lines.unpivot([], ["value", "std_pts", "bonus_pts"], "column_name", "text")
     return (

@@ -1,5 +1,8 @@
 SELECT transaction_id, card AS card_no, partition_dt, transaction_date, total_txn_value,
-       (SELECT max(assign_date) FROM holders h WHERE h.card = p.card) AS last_issued,
-       (SELECT max(created_at)::DATE FROM app_members WHERE card_id = p.card) AS last_signup
+       EXISTS (SELECT 1 FROM holders h WHERE h.card = p.card) AS in_cards,
+       EXISTS (SELECT 1 FROM app_members WHERE card_id = p.card) AS in_app,
+       EXISTS (
+           SELECT 1 FROM app_members WHERE card_id = p.card AND created_at >= TIMESTAMP '2024-07-22'
+       ) AS is_new_member
 FROM purchases p
 WHERE card IS NOT NULL

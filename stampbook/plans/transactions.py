@@ -17,6 +17,7 @@ from stampbook.functions.numbers import (
 )
 from stampbook.functions.text import is_one_of, strip
 from stampbook.operators.joins import salted_join
+from stampbook.operators.windows import slices_for_hot_keys
 
 
 def is_purchase(type_codes: Iterable[str] = PURCHASE_CODES) -> Column:
@@ -51,6 +52,11 @@ def once_each(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return transactions.select("transaction_id", *columns).distinct()
 
 
+def hot_card_slices(txn: DataFrame, slices: Column) -> Column | None:
+    """`slices` for the cards that are hot in `txn`, for use with the sliced windows."""
+    return slices_for_hot_keys(txn.withColumn("card_no", card_number()), ["card_no"], slices)
+
+
 def card_spending(txn: DataFrame, type_codes: Iterable[str] = PURCHASE_CODES) -> DataFrame:
     """Each purchase with a card once, with a `spend` of at least 0 and an `online` of 0 or 1."""
     return once_each(

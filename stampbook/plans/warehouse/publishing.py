@@ -1,10 +1,12 @@
 """Writing warehouse tables out. Each job returns what its target holds when read back."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampbook.concurrency import concurrently
 from stampbook.defaults import RUN_DAY
 from stampbook.functions.numbers import total
 from stampbook.operators.calendar import each_day
@@ -15,7 +17,7 @@ from stampbook.sinks.files import write_escaped_csv, write_parquet, write_quoted
 from stampbook.sources.delimited import read_escaped_records, read_quoted_csv
 from stampbook.sources.files import TABLE_SUFFIXES, read_table, table_suffix
 from stampbook.sources.warehouse import Warehouse, loaded_between
-from stampbook.storage import scratch_path
+from stampbook.storage import output_path
 
 ACTIVE_DAYS = 7
 
@@ -49,12 +51,14 @@ def write_by_extension(
     for name in names:
         table_suffix(name)
     rows = Warehouse(spark, data_dir).read(table)
-    target = target or scratch_path(spark, table)
-    stored = {}
-    for name in names:
-        write_table(rows, f"{target}/{name}", quoted=quoted)
-        stored[name] = read_table(spark, f"{target}/{name}", rows.schema, quoted=quoted)
-    return stack_labelled(stored, "target")
+
+    def write_and_read(name: str) -> DataFrame:
+        path = output_path(spark, target, name)
+        write_table(rows, path, quoted=quoted)
+        return read_table(spark, path, rows.schema, quoted=quoted)
+
+    stored = concurrently(spark, *[partial(write_and_read, name) for name in names])
+    return stack_labelled(dict(zip(names, stored)), "target")
 
 
 def write_csv_escaped(
@@ -62,10 +66,10 @@ def write_csv_escaped(
 ) -> DataFrame:
     """Write the transaction extract as unquoted, backslash-escaped CSV; return its records."""
     extract = Warehouse(spark, data_dir).read("txn").select(*EXTRACT_FIELDS)
-    target = target or scratch_path(spark, "extract")
-    write_escaped_csv(extract, target, compression=compression)
+    path = output_path(spark, target, "txn_extract")
+    write_escaped_csv(extract, path, compression=compression)
     transaction_id = F.substring_index("record", ",", 1).cast("bigint").alias("transaction_id")
-    return read_escaped_records(spark, target).select(transaction_id, "record")
+    return read_escaped_records(spark, path).select(transaction_id, "record")
 
 
 def write_csv_escaped_gzip(
@@ -80,9 +84,9 @@ def write_csv_quoted_gzip(
 ) -> DataFrame:
     """Archive a table as gzipped CSV with ordinary quoting. Only empty text is lost, as null."""
     rows = Warehouse(spark, data_dir).read(table)
-    target = target or scratch_path(spark, table)
-    write_quoted_csv(rows, target, compression="gzip")
-    return read_quoted_csv(spark, target, rows.schema)
+    path = output_path(spark, target, f"{table}_archive")
+    write_quoted_csv(rows, path, compression="gzip")
+    return read_quoted_csv(spark, path, rows.schema)
 
 
 def write_parquet_partitioned(
@@ -95,7 +99,7 @@ def write_parquet_partitioned(
 ) -> DataFrame:
     """Store a table as Parquet with one folder per value of the partition columns."""
     rows = Warehouse(spark, data_dir).read(table)
-    return write_parquet(rows, target or scratch_path(spark, table), partition_by=partition_by)
+    return write_parquet(rows, output_path(spark, target, table), partition_by=partition_by)
 
 
 def write_parquet_copy(
@@ -108,7 +112,7 @@ def write_parquet_copy(
 ) -> DataFrame:
     """Store a table as plain Parquet with the given codec."""
     rows = Warehouse(spark, data_dir).read(table)
-    return write_parquet(rows, target or scratch_path(spark, table), compression=compression)
+    return write_parquet(rows, output_path(spark, target, table), compression=compression)
 
 
 def typed_line_items(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -130,7 +134,7 @@ def typed_line_items(spark: SparkSession, data_dir: str, *, target: str | None =
         .drop("empty_fields")
         .withColumnRenamed("value", "amount")
     )
-    return write_parquet(typed, target or scratch_path(spark, "lines"), compression="gzip")
+    return write_parquet(typed, output_path(spark, target, "typed_lines"), compression="gzip")
 
 
 def active_cards(txn: DataFrame, day: date) -> DataFrame:
@@ -159,11 +163,10 @@ def overwrite_table(
 ) -> DataFrame:
     """Publish the active cards as a catalog table, replacing everything that it held.
 
-    The `earlier_days` before the run day are published first, in order. `target` is the folder
-    for the table's files.
+    The `earlier_days` before the run day are published first, in order.
     """
     txn = Warehouse(spark, data_dir).read("txn")
-    target = target or scratch_path(spark, name)
+    path = output_path(spark, target, name)
     for day in each_day(run_day - timedelta(days=earlier_days), run_day):
-        replace_table(active_cards(txn, day), name, target)
+        replace_table(active_cards(txn, day), name, path)
     return spark.table(name)

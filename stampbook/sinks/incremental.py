@@ -9,8 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stampbook.operators.calendar import each_day
@@ -90,19 +89,9 @@ class Load:
     def version(self) -> int:
         return int(f"{self.last_day:%Y%m%d}")
 
-    def covers(self, day: str) -> Column:
-        if self.first_day is None:
-            return F.col(day) <= self.last_day
-        return F.col(day).between(self.first_day, self.last_day)
-
-
-def day_of_version(version: int) -> date:
-    """The last day of the `Load` that has this version."""
-    return date.fromisoformat(str(version))
-
 
 def pending_loads(version: int | None, history_end: date, last_day: date) -> list[Load]:
     """The loads that a table at `version` lacks: one per day, after all history for a new table."""
-    done = min(history_end, last_day) if version is None else day_of_version(version)
+    done = min(history_end, last_day) if version is None else date.fromisoformat(str(version))
     history = [Load(None, done)] if version is None else []
     return history + [Load(day, day) for day in each_day(done, last_day)[1:]]

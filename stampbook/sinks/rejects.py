@@ -1,10 +1,12 @@
 """Setting aside input that a job cannot use, so that nothing is dropped unseen."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stampbook.concurrency import concurrently
 from stampbook.errors import RejectedRowsError
 from stampbook.functions.numbers import is_malformed_card
 from stampbook.storage import scratch_path
@@ -20,6 +22,7 @@ class Rejects:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, strict: bool = False):
+        self.spark = spark
         self.folder = folder or scratch_path(spark, "rejects")
         self.strict = strict
 
@@ -41,5 +44,8 @@ class Rejects:
 
     def quarantine_malformed_cards(self, **tables: DataFrame) -> None:
         """Store, whole and per table, the rows whose `card_no` is not a card number."""
-        for table, rows in tables.items():
-            self.quarantine(f"malformed_cards/{table}", rows.where(is_malformed_card()))
+        checks = [
+            partial(self.quarantine, f"malformed_cards/{table}", rows.where(is_malformed_card()))
+            for table, rows in tables.items()
+        ]
+        concurrently(self.spark, *checks)

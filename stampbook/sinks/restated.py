@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stampbook.sinks.files import replace_partitions
 from stampbook.sinks.incremental import write_with_marker
@@ -19,7 +18,7 @@ class RestatedTable:
     `merge` combines a partition's stored rows with those of a batch. Replacing several partitions
     is not atomic, so their new contents first go to a hidden journal. A run that stopped while
     publishing them is completed from there. Published entries other than the latest are no longer
-    read. A table has one writer at a time, and partition values must not be null.
+    read. A table has one writer at a time, and `partition` is a date that is never null.
     """
 
     spark: SparkSession
@@ -46,11 +45,17 @@ class RestatedTable:
         if latest is not None:
             if version <= latest:
                 return
-            touched = [value for (value,) in rows.select(self.partition).distinct().collect()]
-            rows = self.read().where(F.col(self.partition).isin(touched)).unionByName(rows)
+            rows = self._partitions_touched_by(rows).unionByName(rows)
         write_with_marker(self.merge(rows), self._entry(version))
         self._publish(version)
 
+    def _partitions_touched_by(self, rows: DataFrame) -> DataFrame:
+        """Their folders are named outright, so that the rest of the table is not even listed."""
+        store = FileStore(self.spark, self.path)
+        days = rows.select(self.partition).distinct().collect()
+        folders = filter(store.exists, [f"{self.path}/{self.partition}={day}" for (day,) in days])
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
     def _entry(self, version: int) -> str:
         return f"{self.path}/_journal/{version}"
 

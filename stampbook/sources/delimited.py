@@ -64,10 +64,8 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_fields(
-    fields: str, schema: T.StructType, only: Sequence[str] | None = None
-) -> list[Column]:
-    """Columns of `schema` from an array of escaped fields. Unreadable values are null."""
+def typed_fields(fields: str, schema: T.StructType) -> list[Column]:
+    """The columns of `schema` from an array of escaped fields. Unreadable values are null."""
 
     def typed(text: Column, kind: T.DataType) -> Column:
         nested = isinstance(kind, (T.StructType, T.ArrayType, T.MapType))
@@ -76,7 +74,6 @@ def typed_fields(
     return [
         typed(unescape_field(F.get(fields, index)), field.dataType).alias(field.name)
         for index, field in enumerate(schema)
-        if only is None or field.name in only
     ]
 
 

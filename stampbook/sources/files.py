@@ -30,7 +30,9 @@ def read_table(
     return (read_quoted_csv if quoted else read_escaped_csv)(spark, path, schema)
 
 
-def read_parquet_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_parquet_if_present(
+    spark: SparkSession, path: str, schema: T.StructType | str
+) -> DataFrame:
     """The columns of `schema` in its order, and no rows if nothing has been written yet."""
     reader = spark.read.schema(schema)
     empty = reader.parquet()

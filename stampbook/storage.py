@@ -116,6 +116,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{FileStore(spark, root).temporary_folder(root, 'stampbook')}/{name}"
 
 
+def output_path(spark: SparkSession, target: str | None, name: str) -> str:
+    """Where a job puts its output `name`: inside `target`, or in scratch space without one.
+
+    A job replaces only its own named outputs, so other things may share the target folder.
+    """
+    return f"{target}/{name}" if target else scratch_path(spark, name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, which cuts their lineage.
 

@@ -64,7 +64,8 @@ def stream_first_purchase(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         members = new_members(warehouse.read("cards"), warehouse.read("app_members"), rules)
-        table.commit(qualifying_purchases(batch, members, rules, last_day).select(columns), batch_id)
+        qualifying = qualifying_purchases(batch, members, rules, last_day)
+        table.commit(qualifying.select(columns), batch_id)
 
     txn = read_feed(warehouse, "txn", feed).select(*columns, "terminal_id", "tx_type_code")
     run_queries(spark, target, feed, table=txn.writeStream.foreachBatch(merge_batch))

@@ -6,7 +6,8 @@ WITH gaps AS (
     WINDOW in_order AS (PARTITION BY card ORDER BY transaction_date)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY card ORDER BY transaction_date) AS visit
+    SELECT *,
+           count(*) FILTER (after_gap) OVER (PARTITION BY card ORDER BY transaction_date) AS visit
     FROM gaps
 )
 SELECT card AS card_no, min(transaction_date) AS started_at, max(transaction_date) AS ended_at,

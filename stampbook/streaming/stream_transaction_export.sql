@@ -1,2 +1,3 @@
-SELECT * EXCLUDE (typed) REPLACE (replace(to_json(typed.products_of_one_copy), '"', '\"') AS products)
+SELECT * EXCLUDE (typed)
+         REPLACE (replace(to_json(typed.products_of_one_copy), '"', '\"') AS products)
 FROM export_rows

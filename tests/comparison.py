@@ -28,7 +28,8 @@ def query_rows(data_dir: str, query: str) -> list[dict]:
     return run_sql(data_dir, expand(query)).to_pylist()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """Compare names, types and rows, and return how many rows that were."""
     expected = run_sql(data_dir, statement)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
@@ -36,6 +37,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
         [tuple(row.values()) for row in result.toArrow().to_pylist()],
         [tuple(row.values()) for row in expected.to_pylist()],
     )
+    return expected.num_rows
 
 
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:

@@ -7,28 +7,31 @@ import gzip
 import random
 from datetime import date, datetime, time, timedelta
 
-from tests.tables import landed, parquet_bytes
+from tests.tables import landed, new_members, parquet_bytes, purchase
 
 FIRST_CARD = 9910000000000001
 CARDS = range(FIRST_CARD, FIRST_CARD + 70)
 SNAPSHOT_DAYS = [date(2024, 8, 1), date(2024, 10, 2), date(2024, 10, 4), date(2024, 10, 5)]
 TERMINALS = [f"T{number}" for number in range(24)] + ["VIRT01", "VIRT02", "t1", ""]
+TYPE_CODES = [*"0000044127", "04", "4.0"]
 PADDING = [""] * 8 + [" ", "\t", "\u00a0", "\u3000 ", "\x1f", "\n", "\x85"]
 BAD_CARDS = ["", "12x", "+7", "1e3", "９９", "1234567890123456789", "7\x01", "7.0"]
 BAD_NUMBERS = ["", "nan", "N/A", "12d", "1,204.50", "1e999", "0x1p3", "Infinity", "-", "١٢"]
 AWKWARD_TEXT = [
-    *("", " ", "NULL", "a,b", ", x ,", 'say "hi"', "O'N", "back\\", "\\,", "two\nlines", "cr\r\nlf"),
+    *("", " ", "NULL", "a,b", ", x ,", 'say "hi"', "O'N", "back\\", "\\,", "a\nb", "cr\r\nlf"),
     *("\\\n", "é😀", "\uffff", "plain"),
 ]
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     maker = _Maker(seed)
-    txn = maker.transactions()
+    # Card 7 joins the day after its only purchase was loaded.
+    txn = [*maker.transactions(), purchase(7, date(2024, 9, 30))]
+    late_joiner = new_members(7, day=date(2024, 10, 1))
     return {
         "txn": txn,
         "txn_detail": maker.lines(txn),
-        **maker.members(),
+        **{table: rows + late_joiner.get(table, []) for table, rows in maker.members().items()},
         **maker.merchants(),
         "landing_files": _landing_files(),
         "export_listing": _export_listing(),
@@ -52,7 +55,8 @@ class _Maker(random.Random):
         return rows
 
     def card_text(self, card: int) -> str | None:
-        text = self.choice(BAD_CARDS) if self.random() < 0.05 else self.choice(["", "", "00"]) + str(card)
+        spellings = BAD_CARDS if self.random() < 0.05 else [card, card, f"00{card}"]
+        text = self.choice(spellings)
         return self.maybe(self.padded(text))
 
     def number_text(self, value: int) -> str | None:
@@ -61,7 +65,8 @@ class _Maker(random.Random):
 
     def day(self) -> date:
         busy = [date(2024, 10, 5), date(2024, 10, 5), date(2024, 10, 2), date(2024, 9, 8)]
-        return self.choice([*busy, *[date(2024, 7, 15) + timedelta(7 * week) for week in range(13)]])
+        mondays = [date(2024, 7, 15) + timedelta(weeks=week) for week in range(13)]
+        return self.choice(busy + mondays)
 
     def moment(self, day: date) -> datetime:
         """Often exactly a whole or half hour from another, or a microsecond more."""
@@ -88,7 +93,7 @@ class _Maker(random.Random):
                     "bonus_points_value": self.choice([None, 0.0, 5.0]),
                     "merch_ref": self.maybe(self.padded(self.choice(AWKWARD_TEXT))),
                     "form_of_pmt": self.maybe(self.padded(self.choice(["CASH", "cash", ""]))),
-                    "tx_type_code": self.maybe(self.padded(self.choice([*"0000044127", "04", "4.0"]))),
+                    "tx_type_code": self.maybe(self.padded(self.choice(TYPE_CODES))),
                 }
             )
         return self.with_copies(rows)
@@ -114,7 +119,8 @@ class _Maker(random.Random):
 
     def details(self, card: int) -> dict:
         """Cards share emails in pairs and mobiles in other pairs, which links them in chains."""
-        emails = [f"{self.choice('mM')}{card // 2}@mail.example"] * 5 + [None, "", "none@mail.example"]
+        emails = [f"{self.choice('mM')}{card // 2}@mail.example"] * 5
+        emails += [None, "", "none@mail.example"]
         mobiles = [f"+999-{(card + 1) // 2},"] * (card % 5) + [None, " ", "000"]
         email, mobile = self.choice([*emails, f'"{card}\\"@é.example\\']), self.choice(mobiles)
         return {
@@ -168,7 +174,7 @@ class _Maker(random.Random):
         links += [(300, 300), (301, 302), (302, 303), (303, 301), (304, 303)]
         owners = [*lanes, *lanes, 11, 211, 304, 998]
         positions = [(0.0, 0.0), (95.0, 10.0), (None, 3.0)]
-        positions += [(self.randrange(1, 300) / 100, self.randrange(1, 300) / 100) for _ in range(20)]
+        positions += [(self.randint(1, 299) / 100, self.randint(1, 299) / 100) for _ in range(20)]
         return {
             "participants": [
                 {
@@ -179,7 +185,10 @@ class _Maker(random.Random):
                 for node, parent in links
             ],
             "terminals": [
-                {"terminal_id": self.maybe(self.padded(name)), "participant_id": self.maybe(self.choice(owners))}
+                {
+                    "terminal_id": self.maybe(self.padded(name)),
+                    "participant_id": self.maybe(self.choice(owners)),
+                }
                 for name in (*TERMINALS[:21], "T0", "T1", "VIRT02")
             ]
             + [{"terminal_id": "VIRT01", "participant_id": 101}],
@@ -224,7 +233,8 @@ def _landing_files() -> list[dict]:
 def _export_listing() -> list[dict]:
     folders = ["month=9/day=30", "month=10/day=1", "month=10/day=01", "month=9/day=31", "month=10"]
     keys = [f"txn/type=issue/year=2024/{folder}/0.csv" for folder in folders]
-    keys += [f"txn/type=issue/year=2024/month=10/day=2/{name}" for name in ("10.csv", "0.csv.tmp", "")]
+    unfinished = "txn/type=issue/year=2024/month=10/day=2/"
+    keys += [unfinished + name for name in ("10.csv", "0.csv.tmp", "")]
     keys += [f"txn/type=issue/year=2024/month=10/day=3/{name}" for name in ("00.csv", "0.csv\n")]
     keys += [f"{root}year=2024/month=10/day=4/0.csv" for root in ("txn/type=issue_x/", "", "x")]
     keys += ["txn/type=redeem/year=2023/month=02/day=9/0.csv", "readme"]

@@ -77,7 +77,8 @@ def one_site(day: date = RUN_DAY) -> dict[str, list[dict]]:
 
 def landed(bodies: dict[str, bytes], modified_at: datetime = datetime(2024, 10, 1)) -> list[dict]:
     return [
-        {"object_key": key, "modified_at": modified_at, "body": body} for key, body in bodies.items()
+        {"object_key": key, "modified_at": modified_at, "body": body}
+        for key, body in bodies.items()
     ]
 
 

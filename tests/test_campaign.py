@@ -38,7 +38,7 @@ def test_the_lowest_qualifying_id_wins_whatever_its_time(spark, warehouse):
         purchase(1, total_txn_value=29.99),
         purchase(2, tx_type_code="04"),
         purchase(3, total_txn_value=None),
-        purchase(4, card_no="007", total_txn_value=30.0, transaction_date=datetime(2024, 10, 5, 23)),
+        purchase(4, card_no="007", total_txn_value=30.0, transaction_date=datetime(2024, 10, 6)),
         purchase(5, card_no=" 7 "),
     ]
     data_dir = warehouse(txn=txn, **new_members(7))

@@ -17,7 +17,8 @@ def test_sample_tables(spark, sample_dir, name):
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_odd_rows_on_the_large_scale_paths(spark, odd_dir, large_scale, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, definition_of(JOBS[name]))
+    row_count = assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, definition_of(JOBS[name]))
+    assert row_count > 0
 
 
 @pytest.mark.parametrize("name", JOBS)

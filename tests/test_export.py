@@ -1,6 +1,6 @@
 """The transaction export, its batches, and its recovery after a stop."""
 
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,7 +9,11 @@ from stampbook.defaults import RUN_DAY
 from stampbook.errors import RejectedRowsError
 from stampbook.plans.export.batches import export_catch_up, write_daily_batches
 from stampbook.plans.export.dimensions import Dimensions
-from stampbook.plans.export.documents import EXPORT_SCHEMA, transaction_documents, transaction_export
+from stampbook.plans.export.documents import (
+    EXPORT_SCHEMA,
+    transaction_documents,
+    transaction_export,
+)
 from stampbook.plans.export.markers import latest_completed_partition
 from stampbook.plans.export.readback import read_export
 from stampbook.sinks.rejects import Rejects
@@ -95,7 +99,7 @@ def test_the_tree_can_come_from_another_day_and_exclude_terminals(spark, warehou
     assert_same_rows(terminals(tree_day, ["T1"]), [(None,)])
 
 
-def test_a_rerun_leaves_no_stale_batch_and_marks_the_day_last(spark, warehouse, tmp_path, published):
+def test_a_rerun_drops_stale_batches_and_marks_the_day_last(spark, warehouse, tmp_path, published):
     data_dir = warehouse(txn=[purchase(n) for n in (-1, 9, 10, 19, 45)])
     other_day = {f"{OCTOBER}/day=4/0.csv": b"finished"}
     target = write_objects(tmp_path, other_day | {f"{OCTOBER}/day=5/1.csv": b"stale"})
@@ -165,7 +169,7 @@ def test_a_stopped_catch_up_ends_like_an_unbroken_one(catch_up, tmp_path, monkey
 
 def test_unreadable_records_are_reported(spark, tmp_path):
     # The last three records are corrupted on purpose.
-    records = [BARE_RECORD, "1,2\n", BARE_RECORD.replace("}]", "}"), BARE_RECORD.replace("}]", "}]x")]
+    records = [BARE_RECORD, "1,2\n", *[BARE_RECORD.replace("}]", end) for end in ("}", "}]x")]]
     path = write_objects(tmp_path / "in", {"0.csv": (HEADER + "".join(records)).encode()})
     readable = read_export(spark, path, Rejects(spark, str(tmp_path / "rejects")))
     assert_same_rows(readable.select("gateway.transactionId"), [("42",)])

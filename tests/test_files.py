@@ -10,7 +10,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stampbook.plans.warehouse.publishing import overwrite_table, typed_line_items, write_by_extension
+from stampbook.plans.warehouse.publishing import (
+    overwrite_table,
+    typed_line_items,
+    write_by_extension,
+)
 from stampbook.sinks.files import write_escaped_csv, write_parquet, write_quoted_csv, write_table
 from stampbook.sources.delimited import read_escaped_records
 from stampbook.sources.files import TABLE_SUFFIXES, read_dated_parquet, read_table
@@ -63,7 +67,7 @@ def test_a_table_without_rows_still_has_a_header(spark, tmp_path, quoted):
 
 @pytest.mark.parametrize("quoted", [False, True])
 @pytest.mark.parametrize("suffix", TABLE_SUFFIXES)
-def test_a_rerun_replaces_the_target_and_reads_back_exactly(spark, awkward, tmp_path, suffix, quoted):
+def test_a_rerun_replaces_the_target_and_reads_back(spark, awkward, tmp_path, suffix, quoted):
     target = str(tmp_path / f"table{suffix}")
     write_table(spark.range(50), target, quoted=quoted)
     write_table(awkward, target, quoted=quoted)
@@ -91,8 +95,8 @@ def test_a_failed_write_fails_the_job(spark, odd_dir, tmp_path):
 
 
 def test_typed_lines_are_gzip_compressed(spark, odd_dir, tmp_path):
-    typed_line_items(spark, odd_dir, target=str(tmp_path / "lines"))
-    footers = [pq.read_metadata(file) for file in (tmp_path / "lines").glob("*.parquet")]
+    typed_line_items(spark, odd_dir, target=str(tmp_path))
+    footers = [pq.read_metadata(file) for file in tmp_path.glob("typed_lines/*.parquet")]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"GZIP"}
 
 
@@ -103,12 +107,14 @@ def test_a_dated_read_opens_no_files_of_other_days(spark, tmp_path):
     (outside,) = tmp_path.glob("year=2024/month=9/day=29/*.parquet")
     assert pq.read_schema(outside).names == ["n"]
     outside.write_text("Corrupted for the test: opening this file would fail the read.")
-    found = read_dated_parquet(spark, str(tmp_path), date(2024, 9, 30), date(2024, 10, 2), rows.schema)
+    wanted = date(2024, 9, 30), date(2024, 10, 2)
+    found = read_dated_parquet(spark, str(tmp_path), *wanted, rows.schema)
     assert_same_rows(found.select("year", "month", "day"), days[1:3])
 
 
 def test_publishing_leaves_nothing_of_the_earlier_table(spark, warehouse):
-    data_dir = warehouse(txn=[purchase(1, date(2024, 9, 28), card_no="1"), purchase(2, card_no="2")])
+    txn = [purchase(1, date(2024, 9, 28), card_no="1"), purchase(2, card_no="2")]
+    data_dir = warehouse(txn=txn)
     overwrite_table(spark, data_dir, run_day=date(2024, 10, 4), name="published")
     assert_same_rows(spark.table("published").select("card_no"), [(1,)])
     overwrite_table(spark, data_dir, name="published")
@@ -117,7 +123,8 @@ def test_publishing_leaves_nothing_of_the_earlier_table(spark, warehouse):
 
 @pytest.mark.parametrize("prefix", ["", "in", "in/", "in/a b", "in/[x]", "in/deep/e", "out"])
 def test_a_real_folder_is_listed_by_text_prefix_with_its_empty_files(spark, tmp_path, prefix):
-    bodies = {"in/a b%20.csv": b"1", "in/a b#é": b"", "in/[x]{y}*": b"22", "in/deep/er/0": b"", "in2": b"3"}
+    bodies = {"in/a b%20.csv": b"1", "in/[x]{y}*": b"22", "in2": b"3"}
+    bodies |= {"in/a b#é": b"", "in/deep/er/0": b""}
     root = write_objects(tmp_path / "my store", bodies | {"in/_staging/x": b"1", "_note": b"1"})
     expected = [(key, len(body), body) for key, body in bodies.items() if key.startswith(prefix)]
     assert_same_rows(load_objects(spark, root, prefix).drop("modified_at"), expected)

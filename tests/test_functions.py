@@ -98,7 +98,8 @@ def test_clock_expressions_ignore_the_session_time_zone(check, large_scale):
     check(dates.timestamp_text, {skipped: "2024-09-08 00:30:05.000120", None: None})
     check(dates.timestamp_text, {datetime(2024, 1, 1): "2024-01-01 00:00:00.000000"})
     check(dates.hour_of, {skipped: datetime(2024, 9, 8)})
-    check(dates.minute_number, {datetime(1970, 1, 2, 1, 1, 59): 1501, datetime(1969, 12, 31, 23): -60})
+    minutes = {datetime(1970, 1, 2, 1, 1, 59): 1501, datetime(1969, 12, 31, 23): -60}
+    check(dates.minute_number, minutes)
 
 
 def test_two_seconds_across_midnight_are_one_day(check):

@@ -5,6 +5,7 @@ import gzip
 import io
 from collections import Counter
 from datetime import date, datetime
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,7 +31,7 @@ def sample_records(sample_dir):
     """The sample's inbox, read one whole file at a time without Spark."""
     kinds = {"bigint": int, "double": float, "string": str}
     records = []
-    for file in query_rows(sample_dir, "SELECT * FROM landing_files WHERE object_key LIKE 'inbox%'"):
+    for file in query_rows(sample_dir, "FROM landing_files WHERE object_key LIKE 'inbox%'"):
         key, body = file["object_key"], file.pop("body")
         if key.endswith(".parquet"):
             rows = pq.read_table(io.BytesIO(body)).to_pylist()
@@ -44,7 +45,9 @@ def sample_records(sample_dir):
         else:
             continue
         fields = loading.CORRECTION_FIELDS.items()
-        records += [file | {n: parsed(kinds[kind], row.get(n)) for n, kind in fields} for row in rows]
+        for row in rows:
+            typed = {name: parsed(kinds[kind], row.get(name)) for name, kind in fields}
+            records.append(file | typed)
     return records
 
 
@@ -55,26 +58,32 @@ def test_the_sample_inbox(spark, sample_dir, sample_records):
 
 @pytest.mark.parametrize(
     ("job", "suffix"),
-    [(loading.read_csv, ".csv"), (loading.read_csv_gzip, ".csv.gz"), (loading.read_parquet, ".parquet")],
+    [
+        (loading.read_csv, ".csv"),
+        (loading.read_csv_gzip, ".csv.gz"),
+        (loading.read_parquet, ".parquet"),
+    ],
 )
 def test_one_format_of_the_sample_inbox(spark, sample_dir, sample_records, job, suffix):
     names = ["object_key", "line_no", "note", "clerk"]
     rows = [row for row in sample_records if row["object_key"].endswith(suffix)]
-    assert_same_rows(job(spark, sample_dir).select(names), [[row[n] for n in names] for row in rows])
+    expected = [[row[name] for name in names] for row in rows]
+    assert_same_rows(job(spark, sample_dir).select(names), expected)
 
 
 def test_the_sample_corrections(spark, sample_dir, sample_records):
     originals = query_rows(sample_dir, "SELECT transaction_id, total_txn_value FROM transactions")
     table = {row["transaction_id"]: (row["total_txn_value"], "original", None) for row in originals}
     known = set(table)
-    for row in sorted(sample_records, key=lambda r: (r["modified_at"], r["object_key"], r["line_no"])):
+    for row in sorted(sample_records, key=itemgetter("modified_at", "object_key", "line_no")):
         transaction_id = row["transaction_id"]
         if row["action"] == "void":
             table.pop(transaction_id, None)
         elif transaction_id is not None and row["amount"] is not None:
             state = "updated" if transaction_id in known else "inserted"
             table[transaction_id] = (row["amount"], state, row["object_key"])
-    assert_same_rows(correction_merge(spark, sample_dir), [(key, *row) for key, row in table.items()])
+    expected = [(transaction_id, *row) for transaction_id, row in table.items()]
+    assert_same_rows(correction_merge(spark, sample_dir), expected)
 
 
 def test_the_sample_dates_are_all_counted(spark, sample_dir, sample_records):
@@ -101,7 +110,8 @@ def test_columns_align_by_name_and_unread_files_are_reported(spark, odd_dir, odd
     assert_same_rows(found.drop("action", "clerk"), expected)
 
     def reported(name):
-        return {row.object_key for row in spark.read.parquet(f"{tmp_path}/rejects/{name}").collect()}
+        findings = spark.read.parquet(f"{tmp_path}/rejects/{name}")
+        return {row.object_key for row in findings.collect()}
 
     assert reported("skipped_objects") == {"inbox/shouting.CSV"}
     broken = {"inbox/cut.csv.gz", "inbox/cut.parquet", "inbox/latin.csv"}

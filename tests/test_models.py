@@ -34,10 +34,12 @@ ACTIVE_MEMBERS = """
 # The columns of each model's result that are facts and not predictions.
 FACTS = {
     member_lapse_model: f"SELECT card AS card_no, label FROM ({ACTIVE_MEMBERS})",
-    member_spend_forecast: f"SELECT card AS card_no, past_spend, actual_spend FROM ({ACTIVE_MEMBERS})",
+    member_spend_forecast: f"""
+        SELECT card AS card_no, past_spend, actual_spend FROM ({ACTIVE_MEMBERS})
+    """,
     first_purchase_propensity: """
         SELECT card_id AS card_no,
-               CASE WHEN min(created_at) < TIMESTAMP '2024-08-22' THEN 'train' ELSE 'test' END AS split,
+               if(min(created_at) < TIMESTAMP '2024-08-22', 'train', 'test') AS split,
                (card_id IN (SELECT card FROM qualifying))::INTEGER AS label
         FROM app_members
         JOIN holders ON card = card_id
@@ -123,7 +125,8 @@ def test_the_demand_forecast_beats_last_week(spark, large_sample_dir):
 
 def test_segments_are_compact(spark, sample_dir):
     rows = member_segments(spark, sample_dir).toPandas()
-    traits = [np.log1p(rows.purchases), np.log1p(rows.mean_amount), rows.online_share, rows.recency_days]
+    sizes = np.log1p(rows.purchases), np.log1p(rows.mean_amount)
+    traits = [*sizes, rows.online_share, rows.recency_days]
     points = np.column_stack([(trait - trait.mean()) / trait.std(ddof=0) for trait in traits])
     centres = np.array([points[rows.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -167,7 +170,7 @@ def test_recommendations_beat_the_bestsellers(spark, large_sample_dir):
     bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     hits = baseline_hits = 0
     for card, products in bought.items():
-        unbought = [product for product in bestsellers[: len(products) + 5] if product not in products]
+        unbought = [code for code in bestsellers[: len(products) + 5] if code not in products]
         hits += not later[card].isdisjoint(offers[card])
         baseline_hits += not later[card].isdisjoint(unbought[:5])
     assert hits >= 1.1 * baseline_hits
@@ -195,7 +198,8 @@ def test_uplift_recovers_a_planted_effect_despite_selection(spark, warehouse):
         later = 100 + 200 * appetite + 20 * rewarded + rng.gauss(0, 15)
         for n, amount in enumerate([40 * 4**appetite, later]):
             day = joined + timedelta(10 * n)
-            tables["txn"].append(purchase(2 * card + n, day, card_no=str(card), total_txn_value=amount))
+            bought = purchase(2 * card + n, day, card_no=str(card), total_txn_value=amount)
+            tables["txn"].append(bought)
         tables["cards"] += new_members(card, day=joined if rewarded else date(2020, 1, 1))["cards"]
         tables["app_members"] += new_members(card, day=joined)["app_members"]
     total = campaign_uplift(spark, warehouse(**tables)).where("level = 'total'").first()

@@ -13,7 +13,12 @@ from stampbook.operators.calendar import calendar, with_day_in_force
 from stampbook.operators.components import connected_components
 from stampbook.operators.cooccurrence import shared_set_counts
 from stampbook.operators.hierarchy import ancestors, root_paths
-from stampbook.operators.joins import BROADCAST_BYTES_SETTING, LEFT_DRIVEN_JOINS, Lookup, salted_join
+from stampbook.operators.joins import (
+    BROADCAST_BYTES_SETTING,
+    LEFT_DRIVEN_JOINS,
+    Lookup,
+    salted_join,
+)
 from stampbook.operators.quantiles import medians
 from stampbook.operators.sessions import merge_sessions
 from stampbook.operators.similarity import similar_sets
@@ -123,7 +128,8 @@ def test_stacking_turns_conflicting_types_into_text(spark):
 def test_components_of_long_chains_and_hubs_across_partitions(spark, rng, large_scale):
     nodes = rng.sample(range(-(10**17), 10**17), 900)
     chain, hub, ring, lone = nodes[:600], nodes[600:890], nodes[890:899], nodes[899:]
-    edges = [*pairwise(chain), *[(hub[0], spoke) for spoke in hub], *pairwise(ring * 2), (*lone, *lone)]
+    spokes = [(hub[0], spoke) for spoke in hub]
+    edges = [*pairwise(chain), *spokes, *pairwise(ring * 2), *pairwise(lone * 2)]
     table = spark.createDataFrame(edges, "a bigint, b bigint").repartition(8)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = connected_components(table)
@@ -193,5 +199,6 @@ def test_sessions_are_the_same_when_merged_in_steps(spark, rng):
 
     schema = "key int, started_at timestamp_ntz, ended_at timestamp_ntz, events bigint"
     spans = [(key, moment, moment, 1) for key, moment in events]
-    parts = [merge_sessions(spark.createDataFrame(spans[n::3], schema), ["key"], 30) for n in range(3)]
+    thirds = [spark.createDataFrame(spans[part::3], schema) for part in range(3)]
+    parts = [merge_sessions(third, ["key"], 30) for third in thirds]
     assert_same_rows(merge_sessions(stack(parts), ["key"], 30), expected)

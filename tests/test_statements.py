@@ -14,7 +14,7 @@ def data_dir(warehouse):
 
 
 def test_tables_go_by_name_and_parameters_are_values(spark, data_dir):
-    statement = "SELECT t.transaction_id FROM txn t JOIN CARDS USING (card_no) WHERE card_no = :card"
+    statement = "SELECT transaction_id FROM txn JOIN CARDS USING (card_no) WHERE card_no = :card"
 
     def count(card):
         return sql_source(spark, data_dir, statement=statement, parameters={"card": card}).count()
@@ -23,7 +23,9 @@ def test_tables_go_by_name_and_parameters_are_values(spark, data_dir):
     assert count("x' OR '1' = '1") == 0
 
 
-@pytest.mark.parametrize(("own_limit", "cap", "rows"), [("", 3, 3), ("LIMIT 2", 3, 2), ("LIMIT 9", 3, 3)])
+@pytest.mark.parametrize(
+    ("own_limit", "cap", "rows"), [("", 3, 3), ("LIMIT 2", 3, 2), ("LIMIT 9", 3, 3)]
+)
 def test_a_preview_keeps_the_statements_order(spark, data_dir, own_limit, cap, rows):
     statement = f"SELECT transaction_id FROM txn ORDER BY 1 DESC {own_limit}"
     found = sql_preview(spark, data_dir, statement=statement, cap=cap)

@@ -41,7 +41,8 @@ def test_batches_count_once_across_replays_and_compactions(spark, counters):
 def test_a_failed_batch_is_invisible_and_can_be_repeated(spark, counters):
     counters.commit(ones(spark, 1), 0)
     with pytest.raises(PySparkException, match="stopped"):
-        counters.commit(ones(spark, 9).where(F.isnull(F.assert_true(F.col("id") < 8, "stopped"))), 1)
+        stop_at_the_end = F.isnull(F.assert_true(F.col("id") < 8, "stopped"))
+        counters.commit(ones(spark, 9).where(stop_at_the_end), 1)
     assert_same_rows(counters.read(), [(0, 1)])
     assert counters.commit(ones(spark, 1), 1)
     assert_same_rows(counters.read(), [(0, 2)])
@@ -112,4 +113,5 @@ def test_line_facts_are_partitioned_by_day_and_never_doubled(spark, warehouse, t
     data_dir = warehouse(txn=[purchase(1)] * 2, txn_detail=[{"transaction_id": 1}] * 3)
     for _ in range(2):
         assert enriched_line_facts(spark, data_dir, target=str(tmp_path)).count() == 3
-    assert {key.split("/")[0] for key in visible_files(tmp_path)} == {"partition_dt=2024-10-05"}
+    folders = {key.rpartition("/")[0] for key in visible_files(tmp_path)}
+    assert folders == {"line_facts/partition_dt=2024-10-05"}

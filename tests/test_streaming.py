@@ -58,7 +58,8 @@ def test_a_restart_loses_and_doubles_nothing(spark, warehouse, tmp_path, name):
 
 
 def test_each_landed_file_is_loaded_or_reported_once(spark, warehouse, tmp_path):
-    manifest, _ = run_with_a_crash(spark, warehouse, stream_landing_files, ["landing_files"], tmp_path)
+    feeds = ["landing_files"]
+    manifest, _ = run_with_a_crash(spark, warehouse, stream_landing_files, feeds, tmp_path)
     copies = ["inbox/a b.csv", "inbox/zipped.csv.gz", "inbox_resent/again.csv.zip"]
     singles = [("inbox/marked.csv", 1, 0, 1), ("inbox/typed.parquet", 1, 0, 0)]
     assert_same_rows(manifest, [(key, 3, 2, 2) for key in copies] + singles)
