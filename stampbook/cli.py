@@ -7,13 +7,14 @@ import json
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
 from stampbook.catalogue import Job, all_jobs
 from stampbook.defaults import RUN_DAY
 from stampbook.errors import RejectedRowsError
+from stampbook.plans.export.readback import delivered_items
 from stampbook.session import build_session
 from stampbook.sinks.files import write_table
 from stampbook.sources.files import table_suffix
@@ -28,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = given["job"]
     spark = build_session(f"stampbook {job.__name__}")
     try:
-        result = job(spark, given["data_dir"], **job_options(job, given))
+        result = job(spark, given["source"], **job_options(job, given))
     except RejectedRowsError as error:
         log.error("%s", error)
         return 1
@@ -42,12 +43,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stampbook", description="Run a loyalty-programme job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for job in (*all_jobs().values(), delivered_items):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(job.__name__, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the warehouse tables")
+        _, source, *_ = inspect.signature(job).parameters
+        command.add_argument("source", metavar=source, help="the folder to read")
         command.add_argument(
             "--output",
             type=_table_path,
@@ -91,7 +93,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
         command.add_argument(flag, type=_parser(kind), default=default, help="default: %(default)s")
 
 
-def _parser(kind: Any) -> typing.Callable[[str], Any]:
+def _parser(kind: Any) -> Callable[[str], Any]:
     """Dates are ISO, lists are separated by commas, mappings are JSON, and `none` is None."""
     origin, inner = typing.get_origin(kind), typing.get_args(kind)
 
@@ -100,7 +102,7 @@ def _parser(kind: Any) -> typing.Callable[[str], Any]:
             return None if text == "none" else _parser(inner[0])(text)
         if origin is tuple:
             return tuple(_parser(inner[0])(item) for item in text.split(",") if item)
-        if origin is dict:
+        if origin is Mapping:
             return json.loads(text)
         return date.fromisoformat(text) if kind is date else kind(text)
 

@@ -37,7 +37,16 @@ _FUNCTIONS = {
 
 def definition_of(job: Callable) -> str | None:
     """The job's definition as one statement, or None if SQL cannot state its result."""
-    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return _statement_beside(job, f"{job.__name__}.sql")
+
+
+def facts_of(job: Callable) -> str | None:
+    """For a model, the definition of those columns of its result that are not learned."""
+    return _statement_beside(job, f"{job.__name__}_facts.sql")
+
+
+def _statement_beside(job: Callable, file_name: str) -> str | None:
+    file = Path(inspect.getfile(job)).with_name(file_name)
     return expand(file.read_text(encoding="utf-8")) if file.exists() else None
 
 

@@ -7,7 +7,7 @@ from stampbook.functions import ColumnOrName
 from stampbook.functions.text import null_if_empty
 
 # A key whose folder ends in a date. Groups: what precedes the date, year, month and day.
-_DATED_KEY = r"(?s)\A(.*/|)year=([0-9]{4})/month=([0-9]{1,2})/day=([0-9]{1,2})/[^/]*\z"
+_DATED_KEY = r"(?s)\A(.*/|)year=(?!0000)([0-9]{4})/month=([0-9]{1,2})/day=([0-9]{1,2})/[^/]*\z"
 
 
 def folder_of(key: ColumnOrName) -> Column:

@@ -1,20 +1,32 @@
 """K-means over a vector column."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED = 1
+from stampbook.concurrency import concurrently
 
 # Centres that move less than this have settled. Features are expected to be of unit scale.
 TOLERANCE = 0.01
 
 
-def with_segments(points: DataFrame, count: int, max_passes: int = 30) -> DataFrame:
-    """Add `segment`, the number of the learned centre that is nearest to `features`."""
+def with_segments(
+    points: DataFrame, count: int, max_passes: int = 30, starts: int = 3
+) -> DataFrame:
+    """Add `segment`, the number of the learned centre that is nearest to `features`.
+
+    K-means can settle on poor centres, so the tightest result of several `starts` is kept.
+    """
     lowest, highest = points.agg(*[end(F.xxhash64("features")) for end in (F.min, F.max)]).first()
     # MLlib needs at least two different points.
     if lowest == highest:
         return points.withColumn("segment", F.lit(0))
-    learner = KMeans(k=count, predictionCol="segment", maxIter=max_passes, tol=TOLERANCE, seed=SEED)
-    return learner.fit(points).transform(points)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=count, maxIter=max_passes, tol=TOLERANCE, seed=seed).fit(points)
+
+    models = concurrently(points.sparkSession, *[partial(fit, seed) for seed in range(starts)])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.setPredictionCol("segment").transform(points)

@@ -146,7 +146,10 @@ def _deliver(
     rejects: Rejects,
 ) -> DataFrame:
     cards = warehouse.read("cards")
-    rejects.quarantine_malformed_cards(txn=warehouse.loads(rules.scan_start, last_day), cards=cards)
+    # The scan covers the whole campaign, so only what identifies a transaction is read for this.
+    scanned = warehouse.loads(rules.scan_start, last_day)
+    keys = scanned.select("transaction_id", "partition_dt", "card_no")
+    rejects.quarantine_malformed_cards(txn=keys, cards=cards)
     due = firsts.where(F.col("partition_dt").between(first_day, last_day))
     uncleaned = materialize(with_holder_details(due, cards.where(rules.is_recent_card())))
     rejects.report("comma_cells", cells_with_commas(uncleaned, ["partition_dt", "card_no"]))

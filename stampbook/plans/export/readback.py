@@ -1,19 +1,16 @@
 """Reading a delivered export the way its receiver does."""
 
 import operator
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.defaults import RUN_DAY
 from stampbook.functions.escaping import split_fields, unescape_quotes
-from stampbook.plans.export.documents import EXPORT_SCHEMA, JSON_COLUMNS, transaction_export
-from stampbook.sinks.files import write_escaped_csv
+from stampbook.plans.export.documents import EXPORT_SCHEMA, JSON_COLUMNS
 from stampbook.sinks.rejects import Rejects
 from stampbook.sources.delimited import read_escaped_records, typed_fields
-from stampbook.storage import materialize, output_path
+from stampbook.storage import materialize
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -22,24 +19,14 @@ STRICT_JSON = {
 }
 
 
-def export_readback(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_day: date = RUN_DAY,
-    target: str | None = None,
-    rejects_dir: str | None = None,
-    strict: bool = False,
+def delivered_items(
+    spark: SparkSession, delivery_dir: str, *, rejects_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Write a day's export, then read its line items from the files alone, as the receiver does.
+    """Read the line items of a delivered export from its files alone, as the receiver does.
 
     Records that cannot be read go to quarantine; `strict` fails on them.
     """
-    path = output_path(spark, target, "export.csv")
-    rejects = Rejects(spark, rejects_dir, strict)
-    export = transaction_export(spark, data_dir, run_day=run_day, rejects_dir=rejects.folder)
-    write_escaped_csv(export, path)
-    return line_items(read_export(spark, path, rejects))
+    return line_items(read_export(spark, delivery_dir, Rejects(spark, rejects_dir, strict)))
 
 
 def read_export(spark: SparkSession, path: str, rejects: Rejects) -> DataFrame:

@@ -2,7 +2,7 @@
 
 No cases are labelled, so each signal is scored by its rarity: minus the logarithm of the share of
 cards that have at least that value. The scores add up across signals, need no hand-set weights, and
-each can be explained to the person who reviews the card (Li and others, "ECOD", TKDE 2022).
+each can be explained to the fraud team (Li and others, "ECOD", TKDE 2022).
 """
 
 from datetime import date, timedelta

@@ -58,7 +58,7 @@ def validity_periods(contacts: DataFrame) -> DataFrame:
     """
     snapshots = contacts.select("snapshot_date").distinct()
     next_snapshot = F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))
-    successors = Lookup.measure(
+    successors = Lookup.store(
         snapshots.withColumn("next_snapshot", next_snapshot), ["snapshot_date"]
     )
     daily = (

@@ -10,6 +10,7 @@ from stampbook.functions.text import delivery_text, null_if_empty
 from stampbook.operators.stacking import stack_labelled
 from stampbook.plans.transactions import with_valid_cards
 from stampbook.sinks.catalog import replace_table
+from stampbook.sinks.files import write_parquet
 from stampbook.sources.warehouse import Warehouse
 from stampbook.storage import output_path
 
@@ -31,14 +32,20 @@ def member_master(
     data_dir: str,
     *,
     snapshot_day: date = RUN_DAY,
-    name: str = "members",
+    catalog_name: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
-    """Publish one cleaned record per card as a catalog table, replacing what it held."""
+    """Publish one cleaned record per card as `<target>/members`, replacing what it held.
+
+    With `catalog_name`, the session's catalog knows the table under that name.
+    """
     warehouse = Warehouse(spark, data_dir)
     contacts = warehouse.snapshot("contacts", snapshot_day)
     members = member_records(warehouse.read("cards"), warehouse.read("app_members"), contacts)
-    return replace_table(members, name, output_path(spark, target, name))
+    path = output_path(spark, target, "members")
+    if catalog_name is None:
+        return write_parquet(members, path)
+    return replace_table(members, catalog_name, path)
 
 
 def member_records(cards: DataFrame, app_members: DataFrame, contacts: DataFrame) -> DataFrame:

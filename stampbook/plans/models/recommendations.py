@@ -59,7 +59,8 @@ def _with_tastes(cards: DataFrame) -> DataFrame:
             Normalizer(inputCol="weights", outputCol="features"),
         ]
     )
-    return with_segments(weighting.fit(cards).transform(cards), TASTE_SEGMENTS, TASTE_PASSES)
+    points = weighting.fit(cards).transform(cards)
+    return with_segments(points, TASTE_SEGMENTS, TASTE_PASSES, starts=1)
 
 
 def _rankings(cards: DataFrame, card_count: int) -> DataFrame:

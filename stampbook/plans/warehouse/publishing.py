@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from stampbook.concurrency import concurrently
 from stampbook.defaults import RUN_DAY
 from stampbook.functions.numbers import total
-from stampbook.operators.calendar import each_day
 from stampbook.operators.stacking import stack_labelled
 from stampbook.plans.transactions import card_purchases, once_each, typed_line_columns
 from stampbook.sinks.catalog import replace_table
@@ -152,21 +151,17 @@ def active_cards(txn: DataFrame, day: date) -> DataFrame:
     )
 
 
-def overwrite_table(
+def publish_active_cards(
     spark: SparkSession,
     data_dir: str,
     *,
     run_day: date = RUN_DAY,
-    earlier_days: int = 1,
     name: str = "active_cards",
     target: str | None = None,
 ) -> DataFrame:
     """Publish the active cards as a catalog table, replacing everything that it held.
 
-    The `earlier_days` before the run day are published first, in order.
+    Its files go under `target`, or without one into the catalog's own warehouse folder.
     """
-    txn = Warehouse(spark, data_dir).read("txn")
-    path = output_path(spark, target, name)
-    for day in each_day(run_day - timedelta(days=earlier_days), run_day):
-        replace_table(active_cards(txn, day), name, path)
-    return spark.table(name)
+    rows = active_cards(Warehouse(spark, data_dir).read("txn"), run_day)
+    return replace_table(rows, name, target and f"{target}/{name}")

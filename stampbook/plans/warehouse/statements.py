@@ -1,5 +1,6 @@
 """Running a caller's SQL over the warehouse."""
 
+from collections.abc import Mapping
 from datetime import date
 from typing import Any
 
@@ -51,15 +52,13 @@ def sql_source(
     data_dir: str,
     *,
     statement: str = PAYMENT_MIX,
-    parameters: dict[str, Any] | None = None,
+    parameters: Mapping[str, Any] | None = PAYMENT_MIX_PARAMETERS,
 ) -> DataFrame:
     """Run parameterised SQL over the named tables; by default, the payment-mix report.
 
     Every statement can use `regexp_extract(text, :stripped)` to strip text as the jobs do.
     """
-    defaults = PAYMENT_MIX_PARAMETERS if statement == PAYMENT_MIX else {}
-    values = {"stripped": STRIPPED} | defaults | (parameters or {})
-    return Warehouse(spark, data_dir).sql(statement, values)
+    return Warehouse(spark, data_dir).sql(statement, {"stripped": STRIPPED, **(parameters or {})})
 
 
 def sql_preview(
@@ -67,7 +66,7 @@ def sql_preview(
     data_dir: str,
     *,
     statement: str = LARGEST_TRANSACTIONS,
-    parameters: dict[str, Any] | None = None,
+    parameters: Mapping[str, Any] | None = None,
     cap: int | None = PREVIEW_ROWS,
 ) -> DataFrame:
     """Show the first `cap` rows of a statement, with their `position` in its order.

@@ -50,7 +50,7 @@ def _partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
 
 def write_quoted_csv(rows: DataFrame, target: str, *, compression: str = "none") -> None:
     """Write CSV that quotes only where it must. Null and empty text are both empty fields."""
-    writer = rows.write.options(**QUOTED_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer = rows.write.options(**QUOTED_DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
     # The writer quotes a record that starts with its comment sign, which is `#` by default.
     writer.option("comment", '"').csv(target, "overwrite", compression, emptyValue="")
 

@@ -25,6 +25,13 @@ LONGEST_FIELD = 2**31 - 1
 
 DECODING_ERRORS = (OSError, EOFError, UnicodeError, zlib.error, csv.Error, pa.ArrowException)
 
+_SIMPLE_TYPES = {
+    "bigint": pa.types.is_integer,
+    "double": pa.types.is_floating,
+    "boolean": pa.types.is_boolean,
+    "date": pa.types.is_date,
+}
+
 # Tasks receive this module with the query, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,12 +48,16 @@ def count_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def decode_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace `body` by its `header` and `records`, in one row per chunk of a readable file."""
+    """Replace `body` by its `header` and `records`, in one row per chunk of a readable file.
+
+    `declared` holds the Spark types of a Parquet file's columns, and is null for CSV.
+    """
     for batch in batches:
         pending, pending_records = [], 0
         for index, (file_format, body) in enumerate(_files(batch)):
             for header, records in _chunks(file_format, body):
-                pending.append((index, header, records))
+                declared = _declared_types(body) if file_format == PARQUET else None
+                pending.append((index, header, declared, records))
                 pending_records += len(records)
                 if pending_records >= CHUNK_RECORDS:
                     yield _chunk_rows(batch, pending)
@@ -61,12 +72,13 @@ def _files(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
 
 
 def _chunk_rows(batch: pa.RecordBatch, chunks: list[tuple]) -> pa.RecordBatch:
-    indexes, headers, records = zip(*chunks)
+    indexes, headers, declared, records = zip(*chunks)
     fields = pa.list_(pa.string())
     return (
         batch.drop_columns("body")
         .take(list(indexes))
         .append_column("header", pa.array(headers, fields))
+        .append_column("declared", pa.array(declared, fields))
         .append_column("records", pa.array(records, pa.list_(fields)))
     )
 
@@ -108,5 +120,18 @@ def _rows(file_format: str, body: bytes) -> Iterator[list]:
         yield from filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8-sig", newline="")))
 
 
+def _declared_types(body: bytes) -> list[str]:
+    """Types that survive the way through text keep their name. The others count as text."""
+
+    def name(kind: pa.DataType) -> str:
+        if pa.types.is_timestamp(kind):
+            return "timestamp" if kind.tz else "timestamp_ntz"
+        if pa.types.is_decimal128(kind):
+            return f"decimal({kind.precision},{kind.scale})"
+        return next((found for found, is_kind in _SIMPLE_TYPES.items() if is_kind(kind)), "string")
+
+    return [name(field.type) for field in pq.read_schema(pa.BufferReader(body))]
+
+
 def _texts(column: pa.Array) -> list[str | None]:
     return [None if value is None else str(value) for value in column.to_pylist()]

@@ -12,7 +12,6 @@ from stampbook.functions.escaping import ends_record, split_fields, split_record
 QUOTED_DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -23,10 +22,15 @@ QUOTED_DIALECT = {
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
-def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read what `write_quoted_csv` wrote. A wrong header or an unreadable record fails."""
-    reader = spark.read.options(**QUOTED_DIALECT).schema(schema)
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+def read_quoted_csv(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None
+) -> DataFrame:
+    """Read plain or gzipped files that share one header. Without a `schema`, types are inferred.
+
+    A different header or an unreadable record fails the read.
+    """
+    reader = spark.read.options(**QUOTED_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(path, schema, inferSchema=schema is None, mode="FAILFAST")
 
 
 def read_escaped_records(

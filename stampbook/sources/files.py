@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from stampbook.functions import column_named
 from stampbook.sources.delimited import read_escaped_csv, read_quoted_csv
@@ -41,6 +42,11 @@ def read_parquet_if_present(
     return reader.parquet(path).select(*map(column_named, empty.columns))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default, Spark skips those with an old timestamp."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_dated_parquet(
     spark: SparkSession,
     root: str,

@@ -9,8 +9,14 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampbook.sources.files import file_stream
 from stampbook.storage import FileStore, escape_glob
 
+_SCAN_OPTIONS = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+}
 _FILE_SCHEMA = "object_key string, size_bytes bigint, millis bigint, body binary"
 
 
@@ -26,26 +32,37 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 def load_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Like `list_objects`, with each object's bytes in `body`. Executors fetch the bytes."""
     store = FileStore(spark, root)
-    root = store.qualified(root).rstrip("/")
-    pattern = escape_glob(prefix) + "*"
-    # Spark looks into a hidden folder if the pattern itself matches it.
-    if prefix == "" or prefix.endswith("/"):
-        pattern = escape_glob(prefix) + "[!_.]*"
-
-    if store.glob(root, pattern):
-        scan = spark.read.load(
-            f"{escape_glob(root)}/{pattern}", "binaryFile", recursiveFileLookup=True
-        )
-        files = scan.select(
-            F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-            F.col("length").alias("size_bytes"),
-            F.unix_millis("modificationTime").alias("millis"),
-            F.col("content").alias("body"),
-        )
-        files = _with_empty_files(files, store, root)
-    else:
-        files = spark.createDataFrame([], _FILE_SCHEMA).limit(0)
+    root, pattern = store.qualified(root).rstrip("/"), _pattern(prefix)
+    if not store.glob(root, pattern):
+        return _with_modified_at(spark.createDataFrame([], _FILE_SCHEMA).limit(0))
+    scan = spark.read.load(f"{escape_glob(root)}/{pattern}", **_SCAN_OPTIONS)
+    return _with_modified_at(_with_empty_files(_keyed(scan, root), store, root))
 
+
+def watch_objects(spark: SparkSession, root: str, prefix: str, files_per_batch: int) -> DataFrame:
+    """Like `load_objects`, as a stream of the non-empty objects that are there or arrive."""
+    root = FileStore(spark, root).qualified(root).rstrip("/")
+    reader = file_stream(spark, files_per_batch)
+    scan = reader.load(f"{escape_glob(root)}/{_pattern(prefix)}", **_SCAN_OPTIONS)
+    return _with_modified_at(_keyed(scan, root))
+
+
+def _pattern(prefix: str) -> str:
+    # Spark would look into a hidden folder if the pattern itself matched it.
+    at_start_of_name = prefix == "" or prefix.endswith("/")
+    return escape_glob(prefix) + ("[!_.]*" if at_start_of_name else "*")
+
+
+def _keyed(scan: DataFrame, root: str) -> DataFrame:
+    return scan.select(
+        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.unix_millis("modificationTime").alias("millis"),
+        F.col("content").alias("body"),
+    )
+
+
+def _with_modified_at(files: DataFrame) -> DataFrame:
     since_1970 = F.col("millis") * F.expr("INTERVAL '0.001' SECOND")
     modified_at = (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).alias("modified_at")
     return files.select("object_key", "size_bytes", modified_at, "body")

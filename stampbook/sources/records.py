@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stampbook.functions import ColumnOrName, column_named
-from stampbook.functions.numbers import is_integer, number, whole_number
+from stampbook.functions import ColumnOrName, as_column, column_named
+from stampbook.functions.numbers import is_integer, number, total, whole_number
 from stampbook.sources import decoding
 from stampbook.sources.decoding import GZIP, PARQUET, TEXT
 
@@ -19,9 +19,6 @@ SUFFIX_FORMATS = {".csv": TEXT, ".csv.gz": GZIP, ".csv.zip": GZIP, ".parquet": P
 GZIP_MAGIC = b"\x1f\x8b"
 PARQUET_MAGIC = b"PAR1"
 
-# The types that inference chooses from. Each can hold the values of those before it.
-INFERRED_TYPES = ("empty", "bigint", "double", "string")
-
 # More distinct column names than this means that the files have no headers.
 MOST_COLUMNS = 10_000
 
@@ -56,60 +53,78 @@ def text_records(objects: DataFrame, names: Sequence[str]) -> DataFrame:
 
     A field is null if its file has no such column, its record is short, or it is empty in CSV.
     """
-    carried = [name for name in objects.columns if name != "body"]
+    carried = [name for name in objects.columns if name not in ("body", "format", *names)]
     # The positions are resolved once per chunk rather than for every record.
     positions = F.array(*[F.array_position("header", name).cast("int") - 1 for name in names])
-    fields = [
-        _field_text(F.get("_record", F.get("_positions", index))).alias(name)
-        for index, name in enumerate(names)
-    ]
+    fields = F.transform("_positions", lambda position: _field_text(F.get("_record", position)))
     return (
         _chunks(objects)
-        .select(*carried, positions.alias("_positions"), "records")
-        .select(*carried, "_positions", F.explode("records").alias("_record"))
-        .select(*[name for name in carried if name not in ("format", *names)], *fields)
+        .select(*carried, "format", positions.cast("array<int>").alias("_positions"), "records")
+        .withColumn("_record", F.explode("records"))
+        .select(*carried, fields.alias("_fields"))
+        .select(*carried, *[F.get("_fields", at).alias(name) for at, name in enumerate(names)])
     )
 
 
 def typed_records(objects: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
-    """Like `text_records`, with `bigint` and `double` fields parsed and junk in them null.
+    """Like `text_records`, with each field read as its Spark type. Junk gives null.
 
     Without `types`, every column of any file is returned, in the type that fits all its values.
     """
     types = infer_types(objects) if types is None else types
     parsers = {"bigint": whole_number, "double": number}
+
+    def typed(text: Column, kind: str) -> Column:
+        return parsers[kind](text) if kind in parsers else text.try_cast(kind)
+
     return text_records(objects, list(types)).withColumns(
-        {name: parsers[kind](column_named(name)) for name, kind in types.items() if kind in parsers}
+        {name: typed(column_named(name), kind) for name, kind in types.items()}
     )
 
 
 def column_profiles(objects: DataFrame) -> DataFrame:
-    """One row per file and header position, with the narrowest type that fits all its values."""
+    """One row per file and header position, with the narrowest type that fits all its values.
+
+    That is `empty` for a column of nulls. A file with only a header gives rows with zero counts.
+    """
+    kind = (
+        F.when(F.isnull("text"), None)
+        .when(F.isnotnull("declared"), F.get("declared", "index"))
+        .when(is_integer("text"), "bigint")
+        .when(F.isnotnull(number("text")), "double")
+        .otherwise("string")
+    )
+    column = ["object_key", "position", "column_name"]
     return (
-        _cells(objects)
-        .groupBy("object_key", (F.col("index") + 1).alias("position"), "column_name")
+        _chunks(objects)
+        .withColumn("record", F.explode_outer("records"))
+        .select("*", F.posexplode("header").alias("index", "column_name"))
+        .withColumn("text", _field_text(F.get("record", "index")))
+        .withColumns({"position": F.col("index") + 1, "kind": kind})
+        .groupBy(*column, "kind")
+        .agg(F.count("record").alias("records"))
+        .groupBy(*column)
         .agg(
-            _widest_type().alias("inferred_type"),
-            F.count_if("in_record").alias("record_count"),
-            F.count_if(F.col("in_record") & F.isnull("text")).alias("null_count"),
+            F.coalesce(_common_type("kind"), F.lit("empty")).alias("inferred_type"),
+            F.sum("records").alias("record_count"),
+            total(F.when(F.isnull("kind"), F.col("records"))).alias("null_count"),
         )
     )
 
 
 def infer_types(objects: DataFrame) -> dict[str, str]:
-    """The columns of all files in order of first appearance, each with its inferred type."""
+    """The columns of all files in order of first appearance, each with its Spark type."""
+    kind = _common_type(F.nullif("inferred_type", F.lit("empty")))
     columns = (
-        _cells(objects)
-        .groupBy("object_key", "index", "column_name")
-        .agg(F.max("width").alias("width"))
+        column_profiles(objects)
         .groupBy("column_name")
-        .agg(_widest_type().alias("type"), F.min(F.struct("object_key", "index")).alias("seen"))
-        .orderBy("seen")
+        .agg(kind.alias("kind"), F.min(F.struct("object_key", "position")).alias("first_seen"))
+        .orderBy("first_seen")
         .take(MOST_COLUMNS + 1)
     )
     if len(columns) > MOST_COLUMNS:
         raise ValueError(f"The files name more than {MOST_COLUMNS} different columns")
-    return {column.column_name: column.type for column in columns}
+    return {column.column_name: column.kind or "string" for column in columns}
 
 
 def _decode(objects: DataFrame, decoder: Callable, added_columns: str) -> DataFrame:
@@ -117,7 +132,7 @@ def _decode(objects: DataFrame, decoder: Callable, added_columns: str) -> DataFr
 
 
 def _chunks(objects: DataFrame) -> DataFrame:
-    columns = "header array<string>, records array<array<string>>"
+    columns = "header array<string>, declared array<string>, records array<array<string>>"
     return _decode(objects, decoding.decode_records, columns)
 
 
@@ -125,22 +140,10 @@ def _field_text(field: Column) -> Column:
     return F.when((field != "") | (F.col("format") == PARQUET), field)
 
 
-def _cells(objects: DataFrame) -> DataFrame:
-    """One row per field, where `width` indexes `INFERRED_TYPES`. Lone headers give rows too."""
-    width = (
-        F.when(F.isnull("text"), 0)
-        .when(is_integer("text"), 1)
-        .when(F.isnotnull(number("text")), 2)
-        .otherwise(3)
-    )
+def _common_type(kind: ColumnOrName) -> Column:
+    """The one type of a group's values; `double` for mixed numbers, text for any other mix."""
     return (
-        _chunks(objects)
-        .select("object_key", "format", "header", F.explode_outer("records").alias("record"))
-        .select("*", F.posexplode("header").alias("index", "column_name"))
-        .withColumn("text", _field_text(F.get("record", "index")))
-        .withColumns({"in_record": F.isnotnull("record"), "width": width})
+        F.when(F.min(kind).eqNullSafe(F.max(kind)), F.min(kind))
+        .when(F.bool_and(as_column(kind).isin("bigint", "double")), "double")
+        .otherwise("string")
     )
-
-
-def _widest_type() -> Column:
-    return F.get(F.lit(list(INFERRED_TYPES)), F.max("width"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stampbook.sinks.incremental import IncrementalTable
+from stampbook.sources.files import file_stream
 from stampbook.sources.schemas import TABLE_SCHEMAS
 from stampbook.sources.warehouse import Warehouse
 from stampbook.storage import FileStore, escape_glob, scratch_path
@@ -43,8 +44,8 @@ def read_feed(warehouse: Warehouse, table: str, feed: FeedOptions) -> DataFrame:
     # A file stream takes a folder or a pattern, but not the plain path of one file.
     if FileStore(warehouse.spark, path).is_file(path):
         pattern = f"{escape_glob(path[:-1])}[{path[-1]}]"
-    reader = warehouse.spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", feed.files_per_batch).parquet(pattern)
+    reader = file_stream(warehouse.spark, feed.files_per_batch)
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(pattern)
 
 
 def without_copies(txn: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from stampbook.plans.landing.loading import INBOX, correction_records, named_fil
 from stampbook.plans.transactions import is_purchase
 from stampbook.sinks.files import replace_partitions
 from stampbook.sources.files import read_parquet_if_present
-from stampbook.sources.objects import with_prefix
+from stampbook.sources.objects import watch_objects, with_prefix
 from stampbook.sources.warehouse import Warehouse
 from stampbook.storage import scratch_path, staged
 from stampbook.streaming.feeds import (
@@ -91,6 +91,7 @@ def stream_landing_files(
     data_dir: str,
     *,
     prefix: str = INBOX,
+    store: str | None = None,
     target: str | None = None,
     feed: FeedOptions = DEFAULT_FEED,
 ) -> DataFrame:
@@ -99,7 +100,10 @@ def stream_landing_files(
     Broken files are listed in `<target>/undecodable`. Returns the manifest of the loaded table.
     """
     target = target or scratch_path(spark, "landing")
-    objects = with_prefix(read_feed(Warehouse(spark, data_dir), "landing_files", feed), prefix)
+    if store is None:
+        objects = with_prefix(read_feed(Warehouse(spark, data_dir), "landing_files", feed), prefix)
+    else:
+        objects = watch_objects(spark, store, prefix, feed.files_per_batch).drop("size_bytes")
     records = correction_records(objects)
     run_queries(
         spark,

@@ -15,7 +15,7 @@ from stampbook.plans.export.documents import (
     transaction_export,
 )
 from stampbook.plans.export.markers import latest_completed_partition
-from stampbook.plans.export.readback import read_export
+from stampbook.plans.export.readback import delivered_items, read_export
 from stampbook.sinks.rejects import Rejects
 from stampbook.sources.warehouse import Warehouse
 from stampbook.storage import FileStore
@@ -167,6 +167,17 @@ def test_a_stopped_catch_up_ends_like_an_unbroken_one(catch_up, tmp_path, monkey
     assert visible_files(tmp_path / "stopped") == visible_files(tmp_path / "unbroken")
 
 
+def test_the_receiver_gets_every_item_of_odd_purchases_unchanged(spark, odd_dir, tmp_path):
+    write_daily_batches(spark, odd_dir, target=str(tmp_path))
+    received = delivered_items(spark, f"{tmp_path}/{OCTOBER}/day=5", strict=True)
+    expected = [
+        (document.transaction_id, number, document.user.id, amount, category, product, quantity)
+        for document in transaction_documents(spark, odd_dir).collect()
+        for number, (amount, category, _, product, quantity) in enumerate(document.products, 1)
+    ]
+    assert_same_rows(received.drop("card_id", "merchant_reference").distinct(), expected)
+
+
 def test_unreadable_records_are_reported(spark, tmp_path):
     # The last three records are corrupted on purpose.
     records = [BARE_RECORD, "1,2\n", *[BARE_RECORD.replace("}]", end) for end in ("}", "}]x")]]

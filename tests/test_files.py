@@ -1,5 +1,6 @@
 """Writers and readers, checked on the bytes because a round trip can hide a symmetric bug."""
 
+import gzip
 import re
 from datetime import date, datetime
 from itertools import product
@@ -11,12 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stampbook.plans.warehouse.publishing import (
-    overwrite_table,
+    publish_active_cards,
     typed_line_items,
     write_by_extension,
 )
 from stampbook.sinks.files import write_escaped_csv, write_parquet, write_quoted_csv, write_table
-from stampbook.sources.delimited import read_escaped_records
+from stampbook.sources.delimited import read_escaped_records, read_quoted_csv
 from stampbook.sources.files import TABLE_SUFFIXES, read_dated_parquet, read_table
 from stampbook.sources.objects import list_objects, load_objects
 from stampbook.storage import materialize, scratch_path
@@ -74,6 +75,12 @@ def test_a_rerun_replaces_the_target_and_reads_back(spark, awkward, tmp_path, su
     assert_same_rows(read_table(spark, target, awkward.schema, quoted=quoted), awkward)
 
 
+def test_quoted_files_can_be_read_without_a_schema(spark, tmp_path):
+    files = {"a.csv": b'n,text\r\n1,"x\r\ny"\r\n', "b.csv.gz": gzip.compress(b"n,text\n2.5,z\n")}
+    found = read_quoted_csv(spark, write_objects(tmp_path, files))
+    assert_same_rows(found.select("n", F.replace("text", F.lit("\r"))), [(1.0, "x\ny"), (2.5, "z")])
+
+
 def test_large_files_give_the_same_records_wherever_they_are_split(spark, awkward, tmp_path):
     target = str(tmp_path / "out")
     write_escaped_csv(awkward.coalesce(1), target)
@@ -115,9 +122,9 @@ def test_a_dated_read_opens_no_files_of_other_days(spark, tmp_path):
 def test_publishing_leaves_nothing_of_the_earlier_table(spark, warehouse):
     txn = [purchase(1, date(2024, 9, 28), card_no="1"), purchase(2, card_no="2")]
     data_dir = warehouse(txn=txn)
-    overwrite_table(spark, data_dir, run_day=date(2024, 10, 4), name="published")
+    publish_active_cards(spark, data_dir, run_day=date(2024, 10, 4), name="published")
     assert_same_rows(spark.table("published").select("card_no"), [(1,)])
-    overwrite_table(spark, data_dir, name="published")
+    publish_active_cards(spark, data_dir, name="published")
     assert_same_rows(spark.table("published").select("card_no"), [(2,)])
 
 

@@ -5,6 +5,7 @@ import gzip
 import io
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 from operator import itemgetter
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from stampbook.plans.landing.corrections import correction_merge
 from stampbook.sources.decoding import CHUNK_RECORDS
 from tests.comparison import assert_same_rows, query_rows
 from tests.odd_rows import FIRST_CARD, odd_tables
-from tests.tables import landed, purchase, write_objects
+from tests.tables import landed, parquet_bytes, purchase, write_objects
 
 
 def parsed(kind, value):
@@ -137,6 +138,17 @@ def test_a_whole_key_reads_only_that_file_with_any_columns(spark, warehouse):
     assert found.collect() == [("a.csv", 1.5, 2, "z", None)]
 
 
+def test_parquet_keeps_its_types_unless_another_file_conflicts(spark, warehouse):
+    row = {"card": "007", "day": date(2024, 7, 2), "at": datetime(2024, 7, 2, 1, 2, 3, 4)}
+    row |= {"price": Decimal("1.50"), "ok": True, "size": 1, "code": 5}
+    typed = parquet_bytes(**{name: [value] for name, value in row.items()})
+    files = {"inbox/a.parquet": typed, "inbox/b.csv": b"code,size,day\nx,0.5,\n"}
+    found = loading.read_prefix(spark, warehouse(landing_files=landed(files)), infer_columns=True)
+    first, second = found.orderBy("object_key").drop("object_key").collect()
+    assert first.asDict() == row | {"size": 1.0, "code": "5"}
+    assert second.asDict() == dict.fromkeys(row) | {"size": 0.5, "code": "x"}
+
+
 def test_a_long_file_is_read_whole_or_not_at_all(spark, warehouse):
     count = 2 * CHUNK_RECORDS + 1
     body = b"note\n" + b"x" * 200_000 + b"\n" + b"y\n" * (count - 1)

@@ -8,7 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stampbook.catalogue import all_jobs
 from stampbook.defaults import RUN_DAY
+from stampbook.definitions import facts_of
 from stampbook.plans.fraud.scoring import card_abuse_scoring
 from stampbook.plans.models.demand import outlet_demand_forecast
 from stampbook.plans.models.outlook import member_lapse_model, member_spend_forecast
@@ -16,55 +18,11 @@ from stampbook.plans.models.propensity import first_purchase_propensity
 from stampbook.plans.models.recommendations import product_recommendations
 from stampbook.plans.models.segments import member_segments
 from stampbook.plans.models.uplift import campaign_uplift
-from tests.comparison import assert_same_rows, query_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, query_rows
 from tests.odd_rows import odd_tables
 from tests.tables import new_members, one_site, purchase
 
-ACTIVE_MEMBERS = """
-    SELECT card,
-           (count(*) FILTER (partition_dt > DATE '2024-09-07') = 0)::INTEGER AS label,
-           sum(spend) FILTER (partition_dt <= DATE '2024-09-07') AS past_spend,
-           coalesce(sum(spend) FILTER (partition_dt > DATE '2024-09-07'), 0) AS actual_spend
-    FROM (SELECT *, greatest(coalesce(total_txn_value, 0), 0) AS spend FROM purchases)
-    WHERE card IS NOT NULL AND partition_dt BETWEEN DATE '2024-08-11' AND DATE '2024-10-05'
-    GROUP BY card
-    HAVING past_spend IS NOT NULL
-"""
-
-# The columns of each model's result that are facts and not predictions.
-FACTS = {
-    member_lapse_model: f"SELECT card AS card_no, label FROM ({ACTIVE_MEMBERS})",
-    member_spend_forecast: f"""
-        SELECT card AS card_no, past_spend, actual_spend FROM ({ACTIVE_MEMBERS})
-    """,
-    first_purchase_propensity: """
-        SELECT card_id AS card_no,
-               if(min(created_at) < TIMESTAMP '2024-08-22', 'train', 'test') AS split,
-               (card_id IN (SELECT card FROM qualifying))::INTEGER AS label
-        FROM app_members
-        JOIN holders ON card = card_id
-        GROUP BY card_id
-        HAVING min(created_at)::DATE BETWEEN DATE '2024-07-22' AND DATE '2024-09-05'
-    """,
-    member_segments: """
-        SELECT card AS card_no, count(*) AS purchases,
-               avg(greatest(coalesce(total_txn_value, 0), 0)) AS mean_amount,
-               avg((STRIP(tx_type_code) = '4')::INTEGER) AS online_share,
-               DATE '2024-10-05' - max(partition_dt) AS recency_days
-        FROM purchases
-        WHERE card IS NOT NULL AND partition_dt <= DATE '2024-10-05'
-        GROUP BY card
-    """,
-    outlet_demand_forecast: """
-        SELECT outlet_id, DATE '2024-09-16' + ahead AS forecast_day,
-               count(*) FILTER (partition_dt = DATE '2024-09-16' + ahead) AS actual,
-               count(*) FILTER (partition_dt = DATE '2024-09-09' + ahead % 7) AS baseline
-        FROM (SELECT *, unnest(range(14))::INTEGER AS ahead FROM sited_purchases)
-        WHERE outlet_id IS NOT NULL
-        GROUP BY outlet_id, ahead
-        HAVING min(partition_dt) <= DATE '2024-09-15'
-    """,
-}
+MODELS = [job for job in all_jobs().values() if facts_of(job)]
 
 
 def area_under_curve(rows: pd.DataFrame) -> float:
@@ -76,11 +34,12 @@ def root_mean_square(errors: pd.Series) -> float:
     return float(np.sqrt((errors**2).mean()))
 
 
-@pytest.mark.parametrize("job", FACTS)
+@pytest.mark.parametrize("job", MODELS)
 def test_facts_are_exact_and_predictions_finite_on_odd_rows(spark, odd_dir, large_scale, job):
-    result, facts = job(spark, odd_dir), query_rows(odd_dir, FACTS[job])
-    assert_same_rows(result.select(*facts[0]), [row.values() for row in facts])
-    predictions = result.drop(*facts[0]).toPandas().to_numpy()
+    result = job(spark, odd_dir)
+    *facts, learned = result.columns
+    assert assert_matches_sql(result.select(facts), odd_dir, facts_of(job)) > 0
+    predictions = result.select(learned).toPandas().to_numpy()
     assert np.isfinite(predictions).all() and (predictions >= 0).all()
 
 

@@ -3,8 +3,6 @@
 import re
 from datetime import date
 
-import pytest
-
 from stampbook.plans.campaign.rules import DEFAULT_RULES, first_purchases, read_qualifying
 from stampbook.plans.export.documents import transaction_export
 from stampbook.plans.points.balances import points_ledger

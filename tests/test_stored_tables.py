@@ -6,12 +6,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stampbook.errors import RejectedRowsError
 from stampbook.plans.campaign.ledger import reward_ledger_merge
 from stampbook.plans.estimates.reach import approx_rolling_reach
+from stampbook.plans.members.master import member_master
+from stampbook.plans.quality.fields import card_number_audit
 from stampbook.plans.sales.daily import restate_late_days
 from stampbook.plans.sales.products import enriched_line_facts
 from stampbook.sinks import restated
 from stampbook.sinks.incremental import IncrementalTable
+from stampbook.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
 from tests.tables import new_members, one_site, purchase, visible_files
 
@@ -109,6 +113,23 @@ def test_rolling_reach_needs_no_earlier_transactions(spark, warehouse, tmp_path)
     assert_same_rows(later, [(1, OCTOBER[5], 2, 3)])
 
 
+def test_the_member_table_is_replaced(spark, warehouse, tmp_path):
+    for card in (7, 8):
+        data_dir = warehouse(**new_members(card))
+        member_master(spark, data_dir, catalog_name="members", target=str(tmp_path))
+    assert_same_rows(spark.table("members").select("card_no"), [(8,)])
+
+
+def test_a_strict_audit_writes_every_quarantine_before_it_fails(spark, warehouse, tmp_path):
+    data_dir = warehouse(txn=[purchase(1, card_no="7x"), purchase(2)], cards=[{"card_no": ""}] * 2)
+    with pytest.raises(RejectedRowsError):
+        card_number_audit(spark, data_dir, rejects_dir=str(tmp_path), strict=True)
+    for table, count in {"txn": 1, "cards": 2, "contacts": 0}.items():
+        quarantine = spark.read.parquet(str(tmp_path / "malformed_cards" / table))
+        assert quarantine.count() == count
+        assert quarantine.columns == Warehouse(spark, data_dir).read(table).columns
+
+
 def test_line_facts_are_partitioned_by_day_and_never_doubled(spark, warehouse, tmp_path):
     data_dir = warehouse(txn=[purchase(1)] * 2, txn_detail=[{"transaction_id": 1}] * 3)
     for _ in range(2):

@@ -1,5 +1,6 @@
 """Streams must end with the same table whatever the batches, and after any restart."""
 
+import os
 import random
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from stampbook.streaming.feeds import STATE_SETTINGS, FeedOptions
 from stampbook.streaming.ingest import stream_landing_files, stream_txn_ingest
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_rows import odd_tables
-from tests.tables import add_file, purchase
+from tests.tables import add_file, purchase, write_objects
 
 FEEDS = {
     "stream_txn_ingest": ["txn"],
@@ -67,6 +68,16 @@ def test_each_landed_file_is_loaded_or_reported_once(spark, warehouse, tmp_path)
     assert_same_rows(broken, [("inbox/cut.csv.gz",), ("inbox/cut.parquet",), ("inbox/latin.csv",)])
 
 
+def test_a_real_folder_is_watched_and_old_files_are_not_missed(spark, empty_dir, tmp_path):
+    options = {"store": str(tmp_path / "store"), "target": str(tmp_path / "target")}
+    write_objects(tmp_path / "store", dict.fromkeys(["inbox/a b.csv", "other.csv"], b"amount\n1\n"))
+    stream_landing_files(spark, empty_dir, **options)
+    write_objects(tmp_path / "store", {"inbox_resent/old.csv": b"amount\n1\nx\n"})
+    os.utime(tmp_path / "store" / "inbox_resent" / "old.csv", (1e9, 1e9))
+    manifest = stream_landing_files(spark, empty_dir, **options)
+    assert_same_rows(manifest, [("inbox/a b.csv", 1, 0, 0), ("inbox_resent/old.csv", 2, 0, 1)])
+
+
 def test_every_transaction_is_ingested_or_quarantined(spark, warehouse, tmp_path):
     txn = [purchase(1), purchase(2, card_no=None), purchase(3, card_no="7x")]
     clean = stream_txn_ingest(spark, warehouse(txn=txn * 2), target=str(tmp_path))
