@@ -1,6 +1,6 @@
 """Connected components by repeated contraction.
 
-In each pass every node moves to the best-ranked node that some partition of the edges connects it
+In each pass every node moves to the best-ranked node that some block of the edges connects it
 to, and the edges are rewritten between the nodes that remain. Ranks are hashes that change with
 each pass, so even a long chain shrinks by a constant factor and the number of passes grows only
 with the logarithm of a component's size. See Bögeholz, Brand and Todor, "In-database connected
@@ -9,7 +9,7 @@ component analysis", ICDE 2020.
 
 import sys
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from stampbook.operators.joins import Lookup
 from stampbook.storage import materialize, materialize_counted
 
+# A task holds this many Arrow batches at a time, which by default is a million edges.
+BATCHES_PER_BLOCK = 100
+
 # Tasks receive this module with the query, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -64,20 +67,23 @@ def _moved(rows: DataFrame, column: str, moves: DataFrame, move_count: int) -> D
 
 
 def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the nodes of one partition's edges with the best-ranked node that they reach."""
-    batches = list(batches)
-    if not batches:
-        return
-    a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    while block := list(islice(batches, BATCHES_PER_BLOCK)):
+        yield _label_block(pa.Table.from_batches(block))
+
+
+def _label_block(edges: pa.Table) -> pa.RecordBatch:
+    """Label each node with the best-ranked node that it reaches over these edges alone."""
+    a, b, rank_a, rank_b = (column.to_numpy() for column in edges.columns)
     nodes, seen_at, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
     ranks = np.append(rank_a, rank_b)[seen_at]
     by_rank = np.argsort(ranks, kind="stable")
     nodes, ranks, ends = nodes[by_rank], ranks[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
 
+    # Nodes are now numbered by rank. Hang the higher root of each edge under the lower one.
     root = np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():
         roots = root[ends]
         np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "label": nodes[root], "rank": ranks[root]})
+    return pa.record_batch({"node": nodes, "label": nodes[root], "rank": ranks[root]})

@@ -20,35 +20,52 @@ def terminal_chains(terminals: DataFrame, participants: DataFrame) -> DataFrame:
 
     All three must be listed, and the partner need not be a root. Repeated rows repeat chains.
     """
+    outlets = _level(participants, "outlet", "partner")
+    partners = _level(participants, "partner", "owner").drop("owner_id")
+    return (
+        _with_outlet_ids(terminals, participants)
+        .join(outlets, ["snapshot_date", "outlet_id"])
+        .join(partners, ["snapshot_date", "partner_id"])
+    )
 
-    def level(own_id: str, parent_id: str, name: str) -> DataFrame:
-        return participants.select(
-            "snapshot_date",
-            F.col("participant_id").alias(own_id),
-            F.col("parent_id").alias(parent_id),
-            strip("description").alias(name),
-        )
 
+def terminal_sites(terminals: DataFrame, participants: DataFrame) -> DataFrame:
+    """One site per snapshot and stripped terminal: the lowest outlet, then the lowest partner.
+
+    Each outlet's partner is settled first, so that repeated rows do not multiply level by level.
+    """
+    partners = _level(participants, "partner", "owner")
+    outlets = (
+        _level(participants, "outlet", "partner")
+        .join(partners, ["snapshot_date", "partner_id"], "left_semi")
+        .groupBy("snapshot_date", "outlet_id")
+        .agg(F.min("partner_id").alias("partner_id"))
+    )
     return (
-        terminals.select(
-            "snapshot_date",
-            strip("terminal_id").alias("terminal_id"),
-            F.col("participant_id").alias("lane_id"),
+        _with_outlet_ids(terminals, participants)
+        .join(outlets, ["snapshot_date", "outlet_id"])
+        .groupBy("snapshot_date", "terminal_id")
+        .agg(
+            F.min("outlet_id").alias("outlet_id"),
+            F.min_by("partner_id", "outlet_id").alias("partner_id"),
         )
-        .join(level("lane_id", "outlet_id", "lane_name"), ["snapshot_date", "lane_id"])
-        .join(level("outlet_id", "partner_id", "outlet_name"), ["snapshot_date", "outlet_id"])
-        .join(level("partner_id", "owner_id", "partner_name"), ["snapshot_date", "partner_id"])
-        .drop("lane_id", "lane_name", "owner_id")
     )
 
 
-def terminal_sites(terminals: DataFrame, participants: DataFrame) -> DataFrame:
-    """One site per snapshot and stripped terminal: the lowest outlet, then the lowest partner."""
+def _level(participants: DataFrame, role: str, parent_role: str) -> DataFrame:
+    return participants.select(
+        "snapshot_date",
+        F.col("participant_id").alias(f"{role}_id"),
+        F.col("parent_id").alias(f"{parent_role}_id"),
+        strip("description").alias(f"{role}_name"),
+    )
+
+
+def _with_outlet_ids(terminals: DataFrame, participants: DataFrame) -> DataFrame:
     return (
-        terminal_chains(terminals, participants)
-        .groupBy("snapshot_date", "terminal_id")
-        .agg(F.min(F.struct("outlet_id", "partner_id")).alias("site"))
-        .select("snapshot_date", "terminal_id", "site.*")
+        terminals.withColumnRenamed("participant_id", "lane_id")
+        .join(_level(participants, "lane", "outlet"), ["snapshot_date", "lane_id"])
+        .select("snapshot_date", strip("terminal_id").alias("terminal_id"), "outlet_id")
     )
 
 
@@ -60,7 +77,7 @@ def site_lookup(warehouse: Warehouse, snapshot_day: date) -> Lookup:
 
 
 def position_lookup(warehouse: Warehouse, snapshot_day: date) -> Lookup:
-    """Adds an outlet's lowest real `position` to rows that have an `outlet_id`."""
+    """Adds an outlet's lowest real `latitude` and `longitude` to rows that have an `outlet_id`."""
     outlets = warehouse.snapshot("outlets", snapshot_day)
     positions = (
         outlets.where(is_real_position(F.col("latitude"), F.col("longitude")))

@@ -5,9 +5,12 @@ as the table. Only folders whose write finished count, which makes a stopped upd
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -15,7 +18,13 @@ from pyspark.sql import types as T
 from stampbook.operators.calendar import each_day
 from stampbook.storage import FileStore
 
-_FINISHED = re.compile(r"(?P<path>.*/(?P<kind>full|changes)-(?P<version>[0-9]+))/_SUCCESS")
+_FINISHED = re.compile(r"(.*/batch-([0-9]+)-level-([0-9]+))/_SUCCESS")
+
+
+class _Folder(NamedTuple):
+    version: int
+    level: int
+    path: str
 
 
 def write_with_marker(rows: DataFrame, folder: str) -> None:
@@ -26,56 +35,65 @@ def write_with_marker(rows: DataFrame, folder: str) -> None:
 
 @dataclass(frozen=True)
 class IncrementalTable:
-    """The table is its latest `full-N` folder, merged with the `changes-N` folders after it.
+    """The table at `path`, which has one writer at a time.
 
     `merge` reduces the rows of several batches to those of the table, for example by keeping the
     latest row of each key. It must give the same result in whatever steps it is applied. Without
-    it, rows are only appended. After `compact_after` folders a merged table is written in full
-    again. Older folders are then no longer read and can be left to the store's retention rules.
-    A table has one writer at a time.
+    it, rows are only appended.
+
+    Every `fan_in` folders of one level are folded into one of the next. A row is thus rewritten,
+    and a reader opens folders, only a logarithmic number of times.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType | str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_after: int = 32
+    fan_in: int = 16
 
     def version(self) -> int | None:
         """The number of the latest batch, or None for a new table."""
-        folders = self._folders()
-        return int(folders[-1]["version"]) if folders else None
+        current, _ = self._folders()
+        return current[-1].version if current else None
 
     def read(self) -> DataFrame:
-        folders = self._folders()
-        rows = self._stored(folders)
-        return self._merged(rows) if len(folders) > 1 else rows
+        current, _ = self._folders()
+        rows = self._stored(current)
+        return self._merged(rows) if len(current) > 1 else rows
 
     def commit(self, rows: DataFrame, version: int) -> bool:
         """Apply a batch and return True, unless the table has already reached its number."""
-        folders = self._folders()
-        if folders and version <= int(folders[-1]["version"]):
+        current, _ = self._folders()
+        if current and version <= current[-1].version:
             return False
-        compact = self.merge is not None and len(folders) >= self.compact_after
-        if compact:
-            rows = self._stored(folders).unionByName(rows)
-        kind = "full" if compact or not folders else "changes"
-        write_with_marker(self._merged(rows), f"{self.path}/{kind}-{version}")
+        per_level = Counter(folder.level for folder in current)
+        level = next(level for level in count() if per_level[level] < self.fan_in - 1)
+        if folded := [folder for folder in current if folder.level < level]:
+            rows = self._stored(folded).unionByName(rows)
+        write_with_marker(self._merged(rows), f"{self.path}/batch-{version}-level-{level}")
         return True
 
+    def superseded(self) -> list[str]:
+        """The folders that were folded into later ones, which housekeeping may remove."""
+        return [folder.path for folder in self._folders()[1]]
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows if self.merge is None else self.merge(rows).select(*rows.columns)
 
-    def _stored(self, folders: list[re.Match]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[folder["path"] for folder in folders])
+    def _stored(self, folders: list[_Folder]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[folder.path for folder in folders])
 
-    def _folders(self) -> list[re.Match]:
+    def _folders(self) -> tuple[list[_Folder], list[_Folder]]:
+        """The current and the superseded folders. One contains all earlier ones of lower levels."""
         markers = FileStore(self.spark, self.path).glob(self.path, "*/_SUCCESS")
-        finished = filter(None, map(_FINISHED.fullmatch, markers))
-        folders = []
-        for folder in sorted(finished, key=lambda folder: int(folder["version"])):
-            folders = [folder] if folder["kind"] == "full" else [*folders, folder]
-        return folders
+        finished = [match.groups() for match in map(_FINISHED.fullmatch, markers) if match]
+        folders = [_Folder(int(version), int(level), path) for path, version, level in finished]
+        current, superseded = [], []
+        for folder in sorted(folders):
+            while current and current[-1].level < folder.level:
+                superseded.append(current.pop())
+            current.append(folder)
+        return current, superseded
 
 
 @dataclass(frozen=True)

@@ -3,11 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from stampbook.functions import column_named
+from stampbook.operators.calendar import each_day
 from stampbook.sources.delimited import read_escaped_csv, read_quoted_csv
 from stampbook.storage import FileStore
 
@@ -56,9 +56,12 @@ def read_dated_parquet(
 ) -> DataFrame:
     """Read an inclusive range of days from Parquet under `year=Y/month=M/day=D` folders.
 
-    The three columns come from the folder names, and the filter on them skips all other folders.
-    Without a `schema`, Spark takes it from one file's footer.
+    The three columns come from the folder names, which may be zero-padded. Folders of other days
+    are not even listed. A `schema` is needed only if the range may have no folder at all.
     """
+    store = FileStore(spark, root)
+    folders = []
+    for day in each_day(first_day, last_day):
+        folders += store.glob(root, f"year={day.year}/month={{,0}}{day.month}/day={{,0}}{day.day}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    folder_day = F.concat_ws("-", "year", "month", "day").try_cast("date")
-    return reader.parquet(root).where(folder_day.between(first_day, last_day))
+    return reader.option("basePath", root).parquet(*folders)

@@ -132,8 +132,9 @@ def _decode(objects: DataFrame, decoder: Callable, added_columns: str) -> DataFr
 
 
 def _chunks(objects: DataFrame) -> DataFrame:
+    """One task decodes a file. Its chunks are then spread, so that a huge file is typed by many."""
     columns = "header array<string>, declared array<string>, records array<array<string>>"
-    return _decode(objects, decoding.decode_records, columns)
+    return _decode(objects, decoding.decode_records, columns).hint("rebalance")
 
 
 def _field_text(field: Column) -> Column:

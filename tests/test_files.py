@@ -115,8 +115,9 @@ def test_a_dated_read_opens_no_files_of_other_days(spark, tmp_path):
     assert pq.read_schema(outside).names == ["n"]
     outside.write_text("Corrupted for the test: opening this file would fail the read.")
     wanted = date(2024, 9, 30), date(2024, 10, 2)
-    found = read_dated_parquet(spark, str(tmp_path), *wanted, rows.schema)
+    found = read_dated_parquet(spark, str(tmp_path), *wanted)
     assert_same_rows(found.select("year", "month", "day"), days[1:3])
+    assert read_dated_parquet(spark, str(tmp_path), *reversed(wanted), rows.schema).isEmpty()
 
 
 def test_publishing_leaves_nothing_of_the_earlier_table(spark, warehouse):

@@ -28,7 +28,7 @@ def add_up(rows):
 
 @pytest.fixture
 def counters(spark, tmp_path):
-    return IncrementalTable(spark, str(tmp_path), "id bigint, n bigint", add_up, compact_after=2)
+    return IncrementalTable(spark, str(tmp_path), "id bigint, n bigint", add_up, fan_in=2)
 
 
 def ones(spark, count):
@@ -40,6 +40,10 @@ def test_batches_count_once_across_replays_and_compactions(spark, counters):
     assert applied == [True, True, False, True, True, True, False]
     assert counters.version() == 10
     assert_same_rows(counters.read(), [(0, 5), (1, 5)])
+    in_use = {file.split("/")[-2] for file in counters.read().inputFiles()}
+    assert in_use == {"batch-9-level-2", "batch-10-level-0"}
+    superseded = {folder.split("/")[-1] for folder in counters.superseded()}
+    assert superseded == {"batch-0-level-0", "batch-1-level-1", "batch-2-level-0"}
 
 
 def test_a_failed_batch_is_invisible_and_can_be_repeated(spark, counters):

@@ -10,6 +10,7 @@ from stampbook.catalogue import all_jobs
 from stampbook.definitions import definition_of
 from stampbook.streaming.feeds import STATE_SETTINGS, FeedOptions
 from stampbook.streaming.ingest import stream_landing_files, stream_txn_ingest
+from stampbook.streaming.members import stream_points_balance
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_rows import odd_tables
 from tests.tables import add_file, purchase, write_objects
@@ -58,6 +59,16 @@ def test_a_restart_loses_and_doubles_nothing(spark, warehouse, tmp_path, name):
     assert_matches_sql(result, data_dir, definition_of(job))
 
 
+def test_a_long_stream_folds_its_batches_together(spark, warehouse, tmp_path):
+    data_dir = warehouse()
+    for number in range(17):
+        add_file(data_dir, "txn", [purchase(n, std_points_value=1.0) for n in (0, number)])
+    options = {"target": str(tmp_path), "feed": FeedOptions(files_per_batch=1)}
+    balances = stream_points_balance(spark, data_dir, **options)
+    assert_same_rows(balances, [(7, 17.0, 0.0, 17.0, 17, 16)])
+    assert len({file.split("/")[-2] for file in balances.inputFiles()}) == 3
+
+
 def test_each_landed_file_is_loaded_or_reported_once(spark, warehouse, tmp_path):
     feeds = ["landing_files"]
     manifest, _ = run_with_a_crash(spark, warehouse, stream_landing_files, feeds, tmp_path)
