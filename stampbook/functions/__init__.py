@@ -1,5 +1,9 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +17,19 @@ def as_column(value: ColumnOrName) -> Column:
 def column_named(name: str) -> Column:
     """The top-level column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse a large expression of named columns, which takes hundreds of JVM calls to build."""
+
+    @lru_cache(maxsize=64)
+    def remembered(_application: SparkContext, *names: str) -> Column:
+        return build(*names)
+
+    @wraps(build)
+    def expression(*columns: ColumnOrName) -> Column:
+        if all(isinstance(column, str) for column in columns):
+            return remembered(SparkContext.getOrCreate(), *columns)
+        return build(*columns)
+
+    return expression

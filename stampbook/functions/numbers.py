@@ -7,7 +7,7 @@ here stands behind a pattern. Results are the same with ANSI mode on or off.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stampbook.functions import ColumnOrName, as_column
+from stampbook.functions import ColumnOrName, as_column, built_once
 from stampbook.functions.text import padded, strip
 
 CARD_PATTERN = "[0-9]{1,18}"
@@ -23,7 +23,8 @@ def _matches(text: ColumnOrName, pattern: str) -> Column:
     return F.rlike(text, F.lit(pattern))
 
 
-def card_number(text: ColumnOrName = "card_no") -> Column:
+@built_once
+def card_number(text: ColumnOrName = "card_no", /) -> Column:
     """The card as a bigint, whatever its padding or leading zeros; null if it is malformed."""
     return F.when(_matches(text, _PLAIN_INTEGER), as_column(text).cast("bigint")).when(
         _matches(text, padded(CARD_PATTERN)), strip(text).cast("bigint")
@@ -45,7 +46,8 @@ def is_integer(text: ColumnOrName) -> Column:
     return _matches(text, padded(INTEGER_PATTERN))
 
 
-def number(text: ColumnOrName) -> Column:
+@built_once
+def number(text: ColumnOrName, /) -> Column:
     """Text in decimal or exponent form as a finite double, else null."""
     value = strip(text).cast("double")
     return F.when(_matches(text, _PLAIN_DECIMAL), as_column(text).cast("double")).when(
@@ -53,12 +55,14 @@ def number(text: ColumnOrName) -> Column:
     )
 
 
-def whole_number(text: ColumnOrName) -> Column:
+@built_once
+def whole_number(text: ColumnOrName, /) -> Column:
     """A number that is whole and fits 64 bits as a bigint, else null: `012` and `12.0` are 12."""
     return _as_bigint(text, truncate=False)
 
 
-def truncated_number(text: ColumnOrName) -> Column:
+@built_once
+def truncated_number(text: ColumnOrName, /) -> Column:
     """A number without its fraction as a bigint, or null if it is none or does not fit."""
     return _as_bigint(text, truncate=True)
 

@@ -28,7 +28,7 @@ _SALT = "_salt"
 def salted_join(
     facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join that spreads the hot keys of `facts` over all tasks.
+    """A sort-merge join that spreads the hot keys of `facts` over all tasks.
 
     Only the rows of `other` that have a hot key are copied. Without hot keys this is a plain
     join. The salt is the input partition, which a retried task reproduces.
@@ -37,6 +37,8 @@ def salted_join(
         raise ValueError(f"Join type must be one of {LEFT_DRIVEN_JOINS}, not {how!r}")
     if any(facts.schema[key].dataType != other.schema[key].dataType for key in keys):
         raise ValueError(f"Both sides must have the same types for {list(keys)}")
+    # Both sides grow with the data. Spark would broadcast one that merely compresses well.
+    other = other.hint("merge")
     is_hot = hot_key_test(facts, keys)
     if is_hot is None:
         return facts.join(other, list(keys), how)
@@ -86,7 +88,10 @@ class Lookup:
         return replace(self, rows=self.rows.where(condition))
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join `facts`, as the left side, to the lookup. Null keys match nothing."""
+        """Join `facts`, as the left side, to the lookup. Null keys match nothing.
+
+        A stream cannot be probed for hot keys, so large lookups belong inside its `foreachBatch`.
+        """
         limit = facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         if self.size_bytes <= int(limit):
             return facts.join(F.broadcast(self.rows), list(self.keys), how)

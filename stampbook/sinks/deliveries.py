@@ -45,7 +45,11 @@ def write_daily_files(
     records = rows.select(
         as_column(day).cast("date").alias("_day"), F.lit(True), escaped_record(rows.schema)
     ).where(F.col("_day").between(first_day, last_day))
-    lines = headers.union(records).repartition("_day").sortWithinPartitions(*headers.columns)
+    lines = (
+        headers.union(records)
+        .repartitionById(max((last_day - first_day).days + 1, 1), F.unix_date("_day"))
+        .sortWithinPartitions(*headers.columns)
+    )
 
     store = FileStore(spark, target)
     with store.staging_folder(target) as staging:

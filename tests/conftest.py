@@ -7,21 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stampbook.operators.joins import BROADCAST_BYTES_SETTING
-from stampbook.operators.skew import MIN_ROWS_SETTING, PROBE_FRACTION_SETTING
 from stampbook.session import build_session
 from tests.odd_rows import odd_tables
-from tests.tables import session_settings, write_warehouse
-
-# Sends small tables down the paths meant for huge ones: nothing is broadcast, and frequent keys
-# are hot. Clocks in this time zone skip the first hour of 2024-09-08.
-LARGE_SCALE_SETTINGS = {
-    BROADCAST_BYTES_SETTING: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    PROBE_FRACTION_SETTING: "1.0",
-    MIN_ROWS_SETTING: "1",
-    "spark.sql.session.timeZone": "America/Santiago",
-}
+from tests.tables import LARGE_SCALE_SETTINGS, session_settings, write_warehouse
 
 
 @pytest.fixture(scope="session")

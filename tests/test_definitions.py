@@ -1,30 +1,61 @@
-"""Every job that has a definition in SQL must return exactly what that says."""
+"""Every job that has a definition in SQL must return exactly what that says.
+
+On tables this small a job mostly waits for Spark's scheduler, so several are checked at a time,
+each in a session of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stampbook.catalogue import all_jobs
 from stampbook.definitions import definition_of
 from tests.comparison import assert_matches_sql
+from tests.tables import LARGE_SCALE_SETTINGS
 
 JOBS = all_jobs()
 DEFINED = [name for name, job in JOBS.items() if definition_of(job)]
+JOBS_AT_A_TIME = 5
+
+
+@pytest.fixture(scope="class")
+def checks(request, spark):
+    """For each selected job of a test class, the future number of rows that matched."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+
+    def check(job):
+        session = spark.newSession()
+        for name, value in request.cls.settings.items():
+            session.conf.set(name, value)
+        result, definition = job(session, data_dir), definition_of(job)
+        return assert_matches_sql(result, data_dir, definition) if definition else result.count()
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(JOBS_AT_A_TIME) as pool:
+        yield {name: pool.submit(check, JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestSampleTables:
+    tables, settings = "sample_dir", {}
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_matches(self, checks, name):
+        assert checks[name].result() > 0
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, definition_of(JOBS[name]))
+class TestOddRowsOnTheLargeScalePaths:
+    tables, settings = "odd_dir", LARGE_SCALE_SETTINGS
 
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_matches(self, checks, name):
+        assert checks[name].result() > 0
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_odd_rows_on_the_large_scale_paths(spark, odd_dir, large_scale, name):
-    row_count = assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, definition_of(JOBS[name]))
-    assert row_count > 0
 
+class TestEmptyTables:
+    tables, settings = "empty_dir", {}
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in DEFINED:
-        assert_matches_sql(result, empty_dir, definition_of(JOBS[name]))
-    else:
-        assert result.collect() == []
+    @pytest.mark.parametrize("name", JOBS)
+    def test_matches_or_is_empty(self, checks, name):
+        assert checks[name].result() == 0 or name in DEFINED

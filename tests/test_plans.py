@@ -37,7 +37,9 @@ def test_the_campaign_filters_in_the_scan_and_ranks_before_the_shuffle(spark, sa
 
 def test_the_export_reads_one_day_and_only_nearby_lines_without_python(spark, sample_dir):
     plan = plan_of(transaction_export(spark, sample_dir))
-    assert all("EqualTo(partition_dt,2024-10-05)" in scan for scan in scans_of("txn", plan))
+    for scan in scans_of("txn", plan):
+        assert "GreaterThanOrEqual(partition_dt,2024-10-05)" in scan
+        assert "LessThanOrEqual(partition_dt,2024-10-05)" in scan
     assert all("EqualTo(snapshot_date,2024-10-05)" in scan for scan in scans_of("contacts", plan))
     (lines,) = scans_of("txn_detail", plan)
     assert "GreaterThanOrEqual(transaction_id," in lines
