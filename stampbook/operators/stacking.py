@@ -1,7 +1,7 @@
 """Appending tables whose columns differ."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -35,6 +35,6 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     )
 
 
-def stack_labelled(tables: dict[str, DataFrame], label: str = "source_table") -> DataFrame:
+def stack_labelled(tables: Mapping[str | int, DataFrame], label: str = "source_table") -> DataFrame:
     """Like `stack`, with a first column that names each row's table."""
     return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())

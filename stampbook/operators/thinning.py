@@ -1,0 +1,22 @@
+"""Dropping most repeats of a key before a shuffle.
+
+A batch `dropDuplicates` combines rows in each map task. On a stream it does not, so all copies of
+one row would be sent to the same task.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_out_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per value of `key`, which must not be null, within each Arrow batch."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return rows.mapInArrow(first_of_each, rows.schema)

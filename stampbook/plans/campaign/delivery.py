@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stampbook.concurrency import concurrently
 from stampbook.defaults import RUN_DAY
 from stampbook.functions.text import delivery_text
 from stampbook.operators.cleaning import cells_with_commas, map_text_columns
@@ -149,9 +150,12 @@ def _deliver(
     # The scan covers the whole campaign, so only what identifies a transaction is read for this.
     scanned = warehouse.loads(rules.scan_start, last_day)
     keys = scanned.select("transaction_id", "partition_dt", "card_no")
-    rejects.quarantine_malformed_cards(txn=keys, cards=cards)
     due = firsts.where(F.col("partition_dt").between(first_day, last_day))
-    uncleaned = materialize(with_holder_details(due, cards.where(rules.is_recent_card())))
+    _, uncleaned = concurrently(
+        warehouse.spark,
+        lambda: rejects.quarantine_malformed_cards(txn=keys, cards=cards),
+        lambda: materialize(with_holder_details(due, cards.where(rules.is_recent_card()))),
+    )
     rejects.report("comma_cells", cells_with_commas(uncleaned, ["partition_dt", "card_no"]))
     rows = map_text_columns(uncleaned, delivery_text)
     target = target or scratch_path(warehouse.spark, "campaign")

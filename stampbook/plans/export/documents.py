@@ -99,11 +99,18 @@ def transaction_export(
 def checked_export(
     warehouse: Warehouse, txn: DataFrame, snapshot_day: date, rejects: Rejects
 ) -> DataFrame:
-    """Report malformed cards, then `render` the purchases in `txn` with one day's lookups."""
-    contacts = warehouse.snapshot("contacts", snapshot_day)
-    rejects.quarantine_malformed_cards(txn=txn.where(is_purchase()), contacts=contacts)
-    dimensions = Dimensions.read(warehouse, snapshot_day)
-    return render(nest(txn, warehouse.read("txn_detail"), dimensions))
+    """Report malformed cards, and `render` the purchases in `txn` with one day's lookups."""
+
+    def check() -> None:
+        contacts = warehouse.snapshot("contacts", snapshot_day)
+        rejects.quarantine_malformed_cards(txn=txn.where(is_purchase()), contacts=contacts)
+
+    def plan() -> DataFrame:
+        dimensions = Dimensions.read(warehouse, snapshot_day)
+        return render(nest(txn, warehouse.read("txn_detail"), dimensions))
+
+    _, rows = concurrently(warehouse.spark, check, plan)
+    return rows
 
 
 def nest(txn: DataFrame, txn_detail: DataFrame, dimensions: Dimensions) -> DataFrame:

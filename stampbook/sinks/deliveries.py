@@ -5,14 +5,15 @@ Executors write all files in one job. Only the renames, one per file, follow aft
 
 import re
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stampbook.concurrency import concurrently
 from stampbook.functions import ColumnOrName, as_column
 from stampbook.functions.escaping import escaped_header, escaped_record
 from stampbook.functions.numbers import floor_divide
@@ -22,7 +23,6 @@ from stampbook.storage import FileStore, materialize
 
 # The batch that is published last, and so marks its day as finished.
 MARKER_NAME = "0.csv"
-RENAME_THREADS = 8
 
 
 def dated_folder(root: str, day: date) -> str:
@@ -134,6 +134,4 @@ def _publish_day(store: FileStore, folder: str, batches: list[int], highest: int
 
 
 def _publish_all(store: FileStore, names: dict[str, str]) -> None:
-    with ThreadPoolExecutor(RENAME_THREADS) as pool:
-        for rename in [pool.submit(store.publish, part, name) for part, name in names.items()]:
-            rename.result()
+    concurrently(store.spark, *[partial(store.publish, part, name) for part, name in names.items()])

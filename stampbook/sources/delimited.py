@@ -18,8 +18,9 @@ QUOTED_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# Files up to this stored size are split into records in memory.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# Files up to this size are split into records in memory. Gzip counts as five times its stored size.
+WHOLE_FILE_BYTES = 48 * 1024 * 1024
+GZIP_RATIO = 5
 
 
 def read_quoted_csv(
@@ -41,7 +42,8 @@ def read_escaped_records(
     A record may span lines, so a file cannot simply be read line by line. Small files are split
     in memory, without a shuffle. The lines of larger ones are put together in a sorted window.
     """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    ratio = F.when(F.col("_metadata.file_name").endswith(".gz"), GZIP_RATIO).otherwise(1)
+    is_small = F.col("_metadata.file_size") * ratio <= whole_file_bytes
     small = (
         spark.read.text(paths, wholetext=True)
         .where(is_small)

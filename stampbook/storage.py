@@ -26,6 +26,7 @@ class FileStore:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
         self._jvm = spark._jvm
         self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop.fs

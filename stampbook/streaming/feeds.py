@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from stampbook.operators.thinning import thin_out_repeats
 from stampbook.sinks.incremental import IncrementalTable
 from stampbook.sources.files import file_stream
 from stampbook.sources.schemas import TABLE_SCHEMAS
@@ -50,7 +52,7 @@ def read_feed(warehouse: Warehouse, table: str, feed: FeedOptions) -> DataFrame:
 
 def without_copies(txn: DataFrame) -> DataFrame:
     """Pass each transaction once, however far apart its copies arrive. The state holds only ids."""
-    return txn.dropDuplicates(["transaction_id"])
+    return thin_out_repeats(txn, "transaction_id").dropDuplicates(["transaction_id"])
 
 
 def into_folder(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
@@ -65,17 +67,21 @@ def merge_stream(
     spark = rows.sparkSession
     target = target or scratch_path(spark, "stream")
     table = IncrementalTable(spark, f"{target}/table", rows.schema, merge)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if not table.commit(batch, batch_id):
-            # A replayed batch must still be consumed, or stateful operators save no state.
-            batch.write.format("noop").mode("append").save()
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(merge_batch)
+    writer = rows.writeStream.outputMode("update").foreachBatch(partial(commit_batch, table))
     run_queries(spark, target, feed, table=writer)
     return table.read()
 
 
+def commit_batch(table: IncrementalTable, batch: DataFrame, batch_id: int) -> None:
+    """Apply a batch, unless it is the replay of the table's latest one after a restart."""
+    if table.commit(batch, batch_id):
+        return
+    if batch_id != table.version():
+        raise RuntimeError(f"{table.path} is ahead of its checkpoint; restore it or start afresh")
+    # A replayed batch must still be consumed, or stateful operators save no state.
+    batch.write.format("noop").mode("append").save()
+
+
 def run_queries(
     spark: SparkSession, target: str, feed: FeedOptions, **writers: DataStreamWriter
 ) -> None:

@@ -31,6 +31,7 @@ from stampbook.storage import scratch_path
 from stampbook.streaming.feeds import (
     DEFAULT_FEED,
     FeedOptions,
+    commit_batch,
     merge_stream,
     read_feed,
     run_queries,
@@ -65,7 +66,7 @@ def stream_first_purchase(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         members = new_members(warehouse.read("cards"), warehouse.read("app_members"), rules)
         qualifying = qualifying_purchases(batch, members, rules, last_day)
-        table.commit(qualifying.select(columns), batch_id)
+        commit_batch(table, qualifying.select(columns), batch_id)
 
     txn = read_feed(warehouse, "txn", feed).select(*columns, "terminal_id", "tx_type_code")
     run_queries(spark, target, feed, table=txn.writeStream.foreachBatch(merge_batch))

@@ -50,7 +50,9 @@ def add_file(data_dir: str, table: str, rows: list[dict]) -> None:
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(exist_ok=True)
     name = f"part-{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / name)
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def purchase(transaction_id: int, day: date = RUN_DAY, **columns: object) -> dict:

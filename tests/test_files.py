@@ -4,6 +4,7 @@ import gzip
 import re
 from datetime import date, datetime
 from itertools import product
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +21,7 @@ from stampbook.sinks.files import write_escaped_csv, write_parquet, write_quoted
 from stampbook.sources.delimited import read_escaped_records, read_quoted_csv
 from stampbook.sources.files import TABLE_SUFFIXES, read_dated_parquet, read_table
 from stampbook.sources.objects import list_objects, load_objects
-from stampbook.storage import materialize, scratch_path
+from stampbook.storage import materialize, scratch_path, shared_folder
 from tests.comparison import assert_same_rows
 from tests.tables import purchase, session_settings, visible_files, write_objects
 
@@ -143,6 +144,12 @@ def test_a_listing_has_no_cap(spark, tmp_path):
     assert list_objects(spark, root).count() == 1200
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_path(spark, "x").startswith(shared)

@@ -24,6 +24,7 @@ from stampbook.operators.sessions import merge_sessions
 from stampbook.operators.similarity import similar_sets
 from stampbook.operators.skew import hot_key_test
 from stampbook.operators.stacking import stack
+from stampbook.operators.thinning import thin_out_repeats
 from stampbook.operators.windows import with_previous, with_running_totals
 from tests.comparison import assert_same_rows, plan_of
 from tests.tables import session_settings
@@ -91,6 +92,11 @@ def test_sliced_windows_equal_whole_ones(spark, rng, slices):
     assert_same_rows(lagged.select("value", "before.value"), expected)
 
 
+def test_thinning_leaves_one_row_per_key_and_task(skewed):
+    thinned = thin_out_repeats(skewed.fillna(-1), "key").groupBy("key").count()
+    assert dict(thinned.collect()) == {-1: 12, 0: 12} | dict.fromkeys(range(1, 6000, 3), 1)
+
+
 def test_medians_are_exact(spark, rng):
     groups = {
         "spread": [rng.uniform(-1e6, 1e6) for _ in range(1000)],

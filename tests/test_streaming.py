@@ -2,15 +2,19 @@
 
 import os
 import random
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stampbook.catalogue import all_jobs
 from stampbook.definitions import definition_of
 from stampbook.streaming.feeds import STATE_SETTINGS, FeedOptions
 from stampbook.streaming.ingest import stream_landing_files, stream_txn_ingest
-from stampbook.streaming.members import stream_points_balance
+from stampbook.streaming.members import stream_contact_upsert, stream_points_balance
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_rows import odd_tables
 from tests.tables import add_file, purchase, write_objects
@@ -69,6 +73,30 @@ def test_a_long_stream_folds_its_batches_together(spark, warehouse, tmp_path):
     assert len({file.split("/")[-2] for file in balances.inputFiles()}) == 3
 
 
+def test_a_table_without_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
+    feed = FeedOptions(files_per_batch=1)
+    stream_contact_upsert(spark, odd_dir, target=str(tmp_path / "old"), feed=feed)
+    shutil.copytree(tmp_path / "old" / "table", tmp_path / "new" / "table")
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        stream_contact_upsert(spark, odd_dir, target=str(tmp_path / "new"), feed=feed)
+
+
+def test_a_polling_stream_takes_files_that_arrive_while_it_runs(spark, warehouse):
+    data_dir = warehouse(txn=[purchase(1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_points_balance, spark, data_dir, feed=FeedOptions(poll_seconds=1))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                add_file(data_dir, "txn", [purchase(1), purchase(2)])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(job.result().select("card_no", "transactions"), [(7, 2)])
+
+
 def test_each_landed_file_is_loaded_or_reported_once(spark, warehouse, tmp_path):
     feeds = ["landing_files"]
     manifest, _ = run_with_a_crash(spark, warehouse, stream_landing_files, feeds, tmp_path)
