@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,11 @@ LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a measured table may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def salted_join(
     facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -92,8 +97,7 @@ class Lookup:
 
         A stream cannot be probed for hot keys, so large lookups belong inside its `foreachBatch`.
         """
-        limit = facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        if self.size_bytes <= int(limit):
+        if self.size_bytes <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
         if facts.isStreaming:
             return facts.join(self.rows, list(self.keys), how)
