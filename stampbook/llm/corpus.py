@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.functions import ColumnOrName, as_column
+from stampbook.functions import ColumnOrName
 from stampbook.operators.joins import Lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,7 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def or_empty(text: ColumnOrName) -> Column:
-    return F.coalesce(as_column(text), F.lit(""))
+    return F.coalesce(text, F.lit(""))
+
+
+def readable(text: ColumnOrName) -> Column:
+    """Text that Python can decode: null is empty, and broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

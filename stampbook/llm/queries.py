@@ -3,18 +3,26 @@
 The digests make two runs easy to compare without keeping their texts.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.llm.chat import ChatTemplate, format_conversations, masked_text
-from stampbook.llm.corpus import read_table
+from stampbook.llm.context_mixing import train_context_mixer
+from stampbook.llm.corpus import or_empty, read_table
 from stampbook.llm.decontamination import find_contamination
 from stampbook.llm.mixing import plan_mix
+from stampbook.llm.near_duplicates import find_near_duplicates
+from stampbook.llm.pii import train_pii_model
+from stampbook.llm.pii_candidates import BASE_KINDS
+from stampbook.llm.pii_examples import planted_examples
 from stampbook.llm.repeats import remove_repeats
 from stampbook.llm.search import quantize, top_k
 from stampbook.llm.secrets import BASE_RULES, scan_secrets
+from stampbook.llm.toxicity import TOXIC_SCORE, train_toxicity_model
+from stampbook.llm.unigrams import with_unigram_scores
 
 QUERY_ID_STEP = 100
 
@@ -47,6 +55,40 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability under the context mixer, beside that under a word model.
+
+    Both learn from six sevenths of the documents.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    training = docs.where(~held_out)
+    scored = with_unigram_scores(
+        docs,
+        training,
+        F.col("doc_id"),
+        held_out.alias("held_out"),
+        train_context_mixer(training).bits(F.col("text")).alias("bits"),
+        (F.octet_length(or_empty("text")) + 1).alias("bytes"),
+    )
+    bits = F.col("bits")
+    derived = {"score": -bits * math.log10(2), "bits_per_byte": bits / F.col("bytes")}
+    return scored.withColumns(derived).drop("bits", "bytes")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: the certain formats, and what the classifier adds."""
+    docs = read_table(spark, data_dir, "documents")
+    spans = train_pii_model(planted_examples(docs)).spans(F.col("text"))
+    base = F.filter("spans", lambda span: span["is_base"])
+    found = docs.select("doc_id", spans.alias("spans"))
+    return found.select("doc_id", *_span_digests(base, BASE_KINDS))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the default mix takes from each document, repeats counted."""
     plan = plan_mix(read_table(spark, data_dir, "documents"))
@@ -85,6 +127,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of two thirds of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    score = model.score(F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def _in_fold(remainder: int, of: int) -> Column:
+    """A split by id that other tools can reproduce. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(remainder)
+
+
 def _span_digests(base: Column, kinds: Sequence[str]) -> list[Column]:
     """The `base` spans counted by kind and digested, and then all `spans` as text."""
 
