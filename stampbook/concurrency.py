@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,9 @@ MOST_THREADS = 8
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of `actions`, in order. A failure is raised once all of them have ended.
 
-    Each action keeps the caller's job group and scheduler pool.
+    Each action keeps the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(MOST_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.operators.joins import Lookup
-from stampbook.storage import materialize, materialize_counted
+from stampbook.storage import materialize, materialize_counted, scratch_path, scratch_scope
 
 # A task holds this many Arrow batches at a time, which by default is a million edges.
 BATCHES_PER_BLOCK = 100
@@ -29,11 +29,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the bigint edges `(a, b)`, its component's `lowest_node` and `size`."""
+    spark = edges.sparkSession
+    path = scratch_path(spark, "labels")
+    with scratch_scope(spark):
+        labels, node_count = _contracted(edges)
+        labels.write.parquet(path)
+    labels = spark.read.schema(labels.schema).parquet(path)
+    summaries = labels.groupBy("label").agg(
+        F.min("node").alias("lowest_node"), F.count("*").alias("size")
+    )
+    return Lookup.of_rows(summaries, ["label"], node_count).attach(labels).drop("label")
+
+
+def _contracted(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each `node` with a `label` that its whole component shares, and the number of nodes."""
     labels, node_count = None, 0
     for seed in count():
         edges, edge_count = materialize_counted(edges)
         if labels is not None and edge_count == 0:
-            break
+            return labels, node_count
         moves, move_count = materialize_counted(_moves(edges, seed))
         if labels is None:
             labels, node_count = moves, move_count
@@ -45,10 +59,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
-    summaries = labels.groupBy("label").agg(
-        F.min("node").alias("lowest_node"), F.count("*").alias("size")
-    )
-    return Lookup.of_rows(summaries, ["label"], node_count).attach(labels).drop("label")
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:

@@ -83,21 +83,26 @@ def _sets_to_put_aside(large: DataFrame, min_count: int) -> list[int]:
 
 
 def _tiles(large: DataFrame, frequent_items: DataFrame, tile_items: int) -> DataFrame:
-    """Cut each sorted set into blocks, and pair every block with itself and the later ones."""
+    """Cut each sorted set into blocks, and pair every block with itself and the later ones.
 
-    def block_starts(first: Column) -> Column:
-        return F.explode(F.sequence(first, F.size("items"), F.lit(tile_items)))
+    A set is first copied to many tasks, each of which makes the tiles of some of its blocks.
+    """
+    tasks = shuffle_partitions(large)
+    first_rows_end = F.least(F.size("items"), F.lit(tasks * tile_items))
+
+    def block_starts(first: Column, step: int = 1) -> Column:
+        return F.explode(F.sequence(first, F.size("items"), F.lit(step * tile_items)))
 
     return (
         large.select("set_id", "weight", F.explode("items").alias("item"))
         .join(frequent_items, "item", "left_semi")
         .groupBy("set_id", "weight")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .withColumn("row", block_starts(F.lit(1)))
+        .withColumn("first_row", F.explode(F.sequence(F.lit(1), first_rows_end, F.lit(tile_items))))
+        .repartition(tasks, "set_id", "first_row")
+        .withColumn("row", block_starts(F.col("first_row"), tasks))
         .withColumn("column", block_starts(F.col("row")))
         .withColumn("left", F.slice("items", "row", tile_items))
         .withColumn("right", F.slice("items", "column", tile_items))
-        .drop("items")
-        .repartition(shuffle_partitions(large), "set_id", "row", "column")
         .select("left", "right", "weight")
     )

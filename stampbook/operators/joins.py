@@ -89,18 +89,17 @@ class Lookup:
         """A lookup known to have at most `row_count` rows, and `nested_bytes` in all its arrays."""
         return cls(rows, keys, row_count * _fixed_bytes(rows) + nested_bytes)
 
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
+
     def where(self, condition: Column) -> "Lookup":
         return replace(self, rows=self.rows.where(condition))
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join `facts`, as the left side, to the lookup. Null keys match nothing.
-
-        A stream cannot be probed for hot keys, so large lookups belong inside its `foreachBatch`.
-        """
-        if self.size_bytes <= broadcast_limit(facts.sparkSession):
+        """Join `facts`, as the left side, to the lookup. Null keys match nothing."""
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
-        if facts.isStreaming:
-            return facts.join(self.rows, list(self.keys), how)
         return salted_join(facts, self.rows, self.keys, how)
 
 

@@ -6,7 +6,7 @@ one slice into the next. A key whose slice is null is processed whole and needs
 Keys must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,26 +36,48 @@ def with_running_totals(
 
     Rows that tie in `order` include each other. `slices` must never fall along `order`.
     """
+    return _running(rows, keys, order, slices, totals, F.sum, lambda *sums: sum(map(or_zero, sums)))
 
-    def sums(*partition: str) -> dict[str, Column]:
-        so_far = Window.partitionBy(*partition).orderBy(*order)
-        return {name: or_zero(F.sum(value).over(so_far)) for name, value in totals.items()}
+
+def with_running_maxima(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    slices: Column | None,
+    maxima: dict[str, Column],
+) -> DataFrame:
+    """Like `with_running_totals`, with the greatest value so far, or null before the first."""
+    return _running(rows, keys, order, slices, maxima, F.max, lambda *m: F.array_max(F.array(*m)))
+
+
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    slices: Column | None,
+    values: dict[str, Column],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[..., Column],
+) -> DataFrame:
+    def so_far(*partition: str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        return {name: combine(aggregate(value).over(window)) for name, value in values.items()}
 
     if slices is None:
-        return rows.withColumns(sums(*keys))
+        return rows.withColumns(so_far(*keys))
 
     sliced = rows.withColumn(_SLICE, slices)
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    before = [F.sum(F.sum(value)).over(earlier).alias(name) for name, value in totals.items()]
+    before = [aggregate(aggregate(values[name])).over(earlier).alias(name) for name in values]
     carried = (
         sliced.where(F.isnotnull(_SLICE))
         .groupBy(*keys, _SLICE)
         .agg(F.struct(*before).alias(_CARRIED))
     )
     return (
-        sliced.withColumns(sums(*keys, _SLICE))
+        sliced.withColumns(so_far(*keys, _SLICE))
         .join(carried, [*keys, _SLICE], "left")
-        .withColumns({name: F.col(name) + or_zero(F.col(_CARRIED)[name]) for name in totals})
+        .withColumns({name: combine(F.col(name), F.col(_CARRIED)[name]) for name in values})
         .drop(_SLICE, _CARRIED)
     )
 

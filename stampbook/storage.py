@@ -6,8 +6,9 @@ scheme that the cluster has a connector for, such as `s3a://`, `gs://` or `hdfs:
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def escape_glob(path: str) -> str:
     """Make a path match only itself where Spark or Hadoop expect a glob pattern."""
@@ -43,9 +46,6 @@ class FileStore:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def modified_millis(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
-
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths under `folder` that match `pattern`."""
         matches = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
@@ -74,9 +74,14 @@ class FileStore:
             context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
             context.rename(source, target, options)
             return
+        self.move(written, name)
+
+    def move(self, path: str, name: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        source, target = self._path(path), self._path(name)
         self._fs.mkdirs(target.getParent())
-        if self._fs.isDirectory(target) or not self._fs.rename(source, target):
-            raise OSError(f"Could not publish {written} as {name}")
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise OSError(f"Could not move {path} to {name}")
 
     def temporary_folder(self, parent: str, label: str) -> str:
         """Create a folder with a unique name that is removed when the application ends."""
@@ -100,6 +105,24 @@ class FileStore:
         return folder
 
 
+class OwnFolders:
+    """Folders that did not exist before this run made them, which it may therefore delete again."""
+
+    def __init__(self, store: FileStore):
+        self._store = store
+        self._folders: set[str] = set()
+
+    def expect(self, folder: str) -> None:
+        """Call this just before writing `folder`."""
+        if not self._store.exists(folder):
+            self._folders.add(folder)
+
+    def release_all_but(self, in_use: Iterable[str]) -> None:
+        for folder in self._folders.difference(in_use):
+            self._store._fs.delete(self._store._path(folder), True)
+            self._folders.remove(folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -112,11 +135,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the session's end."""
+    """An unused path in the shared folder.
+
+    What is written there lasts until the end of the enclosing `scratch_scope`, or of the session.
+    """
+    if scope := _SCOPE_FOLDER.get():
+        return f"{scope}/{uuid4().hex}/{name}"
     root = shared_folder(spark)
     return f"{FileStore(spark, root).temporary_folder(root, 'stampbook')}/{name}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch space that the block takes when it ends, as loops and streams need it."""
+    root = shared_folder(spark)
+    with FileStore(spark, root).staging_folder(root) as folder:
+        outer = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(outer)
+
+
 def output_path(spark: SparkSession, target: str | None, name: str) -> str:
     """Where a job puts its output `name`: inside `target`, or in scratch space without one.
 
@@ -125,12 +165,13 @@ def output_path(spark: SparkSession, target: str | None, name: str) -> str:
     return f"{target}/{name}" if target else scratch_path(spark, name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder, which cuts their lineage.
 
-    Unlike a cache, the copy survives the loss of an executor.
+    Unlike a cache, the copy survives the loss of an executor. It is read through `spark`, if that
+    is to be another session than that of `rows`.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -148,15 +189,3 @@ def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tup
     count = F.count("*") if condition is None else F.count_if(condition)
     stored, observed = materialize_observed(rows, count=count)
     return stored, observed["count"]
-
-
-@contextmanager
-def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like `materialize` for the length of a block, as a long-running stream needs it.
-
-    The copy is read through `spark`, which need not be the session of `rows`.
-    """
-    root = shared_folder(spark)
-    with FileStore(spark, root).staging_folder(root) as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
