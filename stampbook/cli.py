@@ -14,6 +14,7 @@ from typing import Any
 from stampbook.catalogue import Job, all_jobs
 from stampbook.defaults import RUN_DAY
 from stampbook.errors import RejectedRowsError
+from stampbook.plans.export.nightly import nightly_deliveries
 from stampbook.plans.export.readback import delivered_items
 from stampbook.session import build_session
 from stampbook.sinks.files import write_table
@@ -43,13 +44,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stampbook", description="Run a loyalty-programme job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in (*all_jobs().values(), delivered_items):
+    for job in (*all_jobs().values(), delivered_items, nightly_deliveries):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(job.__name__, help=summary, description=description)
         command.set_defaults(job=job)
         _, source, *_ = inspect.signature(job).parameters
-        command.add_argument("source", metavar=source, help="the folder to read")
+        command.add_argument("source", metavar=source, help="where to read from")
         command.add_argument(
             "--output",
             type=_table_path,

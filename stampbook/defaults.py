@@ -13,6 +13,10 @@ SHOP_PURCHASE = "0"
 ONLINE_PURCHASE = "4"
 PURCHASE_CODES = (SHOP_PURCHASE, ONLINE_PURCHASE)
 
+# Transaction type codes that spend points, and that take a purchase back.
+REDEMPTION = "1"
+REVERSAL = "2"
+
 # Tills that stand in no outlet: VIRT01 to VIRT10.
 VIRTUAL_TERMINALS = tuple(f"VIRT{number:02d}" for number in range(1, 11))
 

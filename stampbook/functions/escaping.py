@@ -1,54 +1,20 @@
-r"""The two layers of escaping that receivers of the deliveries expect.
+r"""Reading the fields of backslash-escaped records, and the JSON that some of them hold.
 
-Records are never quoted: a backslash precedes each comma, backslash, CR and LF in a field.
-JSON cells carry a backslash before each double quote, which reaches the file as `\\"`.
-Spark's CSV source can neither write nor read this dialect, so records are handled as text.
+In such a record, a backslash precedes each comma, backslash, CR and LF in a field. JSON cells carry
+a backslash before each double quote, which reaches the file as `\\"`.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stampbook.functions import ColumnOrName, column_named
-from stampbook.functions.dates import timestamp_text
+from stampbook.functions import ColumnOrName, as_column, built_once
 
-# The backslash comes first, so that the escapes of the others are not escaped again.
 _SPECIAL_CHARACTERS = "\\,\r\n"
-_RECORD = r"(?s)\G(?!\z)((?:[^\\\n]++|\\.?)*+)\n?"
 _FIELD = r"(?s:[^\\,]++|\\.)*+"
 
-
-def escaped_header(schema: T.StructType) -> str:
-    escapes = str.maketrans({special: "\\" + special for special in _SPECIAL_CHARACTERS})
-    return ",".join(name.translate(escapes) for name in schema.names)
-
-
-def escaped_record(schema: T.StructType) -> Column:
-    """The columns of `schema` as one record, without the closing LF. Nulls are empty."""
-    return F.concat_ws(",", *[F.coalesce(_escaped_field(field), F.lit("")) for field in schema])
-
-
-def _escaped_field(field: T.StructField) -> Column:
-    value = column_named(field.name)
-    if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
-        return timestamp_text(value)
-    if isinstance(field.dataType, (T.NumericType, T.DateType, T.BooleanType)):
-        return value.cast("string")
-    nested = isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType))
-    text = F.to_json(value) if nested else value.cast("string")
-    for special in _SPECIAL_CHARACTERS:
-        text = F.replace(text, F.lit(special), F.lit("\\" + special))
-    return text
-
-
-def split_records(text: ColumnOrName) -> Column:
-    """The records of a file's text, escapes included. An escaped line break ends none."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
-
-
-def ends_record(line: ColumnOrName) -> Column:
-    """Whether the LF after this line is unescaped: the line ends in no odd run of backslashes."""
-    return (F.length(line) - F.length(F.rtrim(line, F.lit("\\")))) % 2 == 0
+# Before Java 19, a double with an exponent could get more digits than it needs.
+_LONG_DOUBLE = r"-?[0-9]\.[0-9]{15,}E-?[0-9]+"
+_JSON_TOKEN = rf'(?s)"(?:[^"\\]++|\\.)*+"|{_LONG_DOUBLE}|.'
 
 
 def split_fields(record: ColumnOrName) -> Column:
@@ -74,6 +40,22 @@ def json_text(value: ColumnOrName) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+@built_once
+def with_shortest_doubles(json: ColumnOrName, /) -> Column:
+    """JSON with each double in the fewest digits that read back as it: 2.0E23, not 1.99…98E23."""
+
+    def shortened(token: Column) -> Column:
+        value = token.cast("double")
+        forms = [F.format_string(f"%.{digits}E", value) for digits in (14, 15, 16)]
+        faithful = [F.when(form.cast("double") == value, form) for form in forms]
+        trimmed = F.regexp_replace(F.coalesce(*faithful, token), r"(?<=[0-9])0*E\+?(-?)0*", "E$1")
+        return F.when(token.rlike(f"^{_LONG_DOUBLE}"), trimmed).otherwise(token)
+
+    text, tokens = as_column(json), F.regexp_extract_all(json, F.lit(_JSON_TOKEN), 0)
+    is_affected = text.contains("E") & text.rlike(_LONG_DOUBLE)
+    return F.when(is_affected, F.array_join(F.transform(tokens, shortened), "")).otherwise(text)
+
+
 def escape_quotes(text: ColumnOrName) -> Column:
     return F.replace(text, F.lit('"'), F.lit('\\"'))
 

@@ -91,6 +91,11 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def exact(value: ColumnOrName) -> Column:
+    """An amount or a number of points as a decimal, whose sums are the same in any order."""
+    return as_column(value).cast("decimal(38,6)")
+
+
 def total(value: ColumnOrName) -> Column:
     """A sum in which nulls count as 0."""
     return or_zero(F.sum(value))

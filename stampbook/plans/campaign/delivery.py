@@ -43,9 +43,15 @@ def first_qualifying_purchase(
     card numbers and cells that lost a comma are stored under `rejects_dir`; `strict` fails on the
     former before anything is delivered.
     """
-    warehouse = Warehouse(spark, data_dir)
-    firsts = first_purchases(read_qualifying(warehouse, rules, run_day))
     rejects = Rejects(spark, rejects_dir, strict)
+    return deliver_first_purchases(Warehouse(spark, data_dir), run_day, rules, target, rejects)
+
+
+def deliver_first_purchases(
+    warehouse: Warehouse, run_day: date, rules: CampaignRules, target: str | None, rejects: Rejects
+) -> DataFrame:
+    """Write one day's file, and return its rows."""
+    firsts = first_purchases(read_qualifying(warehouse, rules, run_day))
     return _deliver(warehouse, firsts, rules, run_day, run_day, target, rejects)
 
 
@@ -106,8 +112,13 @@ def firsts_as_of_each_load(qualifying: DataFrame) -> DataFrame:
 
 
 def card_holders(cards: DataFrame) -> DataFrame:
-    """Each card's rows, with the mobile falling back to the one first given. Text is uncleaned."""
-    return with_valid_cards(cards).select(
+    """The `holder_details` of the rows that have a valid card."""
+    return holder_details(with_valid_cards(cards))
+
+
+def holder_details(cards: DataFrame) -> DataFrame:
+    """Each row, with the mobile falling back to the one first given. Text is uncleaned."""
+    return cards.select(
         "card_no",
         F.col("assign_date").alias("registration_date"),
         F.coalesce("mobile", "mobile_original").alias("mobile"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.defaults import RUN_DAY
+from stampbook.functions.numbers import exact
 from stampbook.operators.ranking import first_per_key
 from stampbook.plans.campaign.delivery import firsts_as_of_each_load
 from stampbook.plans.campaign.rules import (
@@ -14,6 +15,7 @@ from stampbook.plans.campaign.rules import (
     first_purchases,
     read_qualifying,
 )
+from stampbook.plans.fraud.reversals import linked_reversals
 from stampbook.sinks.incremental import IncrementalTable, pending_loads
 from stampbook.sources.warehouse import Warehouse, loaded_between
 from stampbook.storage import materialize, scratch_path
@@ -45,17 +47,49 @@ def reward_ledger_merge(
         daily_claims = materialize(first_purchases(claims, "partition_dt"))
         for load in loads:
             loaded = loaded_between(daily_claims, load.first_day, load.last_day)
-            ledger.commit(new_ledger_entries(loaded, ledger.read()), load.version)
+            added = ledger_entries(loaded).join(ledger.read(), "card_no", "left_anti")
+            ledger.commit(added, load.version)
     return ledger.read()
 
 
-def new_ledger_entries(qualifying: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For each card not yet in `ledger`, the lowest id of its earliest qualifying load."""
+def ledger_entries(qualifying: DataFrame) -> DataFrame:
+    """For each card, the lowest id of its earliest qualifying load."""
     rewarded_on = F.col("partition_dt").alias("rewarded_on")
-    return (
-        first_per_key(qualifying, ["card_no"], ["partition_dt", "transaction_id"])
-        .select("card_no", rewarded_on, "transaction_id", "total_txn_value")
-        .join(ledger, "card_no", "left_anti")
+    firsts = first_per_key(qualifying, ["card_no"], ["partition_dt", "transaction_id"])
+    return firsts.select("card_no", rewarded_on, "transaction_id", "total_txn_value")
+
+
+def reward_clawback(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_day: date = RUN_DAY,
+    rules: CampaignRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Find rewarded first purchases that were reversed, so that the reward can be withdrawn.
+
+    Only the link keyed at the till ties a reversal to its purchase. `withdraw` is set where what
+    remains of the purchase is below the campaign's minimum.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    taken_back = (
+        linked_reversals(warehouse.loads(last_day=run_day), warehouse.read("reversal_links"))
+        .groupBy(F.col("purchase_id").alias("transaction_id"))
+        .agg(
+            F.count("*").alias("reversals"),
+            F.min("partition_dt").alias("reversed_on"),
+            F.sum(exact("amount")).alias("reversed_amount"),
+        )
+    )
+    rewards = ledger_entries(read_qualifying(warehouse, rules, run_day))
+    net_amount = F.round(exact("total_txn_value") - F.col("reversed_amount"), 2).cast("double")
+    return rewards.join(taken_back, "transaction_id").select(
+        *rewards.columns,
+        "reversals",
+        "reversed_on",
+        F.col("reversed_amount").cast("double"),
+        net_amount.alias("net_amount"),
+        (net_amount < rules.min_amount).alias("withdraw"),
     )
 
 

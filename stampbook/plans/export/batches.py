@@ -5,17 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.defaults import EXPORT_START, RUN_DAY
+from stampbook.defaults import EXPORT_START, RUN_DAY, VIRTUAL_TERMINALS
 from stampbook.functions.escaping import field_at, unescape_field, unescape_quotes
 from stampbook.functions.keys import batch_number, partition_date
 from stampbook.functions.numbers import total
 from stampbook.operators.calendar import calendar
+from stampbook.plans.export.dimensions import Dimensions
 from stampbook.plans.export.documents import EXPORT_SCHEMA, FEED, checked_export
-from stampbook.plans.export.markers import FEED_PREFIX, resume_dates
+from stampbook.plans.export.markers import FEED_PREFIX, delivered_batches, latest_marked_day
+from stampbook.plans.transactions import is_purchase
 from stampbook.sinks.deliveries import MARKER_NAME, dated_folder, write_numbered_batches
 from stampbook.sinks.rejects import Rejects
-from stampbook.sources.delimited import read_escaped_records
-from stampbook.sources.objects import list_objects
 from stampbook.sources.warehouse import Warehouse
 from stampbook.storage import FileStore, scratch_path
 
@@ -32,6 +32,8 @@ def write_daily_batches(
     *,
     run_day: date = RUN_DAY,
     snapshot_day: date | None = None,
+    hierarchy_day: date | None = None,
+    excluded_terminals: tuple[str, ...] = VIRTUAL_TERMINALS,
     batch_width: int = BATCH_WIDTH,
     target: str | None = None,
     rejects_dir: str | None = None,
@@ -39,15 +41,16 @@ def write_daily_batches(
 ) -> DataFrame:
     """Write a day's export as numbered CSV batches, with `0.csv` last to mark it as finished.
 
-    A rerun replaces the day and an empty day writes nothing. Returns one row per file, counted
-    from the files themselves.
+    A rerun replaces the day. An empty day writes nothing and withdraws its earlier batches.
+    Returns one row per file, counted from the files themselves.
     """
     warehouse = Warehouse(spark, data_dir)
     root = f"{target or scratch_path(spark, 'outbound')}/{FEED_FOLDER}"
     txn, rejects = warehouse.loads(run_day, run_day), Rejects(spark, rejects_dir, strict)
-    rows = checked_export(warehouse, txn, snapshot_day or run_day, rejects)
+    lookups = Dimensions.read(warehouse, snapshot_day or run_day, hierarchy_day, excluded_terminals)
+    rows = checked_export(warehouse, txn, lookups, rejects)
     return (
-        _deliver(rows, root, batch_width)
+        _read_back(spark, deliver_export(rows, txn, run_day, run_day, root, batch_width))
         .groupBy("object_key")
         .agg(
             batch_number("object_key").alias("batch_no"),
@@ -64,6 +67,9 @@ def export_catch_up(
     *,
     run_day: date = RUN_DAY,
     default_start: date = EXPORT_START,
+    snapshot_day: date | None = None,
+    hierarchy_day: date | None = None,
+    excluded_terminals: tuple[str, ...] = VIRTUAL_TERMINALS,
     batch_width: int = BATCH_WIDTH,
     target: str | None = None,
     rejects_dir: str | None = None,
@@ -72,7 +78,7 @@ def export_catch_up(
     """Restart the export: write every day from the last finished one through the run day.
 
     Finished days are those marked in the warehouse's listing or in the target. All pending days
-    share one plan and the run day's lookups, and are marked in order. Earlier days, gaps included,
+    share one plan and one set of lookups, and are marked in order. Earlier days, gaps included,
     are left alone. Returns one row per day, counted from the files themselves.
     """
     warehouse = Warehouse(spark, data_dir)
@@ -80,16 +86,18 @@ def export_catch_up(
     root, store = f"{target}/{FEED_FOLDER}", FileStore(spark, target)
     first_day = _resume_date(warehouse, target, default_start)
     txn, rejects = warehouse.loads(first_day, run_day), Rejects(spark, rejects_dir, strict)
-    rows = checked_export(warehouse, txn, run_day, rejects)
+    lookups = Dimensions.read(warehouse, snapshot_day or run_day, hierarchy_day, excluded_terminals)
+    rows = checked_export(warehouse, txn, lookups, rejects)
 
     # Rewriting the first day takes its marker away for a moment. Without the note, a run that
     # stopped just then would restart from an earlier day.
     store.write_text(f"{root}/{PROGRESS_NOTE}", first_day.isoformat())
-    delivered = _deliver(rows, root, batch_width)
+    folders = deliver_export(rows, txn, first_day, run_day, root, batch_width)
     store.write_text(f"{root}/{PROGRESS_NOTE}", "")
 
     days = (
-        delivered.groupBy("object_key")
+        _read_back(spark, folders)
+        .groupBy("object_key")
         .agg(
             F.count("*").alias("record_count"),
             F.count_distinct("transaction_id").alias("transaction_count"),
@@ -105,30 +113,46 @@ def export_catch_up(
     return pending.join(days, "export_date", "left").fillna(0)
 
 
+def deliver_export(
+    rows: DataFrame, txn: DataFrame, first_day: date, last_day: date, root: str, batch_width: int
+) -> list[str]:
+    """Write the `rows` that were rendered from `txn` as batches, and return their days' folders."""
+    keys = txn.where(is_purchase()).select("partition_dt", "transaction_id")
+    days = write_numbered_batches(rows, EXPORT_SCHEMA, keys, first_day, last_day, root, batch_width)
+    return [dated_folder(root, day) for day in days]
+
+
 def _resume_date(warehouse: Warehouse, target: str, default_start: date) -> date:
-    written = list_objects(warehouse.spark, target, f"{FEED_FOLDER}/")
-    listing = warehouse.read("export_listing").unionByName(written)
-    (marked,) = resume_dates(listing, FEED_PREFIX, [FEED], MARKER_NAME, default_start).collect()
-    store, note = FileStore(warehouse.spark, target), f"{target}/{FEED_FOLDER}/{PROGRESS_NOTE}"
+    store, root = FileStore(warehouse.spark, target), f"{target}/{FEED_FOLDER}"
+    listed = delivered_batches(warehouse.read("export_listing"), [FEED])
+    days = [
+        listed.where(F.col("file_name") == MARKER_NAME).agg(F.max("day")).first()[0],
+        latest_marked_day(store, root),
+    ]
+    marked, note = max(filter(None, days), default=default_start), f"{root}/{PROGRESS_NOTE}"
     if store.exists(note) and (unfinished := store.read_text(note)):
-        return max(marked.resume_date, date.fromisoformat(unfinished))
-    return marked.resume_date
+        return max(marked, date.fromisoformat(unfinished))
+    return marked
 
 
-def _deliver(rows: DataFrame, root: str, batch_width: int) -> DataFrame:
-    """Write the batches and read back each record's `object_key`, id and amount."""
-    spark = rows.sparkSession
-    days = write_numbered_batches(
-        rows, EXPORT_SCHEMA, "partition_dt", "transaction_id", root, batch_width
-    )
-    key = F.concat(F.lit(f"{FEED_FOLDER}/"), F.substring_index("file_path", "/", -4))
+def _read_back(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Each delivered record's `object_key`, id and amount, without shuffling any text.
+
+    No field up to the gateway can hold a line break, so these stand in the record's first line. A
+    further line never has a number or nothing in the place of the amount with JSON after it.
+    """
+    key = F.concat(F.lit(f"{FEED_FOLDER}/"), F.substring_index("_metadata.file_path", "/", -4))
     gateway, amount = (
-        unescape_field(field_at("record", EXPORT_SCHEMA.names.index(name)))
+        unescape_field(field_at("value", EXPORT_SCHEMA.names.index(name)))
         for name in ("gateway", "amount")
     )
     transaction_id = F.get_json_object(unescape_quotes(gateway), "$.transactionId")
-    return read_escaped_records(spark, [dated_folder(root, day) for day in days]).select(
-        key.alias("object_key"),
-        transaction_id.cast("bigint").alias("transaction_id"),
-        amount.cast("double").alias("amount"),
+    is_first_line = F.isnull(amount) | F.isnotnull(amount.try_cast("double"))
+    found = F.struct(
+        F.when(is_first_line, transaction_id).cast("bigint").alias("transaction_id"),
+        amount.try_cast("double").alias("amount"),
     )
+    # Behind a generator, the filter cannot make Spark parse each line twice.
+    lines = spark.read.text(folders, lineSep="\n")
+    parsed = lines.select(key.alias("object_key"), F.inline(F.array(found)))
+    return parsed.where(F.isnotnull("transaction_id"))

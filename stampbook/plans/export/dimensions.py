@@ -61,12 +61,14 @@ class Dimensions:
 
     Keys may repeat in the tables, and every repeat makes the export repeat line items. The lookups
     carry the number of matches instead, so that no join multiplies rows. They are prepared on
-    first use and can serve any number of days and batches.
+    first use and can serve any number of days and batches. A caller may also make its own from
+    any three such tables. `stored_contacts` is the snapshot before cleaning, kept to be checked.
     """
 
     groups: DataFrame
     contacts: DataFrame
     outlets: DataFrame
+    stored_contacts: DataFrame | None = None
 
     @classmethod
     def read(
@@ -83,11 +85,12 @@ class Dimensions:
             terminals.where(is_listed_terminal(excluded_terminals)),
             warehouse.snapshot("participants", hierarchy_day),
         )
-        contacts = reachable_contacts(warehouse.snapshot("contacts", snapshot_day))
+        contacts = warehouse.snapshot("contacts", snapshot_day)
         return cls(
             groups=group_dimension(warehouse.snapshot("product_groups", snapshot_day)),
-            contacts=contacts.drop("snapshot_date"),
+            contacts=reachable_contacts(contacts).drop("snapshot_date"),
             outlets=outlet_dimension(warehouse.snapshot("outlets", snapshot_day), chains),
+            stored_contacts=contacts,
         )
 
     def prepare(self) -> None:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stampbook.concurrency import concurrently
-from stampbook.defaults import RUN_DAY
-from stampbook.functions.escaping import escape_quotes, json_text
+from stampbook.defaults import RUN_DAY, VIRTUAL_TERMINALS
+from stampbook.functions.escaping import escape_quotes, json_text, with_shortest_doubles
 from stampbook.functions.numbers import code_text, or_zero
 from stampbook.functions.text import strip
+from stampbook.operators.id_sets import IdRanges, dense_block, sift
 from stampbook.operators.joins import Lookup
 from stampbook.plans.export.dimensions import Dimensions
 from stampbook.plans.transactions import is_purchase, purchases, typed_line_columns
@@ -63,12 +64,18 @@ JSON_COLUMNS = {
 
 
 def transaction_documents(
-    spark: SparkSession, data_dir: str, *, run_day: date = RUN_DAY, snapshot_day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_day: date = RUN_DAY,
+    snapshot_day: date | None = None,
+    hierarchy_day: date | None = None,
+    excluded_terminals: tuple[str, ...] = VIRTUAL_TERMINALS,
 ) -> DataFrame:
     """Nest each of a day's purchases into one typed document with its user, points and items."""
     warehouse = Warehouse(spark, data_dir)
-    dimensions = Dimensions.read(warehouse, snapshot_day or run_day)
-    documents = nest(warehouse.loads(run_day, run_day), warehouse.read("txn_detail"), dimensions)
+    lookups = Dimensions.read(warehouse, snapshot_day or run_day, hierarchy_day, excluded_terminals)
+    documents = nest(warehouse.loads(run_day, run_day), warehouse.read("txn_detail"), lookups)
     return documents.select("transaction_id", *JSON_COLUMNS)
 
 
@@ -78,6 +85,8 @@ def transaction_export(
     *,
     run_day: date = RUN_DAY,
     snapshot_day: date | None = None,
+    hierarchy_day: date | None = None,
+    excluded_terminals: tuple[str, ...] = VIRTUAL_TERMINALS,
     from_id: int | None = None,
     before_id: int | None = None,
     rejects_dir: str | None = None,
@@ -85,6 +94,9 @@ def transaction_export(
 ) -> DataFrame:
     """Export a day's point-issuing transactions in the receiver's 14 columns.
 
+    The merchant tree may come from a `hierarchy_day` of its own. Purchases at `excluded_terminals`
+    are exported with the default partner and position.
+
     `from_id` and `before_id` select a half-open range of ids; disjoint ranges add up to the day.
     A purchase with a malformed card is exported without a card and reported under `rejects_dir`;
     `strict` fails on it.
@@ -92,21 +104,22 @@ def transaction_export(
     warehouse = Warehouse(spark, data_dir)
     txn = within_ids(warehouse.loads(run_day, run_day), from_id, before_id)
     rejects = Rejects(spark, rejects_dir, strict)
-    rows = checked_export(warehouse, txn, snapshot_day or run_day, rejects)
-    return rows.select(*EXPORT_SCHEMA.names)
+    lookups = Dimensions.read(warehouse, snapshot_day or run_day, hierarchy_day, excluded_terminals)
+    return checked_export(warehouse, txn, lookups, rejects).select(*EXPORT_SCHEMA.names)
 
 
 def checked_export(
-    warehouse: Warehouse, txn: DataFrame, snapshot_day: date, rejects: Rejects
+    warehouse: Warehouse, txn: DataFrame, dimensions: Dimensions, rejects: Rejects
 ) -> DataFrame:
-    """Report malformed cards, and `render` the purchases in `txn` with one day's lookups."""
+    """Report malformed cards, and `render` the purchases in `txn` with the given lookups."""
 
     def check() -> None:
-        contacts = warehouse.snapshot("contacts", snapshot_day)
-        rejects.quarantine_malformed_cards(txn=txn.where(is_purchase()), contacts=contacts)
+        checked = {"txn": txn.where(is_purchase())}
+        if dimensions.stored_contacts is not None:
+            checked["contacts"] = dimensions.stored_contacts
+        rejects.quarantine_malformed_cards(**checked)
 
     def plan() -> DataFrame:
-        dimensions = Dimensions.read(warehouse, snapshot_day)
         return render(nest(txn, warehouse.read("txn_detail"), dimensions))
 
     _, rows = concurrently(warehouse.spark, check, plan)
@@ -135,8 +148,8 @@ def nest(txn: DataFrame, txn_detail: DataFrame, dimensions: Dimensions) -> DataF
     )
 
 
-def render(documents: DataFrame) -> DataFrame:
-    """One row of `EXPORT_SCHEMA` per document and place, then `transaction_id` and the load day."""
+def render(documents: DataFrame, *carried: str) -> DataFrame:
+    """One row of `EXPORT_SCHEMA` per document and place, then its id, load day and `carried`."""
     computed = {
         "merchantReference": strip("merchantReference"),
         "paymentMode": strip("paymentMode"),
@@ -144,22 +157,23 @@ def render(documents: DataFrame) -> DataFrame:
         "type": F.lit(FEED),
         "latitude": or_zero("place.latitude"),
         "longitude": or_zero("place.longitude"),
-        **{name: escape_quotes(json_text(name)) for name in JSON_COLUMNS},
+        **{name: escape_quotes(with_shortest_doubles(name)) for name in JSON_COLUMNS},
     }
     return (
         documents.withColumn("place", F.explode_outer("places"))
         .withColumnsRenamed(HEADER_NAMES)
+        .withColumns({name: json_text(name) for name in JSON_COLUMNS})
         .withColumns(computed)
-        .select(*EXPORT_SCHEMA.names, "transaction_id", "partition_dt")
+        .select(*EXPORT_SCHEMA.names, "transaction_id", "partition_dt", *carried)
     )
 
 
 def purchase_headers(txn: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per purchase, with its number of `copies` and its card's and terminal's lookups."""
-    with_users = dimensions.by_card.attach(purchases(txn))
-    details = [F.first(name).alias(name) for name in with_users.columns if name != "transaction_id"]
-    headers = with_users.groupBy("transaction_id").agg(F.count("*").alias("copies"), *details)
-    return dimensions.by_terminal.attach(headers)
+    bought = purchases(txn).drop("tx_type_code")
+    # Copies are exact, so grouping by every column keeps this a hash aggregate.
+    headers = bought.groupBy(*bought.columns).agg(F.count("*").alias("copies"))
+    return dimensions.by_terminal.attach(dimensions.by_card.attach(headers))
 
 
 def header_structs() -> dict[str, Column]:
@@ -176,15 +190,18 @@ def header_structs() -> dict[str, Column]:
 def lines_of(headers: DataFrame, txn_detail: DataFrame) -> DataFrame:
     """The lines that belong to `headers`.
 
-    Lines have no date, but ids roughly rise with time. Bounding them by the headers' ids lets the
-    scan skip most of the history, and the semi-join removes the rest before anything is nested.
+    Lines have no date, but ids roughly rise with time. A few ranges around the headers' ids let the
+    scan skip most of the history. If the ids are too many to broadcast, only the lines in their
+    dense block, and those that pass a sieve of the late ids, are shuffled for the exact join.
     """
-    ids = headers.select("transaction_id")
-    count, lowest, highest = ids.agg(
-        F.count("*"), F.min("transaction_id"), F.max("transaction_id")
-    ).first()
-    nearby = txn_detail.where(F.col("transaction_id").between(lowest, highest))
-    return Lookup.of_rows(ids.distinct(), ["transaction_id"], count).attach(nearby, "left_semi")
+    key, ids = F.col("transaction_id"), headers.select("transaction_id")
+    found = IdRanges.of(ids, "transaction_id")
+    nearby = txn_detail.where(found.cover("transaction_id"))
+    wanted = Lookup.of_rows(ids.distinct(), ["transaction_id"], found.count)
+    if found.count and not wanted.is_small:
+        # The whole dense block counts as the one key null, so it does not fill the sieve.
+        nearby = sift(nearby, F.when(~dense_block(ids, "transaction_id"), key), ids)
+    return wanted.attach(nearby, "left_semi")
 
 
 def basket_items(txn_detail: DataFrame, groups: Lookup) -> DataFrame:

@@ -1,6 +1,8 @@
 """What the outbound store's listing says about the state of the feeds."""
 
+import re
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from stampbook.plans.transactions import once_each, purchases
 from stampbook.sinks.deliveries import MARKER_NAME
 from stampbook.sources.objects import list_objects, with_prefix
 from stampbook.sources.warehouse import Warehouse
+from stampbook.storage import FileStore
 
 # A feed's days lie under this prefix followed by the feed's name.
 FEED_PREFIX = "txn/type="
@@ -75,16 +78,31 @@ def dated_objects(listing: DataFrame, prefix: str) -> DataFrame:
     return with_prefix(listing, prefix).withColumns(parts).where(F.isnotnull("day"))
 
 
+def delivered_batches(listing: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """The `dated_objects` that are numbered batches of one of `feeds`."""
+    is_feed = F.col("root").isin([f"{FEED_PREFIX}{feed}/" for feed in feeds])
+    is_batch = F.col("file_name").rlike(r"\A[0-9]+\.csv\z")
+    return dated_objects(listing, FEED_PREFIX).where(is_feed & is_batch)
+
+
+def latest_marked_day(store: FileStore, root: str) -> date | None:
+    """The latest finished day of one feed's real folder. No day's batches are listed for it."""
+    folders = []
+    for folder in store.glob(root, "year=*/month=*/day=*"):
+        if parts := re.search(r"year=([0-9]{4})/month=([0-9]{1,2})/day=([0-9]{1,2})\Z", folder):
+            with suppress(ValueError):
+                folders.append((date(*map(int, parts.groups())), folder))
+    latest_first = sorted(folders, reverse=True)
+    return next((day for day, at in latest_first if store.is_file(f"{at}/{MARKER_NAME}")), None)
+
+
 def export_gap_days(
     spark: SparkSession, data_dir: str, *, first_day: date = EXPORT_START, run_day: date = RUN_DAY
 ) -> DataFrame:
     """Compare the outbound store with the warehouse to find missing and unfinished days."""
     warehouse = Warehouse(spark, data_dir)
-    root = f"{FEED_PREFIX}{FEED}/"
-    is_batch = (F.col("root") == root) & F.col("file_name").rlike(r"\A[0-9]+\.csv\z")
     delivered = (
-        dated_objects(warehouse.read("export_listing"), root)
-        .where(is_batch)
+        delivered_batches(warehouse.read("export_listing"), [FEED])
         .groupBy(F.col("day").alias("export_date"))
         .agg(
             F.count("*").alias("file_count"),

@@ -2,19 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stampbook.functions.dates import date_style, parse_date
 from stampbook.functions.keys import batch_number, file_name_of, folder_of, partition_date
 from stampbook.operators.stacking import stack_labelled
 from stampbook.plans.landing.loading import INBOX, landed_objects, named_files
 from stampbook.sources.objects import list_objects, with_prefix
-from stampbook.sources.records import (
-    column_profiles,
-    format_by_content,
-    format_by_suffix,
-    text_records,
-    with_record_counts,
-)
+from stampbook.sources.records import ANY_FORMAT, TextFiles, format_by_suffix, record_counts
 from stampbook.sources.warehouse import Warehouse
 
 
@@ -53,14 +48,9 @@ def landing_file_audit(
 
     `record_count` goes by the content, and is null if that cannot be decoded to its end.
     """
-    files = landed_objects(Warehouse(spark, data_dir), store, prefix).select(
-        "object_key",
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
-        format_by_content().alias("format"),
-        "body",
-    )
+    objects = landed_objects(Warehouse(spark, data_dir), store, prefix)
     content = F.when(F.col("size_bytes") == 0, "empty").otherwise(F.col("format"))
-    return with_record_counts(files).select(
+    return record_counts(objects.withColumn("format", F.lit(ANY_FORMAT))).select(
         "object_key",
         content.alias("content"),
         "size_bytes",
@@ -73,8 +63,8 @@ def read_csv_inferred_schema(
     spark: SparkSession, data_dir: str, *, prefix: str = INBOX, store: str | None = None
 ) -> DataFrame:
     """Infer each CSV file's column types from all its records, to expose drift between files."""
-    objects = landed_objects(Warehouse(spark, data_dir), store, prefix).drop("modified_at")
-    return column_profiles(named_files(objects.where(F.col("object_key").endswith(".csv"))))
+    objects = landed_objects(Warehouse(spark, data_dir), store, prefix)
+    return TextFiles.decode(named_files(objects, ".csv")).column_profiles()
 
 
 def parse_format_dates(
@@ -87,7 +77,8 @@ def parse_format_dates(
     objects = landed_objects(Warehouse(spark, data_dir), store, prefix)
     style = F.when(F.isnull("booked_date"), "invalid").otherwise(date_style("booked_on"))
     return (
-        text_records(named_files(objects).select("format", "body"), ["booked_on"])
+        TextFiles.decode(named_files(objects), ["booked_on"])
+        .records({"booked_on": T.StringType()})
         .where(F.isnotnull("booked_on"))
         .groupBy("booked_on")
         .agg(F.count("*").alias("record_count"))

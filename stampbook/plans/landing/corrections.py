@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.operators.ranking import first_per_key
-from stampbook.plans.landing.loading import INBOX, correction_records, landed_objects, report_unread
+from stampbook.plans.landing.loading import INBOX, checked_corrections, landed_objects
 from stampbook.plans.transactions import once_each
 from stampbook.sinks.incremental import IncrementalTable
 from stampbook.sinks.rejects import Rejects
@@ -28,6 +28,15 @@ def is_valid_correction() -> Column:
     return F.isnotnull("transaction_id") & ((action == "void") | sets_amount)
 
 
+def valid_corrections(objects: DataFrame, rejects: Rejects) -> DataFrame:
+    """The id and `PRECEDENCE` of each valid record. The others go to quarantine with their key."""
+    records = materialize(checked_corrections(objects, rejects))
+    rejects.quarantine("invalid_corrections", records.where(~is_valid_correction()))
+    valid = records.where(is_valid_correction())
+    marked = valid.withColumn("is_void", F.col("action").eqNullSafe("void"))
+    return marked.select("transaction_id", *PRECEDENCE)
+
+
 def last_corrections(corrections: DataFrame) -> DataFrame:
     return first_per_key(corrections, ["transaction_id"], [F.desc(name) for name in PRECEDENCE])
 
@@ -55,11 +64,10 @@ class CorrectedAmounts:
     def create_if_absent(self, txn: DataFrame) -> None:
         self._originals.commit(once_each(txn, F.col("total_txn_value").alias("original")), 0)
 
-    def merge(self, records: DataFrame) -> None:
-        """Apply valid records. Precedence is stored, so repeated or older files change nothing."""
-        corrections = records.withColumn("is_void", F.col("action").eqNullSafe("void"))
-        next_version = (self._corrections.version() or 0) + 1
-        self._corrections.commit(corrections.select("transaction_id", *PRECEDENCE), next_version)
+    def merge(self, corrections: DataFrame) -> None:
+        """Precedence is stored, so repeated or older files change nothing."""
+        table = self._corrections
+        table.commit(corrections, (table.version() or 0) + 1)
 
     def read(self) -> DataFrame:
         untouched = F.isnull("object_key")
@@ -95,12 +103,8 @@ def correction_merge(
     their file's key; `strict` fails on them before the table changes. Returns the whole table.
     """
     warehouse, rejects = Warehouse(spark, data_dir), Rejects(spark, rejects_dir, strict)
-    objects = landed_objects(warehouse, store, prefix)
-    report_unread(objects, rejects)
-    records = materialize(correction_records(objects))
-    rejects.quarantine("invalid_corrections", records.where(~is_valid_correction()))
-
+    corrections = valid_corrections(landed_objects(warehouse, store, prefix), rejects)
     amounts = CorrectedAmounts(spark, target or scratch_path(spark, "amounts"))
     amounts.create_if_absent(warehouse.read("txn"))
-    amounts.merge(records.where(is_valid_correction()))
+    amounts.merge(corrections)
     return amounts.read()

@@ -1,66 +1,84 @@
-"""Loading the records of inbound files, whatever their format and column order."""
+"""Loading the records of inbound files, whatever their format and column order.
+
+Every reader lists the files that it cannot decode under `rejects_dir`, and `strict` fails on them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stampbook.concurrency import concurrently
 from stampbook.sinks.rejects import Rejects
-from stampbook.sources.decoding import GZIP, TEXT
-from stampbook.sources.objects import load_objects, with_prefix
+from stampbook.sources.decoding import GZIP, PARQUET
+from stampbook.sources.objects import locate_objects, with_prefix
 from stampbook.sources.records import (
-    GZIP_MAGIC,
+    ANY_CSV,
+    MAX_COLUMNS,
+    SUFFIX_FORMATS,
+    ParquetFiles,
+    TextFiles,
     format_by_suffix,
-    starts_with_bytes,
-    text_records,
-    typed_records,
-    with_record_counts,
+    inferred_records,
 )
 from stampbook.sources.warehouse import Warehouse
 
 INBOX = "inbox"
 LEGACY = "legacy/"
+UNDECODABLE = "undecodable_objects"
 
 # The fields of a correction. A file may have any of them, in any order.
 CORRECTION_FIELDS = {
-    "line_no": "bigint",
-    "transaction_id": "bigint",
-    "card_no": "string",
-    "amount": "double",
-    "booked_on": "string",
-    "note": "string",
-    "action": "string",
-    "clerk": "bigint",
+    "line_no": T.LongType(),
+    "transaction_id": T.LongType(),
+    "card_no": T.StringType(),
+    "amount": T.DoubleType(),
+    "booked_on": T.StringType(),
+    "note": T.StringType(),
+    "action": T.StringType(),
+    "clerk": T.LongType(),
 }
 LEGACY_FIELDS = ("line_no", "transaction_id", "card_no", "amount", "booked_on", "note", "action")
 
 
 def landed_objects(warehouse: Warehouse, store: str | None, prefix: str) -> DataFrame:
-    """The `object_key`, `modified_at` and `body` of the objects whose key starts with `prefix`."""
+    """The objects whose key starts with `prefix`, each with its `body` or else its `location`."""
     if store is None:
-        return with_prefix(warehouse.read("landing_files"), prefix)
-    return load_objects(warehouse.spark, store, prefix).drop("size_bytes")
+        return with_sizes(with_prefix(warehouse.read("landing_files"), prefix))
+    return locate_objects(warehouse.spark, store, prefix)
 
 
-def named_files(objects: DataFrame) -> DataFrame:
-    """The objects whose suffix names a `format`."""
-    return objects.withColumn("format", format_by_suffix()).where(F.isnotnull("format"))
+def with_sizes(objects: DataFrame) -> DataFrame:
+    return objects.withColumn("size_bytes", F.octet_length("body").cast("bigint"))
 
 
-def undecodable(files: DataFrame) -> DataFrame:
-    """The key and `error` of each file that cannot be read to its end."""
-    counted = with_record_counts(files.select("object_key", "format", "body"))
-    return counted.where(F.isnotnull("error")).drop("record_count")
+def named_files(objects: DataFrame, suffix: str = "") -> DataFrame:
+    """The objects that end in `suffix` and whose name gives their `format`."""
+    files = objects.withColumn("format", format_by_suffix())
+    return files.where(F.isnotnull("format") & F.col("object_key").endswith(suffix))
 
 
-def correction_records(objects: DataFrame) -> DataFrame:
-    """The `CORRECTION_FIELDS` of every readable record, beside its object's other columns."""
-    return typed_records(named_files(objects), CORRECTION_FIELDS)
+def decode_corrections(objects: DataFrame) -> TextFiles:
+    return TextFiles.decode(named_files(objects), list(CORRECTION_FIELDS))
 
 
-def report_unread(objects: DataFrame, rejects: Rejects) -> None:
-    """List the objects that `correction_records` passes over. Broken ones fail a strict run."""
-    skipped = objects.where(F.isnull(format_by_suffix())).select("object_key")
-    rejects.report("skipped_objects", skipped)
-    rejects.quarantine("undecodable_objects", undecodable(named_files(objects)))
+def correction_records(files: TextFiles) -> DataFrame:
+    """The `CORRECTION_FIELDS` of every record, after its file's key and time."""
+    return files.records(CORRECTION_FIELDS, ["object_key", "modified_at"])
+
+
+def checked_corrections(objects: DataFrame, rejects: Rejects) -> DataFrame:
+    """The `correction_records` of `objects`, after reporting those that are passed over."""
+    files, _ = concurrently(
+        rejects.spark,
+        lambda: decode_corrections(objects),
+        lambda: _report_skipped(objects, rejects),
+    )
+    records, _ = concurrently(
+        rejects.spark,
+        lambda: correction_records(files),
+        lambda: rejects.quarantine(UNDECODABLE, files.undecodable),
+    )
+    return records
 
 
 def read_prefix(
@@ -70,23 +88,26 @@ def read_prefix(
     prefix: str = INBOX,
     store: str | None = None,
     infer_columns: bool = False,
+    max_columns: int | None = MAX_COLUMNS,
     rejects_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Load every CSV, gzipped CSV and Parquet object under a prefix, aligned by column name.
 
     If `prefix` is the whole key of a file, only that file is read. The result has the fields of a
-    correction, or with `infer_columns` all columns that the files have. Skipped and undecodable
-    objects are listed under `rejects_dir`; `strict` fails on the undecodable.
+    correction, or with `infer_columns` all columns that the files have. More than `max_columns`
+    are taken for missing headers and refused. Objects with other suffixes are listed as skipped.
     """
-    objects = landed_objects(Warehouse(spark, data_dir), store, prefix).drop("modified_at")
-    exact_match = objects.where(F.col("object_key") == prefix)
-    if not named_files(exact_match).isEmpty():
-        objects = exact_match
-    report_unread(objects, Rejects(spark, rejects_dir, strict))
-    if infer_columns:
-        return typed_records(named_files(objects))
-    return correction_records(objects)
+    objects = _key_or_prefix(Warehouse(spark, data_dir), store, prefix)
+    rejects = Rejects(spark, rejects_dir, strict)
+    if not infer_columns:
+        return checked_corrections(objects, rejects).drop("modified_at")
+    _report_skipped(objects, rejects)
+    files, is_parquet = named_files(objects), F.col("format") == PARQUET
+    text = TextFiles.decode(files.where(~is_parquet))
+    typed = ParquetFiles.decode(files.where(is_parquet), max_columns)
+    rejects.quarantine(UNDECODABLE, text.undecodable.union(typed.undecodable))
+    return inferred_records(text, typed, max_columns=max_columns)
 
 
 def read_csv_detect_gzip(
@@ -100,40 +121,77 @@ def read_csv_detect_gzip(
     strict: bool = False,
 ) -> DataFrame:
     """Read CSV objects whose names do not reveal whether they are compressed, as text."""
-    was_gzip = starts_with_bytes("body", GZIP_MAGIC)
-    files = landed_objects(Warehouse(spark, data_dir), store, prefix).select(
-        "object_key",
-        was_gzip.alias("was_gzip"),
-        F.when(was_gzip, GZIP).otherwise(TEXT).alias("format"),
-        "body",
-    )
-    Rejects(spark, rejects_dir, strict).quarantine("undecodable_objects", undecodable(files))
-    return text_records(files, fields)
+    objects = landed_objects(Warehouse(spark, data_dir), store, prefix)
+    files = TextFiles.decode(objects.withColumn("format", F.lit(ANY_CSV)))
+    Rejects(spark, rejects_dir, strict).quarantine(UNDECODABLE, files.undecodable)
+    marked = files.with_file_column("was_gzip", F.col("format") == GZIP)
+    return marked.records(dict.fromkeys(fields, T.StringType()), ["object_key", "was_gzip"])
 
 
 def read_csv(
-    spark: SparkSession, data_dir: str, *, prefix: str = INBOX, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prefix: str = INBOX,
+    store: str | None = None,
+    max_columns: int | None = MAX_COLUMNS,
+    rejects_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Read the `.csv` objects under a prefix, with columns and types inferred from all of them."""
-    return _read_inferred(Warehouse(spark, data_dir), store, prefix, ".csv")
+    files = named_files(_key_or_prefix(Warehouse(spark, data_dir), store, prefix), ".csv")
+    return _inferred(TextFiles.decode(files), max_columns, Rejects(spark, rejects_dir, strict))
 
 
 def read_csv_gzip(
-    spark: SparkSession, data_dir: str, *, prefix: str = INBOX, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prefix: str = INBOX,
+    store: str | None = None,
+    max_columns: int | None = MAX_COLUMNS,
+    rejects_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Read the `.csv.gz` objects under a prefix, with inferred columns and types."""
-    return _read_inferred(Warehouse(spark, data_dir), store, prefix, ".csv.gz")
+    files = named_files(_key_or_prefix(Warehouse(spark, data_dir), store, prefix), ".csv.gz")
+    return _inferred(TextFiles.decode(files), max_columns, Rejects(spark, rejects_dir, strict))
 
 
 def read_parquet(
-    spark: SparkSession, data_dir: str, *, prefix: str = INBOX, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prefix: str = INBOX,
+    store: str | None = None,
+    max_columns: int | None = MAX_COLUMNS,
+    rejects_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Read the corrections in the `.parquet` objects under a prefix, whose schemas may differ."""
-    objects = landed_objects(Warehouse(spark, data_dir), store, prefix).drop("modified_at")
-    return correction_records(objects.where(F.col("object_key").endswith(".parquet")))
+    """Read one `.parquet` object, or all under a prefix, with their own columns and types.
+
+    Columns align by name and are null where a file lacks them. Nested, decimal and binary values
+    keep their types; only a column whose types conflict between files becomes text.
+    """
+    files = named_files(_key_or_prefix(Warehouse(spark, data_dir), store, prefix), ".parquet")
+    decoded = ParquetFiles.decode(files, max_columns)
+    return _inferred(decoded, max_columns, Rejects(spark, rejects_dir, strict))
+
+
+def _key_or_prefix(warehouse: Warehouse, store: str | None, prefix: str) -> DataFrame:
+    objects = landed_objects(warehouse, store, prefix)
+    exact_match = objects.where(F.col("object_key") == prefix)
+    is_key = prefix.endswith(tuple(SUFFIX_FORMATS)) and not exact_match.isEmpty()
+    return exact_match if is_key else objects
 
 
-def _read_inferred(warehouse: Warehouse, store: str | None, prefix: str, suffix: str) -> DataFrame:
-    objects = landed_objects(warehouse, store, prefix).drop("modified_at")
-    files = named_files(objects.where(F.col("object_key").endswith(suffix)))
-    return typed_records(files)
+def _report_skipped(objects: DataFrame, rejects: Rejects) -> None:
+    skipped = objects.where(F.isnull(format_by_suffix())).select("object_key")
+    rejects.report("skipped_objects", skipped)
+
+
+def _inferred(
+    files: TextFiles | ParquetFiles, max_columns: int | None, rejects: Rejects
+) -> DataFrame:
+    rejects.quarantine(UNDECODABLE, files.undecodable)
+    return inferred_records(files, max_columns=max_columns)

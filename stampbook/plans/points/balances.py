@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from stampbook.defaults import RUN_DAY
 from stampbook.functions.dates import month_of
 from stampbook.operators.windows import with_running_totals
-from stampbook.plans.transactions import header_points, hot_card_slices, once_each, with_valid_cards
+from stampbook.plans.transactions import (
+    header_points,
+    hot_card_slices,
+    load_order_slices,
+    once_each,
+    with_valid_cards,
+)
 from stampbook.sources.warehouse import Warehouse
 
-# A hot card's statement is cut by day and by blocks of 2^20 ids, so no slice has more rows.
-SLICE_ID_BITS = 20
-
 
 def point_entries(txn: DataFrame) -> DataFrame:
     """Transactions of any type that have a card, with their `points`. Copies are included."""
@@ -33,12 +36,11 @@ def with_earned_and_spent(entries: DataFrame) -> DataFrame:
 def points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every card a statement of its transactions, in load order, with a running balance."""
     txn = Warehouse(spark, data_dir).read("txn")
-    id_block = F.shiftright("transaction_id", SLICE_ID_BITS)
     return with_running_totals(
         point_entries(txn).distinct(),
         keys=["card_no"],
         order=["partition_dt", "transaction_id"],
-        slices=hot_card_slices(txn, F.struct("partition_dt", id_block)),
+        slices=hot_card_slices(txn, load_order_slices()),
         totals={"entry_no": F.lit(1), "balance": F.col("points")},
     ).select("transaction_id", "card_no", "partition_dt", "entry_no", "points", "balance")
 

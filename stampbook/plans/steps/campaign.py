@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from stampbook.defaults import RUN_DAY
 from stampbook.functions.dates import day_of
-from stampbook.plans.campaign.delivery import card_holders
+from stampbook.functions.numbers import card_number
+from stampbook.operators.joins import Lookup
+from stampbook.plans.campaign.delivery import holder_details
 from stampbook.plans.campaign.rules import (
     DEFAULT_RULES,
     CampaignRules,
-    all_members,
     first_purchases,
-    has_any,
     read_qualifying,
 )
-from stampbook.plans.transactions import card_purchases, is_purchase, once_each
+from stampbook.plans.transactions import is_purchase, once_each, purchases, with_valid_cards
 from stampbook.sources.warehouse import Warehouse
 
 PURCHASE_COLUMNS = ("card_no", "partition_dt", "transaction_date", "total_txn_value")
@@ -43,20 +43,26 @@ def filter_code_in(
 def join_normalized_key(
     spark: SparkSession, data_dir: str, *, rules: CampaignRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Show in which member tables each purchase's card is found, however its number is spelt."""
+    """Show each purchase with its card's latest issue and sign-up, however the number is spelt."""
     warehouse = Warehouse(spark, data_dir)
-    members = all_members(warehouse.read("cards"), warehouse.read("app_members"), rules)
-    bought = members.attach(card_purchases(warehouse.read("txn"), rules.type_codes))
-    is_new = has_any("signup_days").alias("is_new_member")
-    return once_each(bought, *PURCHASE_COLUMNS, "in_cards", "in_app", is_new).fillna(False)
+    issues = with_valid_cards(warehouse.read("cards")).select("card_no", "assign_date")
+    signups = warehouse.read("app_members").withColumnRenamed("card_id", "card_no")
+    events = issues.unionByName(signups, allowMissingColumns=True)
+    latest = events.groupBy("card_no").agg(
+        F.max("assign_date").alias("latest_issue"), F.max("created_at").alias("latest_signup")
+    )
+    bought = once_each(purchases(warehouse.read("txn"), rules.type_codes), *PURCHASE_COLUMNS)
+    joined = Lookup.store(latest, ["card_no"]).attach(bought)
+    return joined.select(*bought.columns, "latest_issue", "latest_signup")
 
 
 def filter_thresholds(
     spark: SparkSession, data_dir: str, *, rules: CampaignRules = DEFAULT_RULES
 ) -> DataFrame:
     """Show the purchases that are large enough and, like their sign-up, made in the campaign."""
-    passes = rules.is_large_enough() & rules.is_during_campaign() & F.col("is_new_member")
+    passes = rules.is_large_enough() & rules.is_during_campaign() & rules.is_new_signup()
     joined = join_normalized_key(spark, data_dir, rules=rules)
+    joined = joined.withColumnRenamed("latest_signup", "created_at")
     return joined.where(passes).select("transaction_id", *PURCHASE_COLUMNS)
 
 
@@ -98,4 +104,5 @@ def filter_run_day(
 
 def coalesce_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each card row with the mobile that a delivery takes: the current one, else the first."""
-    return card_holders(Warehouse(spark, data_dir).read("cards"))
+    cards = Warehouse(spark, data_dir).read("cards")
+    return holder_details(cards.withColumn("card_no", card_number()))

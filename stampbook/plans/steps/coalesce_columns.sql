@@ -1,4 +1,3 @@
 SELECT CARD(c.card_no) AS card_no, assign_date AS registration_date,
        coalesce(mobile, mobile_original) AS mobile, first_name AS name
 FROM cards c
-WHERE CARD(c.card_no) IS NOT NULL

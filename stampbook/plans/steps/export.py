@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampbook.defaults import RUN_DAY
-from stampbook.functions.escaping import escape_quotes, json_text
+from stampbook.functions.escaping import escape_quotes, json_text, with_shortest_doubles
 from stampbook.functions.numbers import floor_divide, or_zero
 from stampbook.operators.stacking import stack_labelled
 from stampbook.plans.export.batches import BATCH_WIDTH
@@ -21,7 +21,7 @@ from stampbook.plans.export.documents import (
     nest,
     purchase_headers,
 )
-from stampbook.plans.export.markers import FEED_PREFIX, dated_objects
+from stampbook.plans.export.markers import delivered_batches
 from stampbook.plans.transactions import (
     lines_with_headers,
     once_each,
@@ -95,10 +95,21 @@ def join_header_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_lookups(spark: SparkSession, data_dir: str, *, snapshot_day: date = RUN_DAY) -> DataFrame:
-    """Show each purchase's copies and its matches in the lookups, which all repeat its items."""
-    counts = ["copies", "contact_matches", "outlet_matches"]
-    headers = _headers(Warehouse(spark, data_dir), snapshot_day)
-    return headers.select("transaction_id", "card_no", "terminal_id", *counts).fillna(0, counts)
+    """Show each purchase's copies and its matches in the lookups, which all repeat its items.
+
+    `group_matches` adds up those of all its lines.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    dimensions = Dimensions.read(warehouse, snapshot_day)
+    lines = warehouse.read("txn_detail").withColumns(typed_line_columns())
+    matched = dimensions.by_group.attach(lines, "inner").groupBy("transaction_id")
+    counts = ["copies", "contact_matches", "outlet_matches", "group_matches"]
+    return (
+        purchase_headers(warehouse.read("txn"), dimensions)
+        .join(matched.agg(F.sum("group_matches").alias("group_matches")), "transaction_id", "left")
+        .select("transaction_id", "card_no", "terminal_id", *counts)
+        .fillna(0, counts)
+    )
 
 
 def group_max(spark: SparkSession, data_dir: str, *, snapshot_day: date = RUN_DAY) -> DataFrame:
@@ -155,7 +166,8 @@ def build_structs(spark: SparkSession, data_dir: str, *, snapshot_day: date = RU
 def encode_json(spark: SparkSession, data_dir: str, *, snapshot_day: date = RUN_DAY) -> DataFrame:
     """Show each purchase's user, gateway and points as JSON."""
     structs = build_structs(spark, data_dir, snapshot_day=snapshot_day)
-    return structs.withColumns({name: json_text(name) for name in header_structs()})
+    encoded = structs.withColumns({name: json_text(name) for name in header_structs()})
+    return encoded.withColumns({name: with_shortest_doubles(name) for name in header_structs()})
 
 
 def escape_json_quotes(
@@ -169,7 +181,7 @@ def escape_json_quotes(
 def parse_partition_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the feed folder, day and name of each outbound object that counts as delivered."""
     listing = Warehouse(spark, data_dir).read("export_listing")
-    return dated_objects(listing, FEED_PREFIX).select("root", "day", "file_name", "size_bytes")
+    return delivered_batches(listing).select("root", "day", "file_name", "size_bytes")
 
 
 def _headers(warehouse: Warehouse, snapshot_day: date) -> DataFrame:

@@ -18,6 +18,7 @@ from stampbook.functions.text import remove_commas, strip
 from stampbook.operators.cleaning import map_text_columns
 from stampbook.plans.campaign.rules import DEFAULT_RULES
 from stampbook.plans.transactions import once_each
+from stampbook.sinks.rejects import Rejects
 from stampbook.sources.warehouse import Warehouse
 
 
@@ -62,16 +63,21 @@ def remove_delimiters(spark: SparkSession, data_dir: str, *, table: str = "cards
 
 
 def strict_cast(
-    spark: SparkSession, data_dir: str, *, table: str = "txn", strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "txn",
+    rejects_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Show a table with its card numbers as integers. Malformed ones are left out.
+    """Show a table with its card numbers as integers. Malformed ones go to quarantine instead.
 
-    With `strict` they fail the query instead, naming the offending value. Nulls pass.
+    They are stored whole under `rejects_dir`, and `strict` fails on them. Nulls pass.
     """
     rows = Warehouse(spark, data_dir).read(table)
-    if not strict:
-        rows = rows.where(~is_malformed_card().eqNullSafe(True))
-    return rows.withColumn("card_no", strict_card_number())
+    Rejects(spark, rejects_dir, strict).quarantine_malformed_cards(**{table: rows})
+    accepted = rows.where(~is_malformed_card().eqNullSafe(True))
+    return accepted.withColumn("card_no", strict_card_number())
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,4 @@
 SELECT transaction_id, card AS card_no, partition_dt, transaction_date, total_txn_value,
-       EXISTS (SELECT 1 FROM holders h WHERE h.card = p.card) AS in_cards,
-       EXISTS (SELECT 1 FROM app_members WHERE card_id = p.card) AS in_app,
-       EXISTS (
-           SELECT 1 FROM app_members WHERE card_id = p.card AND created_at >= TIMESTAMP '2024-07-22'
-       ) AS is_new_member
+       (SELECT max(assign_date) FROM holders h WHERE h.card = p.card) AS latest_issue,
+       (SELECT max(created_at) FROM app_members WHERE card_id = p.card) AS latest_signup
 FROM purchases p
-WHERE card IS NOT NULL

@@ -52,6 +52,11 @@ def once_each(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return transactions.select("transaction_id", *columns).distinct()
 
 
+def load_order_slices(key: str = "transaction_id") -> Column:
+    """Slices of the order by load day and id. None holds more than 2^20 ids."""
+    return F.struct("partition_dt", F.shiftright(key, 20))
+
+
 def hot_card_slices(txn: DataFrame, slices: Column) -> Column | None:
     """`slices` for the cards that are hot in `txn`, for use with the sliced windows."""
     return slices_for_hot_keys(txn.withColumn("card_no", card_number()), ["card_no"], slices)

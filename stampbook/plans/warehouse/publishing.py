@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stampbook.concurrency import concurrently
 from stampbook.defaults import RUN_DAY
+from stampbook.functions.dialects import ESCAPED, CsvDialect
 from stampbook.functions.numbers import total
 from stampbook.operators.stacking import stack_labelled
 from stampbook.plans.transactions import card_purchases, once_each, typed_line_columns
@@ -31,6 +32,13 @@ EXTRACT_FIELDS = (
     "form_of_pmt",
 )
 
+# The dialects that receivers have asked for.
+RECEIVER_DIALECTS = {
+    "minimal": CsvDialect("minimal", quote="'", escape="\\"),
+    "all": CsvDialect("all", quote='"', escape=None),
+    "none": CsvDialect("none", escape="+"),
+}
+
 
 def write_by_extension(
     spark: SparkSession,
@@ -60,6 +68,41 @@ def write_by_extension(
     return stack_labelled(dict(zip(names, stored)), "target")
 
 
+def write_csv_dialect(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "cards",
+    name: str | None = None,
+    dialect: CsvDialect = ESCAPED,
+    target: str | None = None,
+) -> DataFrame:
+    """Write a table as CSV with the caller's quoting mode, quote and escape; return its records.
+
+    `name` ends in `.csv`, as it does by default, or in `.csv.gz`.
+    """
+    path = output_path(spark, target, name or f"{table}.csv")
+    if table_suffix(path) == ".parquet":
+        raise ValueError(f"{name} must end in .csv or .csv.gz")
+    write_table(Warehouse(spark, data_dir).read(table), path, dialect=dialect)
+    return read_escaped_records(spark, path, dialect=dialect).select("record")
+
+
+def write_csv_dialects(
+    spark: SparkSession, data_dir: str, *, table: str = "cards", target: str | None = None
+) -> DataFrame:
+    """Deliver a table in each receiver's dialect, as `<table>_<dialect>.csv`.
+
+    Returns each record as it was written.
+    """
+    write = partial(write_csv_dialect, spark, data_dir, table=table, target=target)
+    writes = [
+        partial(write, name=f"{table}_{label}.csv", dialect=dialect)
+        for label, dialect in RECEIVER_DIALECTS.items()
+    ]
+    return stack_labelled(dict(zip(RECEIVER_DIALECTS, concurrently(spark, *writes))), "dialect")
+
+
 def write_csv_escaped(
     spark: SparkSession, data_dir: str, *, compression: str = "none", target: str | None = None
 ) -> DataFrame:

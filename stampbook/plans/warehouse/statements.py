@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stampbook.defaults import RUN_DAY
 from stampbook.functions.text import STRIPPED
+from stampbook.operators.numbering import numbered
 from stampbook.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 1_000
@@ -72,10 +73,12 @@ def sql_preview(
     """Show the first `cap` rows of a statement, with their `position` in its order.
 
     The cap is applied to the result, so the statement may have a limit of its own. Without a cap
-    the whole result is returned as it is, since numbering it would take a single task.
+    the whole result is numbered, by many tasks; beyond 2^31 rows the position is a bigint.
     """
     result = sql_source(spark, data_dir, statement=statement, parameters=parameters)
     if cap is None:
-        return result
+        rows = numbered(result.select(F.struct("*").alias("row")), "position")
+        kind = "int" if rows.count() < 2**31 else "bigint"
+        return rows.select(F.col("position").cast(kind), "row.*")
     position = F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
     return result.limit(cap).select(position.alias("position"), "*")

@@ -1,13 +1,37 @@
 """Publishing results as tables of the session's catalog."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 
 def replace_table(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Create the table or replace all it holds, and return it as read from the catalog.
 
-    The files go to `location`, or to the catalog's own warehouse folder without one.
+    The rows go to a new edition under `location`, or in the catalog's own warehouse folder without
+    one. Only then is the table pointed at them, so a failed write leaves it as it was. Nothing is
+    deleted: earlier editions stay for readers that are under way, and for housekeeping. A table
+    with other columns or another layout stays too, as `<name>_before_<edition>`.
     """
-    writer = rows.write if location is None else rows.write.option("path", location)
-    writer.saveAsTable(name, format="parquet", mode="overwrite")
-    return rows.sparkSession.table(name)
+    spark, edition = rows.sparkSession, uuid4().hex
+    location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/_editions/{name}"
+    path = f"{location}/edition-{edition}"
+    rows.write.parquet(path)
+    if spark.catalog.tableExists(name) and not _can_hold(rows, name):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_before_{edition}")
+    if spark.catalog.tableExists(name):
+        literal = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{literal}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path, "parquet", rows.schema)
+    return spark.table(name)
+
+
+def _can_hold(rows: DataFrame, name: str) -> bool:
+    """Whether the table is plain Parquet with the same columns."""
+    spark = rows.sparkSession
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    is_plain = details.keys().isdisjoint({"# Partition Information", "Num Buckets"})
+    is_parquet = details.get("Provider", "").lower() == "parquet"
+    return is_plain and is_parquet and spark.table(name).dtypes == rows.dtypes

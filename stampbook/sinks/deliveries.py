@@ -4,26 +4,29 @@ Executors write all files in one job. Only the renames, one per file, follow aft
 """
 
 import re
-from collections import defaultdict
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stampbook.concurrency import concurrently
 from stampbook.functions import ColumnOrName, as_column
-from stampbook.functions.escaping import escaped_header, escaped_record
+from stampbook.functions.dialects import ESCAPED
 from stampbook.functions.numbers import floor_divide
-from stampbook.operators.calendar import calendar
+from stampbook.operators.calendar import calendar, each_day
 from stampbook.operators.joins import Lookup
-from stampbook.storage import FileStore, materialize
+from stampbook.storage import FileStore
 
 # The batch that is published last, and so marks its day as finished.
 MARKER_NAME = "0.csv"
 
+# Holds the batches of days that have become empty, out of the receiver's sight.
+WITHDRAWN_FOLDER = "_withdrawn"
+
 
 def dated_folder(root: str, day: date) -> str:
     return f"{root}/year={day.year}/month={day.month}/day={day.day}"
@@ -40,10 +43,10 @@ def write_daily_files(
     """
     spark = rows.sparkSession
     headers = calendar(spark, first_day, last_day, "_day").select(
-        "_day", F.lit(False).alias("_is_record"), F.lit(escaped_header(rows.schema)).alias("text")
+        "_day", F.lit(False).alias("_is_record"), ESCAPED.header(rows.schema).alias("text")
     )
     records = rows.select(
-        as_column(day).cast("date").alias("_day"), F.lit(True), escaped_record(rows.schema)
+        as_column(day).cast("date").alias("_day"), F.lit(True), ESCAPED.record(rows.schema)
     ).where(F.col("_day").between(first_day, last_day))
     lines = (
         headers.union(records)
@@ -64,55 +67,55 @@ def write_daily_files(
 
 
 def write_numbered_batches(
-    rows: DataFrame, schema: T.StructType, day: str, key: str, root: str, batch_width: int
+    rows: DataFrame,
+    schema: T.StructType,
+    keys: DataFrame,
+    first_day: date,
+    last_day: date,
+    root: str,
+    batch_width: int,
 ) -> list[date]:
     """Write the columns of `schema` as `<root>/year=Y/month=M/day=D/N.csv`; return the days.
 
-    A batch holds `batch_width` consecutive values of `key`, which bounds the size of a file.
-    Batches are numbered down from a day's highest, so every day that has rows has a `0.csv`.
-    That file gets its name only after the day's other files and all earlier days are complete.
-    The write replaces the folders of the days in `rows`, stale batches included, and no others.
+    `keys` has just the day and id columns of `rows`. Being cheaper to compute, it is what the files
+    are planned from, so that the records are made once and shuffled once.
+
+    A batch holds `batch_width` consecutive ids, which bounds the size of a file. Batches are
+    numbered down from a day's highest, so every day that has rows has a `0.csv`. That file gets its
+    name only after the day's other files and all earlier days are complete. Each day of the range
+    is replaced, stale batches included, and no other. One without rows is left without a folder.
     """
     if batch_width < 1:
         raise ValueError(f"The batch width must be positive, not {batch_width}")
-    records = materialize(
-        rows.select(
-            F.col(day).alias("date"),
-            floor_divide(key, batch_width).alias("batch"),
-            escaped_record(schema).alias("text"),
-        )
-    )
-    files = records.select("date", "batch").distinct().collect()
-    if not files:
-        return []
-    batches = sorted({file.batch for file in files})
-    _write_parts(records, escaped_header(schema), files, batches, root)
-
-    days = defaultdict(list)
-    for file in files:
-        days[file.date].append(file.batch)
-    store = FileStore(rows.sparkSession, root)
-    for finished in sorted(days):
-        _publish_day(store, dated_folder(root, finished), batches, max(days[finished]))
+    day, key = keys.columns
+    file = [F.col(day).alias("date"), floor_divide(key, batch_width).alias("batch")]
+    files = sorted(keys.select(*file).distinct().collect())
+    if files:
+        records = rows.select(*file, F.col(key).alias("id"), ESCAPED.record(schema).alias("text"))
+        _write_parts(records, ESCAPED.header(schema), files, root)
+
+    store, days = FileStore(rows.sparkSession, root), {file.date for file in files}
+    for pending in each_day(first_day, last_day):
+        if pending in days:
+            _publish_day(store, dated_folder(root, pending), files)
+        else:
+            _withdraw_day(store, root, pending)
     return sorted(days)
 
 
-def _write_parts(
-    records: DataFrame, header: str, files: list[T.Row], batches: list[int], root: str
-) -> None:
-    """Let task i write `batches[i]`, so that a part file's number tells which batch it holds."""
-    task_of = {batch: task for task, batch in enumerate(batches)}
+def _write_parts(records: DataFrame, header: Column, files: list[T.Row], root: str) -> None:
+    """Let task i write `files[i]`, so that a part file's number tells which batch it holds."""
     plan = records.sparkSession.createDataFrame(
-        pa.Table.from_pylist([file.asDict() | {"task": task_of[file.batch]} for file in files])
+        pa.Table.from_pylist([file.asDict() | {"task": task} for task, file in enumerate(files)])
     )
-    headers = plan.withColumns({"text": F.lit(header), "is_record": F.lit(False)})
     routed = Lookup.of_rows(plan, ["date", "batch"], len(files)).attach(records, "inner")
     folders = {"year": F.year("date"), "month": F.month("date"), "day": F.day("date")}
     (
-        headers.unionByName(routed.withColumn("is_record", F.lit(True)))
-        .repartitionById(len(batches), F.col("task").cast("int"))
-        .withColumns(folders)
-        .sortWithinPartitions(*folders, "is_record", "text")
+        routed.unionByName(plan.withColumn("text", header), allowMissingColumns=True)
+        .repartitionById(len(files), F.col("task").cast("int"))
+        .withColumns(folders | {"tie_break": F.xxhash64("text")})
+        # The header has no id and so comes first.
+        .sortWithinPartitions(*folders, "id", "tie_break")
         .select(*folders, "text")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -123,15 +126,25 @@ def _write_parts(
     )
 
 
-def _publish_day(store: FileStore, folder: str, batches: list[int], highest: int) -> None:
-    parts = {}
-    for part in store.glob(folder, "part-*"):
-        task = int(re.search(r"/part-([0-9]+)[^/]*$", part).group(1))
-        parts[highest - batches[task]] = part
-    marker = parts.pop(0)
-    _publish_all(store, {part: f"{folder}/{number}.csv" for number, part in parts.items()})
+def _publish_day(store: FileStore, folder: str, files: list[T.Row]) -> None:
+    parts = {
+        files[int(re.search(r"/part-([0-9]+)[^/]*$", part).group(1))].batch: part
+        for part in store.glob(folder, "part-*")
+    }
+    highest = max(parts)
+    marker = parts.pop(highest)
+    _publish_all(store, {part: f"{folder}/{highest - batch}.csv" for batch, part in parts.items()})
     store.publish(marker, f"{folder}/{MARKER_NAME}")
 
 
+def _withdraw_day(store: FileStore, root: str, day: date) -> None:
+    """Set a day's earlier batches aside, marker first. They are kept, as nothing replaces them."""
+    folder, aside = dated_folder(root, day), f"{root}/{WITHDRAWN_FOLDER}/{day}-{uuid4().hex}"
+    if store.exists(f"{folder}/{MARKER_NAME}"):
+        store.move(f"{folder}/{MARKER_NAME}", f"{aside}/{MARKER_NAME}")
+    if store.exists(folder):
+        store.move(folder, f"{aside}/others")
+
+
 def _publish_all(store: FileStore, names: dict[str, str]) -> None:
     concurrently(store.spark, *[partial(store.publish, part, name) for part, name in names.items()])

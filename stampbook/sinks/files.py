@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from stampbook.functions.escaping import escaped_header, escaped_record
+from stampbook.functions.dialects import ESCAPED, CsvDialect
 from stampbook.sources.delimited import QUOTED_DIALECT
 from stampbook.sources.files import read_parquet_if_present, table_suffix
 
@@ -16,14 +16,21 @@ RECORDS_PER_FILE = 200_000
 _ROWS_PER_TASK_LIMIT = 2**33
 
 
-def write_table(rows: DataFrame, target: str, *, quoted: bool = False) -> None:
-    """Write `.csv`, `.csv.gz` or `.parquet`, as the target's name asks. Refuse other names."""
+def write_table(
+    rows: DataFrame, target: str, *, quoted: bool = False, dialect: CsvDialect = ESCAPED
+) -> None:
+    """Write `.csv`, `.csv.gz` or `.parquet`, as the target's name asks. Refuse other names.
+
+    CSV is written in `dialect`, or with ordinary quoting by Spark's own writer if `quoted`.
+    """
     suffix = table_suffix(target)
+    compression = "gzip" if suffix == ".csv.gz" else "none"
     if suffix == ".parquet":
         write_parquet(rows, target)
+    elif quoted:
+        write_quoted_csv(rows, target, compression=compression)
     else:
-        write = write_quoted_csv if quoted else write_escaped_csv
-        write(rows, target, compression="gzip" if suffix == ".csv.gz" else "none")
+        write_escaped_csv(rows, target, dialect=dialect, compression=compression)
 
 
 def write_parquet(
@@ -59,18 +66,19 @@ def write_escaped_csv(
     rows: DataFrame,
     target: str,
     *,
+    dialect: CsvDialect = ESCAPED,
     compression: str = "none",
     records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
-    """Write unquoted, backslash-escaped CSV with one header in each file, without a shuffle.
+    """Write CSV in a receiver's dialect, with one header in each file, without a shuffle.
 
     The header rides on the first row of every file. One extra row without a record makes sure
     that even an empty table has a file with a header.
     """
     no_record = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).alias("record"))
-    records = no_record.union(rows.select(escaped_record(rows.schema)))
+    records = no_record.union(rows.select(dialect.record(rows.schema)))
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK_LIMIT % records_per_file == 0
-    text = F.concat_ws("\n", F.when(opens_file, escaped_header(rows.schema)), "record")
+    text = F.concat_ws("\n", F.when(opens_file, dialect.header(rows.schema)), "record")
     (
         records.select(text)
         .write.mode("overwrite")

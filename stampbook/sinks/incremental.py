@@ -2,13 +2,16 @@
 
 Each batch is written as its own folder, so an update costs as much as the batch and not as much
 as the table. Only folders whose write finished count, which makes a stopped update invisible.
+A small file names the current folders, so that no update has to list the earlier ones.
 """
 
+import json
 import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from itertools import count
 from typing import NamedTuple
 
@@ -16,15 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stampbook.operators.calendar import each_day
-from stampbook.storage import FileStore
+from stampbook.storage import FileStore, OwnFolders
 
-_FINISHED = re.compile(r"(.*/batch-([0-9]+)-level-([0-9]+))/_SUCCESS")
+_FINISHED = re.compile(r".*/batch-([0-9]+)-level-([0-9]+)/_SUCCESS")
+_MANIFEST = "_current"
 
 
 class _Folder(NamedTuple):
     version: int
     level: int
-    path: str
 
 
 def write_with_marker(rows: DataFrame, folder: str) -> None:
@@ -42,7 +45,9 @@ class IncrementalTable:
     it, rows are only appended.
 
     Every `fan_in` folders of one level are folded into one of the next. A row is thus rewritten,
-    and a reader opens folders, only a logarithmic number of times.
+    and a reader opens folders, only a logarithmic number of times. With `releases_folded`, a fold
+    also deletes the folders that this object wrote and that an earlier fold superseded, which
+    bounds the storage of a stream that never ends.
     """
 
     spark: SparkSession
@@ -50,46 +55,70 @@ class IncrementalTable:
     schema: T.StructType | str
     merge: Callable[[DataFrame], DataFrame] | None = None
     fan_in: int = 16
+    releases_folded: bool = False
 
     def version(self) -> int | None:
         """The number of the latest batch, or None for a new table."""
-        current, _ = self._folders()
+        current = self._current()
         return current[-1].version if current else None
 
     def read(self) -> DataFrame:
-        current, _ = self._folders()
+        current = self._current()
         rows = self._stored(current)
         return self._merged(rows) if len(current) > 1 else rows
 
     def commit(self, rows: DataFrame, version: int) -> bool:
         """Apply a batch and return True, unless the table has already reached its number."""
-        current, _ = self._folders()
+        current = self._current()
         if current and version <= current[-1].version:
             return False
         per_level = Counter(folder.level for folder in current)
         level = next(level for level in count() if per_level[level] < self.fan_in - 1)
         if folded := [folder for folder in current if folder.level < level]:
             rows = self._stored(folded).unionByName(rows)
-        write_with_marker(self._merged(rows), f"{self.path}/batch-{version}-level-{level}")
+            if self.releases_folded:
+                self._written.release_all_but(map(self._path_of, current))
+        added = _Folder(version, level)
+        self._written.expect(self._path_of(added))
+        write_with_marker(self._merged(rows), self._path_of(added))
+
+        store, manifest = FileStore(self.spark, self.path), f"{self.path}/{_MANIFEST}"
+        kept = [folder for folder in current if folder.level >= level]
+        store.write_text(f"{manifest}_draft", json.dumps([*kept, added]))
+        store.publish(f"{manifest}_draft", manifest)
         return True
 
     def superseded(self) -> list[str]:
         """The folders that were folded into later ones, which housekeeping may remove."""
-        return [folder.path for folder in self._folders()[1]]
+        return [self._path_of(folder) for folder in self._listed(self.version())[1]]
+
+    @cached_property
+    def _written(self) -> OwnFolders:
+        return OwnFolders(FileStore(self.spark, self.path))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows if self.merge is None else self.merge(rows).select(*rows.columns)
 
     def _stored(self, folders: list[_Folder]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[folder.path for folder in folders])
+        return self.spark.read.schema(self.schema).parquet(*map(self._path_of, folders))
+
+    def _path_of(self, folder: _Folder) -> str:
+        return f"{self.path}/batch-{folder.version}-level-{folder.level}"
+
+    def _current(self) -> list[_Folder]:
+        store, manifest = FileStore(self.spark, self.path), f"{self.path}/{_MANIFEST}"
+        if not store.exists(manifest):
+            return self._listed()[0]
+        return [_Folder(*folder) for folder in json.loads(store.read_text(manifest))]
 
-    def _folders(self) -> tuple[list[_Folder], list[_Folder]]:
+    def _listed(self, through: int | None = None) -> tuple[list[_Folder], list[_Folder]]:
         """The current and the superseded folders. One contains all earlier ones of lower levels."""
         markers = FileStore(self.spark, self.path).glob(self.path, "*/_SUCCESS")
         finished = [match.groups() for match in map(_FINISHED.fullmatch, markers) if match]
-        folders = [_Folder(int(version), int(level), path) for path, version, level in finished]
         current, superseded = [], []
-        for folder in sorted(folders):
+        for folder in sorted(_Folder(int(version), int(level)) for version, level in finished):
+            if through is not None and folder.version > through:
+                break
             while current and current[-1].level < folder.level:
                 superseded.append(current.pop())
             current.append(folder)

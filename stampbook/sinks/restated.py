@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stampbook.sinks.files import replace_partitions
 from stampbook.sinks.incremental import write_with_marker
 from stampbook.sources.files import read_parquet_if_present
-from stampbook.storage import FileStore
+from stampbook.storage import FileStore, OwnFolders
 
 
 @dataclass(frozen=True)
@@ -18,7 +19,8 @@ class RestatedTable:
     `merge` combines a partition's stored rows with those of a batch. Replacing several partitions
     is not atomic, so their new contents first go to a hidden journal. A run that stopped while
     publishing them is completed from there. Published entries other than the latest are no longer
-    read. A table has one writer at a time, and `partition` is a date that is never null.
+    read, and a run deletes those that it wrote. A table has one writer at a time, and `partition`
+    is a date that is never null.
     """
 
     spark: SparkSession
@@ -46,8 +48,14 @@ class RestatedTable:
             if version <= latest:
                 return
             rows = self._partitions_touched_by(rows).unionByName(rows)
+        self._written.expect(self._entry(version))
         write_with_marker(self.merge(rows), self._entry(version))
         self._publish(version)
+        self._written.release_all_but([self._entry(version)])
+
+    @cached_property
+    def _written(self) -> OwnFolders:
+        return OwnFolders(FileStore(self.spark, self.path))
 
     def _partitions_touched_by(self, rows: DataFrame) -> DataFrame:
         """Their folders are named outright, so that the rest of the table is not even listed."""

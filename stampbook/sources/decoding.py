@@ -1,137 +1,204 @@
-"""Decoding file bodies inside Spark tasks.
+"""Decoding files inside Spark tasks, each in one pass.
 
 Spark's file sources cannot read a file that is held in a column, choose a codec by content, or
-reject one broken file as a whole. These two `mapInArrow` functions do only that and leave every
-field as text. They take a `format` and a `body` column and pass all other columns through.
+reject one broken file as a whole. These `mapInArrow` functions do only that. Their input has a
+`file` column that is passed through, the `content` as bytes or as a location, its `format`, and
+which `part` of how many `parts` of a Parquet file's row groups to read.
+
+Files are streamed in chunks, so memory does not grow with their size. Whatever goes wrong with a
+file ends it with a row that holds the `error`.
 """
 
 import csv
 import gzip
 import io
+import json
 import sys
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 
+from stampbook.sources.stores import Connections
+
 TEXT, GZIP, PARQUET = "text", "gzip", "parquet"
+MAGIC_BYTES = {GZIP: b"\x1f\x8b", PARQUET: b"PAR1"}
 
-# Files are streamed in chunks, so memory does not grow with their uncompressed size.
 CHUNK_RECORDS = 5_000
 LONGEST_FIELD = 2**31 - 1
+_BATCH_BYTES = 8 << 20
 
-DECODING_ERRORS = (OSError, EOFError, UnicodeError, zlib.error, csv.Error, pa.ArrowException)
-
-_SIMPLE_TYPES = {
-    "bigint": pa.types.is_integer,
-    "double": pa.types.is_floating,
-    "boolean": pa.types.is_boolean,
-    "date": pa.types.is_date,
-}
+_FIELDS = pa.list_(pa.string())
+TEXT_CHUNK = pa.struct({"header": _FIELDS, "records": pa.list_(_FIELDS)})
+FOOTER_COLUMN = pa.struct({"position": pa.int32(), "name": pa.string(), "type": pa.binary()})
 
 # Tasks receive this module with the query, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def count_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace `body` by its `record_count`, or by an `error` if it cannot be read to its end."""
-    for batch in batches:
-        outcomes = [_count(file_format, body) for file_format, body in _files(batch)]
-        yield (
-            batch.drop_columns("body")
-            .append_column("record_count", pa.array([count for count, _ in outcomes], pa.int64()))
-            .append_column("error", pa.array([error for _, error in outcomes], pa.string()))
-        )
+Batches = Iterator[pa.RecordBatch]
+Decoder = Callable[[pa.NativeFile, str, slice], Iterator[pa.StructArray]]
 
 
-def decode_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace `body` by its `header` and `records`, in one row per chunk of a readable file.
+def decode_files(batches: Batches, decoder: Decoder, kind: pa.StructType) -> Batches:
+    """Rows of `file`, its actual `format`, each `value` that `decoder` gives, and any `error`.
 
-    `declared` holds the Spark types of a Parquet file's columns, and is null for CSV.
+    A `format` such as `gzip|text` is the first of those that the file's leading bytes allow.
     """
+    connections = Connections()
     for batch in batches:
-        pending, pending_records = [], 0
-        for index, (file_format, body) in enumerate(_files(batch)):
-            for header, records in _chunks(file_format, body):
-                declared = _declared_types(body) if file_format == PARQUET else None
-                pending.append((index, header, declared, records))
-                pending_records += len(records)
-                if pending_records >= CHUNK_RECORDS:
-                    yield _chunk_rows(batch, pending)
-                    pending, pending_records = [], 0
+        pending, pending_bytes = [], 0
+        for index in range(len(batch)):
+            for piece in _decode_file(connections, batch, index, decoder, kind):
+                pending.append((index, *piece))
+                pending_bytes += piece[1].nbytes
+                if pending_bytes > _BATCH_BYTES:
+                    yield _rows(batch, pending)
+                    pending, pending_bytes = [], 0
         if pending:
-            yield _chunk_rows(batch, pending)
-
+            yield _rows(batch, pending)
 
-def _files(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
-    for file_format, body in zip(batch["format"], batch["body"]):
-        yield file_format.as_py(), body.as_py()
 
+def text_chunks(
+    names: Collection[str] | None, file: pa.NativeFile, file_format: str, part: slice
+) -> Iterator[pa.StructArray]:
+    """A `TEXT_CHUNK` for every few thousand records, and at least one.
 
-def _chunk_rows(batch: pa.RecordBatch, chunks: list[tuple]) -> pa.RecordBatch:
-    indexes, headers, declared, records = zip(*chunks)
-    fields = pa.list_(pa.string())
-    return (
-        batch.drop_columns("body")
-        .take(list(indexes))
-        .append_column("header", pa.array(headers, fields))
-        .append_column("declared", pa.array(declared, fields))
-        .append_column("records", pa.array(records, pa.list_(fields)))
+    Of a Parquet file, only the columns in `names` are read.
+    """
+    if file_format == PARQUET and file.size():
+        chunks = _parquet_as_text(pq.ParquetFile(file), names, part)
+    else:
+        chunks = _csv_as_text(gzip.open(file) if file_format == GZIP else file)
+    for header, records in chunks:
+        in_one_row = pa.ListArray.from_arrays([0, len(records)], records)
+        columns = [pa.array([header], _FIELDS), in_one_row]
+        yield pa.StructArray.from_arrays(columns, fields=list(TEXT_CHUNK))
+
+
+def footer_columns(file: pa.NativeFile, _format: str, _part: slice) -> Iterator[pa.StructArray]:
+    """A `FOOTER_COLUMN` for each column of a Parquet file, with its serialised Arrow type."""
+    fields = pq.ParquetFile(file).schema_arrow if file.size() else []
+    types = [pa.schema({"": portable_type(field.type)}).serialize() for field in fields]
+    found = [(at + 1, field.name, types[at].to_pybytes()) for at, field in enumerate(fields)]
+    yield pa.array(found, FOOTER_COLUMN)
+
+
+def typed_rows(
+    slots: dict[tuple[str, pa.DataType], str],
+    kind: pa.StructType,
+    file: pa.NativeFile,
+    _format: str,
+    part: slice,
+) -> Iterator[pa.StructArray]:
+    """A Parquet file's rows, each column in the field of `kind` that `slots` names for it."""
+    for batch in _parquet_batches(pq.ParquetFile(file), None, part) if file.size() else ():
+        fields = {field.name: pa.nulls(len(batch), field.type) for field in kind}
+        for name, column in zip(batch.schema.names, batch.columns):
+            slot = slots[name, portable_type(column.type)]
+            # Only nanoseconds are lost in the first cast, as Spark has none.
+            portable = column.cast(portable_type(column.type), safe=False)
+            fields[slot] = portable.cast(kind.field(slot).type)
+        yield pa.StructArray.from_arrays(list(fields.values()), fields=list(kind))
+
+
+def portable_type(kind: pa.DataType) -> pa.DataType:
+    """The nearest type that Spark has."""
+    types = pa.types
+    if isinstance(kind, pa.BaseExtensionType):
+        return portable_type(kind.storage_type)
+    if types.is_dictionary(kind):
+        return portable_type(kind.value_type)
+    if types.is_struct(kind):
+        return pa.struct([(field.name, portable_type(field.type)) for field in kind])
+    if types.is_map(kind):
+        return pa.map_(portable_type(kind.key_type), portable_type(kind.item_type))
+    if types.is_nested(kind):
+        return pa.list_(portable_type(kind.value_type))
+    if types.is_timestamp(kind):
+        return pa.timestamp("us", kind.tz and "UTC")
+    if types.is_unsigned_integer(kind):
+        return pa.decimal128(20) if kind.bit_width == 64 else pa.int64()
+    if types.is_decimal(kind):
+        return pa.decimal128(kind.precision, kind.scale) if kind.precision <= 38 else pa.string()
+    if types.is_floating(kind):
+        return pa.float64() if kind.bit_width == 64 else pa.float32()
+    if types.is_date(kind):
+        return pa.date32()
+    if kind in (pa.binary(), pa.large_binary()) or types.is_fixed_size_binary(kind):
+        return pa.binary()
+    is_plain = types.is_signed_integer(kind) or types.is_boolean(kind) or types.is_null(kind)
+    return kind if is_plain else pa.string()
+
+
+def _decode_file(
+    connections: Connections,
+    batch: pa.RecordBatch,
+    index: int,
+    decoder: Decoder,
+    kind: pa.StructType,
+) -> Iterator[tuple[str, pa.StructArray, str | None]]:
+    """A store that cannot be reached is no fault of the file, so that fails the task instead."""
+    part = slice(batch["part"][index].as_py(), None, batch["parts"][index].as_py())
+    with connections.open(batch["content"][index]) as file:
+        head, choices = file.read(4), batch["format"][index].as_py().split("|")
+        detected = (choice for choice in choices[:-1] if head.startswith(MAGIC_BYTES[choice]))
+        file_format = next(detected, choices[-1])
+        file.seek(0)
+        try:
+            for values in decoder(file, file_format, part):
+                yield file_format, values, None
+        except Exception as error:
+            yield file_format, pa.nulls(1, kind), f"{type(error).__name__}: {error}"
+
+
+def _rows(batch: pa.RecordBatch, pieces: list[tuple]) -> pa.RecordBatch:
+    indexes, formats, values, errors = zip(*pieces)
+    owners = np.repeat(np.arange(len(pieces)), [len(value) for value in values])
+    return pa.record_batch(
+        {
+            "file": batch["file"].take(np.array(indexes)[owners]),
+            "format": pa.array(formats).take(owners),
+            "value": pa.concat_arrays(values),
+            "error": pa.array(errors, pa.string()).take(owners),
+        }
     )
 
 
-def _count(file_format: str, body: bytes) -> tuple[int | None, str | None]:
-    try:
-        return sum(1 for _ in islice(_rows(file_format, body), 1, None)), None
-    except DECODING_ERRORS as error:
-        return None, f"{type(error).__name__}: {error}"
-
-
-def _chunks(file_format: str, body: bytes) -> Iterator[tuple[list, list]]:
-    """A file that breaks off gives nothing, so one of several chunks is checked beforehand."""
-    rows = _rows(file_format, body)
-    try:
-        header = next(rows, None)
-        records = list(islice(rows, CHUNK_RECORDS))
-    except DECODING_ERRORS:
-        return
-    if header is None or (len(records) == CHUNK_RECORDS and _count(file_format, body)[1]):
-        return
-    yield header, records
+def _csv_as_text(stream: io.IOBase) -> Iterator[tuple[list[str], pa.ListArray]]:
+    csv.field_size_limit(LONGEST_FIELD)
+    rows = filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8-sig", newline="")))
+    header = next(rows, [])
+    yield header, pa.array(list(islice(rows, CHUNK_RECORDS)), _FIELDS)
     while records := list(islice(rows, CHUNK_RECORDS)):
-        yield header, records
-
-
-def _rows(file_format: str, body: bytes) -> Iterator[list]:
-    """The header, then every record."""
-    if not body:
-        return
-    if file_format == PARQUET:
-        file = pq.ParquetFile(pa.BufferReader(body))
-        yield file.schema_arrow.names
-        for batch in file.iter_batches(CHUNK_RECORDS, use_threads=False):
-            yield from zip(*map(_texts, batch.columns))
-    else:
-        csv.field_size_limit(LONGEST_FIELD)
-        stream = gzip.open(io.BytesIO(body)) if file_format == GZIP else io.BytesIO(body)
-        yield from filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8-sig", newline="")))
-
-
-def _declared_types(body: bytes) -> list[str]:
-    """Types that survive the way through text keep their name. The others count as text."""
-
-    def name(kind: pa.DataType) -> str:
-        if pa.types.is_timestamp(kind):
-            return "timestamp" if kind.tz else "timestamp_ntz"
-        if pa.types.is_decimal128(kind):
-            return f"decimal({kind.precision},{kind.scale})"
-        return next((found for found, is_kind in _SIMPLE_TYPES.items() if is_kind(kind)), "string")
-
-    return [name(field.type) for field in pq.read_schema(pa.BufferReader(body))]
-
-
-def _texts(column: pa.Array) -> list[str | None]:
-    return [None if value is None else str(value) for value in column.to_pylist()]
+        yield header, pa.array(records, _FIELDS)
+
+
+def _parquet_as_text(
+    file: pq.ParquetFile, names: Collection[str] | None, part: slice
+) -> Iterator[tuple[list[str], pa.ListArray]]:
+    header = [name for name in file.schema_arrow.names if names is None or name in names]
+    yield header, pa.array([], _FIELDS)
+    # Without any wanted column, all are read, to tell whether the file can be.
+    for batch in _parquet_batches(file, list(dict.fromkeys(header)) or None, part):
+        wanted = batch if header else batch.select([])
+        cells = pa.concat_arrays([pa.array([], pa.string()), *map(_as_text, wanted.columns)])
+        by_row = np.arange(len(cells)).reshape(wanted.num_columns, len(batch)).T.ravel()
+        offsets = pa.array(np.arange(len(batch) + 1) * wanted.num_columns, pa.int32())
+        yield wanted.schema.names, pa.ListArray.from_arrays(offsets, cells.take(by_row))
+
+
+def _parquet_batches(file: pq.ParquetFile, columns: list[str] | None, part: slice) -> Batches:
+    groups = range(file.num_row_groups)[part]
+    return file.iter_batches(CHUNK_RECORDS, groups, columns, use_threads=False) if groups else ()
+
+
+def _as_text(column: pa.Array) -> pa.Array:
+    """Bytes are read as UTF-8. Nested values, which Arrow cannot cast, become JSON."""
+    if not pa.types.is_nested(column.type):
+        return column.cast(pa.string())
+    as_json = partial(json.dumps, default=str, ensure_ascii=False, separators=(",", ":"))
+    return pa.array([None if v is None else as_json(v) for v in column.to_pylist()], pa.string())

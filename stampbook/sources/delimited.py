@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stampbook.functions.escaping import ends_record, split_fields, split_records, unescape_field
+from stampbook.functions.dialects import ESCAPED, CsvDialect
+from stampbook.functions.escaping import split_fields, unescape_field
+from stampbook.operators.windows import with_running_totals
 
 # Quotes are doubled, a backslash is plain text, and padding and microseconds are kept.
 QUOTED_DIALECT = {
@@ -22,6 +24,9 @@ QUOTED_DIALECT = {
 WHOLE_FILE_BYTES = 48 * 1024 * 1024
 GZIP_RATIO = 5
 
+# The lines of a larger file are numbered in slices of 2^16.
+_SLICE_BITS = 16
+
 
 def read_quoted_csv(
     spark: SparkSession, path: str, schema: T.StructType | str | None = None
@@ -35,37 +40,47 @@ def read_quoted_csv(
 
 
 def read_escaped_records(
-    spark: SparkSession, paths: str | Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    dialect: CsvDialect = ESCAPED,
 ) -> DataFrame:
     """The `file_path` and the still escaped text of every `record` after each file's header.
 
     A record may span lines, so a file cannot simply be read line by line. Small files are split
-    in memory, without a shuffle. The lines of larger ones are put together in a sorted window.
+    in memory, without a shuffle. The lines of larger ones are put together by many tasks.
     """
     ratio = F.when(F.col("_metadata.file_name").endswith(".gz"), GZIP_RATIO).otherwise(1)
     is_small = F.col("_metadata.file_size") * ratio <= whole_file_bytes
-    small = (
-        spark.read.text(paths, wholetext=True)
-        .where(is_small)
-        .select(
-            "_metadata.file_path", F.posexplode(split_records("value")).alias("number", "record")
-        )
-    )
-    large = _joined_lines(spark.read.text(paths, lineSep="\n").where(~is_small))
-    return small.unionByName(large).where(F.col("number") > 0).drop("number")
+    numbered = F.posexplode(dialect.split_records("value")).alias("number", "record")
+    records = spark.read.text(paths, wholetext=True).where(is_small)
+    records = records.select("_metadata.file_path", numbered)
+    lines = spark.read.text(paths, lineSep="\n").where(~is_small)
+    if not lines.isEmpty():
+        records = records.unionByName(_joined_lines(lines, dialect))
+    return records.where(F.col("number") > 0).drop("number")
 
 
-def _joined_lines(lines: DataFrame) -> DataFrame:
+def _joined_lines(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     """Number each line by the records that end before it, and join the lines of each number."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    earlier = (
-        Window.partitionBy("file_path").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    lines = lines.select("_metadata.file_path", place.alias("place"), "value")
+
+    def counted(rows: DataFrame, **totals: Column) -> DataFrame:
+        slices = F.struct("place.file_block_start", F.shiftright("place.row", _SLICE_BITS))
+        return with_running_totals(rows, ["file_path"], ["place"], slices, totals)
+
+    length = F.length("value")
+    if dialect.quoting == "none":
+        open_marks = length - F.length(F.rtrim("value", F.lit(dialect.escape)))
+    else:
+        lines = counted(lines, quotes=length - F.length(F.replace("value", F.lit(dialect.quote))))
+        open_marks = F.col("quotes")
+    ends_record = 1 - open_marks % 2
     in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
     return (
-        lines.select("_metadata.file_path", place.alias("place"), "value")
-        .withColumn("number", F.count_if(ends_record("value")).over(earlier))
-        .groupBy("file_path", "number")
+        counted(lines, ended=ends_record)
+        .groupBy("file_path", (F.col("ended") - ends_record).alias("number"))
         .agg(F.array_join(in_order["value"], "\n").alias("record"))
     )
 
@@ -84,9 +99,8 @@ def typed_fields(fields: str, schema: T.StructType) -> list[Column]:
 
 
 def read_escaped_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType
+    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, with_paths: bool = False
 ) -> DataFrame:
-    """Read what `write_escaped_csv` wrote. Empty text comes back as null."""
-    records = read_escaped_records(spark, paths)
-    fields = records.select(split_fields("record").alias("fields"))
-    return fields.select(*typed_fields("fields", schema))
+    """Read what `write_escaped_csv` wrote, optionally with each `file_path`. Empty text is null."""
+    fields = read_escaped_records(spark, paths).withColumn("fields", split_fields("record"))
+    return fields.select(*typed_fields("fields", schema), *(["file_path"] if with_paths else []))

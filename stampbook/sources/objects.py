@@ -1,23 +1,19 @@
 """A real folder or bucket as a table of objects.
 
 Keys are relative to the root. A prefix is text, not a folder: `inbox` also matches `inbox_resent/`.
-As everywhere in Spark, names that start with `_` or `.` are hidden.
+Every object counts, whatever its name or size. Only staging folders of unfinished writes do not.
 """
 
-from urllib.parse import unquote, urlsplit
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.sources.files import file_stream
-from stampbook.storage import FileStore, escape_glob
+from stampbook.operators.skew import shuffle_partitions
+from stampbook.sources.stores import walk
+from stampbook.storage import FileStore, materialize_counted
 
-_SCAN_OPTIONS = {
-    "format": "binaryFile",
-    "schema": "path string, modificationTime timestamp, length bigint, content binary",
-    "recursiveFileLookup": True,
-}
-_FILE_SCHEMA = "object_key string, size_bytes bigint, millis bigint, body binary"
+_ENTRY_SCHEMA = "key string, size_bytes bigint, modified_at timestamp_ntz"
 
 
 def with_prefix(objects: DataFrame, prefix: str) -> DataFrame:
@@ -25,57 +21,27 @@ def with_prefix(objects: DataFrame, prefix: str) -> DataFrame:
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """The `object_key`, `size_bytes` and `modified_at` of every object. No file is opened."""
-    return load_objects(spark, root, prefix).drop("body")
-
-
-def load_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Like `list_objects`, with each object's bytes in `body`. Executors fetch the bytes."""
-    store = FileStore(spark, root)
-    root, pattern = store.qualified(root).rstrip("/"), _pattern(prefix)
-    if not store.glob(root, pattern):
-        return _with_modified_at(spark.createDataFrame([], _FILE_SCHEMA).limit(0))
-    scan = spark.read.load(f"{escape_glob(root)}/{pattern}", **_SCAN_OPTIONS)
-    return _with_modified_at(_with_empty_files(_keyed(scan, root), store, root))
-
-
-def watch_objects(spark: SparkSession, root: str, prefix: str, files_per_batch: int) -> DataFrame:
-    """Like `load_objects`, as a stream of the non-empty objects that are there or arrive."""
-    root = FileStore(spark, root).qualified(root).rstrip("/")
-    reader = file_stream(spark, files_per_batch)
-    scan = reader.load(f"{escape_glob(root)}/{_pattern(prefix)}", **_SCAN_OPTIONS)
-    return _with_modified_at(_keyed(scan, root))
-
-
-def _pattern(prefix: str) -> str:
-    # Spark would look into a hidden folder if the pattern itself matched it.
-    at_start_of_name = prefix == "" or prefix.endswith("/")
-    return escape_glob(prefix) + ("[!_.]*" if at_start_of_name else "*")
-
-
-def _keyed(scan: DataFrame, root: str) -> DataFrame:
-    return scan.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.unix_millis("modificationTime").alias("millis"),
-        F.col("content").alias("body"),
-    )
-
-
-def _with_modified_at(files: DataFrame) -> DataFrame:
-    since_1970 = F.col("millis") * F.expr("INTERVAL '0.001' SECOND")
-    modified_at = (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).alias("modified_at")
-    return files.select("object_key", "size_bytes", modified_at, "body")
-
-
-def _with_empty_files(files: DataFrame, store: FileStore, root: str) -> DataFrame:
-    """Add the files of no bytes, which are in the scan's file index but give it no row."""
-    spark = files.sparkSession
-    indexed = files.inputFiles()
-    if len(indexed) == files.count():
-        return files
-    key_start = len(urlsplit(root, allow_fragments=False).path) + 1
-    keys = [(unquote(urlsplit(uri).path)[key_start:],) for uri in indexed]
-    unread = spark.createDataFrame(keys, "object_key string").join(files, "object_key", "left_anti")
-    empty = [(key, 0, store.modified_millis(f"{root}/{key}"), b"") for (key,) in unread.collect()]
-    return files.unionByName(spark.createDataFrame(empty, _FILE_SCHEMA))
+    """The `object_key`, `size_bytes` and `modified_at` of every object. No file is opened.
+
+    Tasks do the listing, and each pass spreads the folders found so far over more of them.
+    """
+    root, is_folder = _qualified(spark, root), F.isnull("size_bytes")
+    folders = spark.range(0, 1, 1, 1).select(F.lit(prefix[: prefix.rfind("/") + 1]).alias("key"))
+    passes, folder_count = [], 1
+    while folder_count:
+        found = folders.mapInArrow(lambda given: walk(given, root, prefix), _ENTRY_SCHEMA)
+        found, folder_count = materialize_counted(found, is_folder)
+        passes.append(found.where(~is_folder))
+        tasks = min(folder_count + 1, shuffle_partitions(found))
+        folders = found.where(is_folder).repartition(tasks, "key")
+    return reduce(DataFrame.union, passes).withColumnRenamed("key", "object_key")
+
+
+def locate_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Like `list_objects`, with the `location` from which a task can read each object."""
+    location = F.concat(F.lit(f"{_qualified(spark, root)}/"), "object_key")
+    return list_objects(spark, root, prefix).withColumn("location", location)
+
+
+def _qualified(spark: SparkSession, root: str) -> str:
+    return FileStore(spark, root).qualified(root).rstrip("/")

@@ -1,150 +1,305 @@
-"""Turning a table of objects into one table of records, aligned by each file's own header.
+"""Turning a table of files into one table of records, aligned by each file's own column names.
 
-Input tables have an `object_key`, a `body`, and a `format` chosen with `format_by_suffix` or
-`format_by_content`. Their other columns are repeated on every record.
+Input tables have an `object_key`, `size_bytes`, a `format`, and either the `body` or a `location`.
+Each file is decoded once, into the shared folder, and is read whole or not at all. Every record
+carries its file's `object_key`, and whichever other columns of the input the caller names.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
-from stampbook.functions import ColumnOrName, as_column, column_named
+from stampbook.functions import ColumnOrName
 from stampbook.functions.numbers import is_integer, number, total, whole_number
+from stampbook.functions.text import padded
+from stampbook.operators.joins import Lookup
 from stampbook.sources import decoding
 from stampbook.sources.decoding import GZIP, PARQUET, TEXT
+from stampbook.storage import materialize_counted
 
 # Partners' `.csv.zip` files are gzip streams, despite their name.
 SUFFIX_FORMATS = {".csv": TEXT, ".csv.gz": GZIP, ".csv.zip": GZIP, ".parquet": PARQUET}
-GZIP_MAGIC = b"\x1f\x8b"
-PARQUET_MAGIC = b"PAR1"
 
-# More distinct column names than this means that the files have no headers.
-MOST_COLUMNS = 10_000
+# Formats that are told from a file's first bytes.
+ANY_CSV = f"{GZIP}|{TEXT}"
+ANY_FORMAT = f"{PARQUET}|{ANY_CSV}"
 
+# More distinct column names than this usually means that the files have no headers.
+MAX_COLUMNS = 10_000
 
-def format_by_suffix(key: ColumnOrName = "object_key") -> Column:
-    """The format that the name promises, or null for an unknown suffix. Case matters."""
-    return F.coalesce(
-        *[F.when(F.endswith(key, F.lit(suffix)), name) for suffix, name in SUFFIX_FORMATS.items()]
-    )
+# A task reads about this much of a real store, in which opening a file counts as this much.
+TASK_BYTES = 64 << 20
+_OPEN_BYTES = 256 << 10
 
+# A double holds any integer of up to this many digits.
+_EXACT_DIGITS = 15
 
-def starts_with_bytes(body: ColumnOrName, magic: bytes) -> Column:
-    return F.substring(body, 1, len(magic)) == F.lit(magic)
+KEY = ("object_key",)
 
 
-def format_by_content(body: ColumnOrName = "body") -> Column:
-    """The format that the first bytes reveal."""
-    return (
-        F.when(starts_with_bytes(body, GZIP_MAGIC), GZIP)
-        .when(starts_with_bytes(body, PARQUET_MAGIC), PARQUET)
-        .otherwise(TEXT)
-    )
-
+class FoundColumn(NamedTuple):
+    """A type that a column has in some files. `is_long` if an integer would not fit a double."""
 
-def with_record_counts(objects: DataFrame) -> DataFrame:
-    """Replace `body` by a `record_count`, which is null beside an `error` for a broken file."""
-    return _decode(objects, decoding.count_records, "record_count bigint, error string")
+    first_seen: tuple[str, int]
+    name: str
+    kind: T.DataType
+    is_long: bool
 
 
-def text_records(objects: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per record with the fields `names` as text. Undecodable files give no rows.
-
-    A field is null if its file has no such column, its record is short, or it is empty in CSV.
-    """
-    carried = [name for name in objects.columns if name not in ("body", "format", *names)]
-    # The positions are resolved once per chunk rather than for every record.
-    positions = F.array(*[F.array_position("header", name).cast("int") - 1 for name in names])
-    fields = F.transform("_positions", lambda position: _field_text(F.get("_record", position)))
-    return (
-        _chunks(objects)
-        .select(*carried, "format", positions.cast("array<int>").alias("_positions"), "records")
-        .withColumn("_record", F.explode("records"))
-        .select(*carried, fields.alias("_fields"))
-        .select(*carried, *[F.get("_fields", at).alias(name) for at, name in enumerate(names)])
+def format_by_suffix(key: ColumnOrName = "object_key") -> Column:
+    """The format that the name promises, or null for an unknown suffix. Case matters."""
+    return F.coalesce(
+        *[F.when(F.endswith(key, F.lit(suffix)), name) for suffix, name in SUFFIX_FORMATS.items()]
     )
 
 
-def typed_records(objects: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
-    """Like `text_records`, with each field read as its Spark type. Junk gives null.
+@dataclass(frozen=True)
+class TextFiles:
+    """Files of any format with their fields as text, and those that were `undecodable`."""
+
+    chunks: DataFrame
+    undecodable: DataFrame
+
+    @classmethod
+    def decode(cls, files: DataFrame, names: Sequence[str] | None = None) -> "TextFiles":
+        """With `names`, no other columns of Parquet files are read."""
+        decoder = partial(decoding.text_chunks, names)
+        return cls(*_whole_files(_decoded(files, decoder, decoding.TEXT_CHUNK)))
+
+    def with_file_column(self, name: str, value: Column) -> "TextFiles":
+        """Give records one more column to carry. It may depend on the `format` that was found."""
+        file = F.col("file").withField(name, value)
+        return TextFiles(self.chunks.withColumn("file", file), self.undecodable)
+
+    def records(self, types: dict[str, T.DataType], carried: Sequence[str] = KEY) -> DataFrame:
+        """One row per record. A field that is absent, junk for its type or empty in CSV is null."""
+        parsers = {T.LongType(): whole_number, T.DoubleType(): number}
+
+        def typed(text: Column, kind: T.DataType) -> Column:
+            if not isinstance(kind, T.AtomicType):
+                return F.from_json(text, kind)
+            return parsers[kind](text) if kind in parsers else text.try_cast(kind)
+
+        # The positions are resolved once per chunk rather than for every record.
+        positions = [F.array_position("value.header", name).cast("int") - 1 for name in types]
+        fields = F.transform("positions", lambda position: _field_text(F.get("record", position)))
+        columns = [typed(F.get("fields", at), kind) for at, kind in enumerate(types.values())]
+        kept = [name for name in carried if name not in types]
+        return (
+            self.chunks.withColumn("positions", F.array(*positions).cast("array<int>"))
+            .withColumn("record", F.explode("value.records"))
+            .select("file", fields.alias("fields"))
+            .select(*[F.col("file")[name] for name in kept], *columns)
+            .toDF(*kept, *types)
+        )
 
-    Without `types`, every column of any file is returned, in the type that fits all its values.
-    """
-    types = infer_types(objects) if types is None else types
-    parsers = {"bigint": whole_number, "double": number}
+    def column_profiles(self) -> DataFrame:
+        """One row per file and header position, with the narrowest type that fits all its values.
+
+        That is `empty` for a column of nulls. A file with only a header has zero counts.
+        """
+        widest = F.max(F.array_position(F.lit(["bigint", "double", "string"]), F.col("kind")))
+        kind = F.get(F.lit(["empty", "bigint", "double", "string"]), F.coalesce(widest, F.lit(0)))
+        return (
+            self._cells()
+            .groupBy("object_key", "position", "column_name", "kind")
+            .agg(F.count("record").alias("records"))
+            .groupBy("object_key", "position", "column_name")
+            .agg(
+                kind.alias("inferred_type"),
+                F.sum("records").alias("record_count"),
+                total(F.when(F.isnull("kind"), F.col("records"))).alias("null_count"),
+            )
+        )
 
-    def typed(text: Column, kind: str) -> Column:
-        return parsers[kind](text) if kind in parsers else text.try_cast(kind)
+    def found_columns(self, max_columns: int | None) -> list[FoundColumn]:
+        is_long = F.col("text").rlike(padded(f"[+-]?[0-9]{{{_EXACT_DIGITS + 1},}}"))
+        found = (
+            self._cells()
+            .groupBy("object_key", "position", "column_name", "kind")
+            .agg(F.bool_or(is_long).alias("is_long"))
+            .groupBy("column_name")
+            .agg(_first_seen(), F.collect_set("kind"), F.bool_or("is_long"))
+        )
+        kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
+        return [
+            FoundColumn(tuple(first_seen), name, kinds.get(kind, T.NullType()), bool(has_long))
+            for name, first_seen, own_kinds, has_long in _columns_within(found, max_columns)
+            for kind in own_kinds or [None]
+        ]
+
+    def _cells(self) -> DataFrame:
+        kind = (
+            F.when(is_integer("text"), "bigint")
+            .when(F.isnotnull(number("text")), "double")
+            .when(F.isnotnull("text"), "string")
+        )
+        return (
+            self.chunks.select("file.object_key", "format", "value.*")
+            .withColumn("record", F.explode_outer("records"))
+            .select("*", F.posexplode("header").alias("index", "column_name"))
+            .withColumn("text", _field_text(F.get("record", "index")))
+            .withColumns({"position": F.col("index") + 1, "kind": kind})
+        )
 
-    return text_records(objects, list(types)).withColumns(
-        {name: typed(column_named(name), kind) for name, kind in types.items()}
-    )
 
+@dataclass(frozen=True)
+class ParquetFiles:
+    """Parquet files with their own types, and those that were `undecodable`.
 
-def column_profiles(objects: DataFrame) -> DataFrame:
-    """One row per file and header position, with the narrowest type that fits all its values.
+    `rows` has one slot for each type that a column has in some file.
+    """
 
-    That is `empty` for a column of nulls. A file with only a header gives rows with zero counts.
+    rows: DataFrame
+    undecodable: DataFrame
+    slots: dict[str, FoundColumn]
+
+    @classmethod
+    def decode(cls, files: DataFrame, max_columns: int | None = MAX_COLUMNS) -> "ParquetFiles":
+        """Read the footers to learn the columns, and then the rows, which stay in Arrow."""
+        footers = _decoded(files, decoding.footer_columns, decoding.FOOTER_COLUMN, split=False)
+        found = (
+            footers.where(F.isnull("error"))
+            .select("file.object_key", "value.*")
+            .groupBy("name")
+            .agg(_first_seen(), F.sort_array(F.collect_set("type")))
+        )
+        slots, slot_of, fields = {}, {}, {"unused": pa.bool_()}
+        for name, first_seen, serialised in _columns_within(found, max_columns):
+            kinds = [pa.ipc.read_schema(pa.py_buffer(kind)).types[0] for kind in serialised]
+            for kind, merged in zip(kinds, _merged_if_possible(kinds)):
+                slot = slot_of.get((name, merged), f"slot_{len(slots)}")
+                slot_of[name, kind] = slot_of[name, merged] = slot
+                fields[slot] = pa.string() if merged == pa.null() else merged
+                slots[slot] = FoundColumn(tuple(first_seen), name, _spark_type(merged), False)
+        row = pa.struct(fields)
+        decoded = _decoded(files, partial(decoding.typed_rows, slot_of, row), row)
+        return cls(*_whole_files(decoded), slots)
+
+    def records(self, types: dict[str, T.DataType], carried: Sequence[str] = KEY) -> DataFrame:
+        """One row per record, in which a column that its file lacks is null."""
+        variants = defaultdict(list)
+        for slot, column in self.slots.items():
+            if column.kind != T.NullType():
+                value, kind = F.col("value")[slot], types[column.name]
+                is_flattened = kind != column.kind and not isinstance(column.kind, T.AtomicType)
+                variants[column.name].append(F.to_json(value) if is_flattened else value.cast(kind))
+        columns = [F.coalesce(*variants[name], F.lit(None).cast(types[name])) for name in types]
+        kept = [name for name in carried if name not in types]
+        return self.rows.select(*[F.col("file")[n] for n in kept], *columns).toDF(*kept, *types)
+
+    def found_columns(self, _max_columns: int | None) -> list[FoundColumn]:
+        wide = [slot for slot, column in self.slots.items() if column.kind == T.LongType()]
+        limit = 10**_EXACT_DIGITS - 1
+        tests = [F.bool_or(~F.col("value")[slot].between(-limit, limit)) for slot in wide]
+        is_long = dict(zip(wide, self.rows.agg(*tests).first())) if wide else {}
+        return [found._replace(is_long=bool(is_long.get(s))) for s, found in self.slots.items()]
+
+
+def inferred_records(
+    *sources: TextFiles | ParquetFiles, max_columns: int | None = MAX_COLUMNS
+) -> DataFrame:
+    """Every column of any file, in order of first appearance and in a type that loses no value.
+
+    Mixed numbers become doubles unless that could change an integer, and any other mix becomes
+    text. More than `max_columns` names are refused; None allows any number.
     """
-    kind = (
-        F.when(F.isnull("text"), None)
-        .when(F.isnotnull("declared"), F.get("declared", "index"))
-        .when(is_integer("text"), "bigint")
-        .when(F.isnotnull(number("text")), "double")
-        .otherwise("string")
+    by_name = defaultdict(list)
+    found = [column for source in sources for column in source.found_columns(max_columns)]
+    for column in sorted(found, key=lambda column: column.first_seen):
+        by_name[column.name].append(column)
+    types = {name: _common_type(columns) for name, columns in by_name.items()}
+    return reduce(DataFrame.union, [source.records(types) for source in sources])
+
+
+def record_counts(files: DataFrame) -> DataFrame:
+    """Each file's columns with its actual `format` and `record_count`, null if it is broken."""
+    chunks = _decoded(files, partial(decoding.text_chunks, ()), decoding.TEXT_CHUNK)
+    count = F.when(F.count("error") == 0, F.sum(F.array_size("value.records")))
+    counted = chunks.groupBy("file", "format").agg(count.alias("record_count"))
+    return counted.select("file.*", "format", "record_count")
+
+
+def _decoded(
+    files: DataFrame, decoder: decoding.Decoder, kind: pa.StructType, split: bool = True
+) -> DataFrame:
+    """Files of a real store are dealt out by size, and large Parquet ones `split` by row group."""
+    content = "location" if "location" in files.columns else "body"
+    is_split = F.lit(split and content == "location") & (F.col("format") == PARQUET)
+    parts = F.when(is_split, F.floor(F.col("size_bytes") / TASK_BYTES) + 1).otherwise(1)
+    work = files.select(
+        F.struct(*files.drop(content, "format").columns).alias("file"),
+        F.col(content).alias("content"),
+        "format",
+        parts.alias("parts"),
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
     )
-    column = ["object_key", "position", "column_name"]
-    return (
-        _chunks(objects)
-        .withColumn("record", F.explode_outer("records"))
-        .select("*", F.posexplode("header").alias("index", "column_name"))
-        .withColumn("text", _field_text(F.get("record", "index")))
-        .withColumns({"position": F.col("index") + 1, "kind": kind})
-        .groupBy(*column, "kind")
-        .agg(F.count("record").alias("records"))
-        .groupBy(*column)
-        .agg(
-            F.coalesce(_common_type("kind"), F.lit("empty")).alias("inferred_type"),
-            F.sum("records").alias("record_count"),
-            total(F.when(F.isnull("kind"), F.col("records"))).alias("null_count"),
-        )
+    if content == "location":
+        (size,) = files.agg(total(F.col("size_bytes") + _OPEN_BYTES)).first()
+        work = work.repartition(size // TASK_BYTES + 1, "content", "part")
+    schema = work.select("file", "format").schema.add("value", _spark_type(kind))
+    return work.mapInArrow(
+        lambda batches: decoding.decode_files(batches, decoder, kind), schema.add("error", "string")
     )
 
 
-def infer_types(objects: DataFrame) -> dict[str, str]:
-    """The columns of all files in order of first appearance, each with its Spark type."""
-    kind = _common_type(F.nullif("inferred_type", F.lit("empty")))
-    columns = (
-        column_profiles(objects)
-        .groupBy("column_name")
-        .agg(kind.alias("kind"), F.min(F.struct("object_key", "position")).alias("first_seen"))
-        .orderBy("first_seen")
-        .take(MOST_COLUMNS + 1)
-    )
-    if len(columns) > MOST_COLUMNS:
-        raise ValueError(f"The files name more than {MOST_COLUMNS} different columns")
-    return {column.column_name: column.kind or "string" for column in columns}
+def _whole_files(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files that were read to their end, and the key and error of the others."""
+    failed = F.isnotnull("error")
+    stored, error_count = materialize_counted(decoded, failed)
+    undecodable = stored.where(failed).groupBy("file.object_key").agg(F.min("error").alias("error"))
+    if error_count:
+        broken = Lookup.measure(undecodable.select(*KEY), KEY, stored.where(failed).select("file"))
+        keyed = stored.select("*", "file.object_key")
+        stored = broken.attach(keyed, "left_anti").drop(*KEY)
+    return stored, undecodable
+
 
+def _field_text(field: Column) -> Column:
+    return F.when((field != "") | (F.col("format") == PARQUET), field)
 
-def _decode(objects: DataFrame, decoder: Callable, added_columns: str) -> DataFrame:
-    return objects.mapInArrow(decoder, f"{objects.drop('body').schema.toDDL()}, {added_columns}")
 
+def _first_seen() -> Column:
+    return F.min(F.struct("object_key", "position"))
 
-def _chunks(objects: DataFrame) -> DataFrame:
-    """One task decodes a file. Its chunks are then spread, so that a huge file is typed by many."""
-    columns = "header array<string>, declared array<string>, records array<array<string>>"
-    return _decode(objects, decoding.decode_records, columns).hint("rebalance")
 
+def _columns_within(columns: DataFrame, max_columns: int | None) -> list[T.Row]:
+    found = (columns if max_columns is None else columns.limit(max_columns + 1)).collect()
+    if max_columns is not None and len(found) > max_columns:
+        raise ValueError(f"The files name more than max_columns={max_columns} different columns")
+    return found
 
-def _field_text(field: Column) -> Column:
-    return F.when((field != "") | (F.col("format") == PARQUET), field)
 
+def _merged_if_possible(kinds: list[pa.DataType]) -> list[pa.DataType]:
+    """Structs that gained fields and decimals that grew still fit one type."""
+    if all(map(pa.types.is_nested, kinds)) or all(map(pa.types.is_decimal, kinds)):
+        schemas = [pa.schema({"": kind}) for kind in kinds]
+        try:
+            merged = pa.unify_schemas(schemas, promote_options="permissive").types[0]
+        except pa.ArrowException:
+            return kinds
+        return [decoding.portable_type(merged)] * len(kinds)
+    return kinds
 
-def _common_type(kind: ColumnOrName) -> Column:
-    """The one type of a group's values; `double` for mixed numbers, text for any other mix."""
-    return (
-        F.when(F.min(kind).eqNullSafe(F.max(kind)), F.min(kind))
-        .when(F.bool_and(as_column(kind).isin("bigint", "double")), "double")
-        .otherwise("string")
-    )
+
+def _spark_type(kind: pa.DataType) -> T.DataType:
+    return from_arrow_type(kind, prefer_timestamp_ntz=True)
+
+
+def _common_type(columns: list[FoundColumn]) -> T.DataType:
+    kinds = {column.kind for column in columns} - {T.NullType()}
+    are_numbers = all(isinstance(k, (T.IntegralType, T.FloatType, T.DoubleType)) for k in kinds)
+    are_integers = all(isinstance(kind, T.IntegralType) for kind in kinds)
+    if not kinds or (not are_integers and any(column.is_long for column in columns)):
+        return T.StringType()
+    if len(kinds) == 1:
+        return kinds.pop()
+    return T.LongType() if are_integers else T.DoubleType() if are_numbers else T.StringType()

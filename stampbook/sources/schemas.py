@@ -12,6 +12,8 @@ TABLE_SCHEMAS = {
         transaction_id bigint, product_code string, group_code string, qty double,
         value string, std_pts string, bonus_pts string
     """,
+    # The purchase that each reversal takes back, as keyed at the till, perhaps more than once.
+    "reversal_links": "reversal_id bigint, purchase_id bigint, recorded_at timestamp_ntz",
     # Card holders and sign-ups in the mobile app. A card may have several rows in each.
     "cards": """
         card_no string, assign_date date, mobile string, mobile_original string,

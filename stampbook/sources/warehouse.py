@@ -1,29 +1,58 @@
 """The programme's tables, read with their declared schemas."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stampbook.sources.schemas import TABLE_SCHEMAS
 from stampbook.storage import FileStore
 
+CATALOG = "catalog:"
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with one `<table>.parquet` per table: a file, or a possibly partitioned folder."""
+    """A folder with one `<table>.parquet` per table: a file, or a possibly partitioned folder.
+
+    A `root` of `catalog:<database>` means the tables of that database in the session's catalog,
+    wherever they are stored, and `catalog:` those of the current one. A table listed in `names` is
+    read from the catalog under that name instead.
+    """
 
     spark: SparkSession
     root: str
+    names: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
+    def catalog_name(self, table: str) -> str | None:
+        """The table's name in the catalog, or None if it is read from its `path`."""
+        if table in self.names or not self.root.startswith(CATALOG):
+            return self.names.get(table)
+        return ".".join(filter(None, [self.root.removeprefix(CATALOG), table]))
+
+    def exists(self, table: str) -> bool:
+        if name := self.catalog_name(table):
+            return self.spark.catalog.tableExists(name)
+        return FileStore(self.spark, self.root).exists(self.path(table))
+
     def read(self, table: str) -> DataFrame:
+        if name := self.catalog_name(table):
+            return self.conformed(self.spark.table(name), table)
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
+    @staticmethod
+    def conformed(rows: DataFrame, table: str) -> DataFrame:
+        """The declared columns of `table`, in their order and types."""
+        declared = T.DataType.fromDDL(TABLE_SCHEMAS[table])
+        return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in declared])
+
     def snapshot(self, table: str, day: date) -> DataFrame:
         """Exactly one day's copy of a snapshot table. A missing day gives no rows."""
         return self.read(table).where(F.col("snapshot_date") == day)
@@ -38,9 +67,9 @@ class Warehouse:
         The tables become temporary views of the session. Parameters are bound as values and
         never pasted into the text.
         """
-        store = FileStore(self.spark, self.path("txn"))
         for table in TABLE_SCHEMAS:
-            if table in statement.lower() and store.exists(self.path(table)):
+            is_needed = table in statement.lower() and self.catalog_name(table) != table
+            if is_needed and self.exists(table):
                 self.read(table).createOrReplaceTempView(table)
         return self.spark.sql(statement, args=parameters or {})
 

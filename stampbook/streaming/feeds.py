@@ -1,28 +1,32 @@
-"""Reading warehouse tables as streams, and running queries so that they can be restarted."""
+"""Reading warehouse tables as streams, and running queries so that they can be restarted.
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+Every batch is handled by ordinary batch operations, whose aggregates combine rows before they
+shuffle. What a stream must remember is kept in stored tables and not in Spark's state store.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-
-from stampbook.operators.thinning import thin_out_repeats
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stampbook.operators.id_sets import (
+    BITMAP_SCHEMA,
+    IdRanges,
+    bitmap_of,
+    merge_bitmaps,
+    outside_bitmap,
+)
 from stampbook.sinks.incremental import IncrementalTable
 from stampbook.sources.files import file_stream
 from stampbook.sources.schemas import TABLE_SCHEMAS
 from stampbook.sources.warehouse import Warehouse
-from stampbook.storage import FileStore, escape_glob, scratch_path
+from stampbook.storage import FileStore, escape_glob, materialize, scratch_path, scratch_scope
 
-# The ids seen so far grow without bound, so they are kept on disk and checkpointed as changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Applies a numbered batch. Applying it again, as a restart may, must change nothing.
+BatchStep = Callable[[DataFrame, int], object]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -41,77 +45,112 @@ DEFAULT_FEED = FeedOptions()
 
 def read_feed(warehouse: Warehouse, table: str, feed: FeedOptions) -> DataFrame:
     """The table's files as a stream with the declared schema."""
+    reader = file_stream(warehouse.spark, feed.files_per_batch)
+    if name := warehouse.catalog_name(table):
+        return warehouse.conformed(reader.table(name), table)
     path = warehouse.path(table)
     pattern = escape_glob(path)
     # A file stream takes a folder or a pattern, but not the plain path of one file.
     if FileStore(warehouse.spark, path).is_file(path):
         pattern = f"{escape_glob(path[:-1])}[{path[-1]}]"
-    reader = file_stream(warehouse.spark, feed.files_per_batch)
     return reader.schema(TABLE_SCHEMAS[table]).parquet(pattern)
 
 
-def without_copies(txn: DataFrame) -> DataFrame:
-    """Pass each transaction once, however far apart its copies arrive. The state holds only ids."""
-    return thin_out_repeats(txn, "transaction_id").dropDuplicates(["transaction_id"])
-
-
-def into_folder(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
-    """Append to a Parquet folder. Spark's log of committed files makes that exactly-once."""
-    return rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+def live_table(
+    spark: SparkSession, path: str, schema: T.StructType | str, merge: Transform | None = None
+) -> IncrementalTable:
+    """A table for a stream, which may take batches for ever."""
+    return IncrementalTable(spark, path, schema, merge, releases_folded=True)
 
 
 def merge_stream(
-    rows: DataFrame, merge: Callable[[DataFrame], DataFrame], target: str | None, feed: FeedOptions
+    rows: DataFrame, merge: Transform, target: str | None, feed: FeedOptions
 ) -> DataFrame:
     """Merge each batch exactly once into the table `<target>/table`, and return that table."""
-    spark = rows.sparkSession
+    target = target or scratch_path(rows.sparkSession, "stream")
+    table = live_table(rows.sparkSession, f"{target}/table", rows.schema, merge)
+    run_batches(rows, table.commit, table, target, feed)
+    return table.read()
+
+
+def merge_transactions(
+    txn: DataFrame, changes: Transform, merge: Transform, target: str | None, feed: FeedOptions
+) -> DataFrame:
+    """Like `merge_stream`, for the `changes` that each transaction makes when it first arrives."""
+    spark = txn.sparkSession
     target = target or scratch_path(spark, "stream")
-    table = IncrementalTable(spark, f"{target}/table", rows.schema, merge)
-    writer = rows.writeStream.outputMode("update").foreachBatch(partial(commit_batch, table))
-    run_queries(spark, target, feed, table=writer)
+    schema = changes(spark.read.schema(txn.schema).parquet()).schema
+    table = live_table(spark, f"{target}/table", schema, merge)
+
+    def apply(fresh: DataFrame, batch_id: int) -> None:
+        _claim(table)
+        table.commit(changes(fresh), batch_id)
+
+    run_without_copies(txn, apply, target, feed)
     return table.read()
 
 
-def commit_batch(table: IncrementalTable, batch: DataFrame, batch_id: int) -> None:
-    """Apply a batch, unless it is the replay of the table's latest one after a restart."""
-    if table.commit(batch, batch_id):
-        return
-    if batch_id != table.version():
-        raise RuntimeError(f"{table.path} is ahead of its checkpoint; restore it or start afresh")
-    # A replayed batch must still be consumed, or stateful operators save no state.
-    batch.write.format("noop").mode("append").save()
+def run_without_copies(txn: DataFrame, step: BatchStep, target: str, feed: FeedOptions) -> None:
+    """Pass each transaction to `step` once, however far apart its copies arrive.
+
+    The ids seen so far are a bitmap in `<target>/seen`, of which a batch reads only its own ranges.
+    It is committed after `step`, so a batch that was stopped halfway gets the same rows again.
+    """
+    spark, key = txn.sparkSession, F.col("transaction_id")
+    seen = live_table(spark, f"{target}/seen", BITMAP_SCHEMA, merge_bitmaps)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = arrived = materialize(batch.distinct(), spark)
+        if seen.version() is not None:
+            nearby = IdRanges.of(arrived, "transaction_id").part_of(seen.read())
+            fresh = materialize(outside_bitmap(arrived, key, nearby))
+        step(fresh, batch_id)
+        seen.commit(bitmap_of(fresh, key), batch_id)
+
+    run_batches(txn, apply, seen, target, feed)
 
 
-def run_queries(
-    spark: SparkSession, target: str, feed: FeedOptions, **writers: DataStreamWriter
+def run_batches(
+    rows: DataFrame, step: BatchStep, progress: IncrementalTable, target: str, feed: FeedOptions
 ) -> None:
-    """Run the writers side by side, each with its own checkpoint under `target`.
+    """Run `step` on each batch that the table `progress`, which it must commit last, lacks."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _claim(progress)
+        done = progress.version()
+        expected = 0 if done is None else done + 1
+        if batch_id == expected:
+            step(batch, batch_id)
+        elif batch_id != done:
+            raise RuntimeError(f"{progress.path} is behind or ahead of its checkpoint")
+
+    run_query(rows, apply, f"{target}/checkpoints/feed", feed)
+
+
+def run_query(rows: DataFrame, step: BatchStep, checkpoint: str, feed: FeedOptions) -> None:
+    """Run until the feed is drained or the query is stopped. Each batch cleans up after itself."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            step(batch, batch_id)
 
-    If one fails, the others are stopped and the failure is raised.
-    """
     if feed.poll_seconds is None:
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": f"{feed.poll_seconds} seconds"}
-    with ExitStack() as cleanup:
-        running = []
-        with _state_on_disk(spark):
-            for name, writer in writers.items():
-                checkpoint = f"{target}/checkpoints/{name}"
-                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-                cleanup.callback(running[-1].stop)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those `STATE_SETTINGS` that the session leaves open. A query copies them at start."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)
+    query = writer.start(checkpointLocation=checkpoint)
     try:
-        yield
+        query.awaitTermination()
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        query.stop()
+
+
+def _claim(table: IncrementalTable) -> None:
+    """Tie a table to the running query. Another one would number its batches from 0 again."""
+    query_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    store, note = FileStore(table.spark, table.path), f"{table.path}/_query_id"
+    if table.version() is None:
+        store.write_text(note, query_id)
+    elif not store.exists(note) or store.read_text(note) != query_id:
+        raise RuntimeError(f"{table.path} is ahead of its checkpoint; restore it or start afresh")

@@ -1,35 +1,42 @@
-"""Streams that append what arrives to a table."""
+"""Streams that append what arrives to a table.
+
+Each batch has folders `batch=<number>` of its own, which a replay of that batch replaces.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampbook.defaults import RUN_DAY
+from stampbook.concurrency import concurrently
+from stampbook.defaults import RUN_DAY, VIRTUAL_TERMINALS
 from stampbook.functions.numbers import card_number, is_malformed_card
 from stampbook.functions.text import strip
 from stampbook.operators.cleaning import map_text_columns
 from stampbook.plans.export.dimensions import Dimensions
 from stampbook.plans.export.documents import EXPORT_SCHEMA, nest, render
-from stampbook.plans.landing.loading import INBOX, correction_records, named_files, undecodable
+from stampbook.plans.landing.loading import (
+    INBOX,
+    correction_records,
+    decode_corrections,
+    with_sizes,
+)
 from stampbook.plans.transactions import is_purchase
 from stampbook.sinks.files import replace_partitions
 from stampbook.sources.files import read_parquet_if_present
-from stampbook.sources.objects import watch_objects, with_prefix
+from stampbook.sources.objects import locate_objects, with_prefix
 from stampbook.sources.warehouse import Warehouse
-from stampbook.storage import scratch_path, staged
+from stampbook.storage import materialize_counted, scratch_path, scratch_scope
 from stampbook.streaming.feeds import (
     DEFAULT_FEED,
     FeedOptions,
-    into_folder,
+    live_table,
     read_feed,
-    run_queries,
-    without_copies,
+    run_batches,
+    run_query,
+    run_without_copies,
 )
 
-# One task writes a day's block of 2^25 ids: few files for a small day, many tasks for a large one.
-FILE_ID_BITS = 25
-
 
 def stream_txn_ingest(
     spark: SparkSession,
@@ -45,16 +52,20 @@ def stream_txn_ingest(
     target = target or scratch_path(spark, "ingest")
     txn = read_feed(Warehouse(spark, data_dir), "txn", feed)
     is_malformed = is_malformed_card().eqNullSafe(True)
-    accepted = without_copies(txn.where(~is_malformed)).withColumn("card_no", card_number())
-    clean = map_text_columns(accepted, strip)
-    run_queries(
-        spark,
-        target,
-        feed,
-        clean=into_folder(_grouped_for_files(clean), f"{target}/clean", "partition_dt"),
-        quarantine=into_folder(without_copies(txn.where(is_malformed)), f"{target}/quarantine"),
-    )
-    return read_parquet_if_present(spark, f"{target}/clean", clean.schema)
+
+    def cleaned(rows: DataFrame) -> DataFrame:
+        accepted = rows.where(~is_malformed).withColumn("card_no", card_number())
+        return map_text_columns(accepted, strip)
+
+    def ingest(fresh: DataFrame, batch_id: int) -> None:
+        concurrently(
+            spark,
+            lambda: _append(cleaned(fresh), batch_id, f"{target}/clean", "partition_dt"),
+            lambda: _append(fresh.where(is_malformed), batch_id, f"{target}/quarantine"),
+        )
+
+    run_without_copies(txn, ingest, target, feed)
+    return read_parquet_if_present(spark, f"{target}/clean", cleaned(txn).schema)
 
 
 def stream_transaction_export(
@@ -62,26 +73,26 @@ def stream_transaction_export(
     data_dir: str,
     *,
     snapshot_day: date = RUN_DAY,
+    hierarchy_day: date | None = None,
+    excluded_terminals: tuple[str, ...] = VIRTUAL_TERMINALS,
     target: str | None = None,
     feed: FeedOptions = DEFAULT_FEED,
 ) -> DataFrame:
     """Export purchases continuously in the receiver's columns, to `<target>/export` by load day.
 
-    Copies of a header are dropped first, so they repeat no items. Each batch has its own folder
-    within a day, which a replay of that batch replaces.
+    Copies of a header are dropped first, so they repeat no items.
     """
     warehouse = Warehouse(spark, data_dir)
     target = target or scratch_path(spark, "export")
-    dimensions = Dimensions.read(warehouse, snapshot_day)
+    dimensions = Dimensions.read(warehouse, snapshot_day, hierarchy_day, excluded_terminals)
+    # Prepared within a batch, the lookups would be freed with it.
+    dimensions.prepare()
 
-    def export_batch(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch, spark) as txn:
-            rows = render(nest(txn, warehouse.read("txn_detail"), dimensions))
-            numbered = rows.drop("transaction_id").withColumn("batch", F.lit(batch_id))
-            replace_partitions(numbered, f"{target}/export", ["partition_dt", "batch"])
+    def export(txn: DataFrame, batch_id: int) -> None:
+        rows = render(nest(txn, warehouse.read("txn_detail"), dimensions))
+        _append(rows.drop("transaction_id"), batch_id, f"{target}/export", "partition_dt")
 
-    bought = without_copies(read_feed(warehouse, "txn", feed).where(is_purchase()))
-    run_queries(spark, target, feed, export=bought.writeStream.foreachBatch(export_batch))
+    run_without_copies(read_feed(warehouse, "txn", feed).where(is_purchase()), export, target, feed)
     schema = f"{EXPORT_SCHEMA.toDDL()}, partition_dt date"
     return read_parquet_if_present(spark, f"{target}/export", schema)
 
@@ -97,23 +108,36 @@ def stream_landing_files(
 ) -> DataFrame:
     """Load partners' files into `<target>/records` as they land, each exactly once.
 
-    Broken files are listed in `<target>/undecodable`. Returns the manifest of the loaded table.
+    Broken files are listed in `<target>/undecodable`. A real `store` is listed anew each time and
+    compared with the keys in `<target>/loaded`. Returns the manifest of the loaded table.
     """
     target = target or scratch_path(spark, "landing")
+    loaded = live_table(spark, f"{target}/loaded", "object_key string")
+
+    def load(objects: DataFrame, batch_id: int) -> None:
+        files = decode_corrections(objects)
+        _append(correction_records(files), batch_id, f"{target}/records")
+        _append(files.undecodable, batch_id, f"{target}/undecodable")
+        loaded.commit(objects.select("object_key"), batch_id)
+
+    def load_arrivals(*_tick: object) -> None:
+        arrivals = locate_objects(spark, store, prefix).join(loaded.read(), "object_key", "anti")
+        arrivals, count = materialize_counted(arrivals)
+        if count:
+            load(arrivals, (loaded.version() or 0) + 1)
+
     if store is None:
         objects = with_prefix(read_feed(Warehouse(spark, data_dir), "landing_files", feed), prefix)
+        run_batches(with_sizes(objects), load, loaded, target, feed)
+    elif feed.poll_seconds is None:
+        with scratch_scope(spark):
+            load_arrivals()
     else:
-        objects = watch_objects(spark, store, prefix, feed.files_per_batch).drop("size_bytes")
-    records = correction_records(objects)
-    run_queries(
-        spark,
-        target,
-        feed,
-        records=into_folder(records, f"{target}/records"),
-        undecodable=into_folder(undecodable(named_files(objects)), f"{target}/undecodable"),
-    )
+        ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+        run_query(ticks, load_arrivals, scratch_path(spark, "ticks"), feed)
+    schema = "object_key string, transaction_id bigint, amount double"
     return (
-        read_parquet_if_present(spark, f"{target}/records", records.schema)
+        read_parquet_if_present(spark, f"{target}/records", schema)
         .groupBy("object_key")
         .agg(
             F.count("*").alias("record_count"),
@@ -123,5 +147,5 @@ def stream_landing_files(
     )
 
 
-def _grouped_for_files(rows: DataFrame) -> DataFrame:
-    return rows.repartition("partition_dt", F.shiftright("transaction_id", FILE_ID_BITS))
+def _append(rows: DataFrame, batch_id: int, folder: str, *partition_by: str) -> None:
+    replace_partitions(rows.withColumn("batch", F.lit(batch_id)), folder, [*partition_by, "batch"])

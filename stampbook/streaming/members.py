@@ -25,17 +25,16 @@ from stampbook.plans.campaign.rules import (
 from stampbook.plans.export.dimensions import reachable_contacts
 from stampbook.plans.points.balances import point_entries, with_earned_and_spent
 from stampbook.plans.transactions import card_purchases
-from stampbook.sinks.incremental import IncrementalTable
 from stampbook.sources.warehouse import Warehouse
 from stampbook.storage import scratch_path
 from stampbook.streaming.feeds import (
     DEFAULT_FEED,
     FeedOptions,
-    commit_batch,
+    live_table,
     merge_stream,
+    merge_transactions,
     read_feed,
-    run_queries,
-    without_copies,
+    run_batches,
 )
 
 FIRST_PURCHASE_SCHEMA = """
@@ -60,16 +59,16 @@ def stream_first_purchase(
     """
     warehouse = Warehouse(spark, data_dir)
     target = target or scratch_path(spark, "first_purchases")
-    table = IncrementalTable(spark, f"{target}/table", FIRST_PURCHASE_SCHEMA, first_purchases)
+    table = live_table(spark, f"{target}/table", FIRST_PURCHASE_SCHEMA, first_purchases)
     columns = table.read().columns
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         members = new_members(warehouse.read("cards"), warehouse.read("app_members"), rules)
         qualifying = qualifying_purchases(batch, members, rules, last_day)
-        commit_batch(table, qualifying.select(columns), batch_id)
+        table.commit(qualifying.select(columns), batch_id)
 
     txn = read_feed(warehouse, "txn", feed).select(*columns, "terminal_id", "tx_type_code")
-    run_queries(spark, target, feed, table=txn.writeStream.foreachBatch(merge_batch))
+    run_batches(txn, merge_batch, table, target, feed)
     return table.read()
 
 
@@ -101,8 +100,12 @@ def stream_points_balance(
     feed: FeedOptions = DEFAULT_FEED,
 ) -> DataFrame:
     """Keep every card's points balance current from the transaction feed."""
-    entries = without_copies(point_entries(read_feed(Warehouse(spark, data_dir), "txn", feed)))
-    changes = with_earned_and_spent(entries).select(
+    entries = point_entries(read_feed(Warehouse(spark, data_dir), "txn", feed))
+    return merge_transactions(entries, _balance_changes, _add_balances, target, feed)
+
+
+def _balance_changes(entries: DataFrame) -> DataFrame:
+    return with_earned_and_spent(entries).select(
         "card_no",
         "earned",
         "spent",
@@ -110,7 +113,6 @@ def stream_points_balance(
         F.lit(1).cast("bigint").alias("transactions"),
         F.col("transaction_id").alias("last_transaction_id"),
     )
-    return merge_stream(changes, _add_balances, target, feed)
 
 
 def _add_balances(balances: DataFrame) -> DataFrame:
@@ -136,12 +138,15 @@ def stream_card_visits(
     timed = bought.where(F.isnotnull("transaction_date")).select(
         "transaction_id", "card_no", "transaction_date", "total_txn_value"
     )
-    visits = without_copies(timed).select(
+    join_visits = partial(merge_sessions, keys=["card_no"], gap_minutes=gap_minutes)
+    return merge_transactions(timed, _single_visits, join_visits, target, feed)
+
+
+def _single_visits(timed: DataFrame) -> DataFrame:
+    return timed.select(
         "card_no",
         F.col("transaction_date").alias("started_at"),
         F.col("transaction_date").alias("ended_at"),
         F.lit(1).cast("bigint").alias("purchases"),
         or_zero("total_txn_value").alias("amount"),
     )
-    join_visits = partial(merge_sessions, keys=["card_no"], gap_minutes=gap_minutes)
-    return merge_stream(visits, join_visits, target, feed)

@@ -1,7 +1,6 @@
 """Streams that keep sales figures current."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from stampbook.defaults import RUN_DAY
 from stampbook.functions.dates import hour_of
 from stampbook.functions.numbers import number, total
-from stampbook.operators.ranking import first_per_key
 from stampbook.plans.merchants.sites import site_lookup
 from stampbook.plans.transactions import header_points, purchases
 from stampbook.sources.warehouse import Warehouse
@@ -17,10 +15,12 @@ from stampbook.streaming.feeds import (
     DEFAULT_FEED,
     FeedOptions,
     merge_stream,
+    merge_transactions,
     read_feed,
-    without_copies,
 )
 
+_HOURLY_TOTALS = ("purchases", "amount", "points")
+
 
 def stream_partner_hourly(
     spark: SparkSession,
@@ -32,28 +32,29 @@ def stream_partner_hourly(
 ) -> DataFrame:
     """Keep live hourly totals of purchases and points for each partner.
 
-    Each batch stores the new totals of the hours that it changed, late hours included.
+    Each batch stores what it adds to each hour, late hours included.
     """
     warehouse = Warehouse(spark, data_dir)
     timed = purchases(read_feed(warehouse, "txn", feed)).where(F.isnotnull("transaction_date"))
-    entries = (
-        site_lookup(warehouse, snapshot_day)
-        .attach(timed)
-        .withColumns({"hour_start": hour_of("transaction_date"), "points": header_points()})
-        .select("transaction_id", "partner_id", "hour_start", "total_txn_value", "points")
-    )
-    hours = (
-        without_copies(entries)
-        .groupBy("partner_id", "hour_start")
-        .agg(
-            F.count("*").alias("purchases"),
-            total("total_txn_value").alias("amount"),
-            total("points").alias("points"),
-        )
+    entries = timed.select(
+        "transaction_id",
+        "terminal_id",
+        hour_of("transaction_date").alias("hour_start"),
+        F.lit(1).cast("bigint").alias("purchases"),
+        F.col("total_txn_value").alias("amount"),
+        header_points().alias("points"),
     )
-    # An hour's count only grows, so its highest count marks its latest totals.
-    latest = partial(first_per_key, keys=["partner_id", "hour_start"], order=[F.desc("purchases")])
-    return merge_stream(hours, latest, target, feed)
+    sites = site_lookup(warehouse, snapshot_day)
+
+    def with_partners(fresh: DataFrame) -> DataFrame:
+        return sites.attach(fresh).select("partner_id", "hour_start", *_HOURLY_TOTALS)
+
+    return merge_transactions(entries, with_partners, _add_hours, target, feed)
+
+
+def _add_hours(hours: DataFrame) -> DataFrame:
+    totals = [total(name).alias(name) for name in _HOURLY_TOTALS]
+    return hours.groupBy("partner_id", "hour_start").agg(*totals)
 
 
 def stream_header_line_match(

@@ -33,6 +33,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "txn_detail": maker.lines(txn),
         **{table: rows + late_joiner.get(table, []) for table, rows in maker.members().items()},
         **maker.merchants(),
+        "reversal_links": maker.reversal_links(txn),
         "landing_files": _landing_files(),
         "export_listing": _export_listing(),
     }
@@ -98,6 +99,21 @@ class _Maker(random.Random):
             )
         return self.with_copies(rows)
 
+    def reversal_links(self, txn: list[dict]) -> list[dict]:
+        reversals = [row for row in txn if (row["tx_type_code"] or "").strip() == "2"]
+        in_shops = [row for row in txn if row["tx_type_code"] == "0"]
+        large = [row for row in in_shops if (row["total_txn_value"] or 0) >= 30]
+        bought = [row["transaction_id"] for row in large + txn[:20]] + [99]
+        rows = [
+            {
+                "reversal_id": row["transaction_id"],
+                "purchase_id": self.maybe(self.skewed(bought)),
+                "recorded_at": self.maybe(self.moment(row["partition_dt"])),
+            }
+            for row in self.choices(reversals + txn[:5], k=3 * len(reversals))
+        ]
+        return self.with_copies(rows)
+
     def lines(self, txn: list[dict]) -> list[dict]:
         ids = [row["transaction_id"] for row in txn[:900]] + [None, 1, 2]
         large_baskets = [row["transaction_id"] for row in txn if row["tx_type_code"] == "0"][:7]

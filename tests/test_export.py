@@ -1,26 +1,42 @@
 """The transaction export, its batches, and its recovery after a stop."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from stampbook.defaults import RUN_DAY
 from stampbook.errors import RejectedRowsError
+from stampbook.operators import joins
 from stampbook.plans.export.batches import export_catch_up, write_daily_batches
 from stampbook.plans.export.dimensions import Dimensions
 from stampbook.plans.export.documents import (
     EXPORT_SCHEMA,
+    lines_of,
     transaction_documents,
     transaction_export,
 )
 from stampbook.plans.export.markers import latest_completed_partition
+from stampbook.plans.export.nightly import nightly_deliveries
 from stampbook.plans.export.readback import delivered_items, read_export
+from stampbook.plans.export.restatement import export_restatement
+from stampbook.plans.steps.campaign import coalesce_columns, join_normalized_key
+from stampbook.plans.steps.export import parse_partition_path
 from stampbook.sinks.rejects import Rejects
+from stampbook.sources.schemas import TABLE_SCHEMAS
 from stampbook.sources.warehouse import Warehouse
 from stampbook.storage import FileStore
-from tests.comparison import assert_same_rows
-from tests.tables import one_site, purchase, visible_files, write_objects
+from tests.comparison import assert_same_rows, query_rows
+from tests.tables import (
+    landed,
+    new_members,
+    one_site,
+    purchase,
+    session_settings,
+    visible_files,
+    write_objects,
+)
 
 OCTOBER = "txn/type=issue/year=2024/month=10"
 HEADER = ",".join(EXPORT_SCHEMA.names) + "\n"
@@ -60,6 +76,24 @@ def test_large_and_small_doubles_have_exponents(spark, warehouse):
     assert points == r"{\"standard\":1.0E7,\"bonus\":1.0E-4}"
 
 
+def test_doubles_take_their_shortest_form_and_text_is_untouched(spark, warehouse):
+    contacts = [{"card_no": "7", "email": ":1.9999999999999998E23,", "snapshot_date": RUN_DAY}]
+    txn = [purchase(1, std_points_value=2e23, bonus_points_value=-1.2345678901234567e-10)]
+    row = transaction_export(spark, warehouse(txn=txn, contacts=contacts)).first()
+    assert row.points == r"{\"standard\":2.0E23,\"bonus\":-1.2345678901234568E-10}"
+    assert ":1.9999999999999998E23," in row.user
+
+
+@pytest.mark.parametrize("limit", ["-1", "100000"])
+def test_one_very_old_id_does_not_shuffle_the_history(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "salted_join", lambda lines, *_: lines)
+    late = spark.range(5, 900_000, 3_000)
+    headers = spark.range(900_000, 910_000).union(late).toDF("transaction_id")
+    with session_settings(spark, {joins.BROADCAST_BYTES_SETTING: limit}):
+        shuffled = lines_of(headers, spark.range(1_000_000).toDF("transaction_id"))
+    assert headers.exceptAll(shuffled).isEmpty() and shuffled.count() < 1.05 * headers.count()
+
+
 def test_repeated_headers_and_lookup_keys_repeat_items_but_not_points(spark, warehouse):
     data_dir = warehouse(
         txn=[purchase(1, std_points_value=5.0)] * 2,
@@ -118,20 +152,35 @@ def test_an_empty_day_writes_nothing(spark, empty_dir, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_resume_dates_of_a_real_folder(spark, empty_dir, tmp_path):
-    keys = ["month=9/day=30/done", "month=10/day=1/done", "month=10/day=2/undone"]
+def test_a_day_that_became_empty_is_withdrawn(spark, empty_dir, tmp_path):
+    target = write_objects(tmp_path, {f"{OCTOBER}/day=5/{n}.csv": b"stale" for n in (0, 2)})
+    assert write_daily_batches(spark, empty_dir, target=target).isEmpty()
+    assert visible_files(tmp_path) == {} and not (tmp_path / OCTOBER / "day=5").exists()
+    assert {file.name for file in tmp_path.rglob("_withdrawn/**/*.csv")} == {"0.csv", "2.csv"}
+
+
+def test_a_record_inside_a_reference_is_not_counted(spark, warehouse):
+    # These fields imitate a record on purpose.
+    gateway = r'{\"id\":1,\"transactionId\":\"9\"}'
+    txn = [purchase(1, merch_ref=f"x\n{BARE_RECORD}y", form_of_pmt="a\nb", terminal_id=gateway)]
+    assert write_daily_batches(spark, warehouse(txn=txn)).first()[1:] == (0, 1, 1, 1)
+
+
+@pytest.mark.parametrize("done", ["done", "_SUCCESS"])
+def test_resume_dates_of_a_real_folder(spark, empty_dir, tmp_path, done):
+    keys = [f"month=9/day=30/{done}", f"month=10/day=1/{done}", f"month=10/day=2/un{done}"]
     store = write_objects(tmp_path, {f"feeds/a/year=2024/{key}": b"" for key in keys})
-    options = {"prefix": "feeds/", "feeds": ("a", "b"), "marker": "done", "default_day": RUN_DAY}
+    options = {"prefix": "feeds/", "feeds": ("a", "b"), "marker": done, "default_day": RUN_DAY}
     found = latest_completed_partition(spark, empty_dir, store=store, **options)
     assert_same_rows(found, [("a", date(2024, 10, 1), False, 2), ("b", RUN_DAY, True, 0)])
 
 
 @pytest.fixture
 def catch_up(spark, warehouse):
-    """Runs the catch-up in a store where 1 and 2 October are finished and the 3rd is not."""
+    """Runs the catch-up in a store where 1 and 2 October are finished and the next two are not."""
     txn = [purchase(10 * day + n, date(2024, 10, day)) for day in (1, 2, 3, 5) for n in (0, 5)]
     data_dir = warehouse(txn=txn)
-    earlier = {f"{OCTOBER}/day={key}": b"old" for key in ("1/0.csv", "2/0.csv", "3/7.csv")}
+    earlier = {f"{OCTOBER}/day={key}.csv": b"old" for key in ("1/0", "2/0", "3/7", "4/7")}
 
     def run(target: Path):
         if not target.exists():
@@ -170,12 +219,18 @@ def test_a_stopped_catch_up_ends_like_an_unbroken_one(catch_up, tmp_path, monkey
 def test_the_receiver_gets_every_item_of_odd_purchases_unchanged(spark, odd_dir, tmp_path):
     write_daily_batches(spark, odd_dir, target=str(tmp_path))
     received = delivered_items(spark, f"{tmp_path}/{OCTOBER}/day=5", strict=True)
-    expected = [
-        (document.transaction_id, number, document.user.id, amount, category, product, quantity)
-        for document in transaction_documents(spark, odd_dir).collect()
-        for number, (amount, category, _, product, quantity) in enumerate(document.products, 1)
-    ]
-    assert_same_rows(received.drop("card_id", "merchant_reference").distinct(), expected)
+    items = """
+        SELECT typed.transaction_id, item_no, cardId, typed.member.id,
+               nullif(merchantReference, ''), item.amount, item.categoryCode, item.productCode,
+               item.quantity
+        FROM (
+            SELECT *, unnest(typed.products) AS item,
+                   generate_subscripts(typed.products, 1) AS item_no
+            FROM export_rows
+            WHERE partition_dt = DATE '2024-10-05'
+        )
+    """
+    assert_same_rows(received, [row.values() for row in query_rows(odd_dir, items)])
 
 
 def test_unreadable_records_are_reported(spark, tmp_path):
@@ -186,3 +241,68 @@ def test_unreadable_records_are_reported(spark, tmp_path):
     assert_same_rows(readable.select("gateway.transactionId"), [("42",)])
     problems = spark.read.parquet(str(tmp_path / "rejects" / "unreadable_records"))
     assert_same_rows(problems.select("problem"), [("field_count",), ("json",), ("json",)])
+
+
+def listing(*keys):
+    return [{"object_key": key, "size_bytes": 1} for key in keys]
+
+
+def test_the_steps_keep_rows_without_a_card_and_show_only_real_batches(spark, warehouse):
+    members = new_members(7)
+    members["cards"].append({"card_no": " 07", "assign_date": RUN_DAY})
+    members["cards"].append({"card_no": "x", "mobile": "1"})
+    keys = [f"{OCTOBER}/day=5/{name}" for name in ("3.csv", "0.csv.tmp", "0.CSV")]
+    data_dir = warehouse(
+        txn=[purchase(1), purchase(2, card_no="x")],
+        export_listing=listing(*keys, keys[0].replace("issue", "issue_test")),
+        **members,
+    )
+    joined = join_normalized_key(spark, data_dir).select("card_no", "latest_issue", "latest_signup")
+    assert_same_rows(joined, [(7, RUN_DAY, datetime(2024, 10, 1, 9)), (None, None, None)])
+    mobiles = coalesce_columns(spark, data_dir).select("card_no", "mobile")
+    assert_same_rows(mobiles, [(7, None), (7, None), (None, "1")])
+    assert_same_rows(parse_partition_path(spark, data_dir).select("file_name"), [("3.csv",)])
+
+
+def test_only_delivered_records_that_change_are_restated(spark, warehouse, tmp_path):
+    txn = [*map(purchase, (1, 2, 3)), purchase(4, total_txn_value=None)]
+    body = b"line_no,transaction_id,amount,action\n1,1,9,\n2,1,8,\n3,2,,void\n4,3,50,\n"
+    data_dir = warehouse(
+        txn=[*txn, purchase(5, date(2024, 10, 4))],
+        landing_files=landed({"inbox/a.csv": body + b"5,4,0,\n6,5,1,\n7,99,1,add\n8,3,junk,amend\n"}),
+        export_listing=listing(*[f"{OCTOBER}/day={key}.csv" for key in ("5/0", "05/0", "4/1")]),
+    )
+    delivered = {f"{OCTOBER}/day=5/0.csv": b"sent"}
+    target = write_objects(tmp_path / "out", delivered | {"restatements/old.csv": b"stale"})
+    feed = export_restatement(spark, data_dir, target=target, rejects_dir=str(tmp_path / "rejects"))
+    changes = feed.select("transaction_id", "change", "previous_amount", "amount")
+    expected = [(1, "amend", 50.0, 8.0), (2, "void", 50.0, None), (4, "amend", None, 0.0)]
+    assert_same_rows(changes, expected)
+    exported = transaction_export(spark, data_dir).drop("amount")
+    assert feed.select(exported.columns).exceptAll(exported).isEmpty()
+    stored = visible_files(tmp_path / "out")
+    assert delivered.items() <= stored.items() and b"stale" not in stored.values()
+    assert b"\n2024-10-05,2,void,50.0,inbox/a.csv,7,{\\\\" in b"".join(stored.values())
+    assert spark.read.parquet(f"{tmp_path}/rejects/invalid_corrections").first().line_no == 8
+
+
+def test_the_night_runs_on_named_tables_with_the_callers_lookups(spark, warehouse, tmp_path):
+    eve = date(2024, 10, 4)
+    outlets = [{"outlet_id": 10, "latitude": 1.5, "longitude": 2.5, "snapshot_date": eve}]
+    txn = [purchase(1, eve, card_no="8"), purchase(2)]
+    data_dir = warehouse(txn=txn, outlets=outlets, **one_site(), **new_members(7))
+    spark.sql("CREATE DATABASE night")
+    for table in TABLE_SCHEMAS:
+        name = "headers" if table == "txn" else table
+        spark.catalog.createTable(f"night.{name}", f"{data_dir}/{table}.parquet")
+    with pytest.raises(AnalysisException, match="txn"):
+        nightly_deliveries(spark, "night", target=str(tmp_path))
+    assert visible_files(tmp_path) == {}
+
+    options = {"table_names": {"txn": "night.headers"}, "target": str(tmp_path)}
+    rewarded = ("2024-10-05/first_purchases.csv", 2, 7, 50.0, *[None] * 5)
+    for excluded, position in [((), (1.5, 2.5)), (("T1",), (0.0, 0.0))]:
+        log = nightly_deliveries(spark, "night", excluded_terminals=excluded, **options)
+        exported = (f"{OCTOBER}/day=4/0.csv", 1, 8, 50.0, "", "", *position, 1)
+        assert_same_rows(log, [exported, rewarded])
+        assert set(visible_files(tmp_path)) == {exported[0], rewarded[0]}

@@ -4,24 +4,29 @@ import gzip
 import re
 from datetime import date, datetime
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stampbook.functions.dialects import CsvDialect
 from stampbook.plans.warehouse.publishing import (
     publish_active_cards,
     typed_line_items,
     write_by_extension,
 )
+from stampbook.sinks.catalog import replace_table
 from stampbook.sinks.files import write_escaped_csv, write_parquet, write_quoted_csv, write_table
 from stampbook.sources.delimited import read_escaped_records, read_quoted_csv
 from stampbook.sources.files import TABLE_SUFFIXES, read_dated_parquet, read_table
-from stampbook.sources.objects import list_objects, load_objects
-from stampbook.storage import materialize, scratch_path, shared_folder
+from stampbook.sources.objects import list_objects, locate_objects
+from stampbook.sources.stores import Connections
+from stampbook.storage import materialize, scratch_path, scratch_scope, shared_folder
 from tests.comparison import assert_same_rows
 from tests.tables import purchase, session_settings, visible_files, write_objects
 
@@ -53,6 +58,31 @@ def test_quoted_dialect_to_the_byte(spark, tmp_path):
     assert list(visible_files(tmp_path).values()) == [b"a,b,c,d,e,f,g,h\n" + record]
 
 
+@pytest.mark.parametrize(
+    ("dialect", "expected"),
+    [
+        (CsvDialect(escape="+"), "a,n,c,d\nO'N\\+,,1,,++\"+\n\n"),
+        (CsvDialect("minimal"), "a,n,c,d\n'O''N\\\\,',1,,'+\"\n'\n"),
+        (CsvDialect("all", '"', None), '"a","n","c","d"\n"O\'N\\,","1","","+""\n"\n'),
+        (CsvDialect("nonnumeric", "^", None), "^a^,^n^,^c^,^d^\n^O'N\\,^,1,^^,^+\"\n^\n"),
+    ],
+)
+def test_a_callers_dialect_to_the_byte_and_back(spark, tmp_path, dialect, expected):
+    rows = spark.createDataFrame([("O'N\\,", 1, None, '+"\n')], "a string, n int, c date, d string")
+    target = str(tmp_path / "out.csv.gz")
+    write_table(rows, target, dialect=dialect)
+    assert max(visible_files(tmp_path).values()) == expected.encode()
+    for whole_file_bytes in (0, 1 << 20):
+        found = read_escaped_records(spark, target, whole_file_bytes, dialect).select("record")
+        assert found.collect() == [(expected.partition("\n")[2][:-1],)]
+
+
+@pytest.mark.parametrize("options", [{"quoting": "some"}, {"escape": None}, {"quote": ","}])
+def test_an_unusable_dialect_is_refused(options):
+    with pytest.raises(ValueError):
+        CsvDialect(**options)
+
+
 def test_every_escaped_file_starts_with_one_header(spark, tmp_path):
     rows = spark.range(0, 25, 1, 2)
     write_escaped_csv(rows, str(tmp_path / "out"), compression="gzip", records_per_file=5)
@@ -130,17 +160,35 @@ def test_publishing_leaves_nothing_of_the_earlier_table(spark, warehouse):
     assert_same_rows(spark.table("published").select("card_no"), [(2,)])
 
 
+def test_a_failed_publish_leaves_the_earlier_table(spark, tmp_path):
+    location = str(tmp_path / "it's here")
+    replace_table(spark.range(3), "survivor", location)
+    failing = spark.range(9).where(F.isnull(F.assert_true(F.col("id") < 8, "stopped")))
+    with pytest.raises(PySparkException, match="stopped"):
+        replace_table(failing, "survivor", location)
+    assert_same_rows(spark.table("survivor"), [(0,), (1,), (2,)])
+    assert replace_table(spark.range(1), "survivor", location).collect() == [(0,)]
+    assert replace_table(spark.range(1).toDF("other"), "survivor", location).columns == ["other"]
+
+
 @pytest.mark.parametrize("prefix", ["", "in", "in/", "in/a b", "in/[x]", "in/deep/e", "out"])
 def test_a_real_folder_is_listed_by_text_prefix_with_its_empty_files(spark, tmp_path, prefix):
     bodies = {"in/a b%20.csv": b"1", "in/[x]{y}*": b"22", "in2": b"3"}
     bodies |= {"in/a b#é": b"", "in/deep/er/0": b""}
-    root = write_objects(tmp_path / "my store", bodies | {"in/_staging/x": b"1", "_note": b"1"})
+    bodies |= {"in/_late/x": b"1", "_note": b"1", "in/.b": b"2", "in/2024-10-05T10:00.csv": b"3"}
+    unfinished = {f"in/_staging-{'0' * 32}/x": b"1", ".in2.crc": b"checksum"}
+    root = write_objects(tmp_path / "my store", bodies | unfinished)
     expected = [(key, len(body), body) for key, body in bodies.items() if key.startswith(prefix)]
-    assert_same_rows(load_objects(spark, root, prefix).drop("modified_at"), expected)
+    found = [
+        (row.object_key, row.size_bytes, Connections().open(pa.scalar(row.location)).read())
+        for row in locate_objects(spark, root, prefix).collect()
+    ]
+    assert_same_rows(found, expected)
 
 
-def test_a_listing_has_no_cap(spark, tmp_path):
-    root = write_objects(tmp_path, {f"k/{number}": b"x" for number in range(1200)})
+@pytest.mark.parametrize("key", ["k/{}", "k/{}/deep/0"])
+def test_a_listing_has_no_cap(spark, tmp_path, key):
+    root = write_objects(tmp_path, {key.format(number): b"x" for number in range(1200)})
     assert list_objects(spark, root).count() == 1200
 
 
@@ -154,3 +202,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_path(spark, "x").startswith(shared)
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_frees_its_own_scratch_space_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 3

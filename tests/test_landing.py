@@ -8,12 +8,14 @@ from datetime import date, datetime
 from decimal import Decimal
 from operator import itemgetter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from stampbook.errors import RejectedRowsError
 from stampbook.plans.landing import audits, loading
 from stampbook.plans.landing.corrections import correction_merge
+from stampbook.sources import records as record_sources
 from stampbook.sources.decoding import CHUNK_RECORDS
 from tests.comparison import assert_same_rows, query_rows
 from tests.odd_rows import FIRST_CARD, odd_tables
@@ -27,10 +29,15 @@ def parsed(kind, value):
         return None
 
 
+def typed_fields(row):
+    kinds = {"bigint": int, "double": float, "string": str}
+    fields = loading.CORRECTION_FIELDS.items()
+    return {name: parsed(kinds[kind.simpleString()], row.get(name)) for name, kind in fields}
+
+
 @pytest.fixture(scope="module")
 def sample_records(sample_dir):
     """The sample's inbox, read one whole file at a time without Spark."""
-    kinds = {"bigint": int, "double": float, "string": str}
     records = []
     for file in query_rows(sample_dir, "FROM landing_files WHERE object_key LIKE 'inbox%'"):
         key, body = file["object_key"], file.pop("body")
@@ -45,10 +52,7 @@ def sample_records(sample_dir):
             rows = [{name: value or None for name, value in row.items()} for row in reader]
         else:
             continue
-        fields = loading.CORRECTION_FIELDS.items()
-        for row in rows:
-            typed = {name: parsed(kinds[kind], row.get(name)) for name, kind in fields}
-            records.append(file | typed)
+        records += [file | typed_fields(row) for row in rows]
     return records
 
 
@@ -66,10 +70,12 @@ def test_the_sample_inbox(spark, sample_dir, sample_records):
     ],
 )
 def test_one_format_of_the_sample_inbox(spark, sample_dir, sample_records, job, suffix):
-    names = ["object_key", "line_no", "note", "clerk"]
+    found = job(spark, sample_dir)
+    assert set(found.columns) == {"object_key", *loading.CORRECTION_FIELDS}
     rows = [row for row in sample_records if row["object_key"].endswith(suffix)]
-    expected = [[row[name] for name in names] for row in rows]
-    assert_same_rows(job(spark, sample_dir).select(names), expected)
+    expected = [(row["object_key"], *typed_fields(row).values()) for row in rows]
+    actual = [(row.object_key, *typed_fields(row.asDict()).values()) for row in found.collect()]
+    assert_same_rows(actual, expected)
 
 
 def test_the_sample_corrections(spark, sample_dir, sample_records):
@@ -149,6 +155,68 @@ def test_parquet_keeps_its_types_unless_another_file_conflicts(spark, warehouse)
     assert second.asDict() == dict.fromkeys(row) | {"size": 0.5, "code": "x"}
 
 
+def test_nested_decimal_and_binary_columns_survive_as_they_change(spark, warehouse):
+    old = parquet_bytes(blob=[b"\xff"], at=[{"x": 1}], price=[Decimal("1.5")], tags=[["a", None]])
+    new = parquet_bytes(price=[Decimal("20.25")], at=[{"y": "b", "x": None}], tags=["z"], no=[None])
+    files = {"inbox/a.parquet": old, "inbox/b.parquet": new, "inbox/empty.parquet": b""}
+    found = loading.read_parquet(spark, warehouse(landing_files=landed(files)), strict=True)
+    assert found.orderBy("object_key").drop("object_key").collect() == [
+        (b"\xff", (1, None), Decimal("1.50"), '["a",null]', None),
+        (None, (None, "b"), Decimal("20.25"), "z", None),
+    ]
+
+
+def test_unusual_parquet_values_stop_nothing_and_bytes_are_text(spark, warehouse):
+    far_future = pa.array([3_000_000], pa.int32()).cast(pa.date32())
+    body = parquet_bytes(unlisted=far_future, note=[b"hello"], action=[b"void"], transaction_id=[1])
+    files = landed({"inbox/a.parquet": body, "inbox/b.parquet": parquet_bytes(other=far_future)})
+    data_dir = warehouse(landing_files=files, txn=[purchase(1)])
+    found = loading.read_prefix(spark, data_dir, strict=True).select("note", "action")
+    assert_same_rows(found, [("hello", "void"), (None, None)])
+    assert_same_rows(audits.landing_file_audit(spark, data_dir).select("record_count"), [(1,)] * 2)
+    assert correction_merge(spark, data_dir).isEmpty()
+
+
+def test_cards_keep_every_digit_and_broken_files_are_reported(spark, warehouse, tmp_path):
+    files = {
+        "inbox/a.csv.gz": gzip.compress(b"card_no\n9910000000000001\n"),
+        "inbox/b.csv.gz": gzip.compress(b"card_no\n9.91E+15\n"),
+        "inbox/cut.csv.gz": gzip.compress(b"card_no\n1\n")[:-9],
+        "inbox/a.parquet": parquet_bytes(card_no=[FIRST_CARD]),
+        "inbox/b.parquet": parquet_bytes(card_no=[0.5]),
+    }
+    data_dir = warehouse(landing_files=landed(files))
+    found = loading.read_csv_gzip(spark, data_dir, rejects_dir=str(tmp_path)).select("card_no")
+    assert_same_rows(found, [("9910000000000001",), ("9.91E+15",)])
+    assert spark.read.parquet(f"{tmp_path}/undecodable_objects").first()[0] == "inbox/cut.csv.gz"
+    found = loading.read_parquet(spark, data_dir).select("card_no")
+    assert_same_rows(found, [("9910000000000001",), ("0.5",)])
+
+
+def test_the_limit_on_column_names_is_the_callers(spark, warehouse):
+    data_dir = warehouse(landing_files=landed({"inbox/a.csv": b"a,b,c\n1,2,3\n"}))
+    assert loading.read_csv(spark, data_dir, max_columns=None).first()[1:] == (1, 2, 3)
+    with pytest.raises(ValueError, match="max_columns=2"):
+        loading.read_csv(spark, data_dir, max_columns=2)
+
+
+def test_a_table_and_a_folder_give_the_same_rows_whatever_the_names(spark, warehouse, tmp_path):
+    keys = ["inbox/_late.csv", "inbox/.b.csv", "inbox/_resend/c.csv", "inbox/2024-10-05T10:00.csv"]
+    files = dict.fromkeys(keys, b"line_no\n1\n") | {"inbox/_empty.csv": b""}
+    data_dir = warehouse(landing_files=landed(files))
+    for store in (None, write_objects(tmp_path, files)):
+        found = loading.read_prefix(spark, data_dir, store=store, strict=True)
+        assert_same_rows(found.select("object_key", "line_no"), [(key, 1) for key in keys])
+
+
+def test_a_large_parquet_object_is_split_by_row_group(spark, empty_dir, tmp_path, monkeypatch):
+    pq.write_table(pa.table({"n": range(50_000)}), tmp_path / "a.parquet", row_group_size=7_000)
+    monkeypatch.setattr(record_sources, "TASK_BYTES", 50_000)
+    found = loading.read_parquet(spark, empty_dir, store=str(tmp_path), prefix="a.parquet")
+    assert sorted(row.n for row in found.collect()) == list(range(50_000))
+    assert len(found.inputFiles()) > 2
+
+
 def test_a_long_file_is_read_whole_or_not_at_all(spark, warehouse):
     count = 2 * CHUNK_RECORDS + 1
     body = b"note\n" + b"x" * 200_000 + b"\n" + b"y\n" * (count - 1)

@@ -13,6 +13,7 @@ from stampbook.operators.calendar import calendar, with_day_in_force
 from stampbook.operators.components import connected_components
 from stampbook.operators.cooccurrence import shared_set_counts
 from stampbook.operators.hierarchy import ancestors, root_paths
+from stampbook.operators.id_sets import IdRanges, bitmap_of, outside_bitmap
 from stampbook.operators.joins import (
     BROADCAST_BYTES_SETTING,
     LEFT_DRIVEN_JOINS,
@@ -24,7 +25,6 @@ from stampbook.operators.sessions import merge_sessions
 from stampbook.operators.similarity import similar_sets
 from stampbook.operators.skew import hot_key_test
 from stampbook.operators.stacking import stack
-from stampbook.operators.thinning import thin_out_repeats
 from stampbook.operators.windows import with_previous, with_running_totals
 from tests.comparison import assert_same_rows, plan_of
 from tests.tables import session_settings
@@ -92,9 +92,17 @@ def test_sliced_windows_equal_whole_ones(spark, rng, slices):
     assert_same_rows(lagged.select("value", "before.value"), expected)
 
 
-def test_thinning_leaves_one_row_per_key_and_task(skewed):
-    thinned = thin_out_repeats(skewed.fillna(-1), "key").groupBy("key").count()
-    assert dict(thinned.collect()) == {-1: 12, 0: 12} | dict.fromkeys(range(1, 6000, 3), 1)
+def test_ranges_and_bitmaps_hold_exactly_their_ids(spark):
+    ids = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1, *range(10**6, 10**9, 10**7)]
+    others = [-64, -2, 1, 65, 2**63 - 2, 10**6 + 1]
+    known = spark.createDataFrame([(n,) for n in ids], "id bigint")
+    probed = spark.createDataFrame([(n,) for n in [*ids, *others, 10**15]], "id bigint")
+    found = IdRanges.of(known, "id")
+    assert found.count == len(ids) and len(found.ranges) == 16
+    assert known.where(found.cover("id")).count() == len(ids)
+    assert (10**15,) not in probed.where(found.cover("id")).collect()
+    outside = outside_bitmap(probed, F.col("id"), found.part_of(bitmap_of(known, F.col("id"))))
+    assert_same_rows(outside, [(n,) for n in [*others, 10**15]])
 
 
 def test_medians_are_exact(spark, rng):

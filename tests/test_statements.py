@@ -4,8 +4,8 @@ import pytest
 
 from stampbook.plans.warehouse.run_days import date_spine
 from stampbook.plans.warehouse.statements import sql_preview, sql_source
-from tests.comparison import assert_same_rows
-from tests.tables import new_members, purchase
+from tests.comparison import assert_same_rows, plan_of
+from tests.tables import new_members, purchase, session_settings
 
 
 @pytest.fixture
@@ -37,6 +37,14 @@ def test_the_cap_can_be_switched_off(spark, data_dir):
     assert sql_preview(spark, data_dir, cap=None).count() == 1200
 
 
+def test_an_uncapped_preview_is_numbered_by_many_tasks(spark, data_dir):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = sql_preview(spark, data_dir, cap=None)
+    assert found.dtypes == sql_preview(spark, data_dir).dtypes
+    assert_same_rows(found.select("position", "transaction_id"), [(n + 1, n) for n in range(1200)])
+    assert len(found.inputFiles()) > 1 and "SinglePartition" not in plan_of(found)
+
+
 def test_the_calendar_takes_other_formats(spark, data_dir):
     options = {"input_format": "yyyyMMdd", "output_format": "d.M."}
     days = date_spine(spark, data_dir, start="20241004", end="20241005", **options)

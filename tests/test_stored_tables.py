@@ -1,5 +1,6 @@
 """Tables that are updated batch by batch must survive reruns and stops."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -13,9 +14,11 @@ from stampbook.plans.members.master import member_master
 from stampbook.plans.quality.fields import card_number_audit
 from stampbook.plans.sales.daily import restate_late_days
 from stampbook.plans.sales.products import enriched_line_facts
+from stampbook.plans.steps.inputs import strict_cast
 from stampbook.sinks import restated
 from stampbook.sinks.incremental import IncrementalTable
 from stampbook.sources.warehouse import Warehouse
+from stampbook.storage import FileStore
 from tests.comparison import assert_same_rows
 from tests.tables import new_members, one_site, purchase, visible_files
 
@@ -46,6 +49,18 @@ def test_batches_count_once_across_replays_and_compactions(spark, counters):
     assert superseded == {"batch-0-level-0", "batch-1-level-1", "batch-2-level-0"}
 
 
+def test_a_long_run_lists_nothing_and_frees_only_its_own_batches(spark, counters, monkeypatch):
+    counters.commit(ones(spark, 1), 0)
+    running = replace(counters, releases_folded=True)
+    with monkeypatch.context() as patch:
+        patch.delattr(FileStore, "glob")
+        for version in range(1, 6):
+            running.commit(ones(spark, 1), version)
+    assert_same_rows(running.read(), [(0, 6)])
+    superseded = {folder.split("/")[-1] for folder in running.superseded()}
+    assert superseded == {"batch-0-level-0", "batch-4-level-0"}
+
+
 def test_a_failed_batch_is_invisible_and_can_be_repeated(spark, counters):
     counters.commit(ones(spark, 1), 0)
     with pytest.raises(PySparkException, match="stopped"):
@@ -134,6 +149,13 @@ def test_a_strict_audit_writes_every_quarantine_before_it_fails(spark, warehouse
         assert quarantine.columns == Warehouse(spark, data_dir).read(table).columns
 
 
+def test_casting_cards_quarantines_the_malformed(spark, warehouse, tmp_path):
+    data_dir = warehouse(txn=[purchase(1, card_no="7x"), purchase(2), purchase(3, card_no=None)])
+    found = strict_cast(spark, data_dir, rejects_dir=str(tmp_path))
+    assert_same_rows(found.select("card_no"), [(7,), (None,)])
+    assert spark.read.parquet(str(tmp_path / "malformed_cards" / "txn")).first().card_no == "7x"
+
+
 def test_line_facts_are_partitioned_by_day_and_never_doubled(spark, warehouse, tmp_path):
     data_dir = warehouse(txn=[purchase(1)] * 2, txn_detail=[{"transaction_id": 1}] * 3)
     for _ in range(2):

@@ -12,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from stampbook.catalogue import all_jobs
 from stampbook.definitions import definition_of
-from stampbook.streaming.feeds import STATE_SETTINGS, FeedOptions
+from stampbook.sinks.incremental import IncrementalTable
+from stampbook.streaming import feeds as feed_module
+from stampbook.streaming.feeds import FeedOptions
 from stampbook.streaming.ingest import stream_landing_files, stream_txn_ingest
 from stampbook.streaming.members import stream_contact_upsert, stream_points_balance
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tests.odd_rows import odd_tables
 from tests.tables import add_file, purchase, write_objects
 
@@ -81,6 +83,46 @@ def test_a_table_without_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
         stream_contact_upsert(spark, odd_dir, target=str(tmp_path / "new"), feed=feed)
 
 
+@pytest.mark.parametrize("kept", [["table"], ["table", "seen"]])
+def test_a_new_checkpoint_is_refused_even_after_a_single_batch(spark, warehouse, tmp_path, kept):
+    data_dir = warehouse(txn=[purchase(1, std_points_value=1.0)])
+    stream_points_balance(spark, data_dir, target=str(tmp_path / "old"))
+    for name in kept:
+        shutil.copytree(tmp_path / "old" / name, tmp_path / "new" / name)
+    add_file(data_dir, "txn", [purchase(2, std_points_value=10.0)])
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        stream_points_balance(spark, data_dir, target=str(tmp_path / "new"))
+
+
+def test_a_stop_before_the_ids_are_stored_doubles_nothing(spark, warehouse, tmp_path, monkeypatch):
+    data_dir, commit = warehouse(txn=[purchase(1, std_points_value=1.0)]), IncrementalTable.commit
+
+    def commit_or_stop(table, rows, version):
+        if table.path.endswith("seen"):
+            raise InterruptedError
+        return commit(table, rows, version)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(IncrementalTable, "commit", commit_or_stop)
+        stream_points_balance(spark, data_dir, target=str(tmp_path))
+    add_file(data_dir, "txn", [purchase(n, std_points_value=10.0 ** (n - 1)) for n in (1, 2)])
+    balances = stream_points_balance(spark, data_dir, target=str(tmp_path))
+    assert_same_rows(balances.select("balance"), [(11.0,)])
+
+
+def test_copies_are_combined_in_the_jvm_before_they_are_shuffled(spark, warehouse, monkeypatch):
+    plans, materialize = [], feed_module.materialize
+
+    def recorded(rows, *session):
+        plans.append(plan_of(rows).split("\n\n")[0])
+        return materialize(rows, *session)
+
+    monkeypatch.setattr(feed_module, "materialize", recorded)
+    assert stream_txn_ingest(spark, warehouse(txn=[purchase(1)] * 5000)).count() == 1
+    (plan,) = plans
+    assert "HashAggregate" in plan.split("Exchange")[1] and "Arrow" not in plan
+
+
 def test_a_polling_stream_takes_files_that_arrive_while_it_runs(spark, warehouse):
     data_dir = warehouse(txn=[purchase(1)])
     with ThreadPoolExecutor(1) as pool:
@@ -111,10 +153,10 @@ def test_a_real_folder_is_watched_and_old_files_are_not_missed(spark, empty_dir,
     options = {"store": str(tmp_path / "store"), "target": str(tmp_path / "target")}
     write_objects(tmp_path / "store", dict.fromkeys(["inbox/a b.csv", "other.csv"], b"amount\n1\n"))
     stream_landing_files(spark, empty_dir, **options)
-    write_objects(tmp_path / "store", {"inbox_resent/old.csv": b"amount\n1\nx\n"})
-    os.utime(tmp_path / "store" / "inbox_resent" / "old.csv", (1e9, 1e9))
+    write_objects(tmp_path / "store", {"inbox_resent/_old.csv": b"amount\n1\nx\n"})
+    os.utime(tmp_path / "store" / "inbox_resent" / "_old.csv", (1e9, 1e9))
     manifest = stream_landing_files(spark, empty_dir, **options)
-    assert_same_rows(manifest, [("inbox/a b.csv", 1, 0, 0), ("inbox_resent/old.csv", 2, 0, 1)])
+    assert_same_rows(manifest, [("inbox/a b.csv", 1, 0, 0), ("inbox_resent/_old.csv", 2, 0, 1)])
 
 
 def test_every_transaction_is_ingested_or_quarantined(spark, warehouse, tmp_path):
@@ -124,4 +166,17 @@ def test_every_transaction_is_ingested_or_quarantined(spark, warehouse, tmp_path
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert_same_rows(quarantine.select("transaction_id", "card_no"), [(3, "7x")])
     assert (tmp_path / "clean" / "partition_dt=2024-10-05").is_dir()
-    assert not spark.streams.active and not set(STATE_SETTINGS) & set(spark.conf.getAll)
+    assert not spark.streams.active
+
+
+def test_a_real_folder_can_be_polled(spark, empty_dir, tmp_path):
+    store = write_objects(tmp_path, {"inbox/.a.csv": b"amount\n1\n"})
+    options = {"store": store, "feed": FeedOptions(poll_seconds=1)}
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_landing_files, spark, empty_dir, **options)
+        while not job.done():
+            for query in spark.streams.active:
+                if query.lastProgress:
+                    query.stop()
+            time.sleep(0.1)
+    assert_same_rows(job.result(), [("inbox/.a.csv", 1, 0, 0)])
