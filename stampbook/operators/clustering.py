@@ -11,10 +11,11 @@ from stampbook.concurrency import concurrently
 # Centres that move less than this have settled. Features are expected to be of unit scale.
 TOLERANCE = 0.01
 
+# Every pass lowers the cost, so the tolerance is always reached. MLlib still wants a number.
+_UNLIMITED_PASSES = 2**31 - 1
 
-def with_segments(
-    points: DataFrame, count: int, max_passes: int = 30, starts: int = 3
-) -> DataFrame:
+
+def with_segments(points: DataFrame, count: int, starts: int = 3) -> DataFrame:
     """Add `segment`, the number of the learned centre that is nearest to `features`.
 
     K-means can settle on poor centres, so the tightest result of several `starts` is kept.
@@ -25,7 +26,7 @@ def with_segments(
         return points.withColumn("segment", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, maxIter=max_passes, tol=TOLERANCE, seed=seed).fit(points)
+        return KMeans(k=count, maxIter=_UNLIMITED_PASSES, tol=TOLERANCE, seed=seed).fit(points)
 
     models = concurrently(points.sparkSession, *[partial(fit, seed) for seed in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)

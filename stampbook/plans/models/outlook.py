@@ -1,8 +1,9 @@
 """What active members will do in the next four weeks.
 
-Both models learn from the members who were active one period before the cutoff, whose outcome is
-known by then, and score those who are active at the cutoff. Later loads only supply the true
-outcome that is returned beside each prediction.
+Both models learn from the members who were active at several earlier cutoffs, whose outcomes are
+known by now, and score those who are active at the cutoff. Features draw on all history through
+each cutoff, as rates, so that cutoffs with more and less history are comparable. Later loads only
+supply the true outcome that is returned beside each prediction.
 """
 
 from datetime import date, timedelta
@@ -18,38 +19,50 @@ from stampbook.storage import materialize
 
 CUTOFF = date(2024, 9, 7)
 PERIOD_DAYS = 28
-HISTORY_DAYS = 40
+
+# The training cutoffs, in days before the latest one whose outcome is known.
+TRAINING_LAGS = (0, 4, 8, 12)
 
 FEATURES = (
     "log_last_week",
     "log_last_fortnight",
     "log_last_period",
-    "log_earlier",
+    "log_lifetime_rate",
     "log_past_spend",
     "log_mean_spend",
     "days_silent",
-    "days_known",
+    "known_share",
     "unusual_silence",
     "online_share",
 )
 
 
-def member_lapse_model(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
+def member_lapse_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = CUTOFF,
+    training_lags: tuple[int, ...] = TRAINING_LAGS,
+) -> DataFrame:
     """Predict which active members will buy nothing in the four weeks after the cutoff."""
-    examples, current = _examples_and_current(Warehouse(spark, data_dir), cutoff)
+    examples, current = _examples_and_current(Warehouse(spark, data_dir), cutoff, training_lags)
     score = fit_probability(examples, FEATURES, "label")
     return current.select("card_no", "label", score.alias("score"))
 
 
 def member_spend_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = CUTOFF,
+    training_lags: tuple[int, ...] = TRAINING_LAGS,
 ) -> DataFrame:
     """Predict each active member's spend in the four weeks after the cutoff.
 
     The model works on ln(1 + spend), so it forecasts a typical spend rather than a mean. It never
     forecasts more than the greatest spend that it learned from.
     """
-    examples, current = _examples_and_current(Warehouse(spark, data_dir), cutoff)
+    examples, current = _examples_and_current(Warehouse(spark, data_dir), cutoff, training_lags)
     examples = examples.withColumn("log_spend", F.log1p("actual_spend"))
     greatest = examples.agg(F.max("actual_spend")).first()[0] or 0.0
     forecast = F.expm1(F.greatest(fit_estimate(examples, FEATURES, "log_spend"), F.lit(0.0)))
@@ -57,37 +70,44 @@ def member_spend_forecast(
     return current.select("card_no", "past_spend", "actual_spend", predicted)
 
 
-def _examples_and_current(warehouse: Warehouse, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    period = timedelta(days=PERIOD_DAYS)
-    cutoffs = [cutoff - period, cutoff]
-    txn = warehouse.loads(cutoffs[0] - timedelta(days=HISTORY_DAYS), cutoff + period)
-    members = materialize(active_members(txn, cutoffs))
-    examples, current = (members.where(F.col("cutoff") == day) for day in cutoffs)
-    return examples, current
+def _examples_and_current(
+    warehouse: Warehouse, cutoff: date, training_lags: tuple[int, ...]
+) -> tuple[DataFrame, DataFrame]:
+    if min(training_lags) < 0:
+        raise ValueError("A negative lag would learn from loads after the cutoff")
+    earlier = {cutoff - timedelta(days=PERIOD_DAYS + lag) for lag in training_lags}
+    first_day = warehouse.loads(last_day=cutoff).agg(F.min("partition_dt")).first()[0] or cutoff
+    txn = warehouse.loads(last_day=cutoff + timedelta(days=PERIOD_DAYS))
+    members = materialize(active_members(txn, first_day, [*sorted(earlier), cutoff]))
+    return members.where(F.col("cutoff") < cutoff), members.where(F.col("cutoff") == cutoff)
 
 
-def active_members(txn: DataFrame, cutoffs: list[date]) -> DataFrame:
+def active_members(txn: DataFrame, first_day: date, cutoffs: list[date]) -> DataFrame:
     """Per cutoff, each card that bought in the period ending on it, with `FEATURES` and outcome."""
     age = F.col("age")
+    history_days = F.greatest(F.datediff("cutoff", F.lit(first_day)), F.lit(0)) + 1
+
+    def within(first_age: int, end_age: int) -> Column:
+        return F.when((age >= first_age) & (age < end_age), F.col("spend"))
 
-    def within(first_age: int, end_age: int, value: str = "spend") -> Column:
-        return F.when((age >= first_age) & (age < end_age), F.col(value))
+    def ever(value: str = "spend") -> Column:
+        return F.when(age >= 0, F.col(value))
 
     return (
         card_spending(txn)
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .withColumn("age", F.datediff("cutoff", "partition_dt"))
-        .where(age.between(-PERIOD_DAYS, HISTORY_DAYS - 1))
+        .where(age >= -PERIOD_DAYS)
         .groupBy("card_no", "cutoff")
         .agg(
             F.log1p(F.count(within(0, 7))).alias("log_last_week"),
             F.log1p(F.count(within(0, 14))).alias("log_last_fortnight"),
             F.log1p(F.count(within(0, PERIOD_DAYS))).alias("log_last_period"),
-            F.log1p(F.count(within(PERIOD_DAYS, HISTORY_DAYS))).alias("log_earlier"),
-            F.log1p(F.avg(within(0, HISTORY_DAYS))).alias("log_mean_spend"),
-            F.min(within(0, HISTORY_DAYS, "age")).alias("days_silent"),
-            F.max(age).alias("days_known"),
-            F.avg(within(0, HISTORY_DAYS, "online")).alias("online_share"),
+            F.log1p(F.count(ever()) * PERIOD_DAYS / history_days).alias("log_lifetime_rate"),
+            F.log1p(F.avg(ever())).alias("log_mean_spend"),
+            F.min(ever("age")).alias("days_silent"),
+            (F.max(age) / history_days).alias("known_share"),
+            F.avg(ever("online")).alias("online_share"),
             total(within(0, PERIOD_DAYS)).alias("past_spend"),
             total(within(-PERIOD_DAYS, 0)).alias("actual_spend"),
             (F.min(age) >= 0).cast("int").alias("label"),

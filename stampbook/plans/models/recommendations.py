@@ -8,12 +8,13 @@ No two cards or products are ever compared, so the work is linear in the lines.
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.operators.clustering import with_segments
 from stampbook.operators.joins import Lookup
+from stampbook.operators.numbering import numbered
 from stampbook.operators.ranking import top_per_key
 from stampbook.plans.sales.products import sold_lines
 from stampbook.plans.transactions import card_purchases, lines_with_headers
@@ -21,8 +22,6 @@ from stampbook.sources.warehouse import Warehouse
 from stampbook.storage import materialize_counted
 
 TASTE_SEGMENTS = 24
-TASTE_PASSES = 5
-GROUP_SLOTS = 1024
 
 # The overall share counts as much as the segment's own cards, plus this many.
 PRIOR_CARDS = 100
@@ -43,42 +42,48 @@ def product_recommendations(
         .groupBy("card_no")
         .agg(
             F.collect_set("product_code").alias("bought"),
-            F.collect_set("group_code").alias("groups"),
+            F.collect_set(F.col("group_code").cast("string")).alias("groups"),
         )
     )
-    cards = _with_tastes(cards) if card_count else cards.withColumn("segment", F.lit(0))
-    rankings, ranking_rows = materialize_counted(_rankings(cards, card_count))
-    return _best_unbought(cards, Lookup.of_rows(rankings, ["segment", "rank"], ranking_rows), top)
+    cards = _with_tastes(cards)
+    return _best_unbought(cards, _rankings(cards, card_count), top)
 
 
 def _with_tastes(cards: DataFrame) -> DataFrame:
+    """Each product group is one dimension, as it is of the centres that k-means keeps."""
+    groups = sorted(code for (code,) in cards.select(F.explode("groups")).distinct().collect())
+    if not groups:
+        return cards.withColumn("segment", F.lit(0))
     weighting = Pipeline(
         stages=[
-            HashingTF(inputCol="groups", outputCol="flags", numFeatures=GROUP_SLOTS, binary=True),
+            CountVectorizerModel.from_vocabulary(groups, inputCol="groups", outputCol="flags"),
             IDF(inputCol="flags", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
         ]
     )
     points = weighting.fit(cards).transform(cards)
-    return with_segments(points, TASTE_SEGMENTS, TASTE_PASSES, starts=1)
+    return with_segments(points, TASTE_SEGMENTS, starts=1)
 
 
-def _rankings(cards: DataFrame, card_count: int) -> DataFrame:
+def _rankings(cards: DataFrame, card_count: int) -> Lookup:
     """Every product's `score` and `rank` in every segment. The catalogue bounds a ranking."""
     sizes = dict(cards.groupBy("segment").count().collect())
     size = F.get(F.lit([sizes.get(segment, 0) for segment in range(TASTE_SEGMENTS)]), "segment")
     buyers = [F.count_if(F.col("segment") == segment) for segment in range(TASTE_SEGMENTS)]
     prior = size + PRIOR_CARDS
     score = (F.col("buyers") + prior * F.col("overall_share")) / (size + prior)
-    best_first = Window.partitionBy("segment").orderBy(F.desc("score"), "product_code")
-    return (
+    scores, score_count = materialize_counted(
         cards.select("segment", F.explode("bought").alias("product_code"))
         .groupBy("product_code")
         .agg((F.count("*") / card_count).alias("overall_share"), F.array(*buyers).alias("counts"))
         .select("*", F.posexplode("counts").alias("segment", "buyers"))
         .select("segment", "product_code", score.alias("score"))
-        .withColumn("rank", F.row_number().over(best_first))
     )
+    # All segments rank the same products, so one distributed sort numbers them all.
+    places = numbered(scores.orderBy("segment", F.desc("score"), "product_code"), "place")
+    rank = F.col("place") - F.col("segment").cast("bigint") * (score_count // TASTE_SEGMENTS)
+    ranked = places.select(*scores.columns, rank.cast("int").alias("rank"))
+    return Lookup.of_rows(ranked, ["segment", "rank"], score_count)
 
 
 def _best_unbought(cards: DataFrame, rankings: Lookup, top: int) -> DataFrame:
