@@ -4,12 +4,12 @@ Every window of a document is hashed and looked up in the set as the document is
 verified on the words themselves. Only verified hits and one row per document are shuffled.
 """
 
-import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stampbook.functions.text import ascii_lower
 from stampbook.llm.corpus import document_key, let, or_empty, share_of, with_findings
 from stampbook.operators.joins import Lookup, broadcast_limit
 from stampbook.storage import materialize
@@ -86,7 +86,7 @@ def cut_benchmark_spans(docs: DataFrame, contamination: DataFrame) -> DataFrame:
 
 def _words() -> Column:
     """Never null, or Spark would infer a filter that splits every text a second time."""
-    lowered = F.translate(or_empty("text"), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = ascii_lower(or_empty("text"))
     return F.coalesce(F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0), F.array())
 
 
@@ -95,7 +95,7 @@ def _word_hashes(words: str) -> Column:
 
 
 def _benchmark_grams(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct window as a `gram` of words, with its `hash` and the `item_ids` that have it."""
+    """Each distinct window as a `gram` of words, with its `hash` and its `item_ids`."""
     last_start = F.greatest(F.size("words") - window_words + 1, F.lit(1))
     return (
         benchmark.select("item_id", _words().alias("words"))

@@ -64,10 +64,11 @@ _BASE: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
 # Loose shapes that favour recall. They overlap, and the classifier decides between them.
 _AT = r"(?: ?@ ?| ?[\[(](?i:at)[\])] ?)"
 _DOT = r"(?:\.| ?[\[(](?i:dot)[\])] ?)"
+_LABEL = r"[\w-]{1,63}"
 _GENERATORS = [
     (kind, re.compile(pattern))
     for kind, pattern in (
-        ("email", rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,8}}"),
+        ("email", rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,8}}"),
         ("ip", r"(?<![\w.])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}\b"),
         ("ip", r"(?i)(?<![\w:])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}\b"),
         ("card", r"\b[0-9]{13,19}\b"),

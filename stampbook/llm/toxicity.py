@@ -85,7 +85,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column) -> Column:
-        """How likely the whole of `text` is toxic. Null and empty texts get the intercept's score."""
+        """How likely the whole of `text` is toxic. Null and empty texts have no features."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -159,8 +159,8 @@ def _class_counts(labelled: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
         blocks = (b[rows] for b in batches for rows in block_slices(b["text"], _BLOCK_BYTES))
         for block in blocks:
             found = _ngrams(block["text"], lengths)
-            pairs = np.concatenate([(row << _SLOT_BITS | slot)[whole] for row, slot, whole in found])
-            pairs.sort()
+            pairs = [(row << _SLOT_BITS | slot)[is_whole] for row, slot, is_whole in found]
+            pairs = np.sort(np.concatenate(pairs))
             pairs = pairs[run_starts(pairs)]
             label = block["label"].to_numpy()[pairs >> _SLOT_BITS]
             np.add.at(totals, (pairs & (1 << _SLOT_BITS) - 1) << 1 | label, 1)

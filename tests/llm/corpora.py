@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their text is made up."""
 
+import hashlib
 import random
 from pathlib import Path
 
@@ -31,6 +32,10 @@ def table(spark: SparkSession, rows: list[tuple], schema: str = DOCUMENTS) -> Da
     return spark.createDataFrame(given).coalesce(2).select("*", *extras)
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def invented_words(draw: random.Random, count: int, vocabulary: int = 100_000) -> list[str]:
     def word(number: int) -> str:
         return "".join("aébcdfgßjk"[int(digit)] for digit in str(number))

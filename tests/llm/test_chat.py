@@ -1,6 +1,5 @@
 """Chat formatting. All turns here are made up for the tests."""
 
-import hashlib
 import random
 
 import pytest
@@ -8,17 +7,13 @@ import pytest
 from stampbook.llm import chat
 from stampbook.llm.chat import ChatTemplate, format_conversations
 from stampbook.llm.queries import chat_digests
-from tests.llm.corpora import assert_runs_no_python, table
+from tests.llm.corpora import assert_runs_no_python, sha256, table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 BARS = ChatTemplate(opening="<|open|>", separator="|>", closing="<|close|>", labels=())
 HASHES = ChatTemplate(opening="##", separator="::", closing="::;")
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def test_the_text_and_the_mask_of_a_plain_conversation(spark):
     rows = [(1, 1, "assistant", "ça va"), (1, 0, "user", "hé 😀 C:\\temp")]
     formatted = format_conversations(table(spark, rows, TURNS))

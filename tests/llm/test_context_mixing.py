@@ -62,7 +62,8 @@ def bit_by_bit(model, text):
                 seen[place] += 1
                 gradient[half, gate] += inputs / (1 + math.exp(odds))
         right = right + seen
-        weights += (settings.learning_rate * gradient).clip(-settings.max_update, settings.max_update)
+        update = settings.learning_rate * gradient
+        weights += update.clip(-settings.max_update, settings.max_update)
     return total
 
 

@@ -69,7 +69,8 @@ def test_short_items_spelling_the_threshold_and_odd_rows(spark):
 def test_a_benchmark_beyond_the_broadcast_limit_is_taken_in_shares(spark, large_scale):
     draw = random.Random(2)
     items = [(n, invented_text(draw, 40)) for n in range(25)]
-    assert_exact(spark, [(n, f"{items[n][1][40:200]} x {items[n + 1][1]}") for n in range(20)], items)
+    docs = [(n, f"{items[n][1][40:200]} x {items[n + 1][1]}") for n in range(20)]
+    assert_exact(spark, docs, items)
 
 
 def test_empty_tables(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stampbook.llm.mixing import Recipe, mix_sources, plan_mix
 from stampbook.llm.queries import source_mix
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import assert_runs_no_python, table
 
 SOURCED = "doc_id bigint, source string, text string"
@@ -57,7 +58,7 @@ def test_odd_rows_and_reruns(spark):
     mixed = mix_sources(docs.withColumn("copy", F.lit("extra")))
     assert mixed.columns == [*docs.columns, "copy"]
     wanted = [(row.doc_id, row.source, n + 1) for row in plan for n in range(row.copies)]
-    assert Counter(map(tuple, mixed.select("doc_id", "source", "copy").collect())) == Counter(wanted)
+    assert_same_rows(mixed.select("doc_id", "source", "copy"), wanted)
 
 
 def test_named_weights_and_a_volume_that_cannot_be_reached(spark):
@@ -69,7 +70,8 @@ def test_named_weights_and_a_volume_that_cannot_be_reached(spark):
 def test_the_sample_corpus(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     rows = source_mix(spark, sample_dir).join(docs, "doc_id").collect()
-    assert len(rows) == docs.count() and all(row.taken in (0, row.size, 2 * row.size) for row in rows)
+    assert len(rows) == docs.count()
+    assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
     for source, target in targets.items():

@@ -52,7 +52,8 @@ def test_pairs_at_the_threshold_chains_and_odd_rows(spark):
 
 def test_large_clouds_go_through_deep_nodes_and_many_tiles(spark, large_scale):
     draw = random.Random(2)
-    base, other, footer = invented_words(draw, 120), invented_words(draw, 90), invented_text(draw, 40)
+    base, other = invented_words(draw, 120), invented_words(draw, 90)
+    footer = invented_text(draw, 40)
     texts = [edited(draw, base, draw.randrange(7)) for _ in range(150)]
     texts += [edited(draw, base[:95] + other[:25], draw.randrange(2)) for _ in range(30)]
     texts += [" ".join(other)] * 100 + [f"{invented_text(draw, 30)} {footer}" for _ in range(60)]

@@ -1,6 +1,5 @@
 """Personal data. Every address and number here is made up for the tests."""
 
-import hashlib
 import random
 import re
 
@@ -12,7 +11,7 @@ from stampbook.llm.boosting import fit_trees
 from stampbook.llm.pii import train_pii_model
 from stampbook.llm.pii_examples import ANNOTATED_SCHEMA, planted_examples
 from stampbook.llm.queries import personal_data
-from tests.llm.corpora import invented_text, table
+from tests.llm.corpora import invented_text, sha256, table
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -89,7 +88,8 @@ def test_accuracy_on_held_out_examples(spark, model):
 
 
 def test_long_runs_take_linear_time_and_the_end_is_still_read(spark, model):
-    runs = ["a" * 300_000 + " 1", "1" * 300_000, "1." * 150_000, "+1" + " " * 300_000, "a@" * 50_000]
+    runs = ["a" * 300_000 + " 1", "1" * 300_000, "1." * 150_000, "a@" * 50_000]
+    runs.append("+1" + " " * 300_000)
     found = applied(spark, model.spans, [f"{run} x jo@mail.example" for run in runs])
     assert [spans[-1][:2] for spans in found] == [("email", len(run) + 3) for run in runs]
 
@@ -97,7 +97,8 @@ def test_long_runs_take_linear_time_and_the_end_is_still_read(spark, model):
 @pytest.mark.parametrize("rows", [[], [(None, None), ("12345678", None)]])
 def test_without_examples_only_base_spans_are_found(spark, rows):
     untrained = train_pii_model(table(spark, rows, ANNOTATED_SCHEMA))
-    assert applied(spark, untrained.redacted, ["a@b.c (202) 555-0143"]) == ["[EMAIL] (202) 555-0143"]
+    (redacted,) = applied(spark, untrained.redacted, ["a@b.c (202) 555-0143"])
+    assert redacted == "[EMAIL] (202) 555-0143"
 
 
 def test_trees_learn_an_interaction_and_are_calibrated():
@@ -117,5 +118,5 @@ def test_the_sample_corpus(spark, sample_dir):
         spans = base_spans(doc.text)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS]
-        assert row[:6] == (doc.doc_id, *counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
+        assert row[:6] == (doc.doc_id, *counts, sha256(",".join(listed)))
         assert set(listed) <= set(row.spans.split(","))

@@ -18,7 +18,7 @@ def by_brute_force(rows, width):
     counts = Counter(window for own in windows for window in own)
     for (doc_id, _), words, own in zip(rows, texts, windows):
         gone = {at + k for at, window in enumerate(own) if counts[window] > 1 for k in range(width)}
-        runs = [list(run) for is_gone, run in groupby(range(len(words)), gone.__contains__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(words)), gone.__contains__) if cut]
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
         yield doc_id, len(words), len(gone), tuple((run[0], run[-1] + 1) for run in runs), kept
 
@@ -49,7 +49,8 @@ def test_dense_overlapping_repeats(spark, width):
 
 def test_odd_rows(spark):
     draw = random.Random(2)
-    twice, hot, long = invented_text(draw, 40), invented_text(draw, 50), invented_words(draw, 60_000)
+    twice, hot = invented_text(draw, 40), invented_text(draw, 50)
+    long = invented_words(draw, 60_000)
     rows = [
         (1, None),
         (2, ""),
