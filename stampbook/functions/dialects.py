@@ -15,6 +15,7 @@ from stampbook.functions.dates import timestamp_text
 
 QUOTING_MODES = ("none", "minimal", "nonnumeric", "all")
 _DELIMITERS = ",\r\n"
+_NEVER_ESCAPED = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,9 @@ class CsvDialect:
         elif isinstance(kind, (T.StructType, T.ArrayType, T.MapType)):
             value = F.to_json(value)
         text = F.coalesce(value.cast("string"), F.lit(""))
-        is_number = isinstance(kind, T.NumericType)
-        return text if is_number and self == ESCAPED else self._protected(text, is_number)
+        if self == ESCAPED and isinstance(kind, _NEVER_ESCAPED):
+            return text
+        return self._protected(text, isinstance(kind, T.NumericType))
 
     def _protected(self, text: Column, is_number: bool = False) -> Column:
         if self.quoting == "none":

@@ -25,15 +25,16 @@ AWKWARD_TEXT = [
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     maker = _Maker(seed)
-    # Card 7 joins the day after its only purchase was loaded.
+    # Card 7 joins the day after its only purchase was loaded, and returns some of it later.
     txn = [*maker.transactions(), purchase(7, date(2024, 9, 30))]
+    refund = purchase(8, tx_type_code="2", total_txn_value=-25.0)
     late_joiner = new_members(7, day=date(2024, 10, 1))
     return {
-        "txn": txn,
+        "txn": [*txn, refund],
         "txn_detail": maker.lines(txn),
         **{table: rows + late_joiner.get(table, []) for table, rows in maker.members().items()},
         **maker.merchants(),
-        "reversal_links": maker.reversal_links(txn),
+        "reversal_links": [*maker.reversal_links(txn), {"reversal_id": 8, "purchase_id": 7}],
         "landing_files": _landing_files(),
         "export_listing": _export_listing(),
     }
