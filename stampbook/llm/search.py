@@ -18,20 +18,16 @@ from stampbook.storage import materialize_observed
 # A task holds one shard of the vectors and one block of the queries, each with this many numbers.
 BLOCK_COMPONENTS = 1 << 19
 _FIRST_DEPTH = 8
-
-# No inner product of two vectors within this squared length can overflow 64 bits.
-_MAX_SQUARED_LENGTH = 9.2e18
+_MAX_SCORE = 2**63 - 1
 
 
 def quantize(vector: Column, scale: int = 1024) -> Column:
     """`floor(scale * x)` for each component, which makes scores exact.
 
-    The result is null for a vector that is null, holds a null or non-finite component, or is so
-    long that its scores would not fit into 64 bits.
+    The result is null for a vector that is null or holds a null or non-finite component.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < _MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+    is_usable = F.forall(vector, lambda x: F.abs(x) < float("inf"))
+    return F.when(is_usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def top_k(
@@ -42,7 +38,8 @@ def top_k(
     Both inputs have a `vec_id` and an integer `vector`, as `quantize` gives it. A query never
     finds its own id, ties go to the smaller id, and with fewer than `k` candidates all are
     returned. Rows with a null id or vector take no part, and a repeated id counts once, with its
-    smallest vector. Shorter vectors are padded with zeros. An empty input gives no rows.
+    smallest vector. Shorter vectors are padded with zeros, and a score beyond 64 bits stops at
+    that limit. An empty input gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -73,11 +70,14 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
         rising = np.argsort(vectors.T, axis=1)
+        self.reach = np.abs(vectors.astype(float)).max(axis=0, initial=0)
         self.lists = np.stack([rising, rising[:, ::-1]])
 
     def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best `k` other rows, and how many rows had to be met."""
         dimensions, sides = np.arange(len(query)), (query > 0).astype(int)
+        if np.abs(query.astype(float)) @ self.reach > _MAX_SCORE / 2:
+            query = query.astype(object)
         unmet = self.ids != own_id
         ids = scores = np.empty(0, np.int64)
         depth = 0
@@ -89,7 +89,7 @@ class SortedLists:
             rows = np.flatnonzero(met & unmet)
             unmet[rows] = False
 
-            new_scores = self.vectors[rows] @ query
+            new_scores = _scores(self.vectors[rows], query)
             if len(scores) == k:
                 contends = new_scores >= scores[-1]
                 rows, new_scores = rows[contends], new_scores[contends]
@@ -97,14 +97,18 @@ class SortedLists:
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
 
-            # Summed as Python integers, since values of different vectors may overflow together.
-            bound = sum((self.vectors[stretch[:, -1], dimensions] * query).tolist())
+            (bound,) = _scores(self.vectors[stretch[:, -1], dimensions][None], query)
             # An equal score could still win by its smaller id.
-            if len(scores) == k and bound < int(scores[-1]):
+            if len(scores) == k and bound < scores[-1]:
                 break
         return ids, scores, int((~unmet).sum())
 
 
+def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """A query that could overflow holds Python integers, which cannot."""
+    return np.clip(vectors @ query, -_MAX_SCORE, _MAX_SCORE).astype(np.int64)
+
+
 def _stored(rows: DataFrame) -> tuple[DataFrame, int, int]:
     """The usable vectors, how many they are, and the most components that one has."""
     usable = rows.select(F.col("vec_id").cast("bigint"), "vector").dropna()

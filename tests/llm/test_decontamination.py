@@ -62,8 +62,8 @@ def test_short_items_spelling_the_threshold_and_odd_rows(spark):
         (6, f"{invented_text(draw, 60_000)} {'-'.join(item)}"),
         *[(7, None), (8, ""), (9, "?!"), (None, "Émile"), (None, "Émile"), (None, "other")],
     ]
-    verdicts = assert_exact(spark, docs, [*items, (3, None), (4, " - ")])
-    assert [verdicts[n] for n in range(1, 8)] == [True, False, False, True, False, False, False]
+    flags = assert_exact(spark, docs, [*items, (3, None), (4, " - ")])
+    assert [flags[n] for n in range(1, 8)] == [True, False, False, True, False, False, False]
 
 
 def test_a_benchmark_beyond_the_broadcast_limit_is_taken_in_shares(spark, large_scale):

@@ -35,8 +35,8 @@ def by_brute_force(rows, k=10):
 def test_ties_signs_and_odd_vectors(spark, block_components):
     draw = random.Random(1)
     rows = [(n, [draw.choice([-1.0, -0.3, 0.0, 0.5]) for _ in range(3)]) for n in range(-20, 300)]
-    rows += [(300, []), (305, [0.9]), (310, [0.1, 0.2, 0.3, 4e5])]
-    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf], [1e30]]
+    rows += [(300, []), (305, [0.9]), (310, [0.1, 0.2, 0.3, 4e5]), (315, [1e12, -1e12])]
+    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
     ignored = [*[(400 + 5 * n, v) for n, v in enumerate(unusable)], (None, [9.0]), (305, [7.0])]
     found = searched(spark, [*rows, *rows[:9], *ignored], block_components=block_components)
     assert found == list(by_brute_force(rows))
@@ -47,6 +47,12 @@ def test_fewer_candidates_than_k(spark, rows):
     assert searched(spark, rows) == list(by_brute_force(rows))
 
 
+def test_scores_beyond_64_bits_stop_at_the_limit(spark):
+    found = searched(spark, [(0, [1e12]), (1, [-1e12]), (2, [1.0]), (3, [1e300]), (4, [1e9])])
+    top = 2**63 - 1
+    assert [row[2:] for row in found] == [(3, top), (4, top), (2, 2**20 * 10**12), (1, -top)]
+
+
 def test_the_walk_stops_early_once_the_bound_is_beaten():
     vectors = np.random.default_rng(1).integers(-1000, 1000, (20_000, 3))
     query = np.array([5, -7, 2])
