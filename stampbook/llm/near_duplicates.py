@@ -142,25 +142,32 @@ def _links_to_first_copy(sets: DataFrame) -> DataFrame:
 def _candidate_links(docs: DataFrame, paths: ChosenPaths) -> Iterator[DataFrame]:
     """Grow all trees together, and give links that connect every close pair within a node.
 
-    A member of a large node that is close to the node's pivot joins the pivot's `group`. A node
-    within one group has nothing more to find, which ends the descent of a mass of near copies.
+    No token splits a mass of near copies. So the members of large first-level nodes that are close
+    to a pivot are pooled, over all trees, into groups that need no comparing among themselves. A
+    node is then small enough once few of its members are strays outside its largest group.
     """
     min_equal, is_large = paths.min_equal_tokens, F.col("size") > paths.leaf_size
     members, large_count = materialize_counted(_first_level(docs), is_large)
-    leaves = [members.where(~is_large)]
-    for _ in range(paths.max_depth - 1):
-        if not large_count:
-            break
-        children = _next_level(members.where(is_large), paths.branching, min_equal, is_large)
-        members, large_count = materialize_counted(children, is_large)
-        leaves.append(members.where(~is_large))
-        yield members.where(is_large).select(F.col("group").alias("a"), F.col("doc_id").alias("b"))
-    # What no token could split is passed on whole, so that no pair in it is lost.
-    yield members.where(is_large).select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    leaves = [members.where(~is_large).select("node", F.col("doc_id").alias("group"), "sketch")]
+    if large_count:
+        groups = _components(_links_to_pivots(members.where(is_large), min_equal))
+        yield groups.toDF("a", "b")
+        crowded = members.where(is_large).join(groups, "doc_id", "left")
+        crowded = crowded.withColumn("group", F.coalesce("component", "doc_id"))
+        is_crowded = F.col("strays") > paths.leaf_size
+        for depth in range(paths.max_depth):
+            level = _with_strays(_branched(crowded, paths.branching) if depth else crowded)
+            members, crowded_count = materialize_counted(level, is_crowded)
+            leaves.append(_sliced(members.where(~is_crowded), paths.leaf_size))
+            crowded = members.where(is_crowded)
+            if not crowded_count:
+                break
+        # What no token could split is passed on whole, so that no pair in it is lost.
+        yield crowded.select("bulk", "group").toDF("a", "b")
     yield (
         reduce(DataFrame.unionByName, leaves)
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "sketch"))).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("group", "sketch"))).alias("members"))
         .mapInArrow(lambda nodes: shingles.link_sketches(nodes, min_equal), LINK_SCHEMA)
     )
 
@@ -168,34 +175,50 @@ def _candidate_links(docs: DataFrame, paths: ChosenPaths) -> Iterator[DataFrame]
 def _first_level(docs: DataFrame) -> DataFrame:
     """Most first-level nodes hold one document, so sketches are attached after those are gone."""
     roots = docs.select("doc_id", F.explode("roots").alias("node"))
-    nodes = roots.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
+    pivot = F.min_by("doc_id", F.xxhash64("node", "doc_id"))
+    nodes = roots.groupBy("node").agg(F.count("*").alias("size"), pivot.alias("pivot"))
     shared = salted_join(roots, nodes.where("size > 1"), ["node"])
-    return shared.join(docs.select("doc_id", F.col("doc_id").alias("group"), "sketch"), "doc_id")
+    return shared.join(docs.select("doc_id", "sketch"), "doc_id")
 
 
-def _next_level(members: DataFrame, branching: float, min_equal: int, is_large: Column) -> DataFrame:
+def _links_to_pivots(members: DataFrame, min_equal: int) -> DataFrame:
+    pivots = members.where("doc_id = pivot").groupBy("node").agg(F.min("sketch").alias("model"))
+    compared = Lookup.store(pivots, ["node"]).attach(members, "inner")
+    is_close = _equal_tokens(F.col("sketch"), F.col("model")) >= min_equal
+    return compared.where(is_close).select("pivot", "doc_id").toDF("a", "b")
+
+
+def _branched(members: DataFrame, branching: float) -> DataFrame:
     """Each node selects its own tokens, and sends a member to one child for each."""
     branch_count = F.floor(branching + share_of(1 << 20, "node") / (1 << 20))
     token = F.substring("sketch", share_of(SKETCH_TOKENS, "node", "branch") + 1, F.lit(1))
-    children = members.withColumn("branch", every_share(branch_count)).select(
-        F.xxhash64("node", "branch", token).alias("node"), "doc_id", "group", "sketch"
-    )
-    nodes = children.groupBy("node").agg(
-        F.count("*").alias("size"),
-        F.min(F.struct("group", "doc_id", "sketch")).alias("first"),
-        F.max("group").alias("last_group"),
-    )
-    pivot = F.col("first.group")
-    is_close = _equal_tokens(F.col("sketch"), F.col("first.sketch")) >= min_equal
-    joins_pivot = is_large & (F.col("group") != pivot) & is_close
-    return salted_join(children, nodes.where(pivot < F.col("last_group")), ["node"]).select(
-        "node",
-        "doc_id",
-        "size",
-        "sketch",
-        pivot.alias("pivot"),
-        F.when(joins_pivot, pivot).otherwise(F.col("group")).alias("group"),
+    branches = members.withColumn("branch", every_share(branch_count))
+    return branches.withColumn("node", F.xxhash64("node", "branch", token))
+
+
+def _with_strays(members: DataFrame) -> DataFrame:
+    """Add each node's largest group as its `bulk`, and drop the nodes that have no `strays`."""
+    bulk_size = F.max("count")
+    nodes = (
+        members.groupBy("node", "group")
+        .count()
+        .groupBy("node")
+        .agg(
+            F.max(F.struct("count", "group"))["group"].alias("bulk"),
+            bulk_size.alias("bulk_size"),
+            (F.sum("count") - bulk_size).alias("strays"),
+        )
     )
+    mixed = Lookup.store(nodes.where("strays > 0"), ["node"])
+    return mixed.attach(members.select("node", "doc_id", "group", "sketch"), "inner")
+
+
+def _sliced(members: DataFrame, slice_size: int) -> DataFrame:
+    """Cut each node's bulk into leaves of bounded size, all of which get the node's strays."""
+    slices, is_bulk = F.ceil(F.col("bulk_size") / slice_size), F.col("group") == F.col("bulk")
+    copies = members.withColumn("copy", every_share(F.when(is_bulk, 1).otherwise(slices)))
+    own_slice = F.when(is_bulk, share_of(slices, "doc_id")).otherwise(F.col("copy"))
+    return copies.select(F.xxhash64("node", own_slice).alias("node"), "group", "sketch")
 
 
 def _equal_tokens(left: Column, right: Column) -> Column:

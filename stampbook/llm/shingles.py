@@ -89,22 +89,27 @@ def sketch_texts(
 
 
 def link_sketches(batches: Iterator[pa.RecordBatch], min_equal: int) -> Iterator[pa.RecordBatch]:
-    """Compare all `members` of each leaf, and give only enough links to connect the close ones."""
+    """Compare all `members` of each leaf, and give only enough links to connect the close ones.
+
+    Members are sorted by the id of their group, within which they are connected already.
+    """
     for batch in batches:
         for first in range(0, len(batch), _LEAVES_AT_A_TIME):
             leaves = batch["members"][first : first + _LEAVES_AT_A_TIME]
             sizes = pc.list_value_length(leaves).to_numpy()
             ids, sketches = leaves.flatten().flatten()
+            ids = ids.to_numpy()
             sketches = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(ids), -1)
             ends = np.repeat(np.cumsum(sizes), sizes)
-            roots, rows = np.arange(len(ids)), np.arange(len(ids))
+            rows = np.arange(len(ids))
+            roots = np.maximum.accumulate(rows * run_starts(ends, ids))
             for gap in range(1, sizes.max()):
                 rows = rows[rows + gap < ends[rows]]
                 apart = rows[roots[rows] != roots[rows + gap]]
                 equal = (sketches[apart] == sketches[apart + gap]).sum(axis=1, dtype=np.uint8)
                 close = apart[equal >= min_equal]
                 roots = _united(roots, close, close + gap)
-            yield _links(ids.to_numpy(), roots)
+            yield _links(ids, roots)
 
 
 def link_texts(tile: pa.Table, width: int, percent: int) -> pa.Table:
