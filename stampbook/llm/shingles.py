@@ -1,6 +1,6 @@
 """Shingle sets inside tasks: their minwise sketches, and comparing a bounded number of them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,9 @@ _PERMUTATIONS = scramble(np.arange(1, SKETCH_TOKENS + 1, dtype=np.uint64)) | 1
 _SETS_AT_A_TIME = 64
 _LEAVES_AT_A_TIME = 512
 
+# A shingle is frequent if more than one in this many sets has it, which bounds their matrix.
+_FREQUENT_SHARE = 16
+
 
 @dataclass(frozen=True)
 class ShingleSets:
@@ -55,6 +58,29 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def intersections(self) -> Callable[[int], np.ndarray]:
+        """A function that gives the exact number of shingles one set shares with each.
+
+        Frequent shingles are columns of a matrix, and the others are looked up in an index.
+        """
+        count = len(self.sizes)
+        owners = np.repeat(np.arange(count), self.sizes)
+        _, shingles, holders = np.unique(self.values, return_inverse=True, return_counts=True)
+        is_frequent = holders > count // _FREQUENT_SHARE + 1
+        exact_float = np.float32 if self.sizes.max() < 1 << 24 else np.float64
+        matrix = np.zeros((count, is_frequent.sum()), exact_float)
+        in_matrix = is_frequent[shingles]
+        matrix[owners[in_matrix], offsets_of(is_frequent)[shingles[in_matrix]]] = 1
+        index, starts = owners[np.argsort(shingles)], offsets_of(holders)
+
+        def shared_with(row: int) -> np.ndarray:
+            own = shingles[self.offsets[row] : self.offsets[row + 1]]
+            rare = own[~is_frequent[own]]
+            in_index = np.bincount(index[ranges(starts[rare], holders[rare])], minlength=count)
+            return in_index + (matrix @ matrix[row]).astype(np.int64)
+
+        return shared_with
+
     def minwise_tokens(self) -> np.ndarray:
         """For each set, its lowest shingle under each permutation. An empty set has zeros."""
         tokens = np.zeros((len(self.sizes), SKETCH_TOKENS), np.uint64)
@@ -115,28 +141,18 @@ def link_sketches(batches: Iterator[pa.RecordBatch], min_equal: int) -> Iterator
 def link_texts(tile: pa.Table, width: int, percent: int) -> pa.Table:
     """Connect a tile's texts wherever their full sets are at least `percent` similar.
 
-    Each text is compared only with those that are not yet connected to it, and two `settled`
-    texts never are, since they are known to be connected.
+    Two `settled` texts are known to be connected, and are never compared. The search ends as soon
+    as all texts are connected.
     """
     sets = ShingleSets.of(tile["text"], width)
-    sizes = sets.sizes
-    distinct, shingles = np.unique(sets.values, return_inverse=True)
-    is_own = np.zeros(len(distinct), bool)
+    sizes, shared_with = sets.sizes, sets.intersections()
     roots, settled = np.arange(len(tile)), tile["settled"].to_numpy()
     roots[settled] = settled.argmax()
-    is_waiting = np.ones(len(tile), bool)
     for row in np.flatnonzero(~settled):
-        is_waiting[row] = False
-        fits = 100 * np.minimum(sizes, sizes[row]) >= percent * np.maximum(sizes, sizes[row])
-        others = np.flatnonzero(is_waiting & fits & (roots != roots[row]))
-        if not len(others):
-            continue
-        own = shingles[sets.offsets[row] : sets.offsets[row + 1]]
-        is_own[own] = True
-        is_shared = is_own[shingles[ranges(sets.offsets[others], sizes[others])]]
-        is_own[own] = False
-        shared = np.add.reduceat(is_shared, offsets_of(sizes[others])[:-1], dtype=np.int64)
-        linked = others[100 * shared >= percent * (sizes[row] + sizes[others] - shared)]
+        if not roots.any():
+            break
+        shared = shared_with(row)
+        linked = np.flatnonzero(100 * shared >= percent * (sizes[row] + sizes - shared))
         roots = _united(roots, np.full(len(linked), row), linked)
     return pa.Table.from_batches([_links(tile["doc_id"].to_numpy(), roots)])
 
