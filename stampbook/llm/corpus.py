@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.functions import ColumnOrName
+from stampbook.operators.id_sets import sift
 from stampbook.operators.joins import Lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,6 +45,13 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
+def fetched(texts: DataFrame, wanted: Lookup) -> DataFrame:
+    """An inner join. If `wanted` is too large to broadcast, a sieve thins the texts out first."""
+    if not wanted.is_small:
+        texts = sift(texts, F.struct(*wanted.keys), wanted.rows)
+    return wanted.attach(texts, "inner")
+
+
 def with_findings(rows: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
     """Join `rows` on `key` to `findings`, which have one row per value of their column `key`.
 
@@ -51,7 +59,8 @@ def with_findings(rows: DataFrame, key: Column, findings: DataFrame, how: str) -
     texts are not shuffled as long as the findings are small enough to broadcast.
     """
     packed = rows.select(F.struct("*").alias("row"), key.alias("key"))
-    return Lookup.store(findings, ["key"]).attach(packed, how)
+    lookup = Lookup.store(findings, ["key"])
+    return fetched(packed, lookup) if how == "inner" else lookup.attach(packed, how)
 
 
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:

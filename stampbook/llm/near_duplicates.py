@@ -7,7 +7,8 @@
 3. Documents whose sketches were close form neighbourhoods, and links are confirmed on the full
    sets within each. A text is thus shipped once, and not once for each of its candidates.
 
-No step lists the pairs of a group. Each gives only enough links to keep its groups connected.
+Shingles are compared by 64-bit hashes. No step lists the pairs of a group. Each gives only enough
+links to keep its groups connected.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.llm import shingles
-from stampbook.llm.corpus import every_share, share_of, with_findings
+from stampbook.llm.corpus import WORD, every_share, fetched, share_of, with_findings
 from stampbook.llm.shingles import LINK_SCHEMA, SKETCH_SCHEMA, SKETCH_TOKENS
 from stampbook.operators.components import connected_components
 from stampbook.operators.joins import Lookup, salted_join
@@ -127,7 +128,7 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
     )
     key = F.col("doc_id").cast("bigint")
     single = with_findings(docs, key, exceptions.select("key"), "left_anti")
-    repeated = with_findings(docs, key, exceptions.where("kept").select("key"), "left_semi")
+    repeated = with_findings(docs, key, exceptions.where("kept").select("key"), "inner")
     once = repeated.groupBy("key").agg(F.max_by("row", F.struct("row.text")).alias("row"))
     return single.unionByName(once).select("row.*")
 
@@ -245,9 +246,9 @@ def _confirmed_links(
 
     def confirm(placed: DataFrame) -> DataFrame:
         """Send each text to its `places` within its neighbourhood, and link it there."""
+        wanted = Lookup.store(placed.select("doc_id", "hood", "settled", "places"), ["doc_id"])
         return materialize(
-            Lookup.store(placed.select("doc_id", "hood", "settled", "places"), ["doc_id"])
-            .attach(texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), "inner")
+            fetched(texts.where(F.col("text").rlike(WORD)), wanted)
             .select("doc_id", "text", "settled", "hood", F.explode("places").alias("tile"))
             .groupBy("hood", "tile")
             .applyInArrow(lambda tile: shingles.link_texts(tile, width, percent), LINK_SCHEMA)

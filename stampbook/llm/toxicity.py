@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from stampbook.llm.corpus import readable
+from stampbook.llm.corpus import fetched, readable
 from stampbook.llm.words import block_slices, list_array, run_starts
 from stampbook.operators.joins import Lookup
 from stampbook.storage import materialize, materialize_observed
@@ -110,7 +110,7 @@ def train_toxicity_model(
     lookup = Lookup.store(known.agg(F.max("toxic").cast("int")).toDF("id", "label"), ["id"])
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), readable("text").alias("text"))
     labelled, counts = materialize_observed(
-        lookup.attach(texts, "inner").drop("id"), all=F.count("*"), toxic=F.sum("label")
+        fetched(texts, lookup).drop("id"), all=F.count("*"), toxic=F.sum("label")
     )
     toxic, clean = counts["toxic"] or 0, counts["all"] - (counts["toxic"] or 0)
     features = _telling_ngrams(labelled, settings)
