@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.operators.joins import Lookup
-from stampbook.storage import materialize, materialize_counted, scratch_path, scratch_scope
+from stampbook.storage import (
+    in_few_tasks,
+    materialize,
+    materialize_counted,
+    scratch_path,
+    scratch_scope,
+)
 
 # A task holds this many Arrow batches at a time, which by default is a million edges.
 BATCHES_PER_BLOCK = 100
@@ -43,22 +49,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _contracted(edges: DataFrame) -> tuple[DataFrame, int]:
     """Each `node` with a `label` that its whole component shares, and the number of nodes."""
+    edges, edge_count = materialize_counted(edges)
     labels, node_count = None, 0
     for seed in count():
-        edges, edge_count = materialize_counted(edges)
-        if labels is not None and edge_count == 0:
-            return labels, node_count
-        moves, move_count = materialize_counted(_moves(edges, seed))
+        moves = _moves(in_few_tasks(edges, edge_count), seed)
+        moves, move_count = materialize_counted(in_few_tasks(moves, edge_count))
         if labels is None:
             labels, node_count = moves, move_count
         else:
             labels = materialize(_moved(labels, "label", moves, move_count))
-        edges = (
+        remaining = (
             _moved(_moved(edges, "a", moves, move_count), "b", moves, move_count)
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
+        edges, edge_count = materialize_counted(in_few_tasks(remaining, edge_count))
+        if edge_count == 0:
+            return labels, node_count
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROWS_PER_TASK = 100_000
 _SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -165,6 +166,11 @@ def output_path(spark: SparkSession, target: str | None, name: str) -> str:
     return f"{target}/{name}" if target else scratch_path(spark, name)
 
 
+def in_few_tasks(rows: DataFrame, row_bound: int) -> DataFrame:
+    """Make narrow `rows` in no more tasks, and so files, than `row_bound` input rows need."""
+    return rows.coalesce(row_bound // _ROWS_PER_TASK + 1)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder, which cuts their lineage.
 
