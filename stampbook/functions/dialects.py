@@ -42,7 +42,8 @@ class CsvDialect:
             raise ValueError("Without quoting, an escape character is needed")
 
     def header(self, schema: T.StructType) -> Column:
-        return F.concat_ws(",", *[self._protected(F.lit(name)) for name in schema.names])
+        names = F.transform(F.lit(schema.names), lambda name: self._protected(name))
+        return F.array_join(names, ",")
 
     def record(self, schema: T.StructType) -> Column:
         """The columns of `schema` as one record, without the closing LF."""

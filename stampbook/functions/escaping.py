@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from stampbook.functions import ColumnOrName, as_column, built_once
 
 _SPECIAL_CHARACTERS = "\\,\r\n"
-_FIELD = r"(?s:[^\\,]++|\\.)*+"
+
+# The pattern of one field with its escapes.
+FIELD = r"(?s:[^\\,]++|\\.)*+"
 
 # Before Java 19, a double with an exponent could get more digits than it needs.
 _LONG_DOUBLE = r"-?[0-9]\.[0-9]{15,}E-?[0-9]+"
@@ -19,12 +21,7 @@ _JSON_TOKEN = rf'(?s)"(?:[^"\\]++|\\.)*+"|{_LONG_DOUBLE}|.'
 
 def split_fields(record: ColumnOrName) -> Column:
     """The fields of a record, escapes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-
-
-def field_at(record: ColumnOrName, index: int) -> Column:
-    """One field, counted from 0, with its escapes. The rest of the record is not looked at."""
-    return F.regexp_extract(record, rf"\A(?:{_FIELD},){{{index}}}({_FIELD})", 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
 
 
 def unescape_field(field: Column) -> Column:

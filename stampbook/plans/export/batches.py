@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampbook.defaults import EXPORT_START, RUN_DAY, VIRTUAL_TERMINALS
-from stampbook.functions.escaping import field_at, unescape_field, unescape_quotes
+from stampbook.functions.escaping import FIELD
 from stampbook.functions.keys import batch_number, partition_date
 from stampbook.functions.numbers import total
+from stampbook.functions.text import null_if_empty
 from stampbook.operators.calendar import calendar
 from stampbook.plans.export.dimensions import Dimensions
 from stampbook.plans.export.documents import EXPORT_SCHEMA, FEED, checked_export
@@ -25,6 +26,9 @@ BATCH_WIDTH = 1_000_000
 # Holds the resume date while a catch-up runs, and is empty once it has finished.
 PROGRESS_NOTE = "_catching_up_from"
 
+# A record's card and user, its amount, and its gateway up to the transaction's id.
+_RECORD_START = rf'\A{FIELD},{FIELD},([-0-9.E]*),\{{[^t]*transactionId[\\":]+(-?[0-9]+)'
+
 
 def write_daily_batches(
     spark: SparkSession,
@@ -142,17 +146,10 @@ def _read_back(spark: SparkSession, folders: list[str]) -> DataFrame:
     further line never has a number or nothing in the place of the amount with JSON after it.
     """
     key = F.concat(F.lit(f"{FEED_FOLDER}/"), F.substring_index("_metadata.file_path", "/", -4))
-    gateway, amount = (
-        unescape_field(field_at("value", EXPORT_SCHEMA.names.index(name)))
-        for name in ("gateway", "amount")
-    )
-    transaction_id = F.get_json_object(unescape_quotes(gateway), "$.transactionId")
-    is_first_line = F.isnull(amount) | F.isnotnull(amount.try_cast("double"))
-    found = F.struct(
-        F.when(is_first_line, transaction_id).cast("bigint").alias("transaction_id"),
-        amount.try_cast("double").alias("amount"),
-    )
-    # Behind a generator, the filter cannot make Spark parse each line twice.
+    amount, transaction_id = (F.regexp_extract("value", _RECORD_START, group) for group in (1, 2))
     lines = spark.read.text(folders, lineSep="\n")
-    parsed = lines.select(key.alias("object_key"), F.inline(F.array(found)))
-    return parsed.where(F.isnotnull("transaction_id"))
+    return lines.where(F.col("value").rlike(_RECORD_START)).select(
+        key.alias("object_key"),
+        transaction_id.cast("bigint").alias("transaction_id"),
+        null_if_empty(amount).cast("double").alias("amount"),
+    )

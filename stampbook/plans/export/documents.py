@@ -157,7 +157,8 @@ def render(documents: DataFrame, *carried: str) -> DataFrame:
         "type": F.lit(FEED),
         "latitude": or_zero("place.latitude"),
         "longitude": or_zero("place.longitude"),
-        **{name: escape_quotes(with_shortest_doubles(name)) for name in JSON_COLUMNS},
+        **{name: escape_quotes(name) for name in ("user", "gateway")},
+        **{name: escape_quotes(with_shortest_doubles(name)) for name in ("points", "products")},
     }
     return (
         documents.withColumn("place", F.explode_outer("places"))

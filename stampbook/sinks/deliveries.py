@@ -4,6 +4,7 @@ Executors write all files in one job. Only the renames, one per file, follow aft
 """
 
 import re
+from collections import Counter, defaultdict
 from datetime import date
 from functools import partial
 from uuid import uuid4
@@ -27,6 +28,8 @@ MARKER_NAME = "0.csv"
 # Holds the batches of days that have become empty, out of the receiver's sight.
 WITHDRAWN_FOLDER = "_withdrawn"
 
+_SMALL_FILE_ROWS = 10_000
+
 
 def dated_folder(root: str, day: date) -> str:
     return f"{root}/year={day.year}/month={day.month}/day={day.day}"
@@ -89,30 +92,43 @@ def write_numbered_batches(
         raise ValueError(f"The batch width must be positive, not {batch_width}")
     day, key = keys.columns
     file = [F.col(day).alias("date"), floor_divide(key, batch_width).alias("batch")]
-    files = sorted(keys.select(*file).distinct().collect())
+    files = _with_tasks(sorted(keys.groupBy(*file).count().collect()))
     if files:
         records = rows.select(*file, F.col(key).alias("id"), ESCAPED.record(schema).alias("text"))
         _write_parts(records, ESCAPED.header(schema), files, root)
 
-    store, days = FileStore(rows.sparkSession, root), {file.date for file in files}
+    store, batches = FileStore(rows.sparkSession, root), defaultdict(dict)
+    for planned in files:
+        batches[planned["date"]][planned["task"]] = planned["batch"]
     for pending in each_day(first_day, last_day):
-        if pending in days:
-            _publish_day(store, dated_folder(root, pending), files)
+        if pending in batches:
+            _publish_day(store, dated_folder(root, pending), batches[pending])
         else:
             _withdraw_day(store, root, pending)
-    return sorted(days)
+    return sorted(batches)
 
 
-def _write_parts(records: DataFrame, header: Column, files: list[T.Row], root: str) -> None:
-    """Let task i write `files[i]`, so that a part file's number tells which batch it holds."""
-    plan = records.sparkSession.createDataFrame(
-        pa.Table.from_pylist([file.asDict() | {"task": task} for task, file in enumerate(files)])
-    )
+def _with_tasks(files: list[T.Row]) -> list[dict]:
+    """Give each file's `date` and `batch` a `task`, never the same to two files of one day.
+
+    A part file's number then tells which batch it holds. A large file has its task to itself, and
+    the small ones of different days share.
+    """
+    tasks, small_so_far, planned = {}, Counter(), []
+    for day, batch, row_count in files:
+        small_so_far[day] += row_count < _SMALL_FILE_ROWS
+        owner = small_so_far[day] if row_count < _SMALL_FILE_ROWS else (day, batch)
+        planned.append({"date": day, "batch": batch, "task": tasks.setdefault(owner, len(tasks))})
+    return planned
+
+
+def _write_parts(records: DataFrame, header: Column, files: list[dict], root: str) -> None:
+    plan = records.sparkSession.createDataFrame(pa.Table.from_pylist(files))
     routed = Lookup.of_rows(plan, ["date", "batch"], len(files)).attach(records, "inner")
     folders = {"year": F.year("date"), "month": F.month("date"), "day": F.day("date")}
     (
-        routed.unionByName(plan.withColumn("text", header), allowMissingColumns=True)
-        .repartitionById(len(files), F.col("task").cast("int"))
+        routed.unionByName(plan.withColumn("text", header).coalesce(1), allowMissingColumns=True)
+        .repartitionById(len({file["task"] for file in files}), F.col("task").cast("int"))
         .withColumns(folders | {"tie_break": F.xxhash64("text")})
         # The header has no id and so comes first.
         .sortWithinPartitions(*folders, "id", "tie_break")
@@ -126,9 +142,9 @@ def _write_parts(records: DataFrame, header: Column, files: list[T.Row], root: s
     )
 
 
-def _publish_day(store: FileStore, folder: str, files: list[T.Row]) -> None:
+def _publish_day(store: FileStore, folder: str, batch_of_task: dict[int, int]) -> None:
     parts = {
-        files[int(re.search(r"/part-([0-9]+)[^/]*$", part).group(1))].batch: part
+        batch_of_task[int(re.search(r"/part-([0-9]+)[^/]*$", part).group(1))]: part
         for part in store.glob(folder, "part-*")
     }
     highest = max(parts)

@@ -82,7 +82,7 @@ class FileStore:
         source, target = self._path(path), self._path(name)
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(source, target):
-            raise OSError(f"Could not move {path} to {name}")
+            raise OSError(f"Could not publish {path} as {name}")
 
     def temporary_folder(self, parent: str, label: str) -> str:
         """Create a folder with a unique name that is removed when the application ends."""

@@ -248,9 +248,10 @@ def listing(*keys):
 def test_only_delivered_records_that_change_are_restated(spark, warehouse, tmp_path):
     txn = [*map(purchase, (1, 2, 3)), purchase(4, total_txn_value=None)]
     body = b"line_no,transaction_id,amount,action\n1,1,9,\n2,1,8,\n3,2,,void\n4,3,50,\n"
+    body += b"5,4,0,\n6,5,1,\n7,99,1,add\n8,3,junk,amend\n"
     data_dir = warehouse(
         txn=[*txn, purchase(5, date(2024, 10, 4))],
-        landing_files=landed({"inbox/a.csv": body + b"5,4,0,\n6,5,1,\n7,99,1,add\n8,3,junk,amend\n"}),
+        landing_files=landed({"inbox/a.csv": body}),
         export_listing=listing(*[f"{OCTOBER}/day={key}.csv" for key in ("5/0", "05/0", "4/1")]),
     )
     delivered = {f"{OCTOBER}/day=5/0.csv": b"sent"}
