@@ -141,7 +141,7 @@ def _decode_file(
     decoder: Decoder,
     kind: pa.StructType,
 ) -> Iterator[tuple[str, pa.StructArray, str | None]]:
-    """A store that cannot be reached is no fault of the file, so that fails the task instead."""
+    """Failing even to open a file is the store's fault, so that fails the task instead."""
     part = slice(batch["part"][index].as_py(), None, batch["parts"][index].as_py())
     with connections.open(batch["content"][index]) as file:
         head, choices = file.read(4), batch["format"][index].as_py().split("|")
