@@ -27,7 +27,8 @@ _INPUT_STEPS = 12
 
 # The gate is the half of the byte, and whether the last byte was a letter, not ASCII, or neither.
 GATE_COUNT = 3
-_GATE_OF_BYTE = np.array([2 if byte > 127 else chr(byte).isalpha() for byte in range(256)], np.uint8)
+_GATE_OF_BYTE = np.uint8([2 if byte > 127 else chr(byte).isalpha() for byte in range(256)])
+_FOUR_ONES = np.uint32(0x01010101)
 
 # The refining map has this many bins on each side of even odds, and this many per unit.
 _MAP_REACH, _MAP_STEPS = 48, 4
@@ -43,8 +44,8 @@ class MixerSettings:
 
     `contexts` gives each predictor's order in bytes, and its number of slots as a power of two. A
     slot takes 64 bytes in the broadcast table. While a text is scored, the weights and the refining
-    map learn after every `stride` bytes, by `learning_rate` but no more than `max_update`. Each pair
-    of bins of the map starts a text with `map_memory` bits of experience.
+    map learn after every `stride` bytes, by `learning_rate` but no more than `max_update`. Each
+    pair of bins of the map starts a text with `map_memory` bits of experience.
     """
 
     contexts: tuple[tuple[int, int], ...] = ((1, 13), (2, 15), (3, 16), (4, 17), (5, 17))
@@ -54,8 +55,9 @@ class MixerSettings:
     map_memory: float = 400.0
 
     def __post_init__(self) -> None:
-        if not self.contexts or any(not 0 <= order < _GRAM_BYTES for order, _ in self.contexts):
-            raise ValueError(f"Give at least one context, of orders 0 to {_GRAM_BYTES - 1}")
+        are_valid = [0 <= order < _GRAM_BYTES and bits >= 5 for order, bits in self.contexts]
+        if not (are_valid and all(are_valid)):
+            raise ValueError(f"Contexts need orders of 0 to {_GRAM_BYTES - 1}, and 5 bits or more")
 
     @property
     def slot_offsets(self) -> np.ndarray:
@@ -63,23 +65,23 @@ class MixerSettings:
 
     def cells(self, grams: np.ndarray) -> np.ndarray:
         """For grams of shape (..., n), the cells of shape (..., half, predictor, n)."""
-        cells = np.empty((*grams.shape[:-1], 2, len(self.contexts), grams.shape[-1]), np.uint64)
-        for half in range(2):
-            # The upper half of the byte is context for the lower one.
-            upper = grams >> 60
-            value, known = ((grams >> 56) & 15, upper + 16) if half else (upper, 0)
-            for index, (order, bits) in enumerate(self.contexts):
-                context = (grams << 8) >> (64 - 8 * order) << 5 | known
-                slot = (context * _HASH_FACTOR) >> (64 - bits)
-                np.bitwise_or(slot << 4, value, out=cells[..., half, index, :])
-        cells += self.slot_offsets[:-1, None].astype(np.uint64) << 4
-        return cells.view(np.int64)
+        orders, bits = np.array(self.contexts, np.uint64).T[..., None]
+        slots = (grams << 8)[..., None, None, :] >> (64 - 8 * orders)
+        slots *= _HASH_FACTOR
+        slots >>= 64 - bits
+        slots += self.slot_offsets[:-1, None].astype(np.uint64)
+        slots <<= 4
+        # The upper half of the byte chooses which slot nearby counts the lower one.
+        within = np.stack([grams >> 60, (grams >> 56) + 16], axis=-2)
+        return (slots ^ within[..., None, :]).view(np.int64)
 
     def training_grams(self, texts: pa.Array) -> np.ndarray:
         """The gram of every byte and end of `texts`, without bytes that no context reaches."""
         grams, starts, sizes = _grams(texts, 0)
         unused = 8 * (_GRAM_BYTES - 1 - max(order for order, _ in self.contexts))
-        return grams[ranges(starts, sizes)] >> unused << unused
+        in_text = np.ones(len(grams), bool)
+        in_text[ranges(starts + sizes, np.full(len(sizes), _GRAM_BYTES - 2))] = in_text[-1] = False
+        return grams[in_text] & ~np.uint64((1 << unused) - 1)
 
 
 def predictions(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -116,7 +118,7 @@ def fitting_sums(
         chosen = np.flatnonzero(gates == gate)
         times = counts[chosen]
         for half in range(2):
-            given = inputs[half].take(chosen, axis=1).astype(float)
+            given = inputs[half].take(chosen, axis=1) / _INPUT_STEPS
             odds = weights[half, gate] @ given
             error = _error(odds)
             gradient[half, gate] = given @ (times * error)
@@ -135,18 +137,18 @@ def text_bits(
     """The bits that each text and its end take. Each adapts its own copy of weights and map."""
     stride = settings.stride
     grams, starts, sizes = _grams(texts, stride)
+    stretches = np.lib.stride_tricks.sliding_window_view(grams, stride)
     weights = np.tile(start_weights.astype(np.float32), (len(texts), 1, 1, 1))
     maps = np.tile(start_map * settings.map_memory, (len(texts), 1))
-    bits = np.zeros(len(texts))
+    bits, every_gate = np.zeros(len(texts)), np.arange(GATE_COUNT, dtype=np.uint8)[:, None]
     for lanes, done in _strides(sizes, stride):
-        places = done + np.arange(stride)
-        chosen = grams[starts[lanes, None] + places]
-        is_text = places < sizes[lanes, None]
-        gates = (_gates(chosen)[:, None] == np.arange(GATE_COUNT)[:, None]) & is_text[:, None]
-        gates = np.repeat(gates.astype(np.float32), 4, axis=-1)[:, None]
-
-        inputs = _inputs(table, settings.cells(chosen))
-        odds = (weights[lanes] @ inputs * gates).sum(axis=2)
+        chosen = stretches[starts[lanes] + done]
+        is_text = np.arange(done, done + stride) < sizes[lanes, None]
+        is_open = (_gates(chosen)[:, None] == every_gate) & is_text[:, None]
+        gates = (is_open * _FOUR_ONES).view(np.uint8).astype(np.float32)
+
+        inputs = _inputs(table, settings.cells(chosen)).astype(np.float32)
+        odds = np.einsum("lhgt,lgt->lht", weights[lanes] / _INPUT_STEPS @ inputs, gates)
         bins = _map_bins(odds) + MAP_BINS * np.arange(len(lanes))[:, None, None]
         seen = np.bincount(bins.ravel(), minlength=MAP_BINS * len(lanes)).reshape(-1, MAP_BINS)
         # Beyond a text's end no gate is open, so those bits all fell on even odds.
@@ -155,8 +157,8 @@ def text_bits(
         bits[lanes] -= (seen * np.log2(right / (right + right[:, ::-1]))).sum(axis=1)
 
         maps[lanes] += seen
-        gradient = (_error(odds)[:, :, None] * gates) @ inputs.swapaxes(2, 3)
-        update = settings.learning_rate * gradient
+        gradient = (_error(odds)[:, :, None] * gates[:, None]) @ inputs.swapaxes(2, 3)
+        update = settings.learning_rate / _INPUT_STEPS * gradient
         weights[lanes] += np.clip(update, -settings.max_update, settings.max_update)
     return bits
 
@@ -169,13 +171,13 @@ def refining_map(bits_per_bin: Sequence[float]) -> np.ndarray:
 
 
 def _grams(texts: pa.Array, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A gram for every position of the joined texts, and each text's first one and number."""
+    """A view of the gram at every position of the joined texts, and each text's start and size."""
     encoded = texts.fill_null("").cast(pa.binary()).to_pylist()
     margin = _EDGE * (_GRAM_BYTES - 1)
     joined = margin.join([b"", *encoded, _EDGE * (slack + 1)])
     lengths = np.array([len(text) for text in encoded], np.int64)
     grams = np.ndarray(len(joined) - len(margin), "<u8", joined, strides=(1,))
-    return grams.copy(), offsets_of(lengths + len(margin))[:-1], lengths + 1
+    return grams, offsets_of(lengths + len(margin))[:-1], lengths + 1
 
 
 def _strides(sizes: np.ndarray, stride: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -190,8 +192,8 @@ def _strides(sizes: np.ndarray, stride: int) -> Iterator[tuple[np.ndarray, int]]
 
 
 def _inputs(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    inputs = table.take(cells).view(np.int8).astype(np.float32)
-    return np.multiply(inputs, np.float32(1 / _INPUT_STEPS), out=inputs)
+    """The predictions for the four bits of each cell, in `_INPUT_STEPS`."""
+    return table.take(cells).view(np.int8)
 
 
 def _gates(grams: np.ndarray) -> np.ndarray:

@@ -27,7 +27,10 @@ from stampbook.llm.words import block_slices, run_starts, text_blocks
 from stampbook.storage import materialize
 
 # A task combines its counts in memory until it holds this many distinct keys.
-_KEYS_PER_TASK = 1_500_000
+_KEYS_PER_TASK = 1_000_000
+
+# The more texts are scored side by side, the fewer strides a long one has to take alone.
+_SCORING_BLOCK_BYTES = 16 << 20
 
 # Newton's method ends once a step gains less than this many nats per bit.
 _TOLERANCE = 1e-4
@@ -51,7 +54,7 @@ class ContextMixer:
         @F.arrow_udf("double")
         def mixed_bits(texts: pa.Array) -> pa.Array:
             bits = np.zeros(len(texts))
-            for rows in block_slices(texts):
+            for rows in block_slices(texts, _SCORING_BLOCK_BYTES):
                 bits[rows] = bit_mixer.text_bits(settings, table.value, *start, texts[rows])
             return pa.array(bits)
 

@@ -19,7 +19,7 @@ COMMON_WORDS = 1 << 18
 _COMMON_WORD_BYTES = 48
 
 _BLOCKS_PER_COUNT = 16
-_LOOKUP_BLOCK_BYTES = 8 << 20
+_LOOKUP_BLOCK_BYTES = 4 << 20
 _COMMON_SCORES = "struct<n_words: bigint, log_counts: double, rare: array<string>>"
 
 
