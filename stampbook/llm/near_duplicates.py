@@ -26,12 +26,11 @@ from stampbook.llm.corpus import WORD, every_share, fetched, share_of, with_find
 from stampbook.llm.shingles import LINK_SCHEMA, SKETCH_SCHEMA, SKETCH_TOKENS
 from stampbook.operators.components import connected_components
 from stampbook.operators.joins import Lookup, salted_join
-from stampbook.storage import materialize, materialize_counted
+from stampbook.storage import in_few_tasks, materialize, materialize_counted
 
 # In a tile, a document weighs its shingles and this many more, which bounds the tile's rows too.
 _DOCUMENT_WEIGHT = 250
 _HUBS_PER_TILE = 8
-_LINKS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -151,13 +150,14 @@ def _candidate_links(docs: DataFrame, paths: ChosenPaths) -> Iterator[DataFrame]
     members, large_count = materialize_counted(_first_level(docs), is_large)
     leaves = [members.where(~is_large).select("node", F.col("doc_id").alias("group"), "sketch")]
     if large_count:
-        groups = _components(_links_to_pivots(members.where(is_large), min_equal))
+        groups = _components(_links_to_pivots(members.where(is_large), large_count, min_equal))
         yield groups.toDF("a", "b")
         crowded = members.where(is_large).join(groups, "doc_id", "left")
         crowded = crowded.withColumn("group", F.coalesce("component", "doc_id"))
-        is_crowded = F.col("strays") > paths.leaf_size
+        is_crowded, crowded_count = F.col("strays") > paths.leaf_size, large_count
         for depth in range(paths.max_depth):
-            level = _with_strays(_branched(crowded, paths.branching) if depth else crowded)
+            level = _branched(crowded, paths.branching) if depth else crowded
+            level = _with_strays(level, crowded_count)
             members, crowded_count = materialize_counted(level, is_crowded)
             leaves.append(_sliced(members.where(~is_crowded), paths.leaf_size))
             crowded = members.where(is_crowded)
@@ -182,9 +182,9 @@ def _first_level(docs: DataFrame) -> DataFrame:
     return shared.join(docs.select("doc_id", "sketch"), "doc_id")
 
 
-def _links_to_pivots(members: DataFrame, min_equal: int) -> DataFrame:
+def _links_to_pivots(members: DataFrame, row_count: int, min_equal: int) -> DataFrame:
     pivots = members.where("doc_id = pivot").groupBy("node").agg(F.min("sketch").alias("model"))
-    compared = Lookup.store(pivots, ["node"]).attach(members, "inner")
+    compared = Lookup.store(in_few_tasks(pivots, row_count), ["node"]).attach(members, "inner")
     is_close = _equal_tokens(F.col("sketch"), F.col("model")) >= min_equal
     return compared.where(is_close).select("pivot", "doc_id").toDF("a", "b")
 
@@ -197,7 +197,7 @@ def _branched(members: DataFrame, branching: float) -> DataFrame:
     return branches.withColumn("node", F.xxhash64("node", "branch", token))
 
 
-def _with_strays(members: DataFrame) -> DataFrame:
+def _with_strays(members: DataFrame, about_rows: int) -> DataFrame:
     """Add each node's largest group as its `bulk`, and drop the nodes that have no `strays`."""
     bulk_size = F.max("count")
     nodes = (
@@ -210,8 +210,9 @@ def _with_strays(members: DataFrame) -> DataFrame:
             (F.sum("count") - bulk_size).alias("strays"),
         )
     )
-    mixed = Lookup.store(nodes.where("strays > 0"), ["node"])
-    return mixed.attach(members.select("node", "doc_id", "group", "sketch"), "inner")
+    mixed = Lookup.store(in_few_tasks(nodes.where("strays > 0"), about_rows), ["node"])
+    placed = mixed.attach(members.select("node", "doc_id", "group", "sketch"), "inner")
+    return in_few_tasks(placed, about_rows)
 
 
 def _sliced(members: DataFrame, slice_size: int) -> DataFrame:
@@ -291,6 +292,5 @@ def _with_bulk_settled(members: DataFrame, components: DataFrame) -> DataFrame:
 def _components(*links: DataFrame) -> DataFrame:
     """Each linked `doc_id` with the lowest id of its `component`."""
     edges = reduce(DataFrame.unionByName, links).where("a != b").distinct()
-    edges, edge_count = materialize_counted(edges)
-    found = connected_components(edges.coalesce(edge_count // _LINKS_PER_TASK + 1))
+    found = connected_components(edges)
     return found.select(F.col("node").alias("doc_id"), F.col("lowest_node").alias("component"))
