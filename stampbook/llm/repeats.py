@@ -198,19 +198,26 @@ def _in_fixed_order(chunk: pa.Table) -> pa.Table:
 
 
 def _pack(sender: pa.ChunkedArray, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
-    """One parcel for each run of equal `receivers`. All values of `sender` are the same."""
+    """One parcel for each run of equal `receivers`. All values of `sender` are the same.
+
+    A parcel holds the first bytes of its records, then the second ones, and so on. The high bytes
+    of rising numbers then lie together, and the shuffle compresses them away.
+    """
     runs = equal_runs(receivers)
+    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
     return pa.table(
         {
             "receiver": pa.array([int(receivers[run.start]) for run in runs], pa.int64()),
             "sender": pa.repeat(sender[0], len(runs)),
-            "records": pa.array([records[run].tobytes() for run in runs], pa.binary()),
+            "records": pa.array([planes[:, run].copy().tobytes() for run in runs], pa.binary()),
         }
     )
 
 
 def _unpack(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The sender of each record in `parcels`, and the records."""
-    counts = pc.binary_length(parcels["records"]).to_numpy() // layout.itemsize
-    records = np.frombuffer(b"".join(parcels["records"].to_pylist()), layout)
-    return np.repeat(parcels["sender"].to_numpy(), counts), records
+    packed = [b"", *parcels["records"].to_pylist()]
+    planes = [np.frombuffer(parcel, np.uint8).reshape(layout.itemsize, -1) for parcel in packed]
+    counts = np.array([plane.shape[1] for plane in planes[1:]], np.int64)
+    senders = np.repeat(parcels["sender"].to_numpy(), counts)
+    return senders, np.hstack(planes).T.ravel().view(layout)
