@@ -35,6 +35,7 @@ def first_qualifying_purchase(
     target: str | None = None,
     rejects_dir: str | None = None,
     strict: bool = False,
+    quarantine_from: date | None = None,
 ) -> DataFrame:
     """Deliver the new members whose first qualifying purchase was loaded on the run day.
 
@@ -42,17 +43,25 @@ def first_qualifying_purchase(
     buyer is not rewarded again. The file is `<target>/<run day>/first_purchases.csv`. Malformed
     card numbers and cells that lost a comma are stored under `rejects_dir`; `strict` fails on the
     former before anything is delivered.
+
+    Looking for malformed cards takes a second scan of the campaign. A daily schedule, whose earlier
+    runs have covered the earlier loads, spares it by giving the run day as `quarantine_from`.
     """
-    rejects = Rejects(spark, rejects_dir, strict)
-    return deliver_first_purchases(Warehouse(spark, data_dir), run_day, rules, target, rejects)
+    warehouse, rejects = Warehouse(spark, data_dir), Rejects(spark, rejects_dir, strict)
+    return deliver_first_purchases(warehouse, run_day, rules, target, rejects, quarantine_from)
 
 
 def deliver_first_purchases(
-    warehouse: Warehouse, run_day: date, rules: CampaignRules, target: str | None, rejects: Rejects
+    warehouse: Warehouse,
+    run_day: date,
+    rules: CampaignRules,
+    target: str | None,
+    rejects: Rejects,
+    quarantine_from: date | None = None,
 ) -> DataFrame:
     """Write one day's file, and return its rows."""
     firsts = first_purchases(read_qualifying(warehouse, rules, run_day))
-    return _deliver(warehouse, firsts, rules, run_day, run_day, target, rejects)
+    return _deliver(warehouse, firsts, rules, run_day, run_day, target, rejects, quarantine_from)
 
 
 def first_purchase_backfill(
@@ -156,10 +165,11 @@ def _deliver(
     last_day: date,
     target: str | None,
     rejects: Rejects,
+    quarantine_from: date | None = None,
 ) -> DataFrame:
     cards = warehouse.read("cards")
-    # The scan covers the whole campaign, so only what identifies a transaction is read for this.
-    scanned = warehouse.loads(rules.scan_start, last_day)
+    # The scan may cover the whole campaign, so only what identifies a transaction is read for this.
+    scanned = warehouse.loads(quarantine_from or rules.scan_start, last_day)
     keys = scanned.select("transaction_id", "partition_dt", "card_no")
     due = firsts.where(F.col("partition_dt").between(first_day, last_day))
     _, uncleaned = concurrently(

@@ -51,11 +51,12 @@ def campaign_rejection_reasons(
         .select("transaction_id", "card_no", "partition_dt", F.coalesce(*failures).alias("failed"))
         .dropDuplicates(["transaction_id"])
     )
+    # This uses every column of `judged`, so Spark reads its shuffle again instead of the tables.
     firsts = (
-        read_qualifying(warehouse, rules, run_day)
+        judged.where(F.isnull("failed"))
         .groupBy("card_no")
-        .agg(F.min("transaction_id").alias("transaction_id"))
-        .select("transaction_id", F.lit("first").alias("rewarded"))
+        .agg(F.min(F.struct("transaction_id", "partition_dt")).alias("lowest"))
+        .select("lowest.transaction_id", F.lit("first").alias("rewarded"))
     )
     outcome = F.coalesce(F.get(F.lit(list(tests)), "failed"), "rewarded", F.lit("repeat"))
     return judged.join(firsts, "transaction_id", "left").select(

@@ -82,6 +82,19 @@ def test_malformed_cards_are_quarantined_and_stop_a_strict_run(spark, warehouse,
     assert_same_rows(quarantine.select("transaction_id", "card_no"), [(1, "7x")])
 
 
+def test_a_daily_run_can_leave_earlier_loads_out_of_the_quarantine(spark, warehouse, tmp_path):
+    malformed = [purchase(1, YESTERDAY, card_no="7x"), purchase(2, card_no="8x")]
+    valid = [purchase(3, YESTERDAY), purchase(4), purchase(5, card_no="8")]
+    members = {table: rows + new_members(8)[table] for table, rows in new_members(7).items()}
+    data_dir = warehouse(txn=malformed + valid, **members)
+    for first_day, expected in [(None, [(1,), (2,)]), (RUN_DAY, [(2,)])]:
+        folder = tmp_path / str(first_day)
+        options = {"rejects_dir": str(folder), "quarantine_from": first_day}
+        assert delivered_ids(spark, data_dir, **options) == [5]
+        quarantine = spark.read.parquet(str(folder / "malformed_cards" / "txn"))
+        assert_same_rows(quarantine.select("transaction_id"), expected)
+
+
 def test_a_file_that_cannot_be_published_fails_the_job(spark, empty_dir, tmp_path):
     (tmp_path / "2024-10-05" / "first_purchases.csv").mkdir(parents=True)
     with pytest.raises(OSError, match="Could not publish"):

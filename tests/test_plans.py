@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 from stampbook.plans.campaign.rules import DEFAULT_RULES, first_purchases, read_qualifying
+from stampbook.plans.campaign.support import campaign_rejection_reasons
 from stampbook.plans.export.documents import transaction_export
 from stampbook.plans.points.balances import points_ledger
 from stampbook.plans.warehouse.statements import sql_preview
@@ -35,6 +36,13 @@ def test_the_campaign_filters_in_the_scan_and_ranks_before_the_shuffle(spark, sa
     assert "row_number(), 1, Partial" in plan
 
 
+def test_the_rejection_reasons_scan_each_table_once(spark, sample_dir):
+    reasons = campaign_rejection_reasons(spark, sample_dir)
+    reasons.collect()
+    executed, _ = plan_of(reasons).split("== Initial Plan ==")
+    assert executed.count("Scan parquet") == 3
+
+
 def test_the_export_reads_one_day_and_only_nearby_lines_without_python(spark, sample_dir):
     plan = plan_of(transaction_export(spark, sample_dir))
     for scan in scans_of("txn", plan):
