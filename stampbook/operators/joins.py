@@ -40,7 +40,8 @@ def salted_join(
     """
     if how not in LEFT_DRIVEN_JOINS:
         raise ValueError(f"Join type must be one of {LEFT_DRIVEN_JOINS}, not {how!r}")
-    if any(facts.schema[key].dataType != other.schema[key].dataType for key in keys):
+    # Types are compared by name, as storing a nested key makes all its fields nullable.
+    if any(dict(facts.dtypes)[key] != dict(other.dtypes)[key] for key in keys):
         raise ValueError(f"Both sides must have the same types for {list(keys)}")
     # Both sides grow with the data. Spark would broadcast one that merely compresses well.
     other = other.hint("merge")

@@ -216,3 +216,11 @@ def test_sessions_are_the_same_when_merged_in_steps(spark, rng):
     thirds = [spark.createDataFrame(spans[part::3], schema) for part in range(3)]
     parts = [merge_sessions(third, ["key"], 30) for third in thirds]
     assert_same_rows(merge_sessions(stack(parts), ["key"], 30), expected)
+
+
+def test_a_stored_lookup_with_a_nested_key_joins_beyond_the_broadcast_limit(spark, large_scale):
+    key = F.struct(F.least("id", F.lit(3)).alias("number"), F.lit("a").alias("text")).alias("key")
+    lookup = Lookup.store(spark.range(2, 4).select(key, F.col("id").alias("found")), ["key"])
+    joined = lookup.attach(spark.range(500).select(key))
+    assert not lookup.is_small
+    assert_same_rows(joined.groupBy("found").count(), [(None, 2), (2, 1), (3, 497)])
