@@ -88,5 +88,12 @@ def test_documents_are_dropped_or_their_spans_cut(spark):
     assert {row[:2] for row in cut.collect()} == {(1, "(Well: é.)"), (1, None), (None, clean)}
 
 
+def test_spans_are_cut_when_the_findings_are_beyond_the_broadcast_limit(spark, large_scale):
+    docs = table(spark, [(1, "clean"), (2, None), *[(None, "just two words here")] * 200])
+    found = find_contamination(docs, table(spark, [(1, "two words")], ITEMS))
+    cut = Counter(row[:2] for row in cut_benchmark_spans(docs, found).collect())
+    assert cut == {(1, "clean"): 1, (2, None): 1, (None, "just here"): 200}
+
+
 def test_the_sample_corpus(spark, sample_dir):
     assert_matches_definition(spark, benchmark_overlap, sample_dir)

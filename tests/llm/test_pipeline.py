@@ -6,7 +6,9 @@ import pytest
 
 import corpus_pipeline
 from stampbook.storage import materialize
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import invented_text, table
+from tests.tables import LARGE_SCALE_SETTINGS, session_settings
 
 FULL = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -66,6 +68,14 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus_dir, te
     assert {row["copy"] for row in mixed} == {1, 2}
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_gives_the_same_rows_beyond_the_broadcast_limit(spark, corpus_dir, name, stage):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    expected = stage(spark, docs, corpus_dir).collect()
+    with session_settings(spark, LARGE_SCALE_SETTINGS):
+        assert_same_rows(stage(spark, docs, corpus_dir), expected)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_documents_give_no_rows(spark, corpus_dir, name, stage):
     assert stage(spark, table(spark, [], FULL), corpus_dir).collect() == []
