@@ -1,8 +1,9 @@
 """The arithmetic of context mixing inside tasks, vectorised over many bits at once.
 
 A *gram* is a byte with the bytes before it, packed into 64 bits with the newest on top. Each
-predictor hashes a context of its own order to a *slot* of 16 *cells*, which count the next half
-byte. The four bits of that half follow from the cells by walking down their binary tree.
+predictor has a *slot* of 16 *cells* for every context of its own order, which count the next half
+byte. The four bits of that half follow from the cells by walking down their binary tree. Slots are
+found in hash tables whose keys hold the whole context, so no two contexts share their counts.
 
 All log-odds here are those of the bit that really came, so the target of every prediction is 1.
 Each step treats both signs alike, which keeps the model a true probability distribution.
@@ -12,14 +13,14 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from stampbook.llm.words import equal_runs, offsets_of, ranges
+from stampbook.llm.words import equal_runs, list_array, offsets_of, ranges
 
 # This byte never occurs in UTF-8. It stands before every text, and ends it.
 _EDGE = b"\xff"
 _GRAM_BYTES = 8
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _UNSEEN_COUNT = 0.4
 
 # Predictions are stored as one byte each, in these steps per unit of log-odds.
@@ -35,53 +36,60 @@ _MAP_REACH, _MAP_STEPS = 48, 4
 MAP_BINS = 2 * _MAP_REACH + 1
 
 _STRIDES_AT_A_TIME = 32
-_SLOTS_AT_A_TIME = 1 << 14
+_SLOTS_AT_A_TIME = _GRAMS_AT_A_TIME = 1 << 14
+
+# A slot as it is stored and sent: its key, and the predictions of its cells.
+ENTRY = np.dtype([("slot", "<i8"), ("cells", "<u4", 16)])
+
+# The keys of slots, and a row of predictions for each. One more row gives all others even odds.
+Table = tuple[pd.Index, np.ndarray]
 
 
 @dataclass(frozen=True)
 class MixerSettings:
     """The shape of a context-mixing model.
 
-    `contexts` gives each predictor's order in bytes, and its number of slots as a power of two. A
-    slot takes 64 bytes in the broadcast table. While a text is scored, the weights and the refining
-    map learn after every `stride` bytes, by `learning_rate` but no more than `max_update`. Each
-    pair of bins of the map starts a text with `map_memory` bits of experience.
+    `orders` gives the length of each predictor's context in bytes. While a text is scored, the
+    weights and the refining map learn after every `stride` bytes, by `learning_rate` but no more
+    than `max_update`. Each pair of bins of the map starts a text with `map_memory` bits of
+    experience.
     """
 
-    contexts: tuple[tuple[int, int], ...] = ((1, 13), (2, 15), (3, 16), (4, 17), (5, 17))
+    orders: tuple[int, ...] = (1, 2, 3, 4, 5)
     stride: int = 256
     learning_rate: float = 0.0005
     max_update: float = 0.05
     map_memory: float = 400.0
 
     def __post_init__(self) -> None:
-        are_valid = [0 <= order < _GRAM_BYTES and bits >= 5 for order, bits in self.contexts]
-        if not (are_valid and all(are_valid)):
-            raise ValueError(f"Contexts need orders of 0 to {_GRAM_BYTES - 1}, and 5 bits or more")
+        valid = set(self.orders).intersection(range(_GRAM_BYTES))
+        if not 0 < len(valid) == len(self.orders):
+            raise ValueError(f"Predictors need different orders of 0 to {_GRAM_BYTES - 1}")
 
     @property
-    def slot_offsets(self) -> np.ndarray:
-        return offsets_of([1 << bits for _, bits in self.contexts])
+    def gram_mask(self) -> np.uint64:
+        """The bytes of a gram that a context or the gate reaches."""
+        return ~np.uint64((1 << 8 * (_GRAM_BYTES - 1 - max(1, *self.orders))) - 1)
+
+    def slots(self, grams: np.ndarray) -> np.ndarray:
+        """The keys of the slots that predict `grams`, of shape (gram, half, predictor)."""
+        orders = np.array(self.orders, np.uint64)
+        upper = orders << 61 | ((grams << 8)[:, None] >> (64 - 8 * orders)) << 5
+        # The upper half of the byte is part of the lower one's context.
+        lower = upper | (grams >> 60 | 16)[:, None]
+        return np.stack([upper, lower], axis=1).view(np.int64)
 
     def cells(self, grams: np.ndarray) -> np.ndarray:
-        """For grams of shape (..., n), the cells of shape (..., half, predictor, n)."""
-        orders, bits = np.array(self.contexts, np.uint64).T[..., None]
-        slots = (grams << 8)[..., None, None, :] >> (64 - 8 * orders)
-        slots *= _HASH_FACTOR
-        slots >>= 64 - bits
-        slots += self.slot_offsets[:-1, None].astype(np.uint64)
-        slots <<= 4
-        # The upper half of the byte chooses which slot nearby counts the lower one.
-        within = np.stack([grams >> 60, (grams >> 56) + 16], axis=-2)
-        return (slots ^ within[..., None, :]).view(np.int64)
+        """The cell that counts the gram in each of its `slots`."""
+        halves = np.stack([grams >> 60, grams >> 56 & 15], axis=1).astype(np.int8)
+        return halves[..., None].repeat(len(self.orders), axis=2)
 
     def training_grams(self, texts: pa.Array) -> np.ndarray:
         """The gram of every byte and end of `texts`, without bytes that no context reaches."""
         grams, starts, sizes = _grams(texts, 0)
-        unused = 8 * (_GRAM_BYTES - 1 - max(order for order, _ in self.contexts))
         in_text = np.ones(len(grams), bool)
         in_text[ranges(starts + sizes, np.full(len(sizes), _GRAM_BYTES - 2))] = in_text[-1] = False
-        return grams[in_text] & ~np.uint64((1 << unused) - 1)
+        return grams[in_text] & self.gram_mask
 
 
 def predictions(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -102,15 +110,65 @@ def predictions(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
     return table.view(np.uint32).ravel()
 
 
+def entries(slots: np.ndarray, counts: np.ndarray, left_out: int = 0) -> pa.Array:
+    """An `ENTRY` for each of `slots`, with the `predictions` that its 16 `counts` make."""
+    packed = np.empty(len(slots), ENTRY)
+    packed["slot"], packed["cells"] = slots, predictions(counts, left_out).reshape(-1, 16)
+    buffers = [None, pa.py_buffer(packed.tobytes())]
+    return pa.Array.from_buffers(pa.binary(ENTRY.itemsize), len(slots), buffers).cast(pa.binary())
+
+
+def table_of(*parts: pa.Array) -> Table:
+    """The table of the distinct `entries` in `parts`."""
+    offsets = offsets_of([len(part) for part in parts])
+    slots, cells = np.empty(offsets[-1], np.int64), np.zeros((offsets[-1] + 1, 16), np.uint32)
+    for part, start, stop in zip(parts, offsets, offsets[1:]):
+        packed = np.frombuffer(b"".join(part.to_numpy(zero_copy_only=False)), ENTRY)
+        slots[start:stop], cells[start:stop] = packed["slot"], packed["cells"]
+    return pd.Index(slots), cells
+
+
+def gram_predictions(
+    settings: MixerSettings, tables: Sequence[Table], grams: np.ndarray
+) -> np.ndarray:
+    """What each slot of `grams` predicts for it. No slot may be in more than one of `tables`."""
+    found = np.zeros((len(grams), 2, len(settings.orders)), np.uint32)
+    for rows in _gram_slices(grams):
+        slots, cells = settings.slots(grams[rows]), settings.cells(grams[rows])
+        for index, table in tables:
+            places = index.get_indexer(slots.ravel()).reshape(slots.shape)
+            found[rows] |= table.take(16 * places + cells)
+    return found
+
+
+def missing_for_grams(settings: MixerSettings, table: Table, grams: np.ndarray) -> pa.ListArray:
+    """For each of `grams`, those of its slots that `table` lacks."""
+    parts = []
+    for rows in _gram_slices(grams):
+        slots = settings.slots(grams[rows])
+        is_missing = table[0].get_indexer(slots.ravel()).reshape(slots.shape) < 0
+        parts.append(list_array(offsets_of(is_missing.sum(axis=(1, 2))), slots[is_missing]))
+    return pa.concat_arrays(parts)
+
+
+def missing_for_texts(settings: MixerSettings, table: Table, texts: pa.Array) -> pa.ListArray:
+    """For each of `texts`, the slots of its distinct grams that `table` lacks."""
+    grams, codes, starts, sizes = _coded_grams(settings, texts, 0)
+    missing = missing_for_grams(settings, table, grams)
+    places = np.flatnonzero((missing.value_lengths().to_numpy() > 0)[codes])
+    owners = np.searchsorted(starts, places, "right") - 1
+    pairs = (owners * len(grams) + codes[places])[places < (starts + sizes)[owners]]
+    owners, wanted = np.divmod(np.unique(pairs), len(grams))
+    missing = missing.take(wanted)
+    firsts = np.searchsorted(owners, np.arange(len(texts) + 1))
+    return list_array(missing.offsets.to_numpy()[firsts], missing.values)
+
+
 def fitting_sums(
-    settings: MixerSettings,
-    table: np.ndarray,
-    weights: np.ndarray,
-    grams: np.ndarray,
-    counts: np.ndarray,
+    weights: np.ndarray, grams: np.ndarray, predicted: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
     """The likelihood's gradient and curvature for each gate, then the bits per bin of the map."""
-    inputs = _inputs(table, settings.cells(grams))
+    inputs = _inputs(predicted.reshape(len(grams), 2, weights.shape[-1]))
     gates, counts = np.repeat(_gates(grams), 4), np.repeat(counts, 4).astype(float)
     gradient, curvature = np.zeros(weights.shape), np.zeros((*weights.shape, weights.shape[-1]))
     bits = np.zeros(MAP_BINS)
@@ -129,25 +187,26 @@ def fitting_sums(
 
 def text_bits(
     settings: MixerSettings,
-    table: np.ndarray,
+    tables: Sequence[Table],
     start_weights: np.ndarray,
     start_map: np.ndarray,
     texts: pa.Array,
 ) -> np.ndarray:
     """The bits that each text and its end take. Each adapts its own copy of weights and map."""
     stride = settings.stride
-    grams, starts, sizes = _grams(texts, stride)
-    stretches = np.lib.stride_tricks.sliding_window_view(grams, stride)
+    grams, codes, starts, sizes = _coded_grams(settings, texts, stride)
+    predicted, gate_of = gram_predictions(settings, tables, grams), _gates(grams)
+    stretches = np.lib.stride_tricks.sliding_window_view(codes, stride)
     weights = np.tile(start_weights.astype(np.float32), (len(texts), 1, 1, 1))
     maps = np.tile(start_map * settings.map_memory, (len(texts), 1))
     bits, every_gate = np.zeros(len(texts)), np.arange(GATE_COUNT, dtype=np.uint8)[:, None]
     for lanes, done in _strides(sizes, stride):
         chosen = stretches[starts[lanes] + done]
         is_text = np.arange(done, done + stride) < sizes[lanes, None]
-        is_open = (_gates(chosen)[:, None] == every_gate) & is_text[:, None]
+        is_open = (gate_of.take(chosen)[:, None] == every_gate) & is_text[:, None]
         gates = (is_open * _FOUR_ONES).view(np.uint8).astype(np.float32)
 
-        inputs = _inputs(table, settings.cells(chosen)).astype(np.float32)
+        inputs = _inputs(predicted.take(chosen, axis=0)).astype(np.float32)
         odds = np.einsum("lhgt,lgt->lht", weights[lanes] / _INPUT_STEPS @ inputs, gates)
         bins = _map_bins(odds) + MAP_BINS * np.arange(len(lanes))[:, None, None]
         seen = np.bincount(bins.ravel(), minlength=MAP_BINS * len(lanes)).reshape(-1, MAP_BINS)
@@ -180,6 +239,20 @@ def _grams(texts: pa.Array, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return grams, offsets_of(lengths + len(margin))[:-1], lengths + 1
 
 
+def _coded_grams(
+    settings: MixerSettings, texts: pa.Array, slack: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Like `_grams`, but with the distinct grams, and which of them stands at every position."""
+    grams, starts, sizes = _grams(texts, slack)
+    coded = pa.array(grams & settings.gram_mask).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy(), starts, sizes
+
+
+def _gram_slices(grams: np.ndarray) -> Iterator[slice]:
+    for first in range(0, max(len(grams), 1), _GRAMS_AT_A_TIME):
+        yield slice(first, first + _GRAMS_AT_A_TIME)
+
+
 def _strides(sizes: np.ndarray, stride: int) -> Iterator[tuple[np.ndarray, int]]:
     """Groups of texts that take their next stride together, and the bytes they have behind them."""
     counts = -(-sizes // stride)
@@ -191,9 +264,9 @@ def _strides(sizes: np.ndarray, stride: int) -> Iterator[tuple[np.ndarray, int]]
             yield lanes[first : min(first + _STRIDES_AT_A_TIME, run.stop)], steps[first] * stride
 
 
-def _inputs(table: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """The predictions for the four bits of each cell, in `_INPUT_STEPS`."""
-    return table.take(cells).view(np.int8)
+def _inputs(predicted: np.ndarray) -> np.ndarray:
+    """Unpack (..., gram, half, predictor) to (..., half, predictor, bit), in `_INPUT_STEPS`."""
+    return np.moveaxis(predicted, -3, -1).copy().view(np.int8)
 
 
 def _gates(grams: np.ndarray) -> np.ndarray:

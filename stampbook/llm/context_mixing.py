@@ -9,6 +9,10 @@ Spark counts every distinct gram of the training corpus instead. The predictors,
 starting weights and the map all follow from those counts, so they cover every training byte. The
 weights and the map then go on learning online within each text that is scored. No score depends on
 the order or partitioning of the documents.
+
+Every context of the corpus has its own slot, so the model grows with it. The commonest slots are
+broadcast, as far as the session's limit allows. The rest stay in a stored table and are joined to
+the texts that need them. No score depends on that limit either.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,16 +25,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.llm import bit_mixer
-from stampbook.llm.bit_mixer import GATE_COUNT, MAP_BINS, MixerSettings
-from stampbook.llm.corpus import or_empty
-from stampbook.llm.words import block_slices, run_starts, text_blocks
+from stampbook.llm.bit_mixer import ENTRY, GATE_COUNT, MAP_BINS, MixerSettings, Table
+from stampbook.llm.corpus import or_empty, with_findings
+from stampbook.llm.words import block_slices, list_array, run_starts, text_blocks
+from stampbook.operators.joins import broadcast_limit, salted_join
 from stampbook.storage import materialize
 
 # A task combines its counts in memory until it holds this many distinct keys.
 _KEYS_PER_TASK = 1_000_000
 
 # The more texts are scored side by side, the fewer strides a long one has to take alone.
-_SCORING_BLOCK_BYTES = 16 << 20
+_SCORING_BLOCK_BYTES = 8 << 20
+
+# Slots are ranked for the broadcast in this many bands per doubling of their counts.
+_BANDS = 8
 
 # Newton's method ends once a step gains less than this many nats per bit.
 _TOLERANCE = 1e-4
@@ -38,31 +46,72 @@ _RIDGE = 10.0
 _MAX_STEP = 0.5
 
 
+@dataclass(frozen=True)
+class Slots:
+    """A broadcast `Table` of the `common` slots, and the `slot` and `entry` of any `rare` ones."""
+
+    common: Broadcast
+    rare: DataFrame | None
+
+    def attach(self, rows: DataFrame, key: Column, missing: Column) -> DataFrame:
+        """Each `row` as a struct, with the `rare` entries of the slots that it is `missing`.
+
+        Rows that share a `key` get each other's entries as well, which does them no harm.
+        """
+        # Spark takes quadratic time to send a run of null arrays to Python.
+        nothing = F.array().cast("array<binary>")
+        if self.rare is None:
+            return rows.select(F.struct("*").alias("row"), nothing.alias("rare"))
+        wanted = materialize(rows.select(key.alias("key"), missing.alias("slots")))
+        wanted = wanted.select("key", F.explode(F.array_distinct("slots")).alias("slot"))
+        found = salted_join(wanted, self.rare, ["slot"])
+        by_key = found.groupBy("key").agg(F.collect_set("entry").alias("rare"))
+        joined = with_findings(rows, key, by_key, "left")
+        return joined.select("row", F.coalesce("rare", nothing).alias("rare"))
+
+
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model. The size of its broadcast `table` is fixed by its settings."""
+    """A trained model. Its rare slots last as long as the scratch space that it was trained in."""
 
     settings: MixerSettings
-    table: Broadcast
+    slots: Slots
     weights: np.ndarray
     refining_map: np.ndarray
 
-    def bits(self, text: Column) -> Column:
-        """The bits that the whole of `text` and an end mark take. Null is the empty text."""
-        settings, table, start = self.settings, self.table, (self.weights, self.refining_map)
+    def with_bits(self, docs: DataFrame) -> DataFrame:
+        """Every row of `docs`, with the `bits` that its whole `text` and an end mark take.
+
+        `bits_per_byte` is that for each byte of UTF-8, the end mark counted as one. Lower is more
+        familiar. Null is the empty text.
+        """
+        settings, common = self.settings, self.slots.common
+        start = self.weights, self.refining_map
+
+        @F.arrow_udf("array<bigint>")
+        def missing_slots(texts: pa.Array) -> pa.Array:
+            parts = []
+            for rows in _scoring_blocks(texts):
+                parts.append(bit_mixer.missing_for_texts(settings, common.value, texts[rows]))
+            return pa.concat_arrays(parts)
 
         @F.arrow_udf("double")
-        def mixed_bits(texts: pa.Array) -> pa.Array:
+        def mixed_bits(texts: pa.Array, rare: pa.Array) -> pa.Array:
             bits = np.zeros(len(texts))
-            for rows in block_slices(texts, _SCORING_BLOCK_BYTES):
-                bits[rows] = bit_mixer.text_bits(settings, table.value, *start, texts[rows])
+            for rows in _scoring_blocks(texts):
+                tables = _tables(common, rare[rows])
+                bits[rows] = bit_mixer.text_bits(settings, tables, *start, texts[rows])
             return pa.array(bits)
 
-        return mixed_bits(or_empty(text))
-
-    def bits_per_byte(self, text: Column) -> Column:
-        """`bits` for each byte of UTF-8, the end mark counted as one. Lower is more familiar."""
-        return self.bits(text) / (F.octet_length(or_empty(text)) + 1)
+        text = or_empty("text")
+        joined = self.slots.attach(docs, F.xxhash64(text), missing_slots(text))
+        scored = F.col("row").withField("bits", F.col("bits"))
+        return (
+            joined.withColumn("bits", mixed_bits(or_empty("row.text"), "rare"))
+            .select(scored.alias("row"))
+            .select("row.*")
+            .withColumn("bits_per_byte", F.col("bits") / (F.octet_length(text) + 1))
+        )
 
 
 def train_context_mixer(docs: DataFrame, settings: MixerSettings = MixerSettings()) -> ContextMixer:
@@ -71,7 +120,6 @@ def train_context_mixer(docs: DataFrame, settings: MixerSettings = MixerSettings
     Null is the empty text, and repeated rows count each time. Without rows the model knows
     nothing, and every byte takes eight bits.
     """
-    context = docs.sparkSession.sparkContext
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = (settings.training_grams(block["text"]) for block in text_blocks(batches))
@@ -84,13 +132,15 @@ def train_context_mixer(docs: DataFrame, settings: MixerSettings = MixerSettings
         .groupBy("gram")
         .agg(F.sum("count").alias("count"))
     )
-    counts = _cell_counts(grams, settings)
+    entries = materialize(_slot_entries(grams, settings))
+    rare_band = _highest_rare_band(entries)
     # Judged on bytes that they have counted, the longest contexts would always seem best.
-    unseen = context.broadcast(bit_mixer.predictions(counts, left_out=1))
-    weights, bits_per_bin = _fit_weights(grams, unseen, settings)
-    unseen.destroy()
-    table = context.broadcast(bit_mixer.predictions(counts))
-    return ContextMixer(settings, table, weights, bit_mixer.refining_map(bits_per_bin))
+    unseen = _shared_out(entries, "left_out", rare_band)
+    predicted = materialize(_with_predictions(grams, unseen, settings))
+    unseen.common.destroy()
+    weights, bits_per_bin = _fit_weights(predicted, settings)
+    slots = _shared_out(entries, "counted", rare_band)
+    return ContextMixer(settings, slots, weights, bit_mixer.refining_map(bits_per_bin))
 
 
 def _combined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -107,34 +157,93 @@ def _combined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Rec
     yield pa.record_batch({"gram": grams, "count": counts})
 
 
-def _cell_counts(grams: DataFrame, settings: MixerSettings) -> np.ndarray:
-    """The predictors' counts. No more rows than the table has cells are fetched."""
-    size = 16 * settings.slot_offsets[-1]
+def _slot_entries(grams: DataFrame, settings: MixerSettings) -> DataFrame:
+    """Every `slot`, its `band` of frequency, and its entry as `counted` and with one `left_out`."""
 
     def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size, np.int64)
         for batch in batches:
-            for cells in settings.cells(_grams_in(batch)).reshape(-1, len(batch)):
-                np.add.at(totals, cells, batch["count"].to_numpy())
-        used = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": used.astype(np.int32), "count": totals[used]})
+            found = _unsigned(batch["gram"])
+            slots, cells = settings.slots(found).ravel(), settings.cells(found).ravel()
+            counts = batch["count"].to_numpy().repeat(2 * len(settings.orders))
+            yield pa.record_batch({"slot": slots, "cell": cells, "count": counts})
+
+    def entries_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = batch["slot"].to_numpy(), batch["counts"].flatten().to_numpy()
+            found = batch.drop_columns("counts").append_column("counted", bit_mixer.entries(*given))
+            yield found.append_column("left_out", bit_mixer.entries(*given, left_out=1))
+
+    cell, count = F.col("cell"), F.col("count")
+    counts = F.array(*[F.sum(F.when(cell == value, count).otherwise(0)) for value in range(16)])
+    return (
+        grams.mapInArrow(cells_of, "slot bigint, cell tinyint, count bigint")
+        .groupBy("slot", "cell")
+        .agg(F.sum(count).alias("count"))
+        .repartition("slot")
+        .groupBy("slot")
+        .agg(counts.alias("counts"), F.floor(_BANDS * F.log2(F.sum(count))).alias("band"))
+        .mapInArrow(entries_of, "slot bigint, band bigint, counted binary, left_out binary")
+    )
+
+
+def _highest_rare_band(entries: DataFrame) -> int | None:
+    """The first band from the top that the broadcast has no room for, or None if all fit."""
+    room = broadcast_limit(entries.sparkSession) // ENTRY.itemsize
+    for band, count in sorted(entries.groupBy("band").count().collect(), reverse=True):
+        room -= count
+        if room < 0:
+            return band
+    return None
+
+
+def _shared_out(entries: DataFrame, column: str, rare_band: int | None) -> Slots:
+    entry, rare = F.col(column).alias("entry"), None
+    if rare_band is not None:
+        rare = entries.where(F.col("band") <= rare_band).select("slot", entry)
+        entries = entries.where(F.col("band") > rare_band)
+    common = bit_mixer.table_of(*entries.select(entry).toArrow()["entry"].chunks)
+    return Slots(entries.sparkSession.sparkContext.broadcast(common), rare)
+
+
+def _tables(common: Broadcast, rare: pa.Array) -> list[Table]:
+    entries = rare.flatten().unique()
+    return [common.value, bit_mixer.table_of(entries)] if len(entries) else [common.value]
+
+
+def _scoring_blocks(texts: pa.Array) -> Iterator[slice]:
+    """Arrow would keep the memory of each block, which a worker cannot spare beside the table."""
+    for rows in block_slices(texts, _SCORING_BLOCK_BYTES):
+        pa.default_memory_pool().release_unused()
+        yield rows
+    pa.default_memory_pool().release_unused()
+
+
+def _with_predictions(grams: DataFrame, slots: Slots, settings: MixerSettings) -> DataFrame:
+    """Each `gram` and its `count`, with what all its slots have `predicted` for it."""
+    common, width = slots.common, 2 * len(settings.orders)
+
+    @F.arrow_udf("array<bigint>")
+    def missing_slots(given: pa.Array) -> pa.Array:
+        return bit_mixer.missing_for_grams(settings, common.value, _unsigned(given))
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tables = _tables(common, batch["rare"])
+            found = bit_mixer.gram_predictions(settings, tables, _unsigned(batch["gram"]))
+            predicted = list_array(np.arange(len(batch) + 1) * width, found.view(np.int32).ravel())
+            yield batch.drop_columns("rare").append_column("predicted", predicted)
 
-    per_task = grams.mapInArrow(cells_of, "cell int, count bigint")
-    counts = np.zeros(size)
-    for batch in per_task.repartition("cell").groupBy("cell").sum("count").toArrow().to_batches():
-        counts[batch[0].to_numpy()] = batch[1].to_numpy()
-    return counts
+    joined = slots.attach(grams, F.col("gram"), missing_slots("gram")).select("row.*", "rare")
+    return joined.mapInArrow(predict, "gram bigint, count bigint, predicted array<int>")
 
 
-def _fit_weights(
-    grams: DataFrame, table: Broadcast, settings: MixerSettings
-) -> tuple[np.ndarray, np.ndarray]:
+def _fit_weights(grams: DataFrame, settings: MixerSettings) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest weights of each gate, and how many bits fall into each bin of the map."""
-    width = len(settings.contexts)
+    width = len(settings.orders)
     weights = even = np.full((2, GATE_COUNT, width), 1 / width)
     reach, last_gain = _MAX_STEP, np.inf
     while True:
-        sums = _summed(grams, table, settings, weights)
+        sums = _summed(grams, weights)
         gradient, curvature, bits = np.split(sums, [weights.size, -MAP_BINS])
         gradient = gradient.reshape(weights.shape) - _RIDGE * (weights - even)
         curvature = curvature.reshape(*weights.shape, width) + _RIDGE * np.eye(width)
@@ -148,16 +257,14 @@ def _fit_weights(
         weights = np.round(weights + step, 4)
 
 
-def _summed(
-    grams: DataFrame, table: Broadcast, settings: MixerSettings, weights: np.ndarray
-) -> np.ndarray:
-    size = weights.size * (1 + len(settings.contexts)) + MAP_BINS
+def _summed(grams: DataFrame, weights: np.ndarray) -> np.ndarray:
+    size = weights.size * (1 + weights.shape[-1]) + MAP_BINS
 
     def sums_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(size)
         for batch in batches:
-            counts = batch["count"].to_numpy()
-            sums += bit_mixer.fitting_sums(settings, table.value, weights, _grams_in(batch), counts)
+            predicted, counts = batch["predicted"].flatten().to_numpy(), batch["count"].to_numpy()
+            sums += bit_mixer.fitting_sums(weights, _unsigned(batch["gram"]), predicted, counts)
         yield pa.record_batch({"index": np.arange(size), "value": sums})
 
     per_task = grams.mapInArrow(sums_of, "index bigint, value double")
@@ -165,5 +272,5 @@ def _summed(
     return np.array([totals.get(index, 0.0) for index in range(size)])
 
 
-def _grams_in(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["gram"].to_numpy().view(np.uint64)
+def _unsigned(grams: pa.Array) -> np.ndarray:
+    return grams.to_numpy().view(np.uint64)

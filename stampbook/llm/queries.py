@@ -63,11 +63,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
     training = docs.where(~held_out)
     scored = with_unigram_scores(
-        docs,
+        train_context_mixer(training).with_bits(docs),
         training,
         F.col("doc_id"),
         held_out.alias("held_out"),
-        train_context_mixer(training).bits(F.col("text")).alias("bits"),
+        F.col("bits"),
         (F.octet_length(or_empty("text")) + 1).alias("bytes"),
     )
     bits = F.col("bits")

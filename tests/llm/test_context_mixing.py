@@ -17,10 +17,12 @@ from stampbook.llm.bit_mixer import MixerSettings
 from stampbook.llm.context_mixing import train_context_mixer
 from stampbook.llm.queries import language_model_scores
 from stampbook.llm.unigrams import with_unigram_scores
+from stampbook.operators.joins import BROADCAST_BYTES_SETTING
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import invented_text, table
+from tests.tables import session_settings
 
-SMALL = MixerSettings(contexts=((0, 6), (1, 10), (2, 12), (4, 14)), stride=16)
+SMALL = MixerSettings(orders=(0, 1, 2, 4), stride=16)
 SENTENCES = ["the quick brown fox", "jumps over", "a lazy dog", "où est la plume", "and so on."]
 
 
@@ -40,10 +42,21 @@ def model(training):
 
 
 def bits_of(model, texts):
-    start = model.table.value, model.weights, model.refining_map
+    start = [model.slots.common.value], model.weights, model.refining_map
     return bit_mixer.text_bits(model.settings, *start, pa.array(texts))
 
 
+def inputs_of(model, grams):
+    """Log-odds of shape (gram, half, predictor, bit)."""
+    found = bit_mixer.gram_predictions(model.settings, [model.slots.common.value], grams)
+    return found[..., None].view(np.int8) / 12
+
+
+def broadcast_slots(model):
+    index, cells = model.slots.common.value
+    return dict(zip(index, cells.tolist()))
+
+
 def bit_by_bit(model, text):
     """The same model as a plain sequential coder."""
     settings, weights = model.settings, model.weights.copy()
@@ -52,10 +65,10 @@ def bit_by_bit(model, text):
     for first in range(7, len(data), settings.stride):
         gradient, seen = np.zeros_like(weights), np.zeros_like(right)
         for at in range(first, min(first + settings.stride, len(data))):
-            cells = settings.cells(np.frombuffer(data[at - 7 : at + 1], "<u8"))
+            (predicted,) = inputs_of(model, np.frombuffer(data[at - 7 : at + 1], "<u8"))
             gate = 2 if data[at - 1] > 127 else int(chr(data[at - 1]).isalpha())
             for half, bit in np.ndindex(2, 4):
-                inputs = model.table.value[cells[half]].view(np.int8)[:, bit] / 12
+                inputs = predicted[half, :, bit]
                 odds = weights[half, gate] @ inputs
                 place = 48 + max(-48, min(48, round(4 * odds)))
                 total -= math.log2(right[place] / (right[place] + right[96 - place]))
@@ -74,8 +87,7 @@ def test_scores_equal_those_of_a_sequential_coder(model):
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     grams = np.frombuffer(b"".join(b"the qui" + bytes([byte]) for byte in range(256)), "<u8")
-    inputs = model.table.value[SMALL.cells(grams)].view(np.int8).reshape(2, -1, 256, 4) / 12
-    odds = np.einsum("hk,hkbi->bhi", model.weights[:, 1], inputs)
+    odds = np.einsum("hk,bhki->bhi", model.weights[:, 1], inputs_of(model, grams))
     chances = model.refining_map[48 + np.rint(4 * odds).clip(-48, 48).astype(int)].prod(axis=(1, 2))
     assert chances.sum() == pytest.approx(1) and chances.argmax() == ord("c")
 
@@ -85,7 +97,7 @@ def test_familiar_text_is_cheap_and_odd_rows_are_scored(spark, model):
     fresh = prose(draw, 40)
     shuffled = "".join(draw.sample(fresh, len(fresh)))
     rows = list(enumerate([fresh, shuffled, None, "", fresh, prose(draw, 5000)]))
-    found = dict(table(spark, rows).select("doc_id", model.bits_per_byte(F.col("text"))).collect())
+    found = dict(model.with_bits(table(spark, rows)).select("doc_id", "bits_per_byte").collect())
     assert found[0] < 0.4 and found[1] > 4 and found[5] < 0.4
     assert found[2] == found[3] > 0 and found[0] == found[4]
 
@@ -98,7 +110,52 @@ def test_learning_online_pays_on_an_unfamiliar_text(model):
 
 def test_training_does_not_depend_on_partitions(training, model):
     again = train_context_mixer(training.repartition(5), SMALL)
-    assert (again.table.value == model.table.value).all() and (again.weights == model.weights).all()
+    assert broadcast_slots(again) == broadcast_slots(model)
+    assert (again.weights == model.weights).all()
+
+
+def test_unseen_contexts_borrow_no_counts_from_a_large_corpus(spark):
+    draw = random.Random(6)
+    # Random letters, made up for the test, give more contexts than prose of the same length.
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5000)) for _ in range(30)]
+    large = train_context_mixer(table(spark, list(enumerate(texts))))
+    assert not inputs_of(large, np.frombuffer(texts[0].upper().encode(), "<u8")).any()
+    assert len(large.slots.common.value[0]) > 500_000
+
+
+def test_every_prediction_follows_from_the_counts_of_its_own_context(spark):
+    text, orders = invented_text(random.Random(7), 200) + " é\0\0\0😀", (0, 1, 5, 7)
+    exact = train_context_mixer(table(spark, [(1, text)]), MixerSettings(orders))
+    data = b"\xff" * 7 + text.encode() + b"\xff"
+    grams = [data[at : at + 8] for at in range(len(data) - 7)]
+    steps = [
+        (gram[7 - order : 7], bit, gram[7] >> (7 - bit))
+        for gram in grams
+        for half in (range(4), range(4, 8))
+        for order in orders
+        for bit in half
+    ]
+    counts = Counter(steps)
+    odds = [(counts[c, bit, v] + 0.4) / (counts[c, bit, v ^ 1] + 0.4) for c, bit, v in steps]
+    found = inputs_of(exact, np.frombuffer(b"".join(grams), "<u8"))
+    assert (found.ravel() == np.rint(12 * np.log(odds)) / 12).all()
+
+
+@pytest.mark.parametrize("limit", [-1, 20_000])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, large_scale, training, limit):
+    draw = random.Random(8)
+    texts = [None, "", "né 😀", invented_text(draw, 50), *[prose(draw, 20)] * 9, prose(draw, 900)]
+    docs = table(spark, [(n % 3 or None, text) for n, text in enumerate(texts)])
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(1 << 20)}):
+        whole = train_context_mixer(training, SMALL)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(limit)}):
+        split = train_context_mixer(training, SMALL)
+        assert_same_rows(split.with_bits(docs), whole.with_bits(docs).collect())
+    common = len(broadcast_slots(split))
+    assert whole.slots.rare is None and (common > 0) == (limit > 0)
+    assert common * bit_mixer.ENTRY.itemsize <= max(limit, 0)
+    assert common + split.slots.rare.count() == len(broadcast_slots(whole))
+    assert (split.weights == whole.weights).all()
 
 
 def test_an_untrained_model_takes_eight_bits_per_byte(spark):
