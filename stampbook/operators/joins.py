@@ -31,31 +31,38 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def salted_join(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """A sort-merge join that spreads the hot keys of `facts` over all tasks.
 
     Only the rows of `other` that have a hot key are copied. Without hot keys this is a plain
-    join. The salt is the input partition, which a retried task reproduces.
+    join. The salt is the input partition, which a retried task reproduces. Spark chooses the
+    number of `tasks` unless it is given.
     """
     if how not in LEFT_DRIVEN_JOINS:
         raise ValueError(f"Join type must be one of {LEFT_DRIVEN_JOINS}, not {how!r}")
     # Types are compared by name, as storing a nested key makes all its fields nullable.
     if any(dict(facts.dtypes)[key] != dict(other.dtypes)[key] for key in keys):
         raise ValueError(f"Both sides must have the same types for {list(keys)}")
-    # Both sides grow with the data. Spark would broadcast one that merely compresses well.
-    other = other.hint("merge")
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks is not None:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        # Both sides grow with the data. Spark would broadcast one that merely compresses well.
+        return left.join(right.hint("merge"), on, how)
+
     is_hot = hot_key_test(facts, keys)
     if is_hot is None:
-        return facts.join(other, list(keys), how)
-    ways = shuffle_partitions(facts)
+        return joined(facts, other, list(keys))
+    ways = max(shuffle_partitions(facts), tasks or 0)
     salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
-    return (
-        facts.withColumn(_SALT, salt)
-        .join(other.withColumn(_SALT, every_salt), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    salted = facts.withColumn(_SALT, salt), other.withColumn(_SALT, every_salt)
+    return joined(*salted, [*keys, _SALT]).drop(_SALT)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Finding the keys that are too frequent for one task.
+"""Finding how many tasks a shuffle needs, and the keys that are too frequent for one task.
 
 The answer only decides how rows are spread over tasks. Every operator that uses it gives the same
 result whichever keys are called hot.
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 PROBE_FRACTION_SETTING = "spark.stampbook.hotKeys.probeFraction"
 MIN_ROWS_SETTING = "spark.stampbook.hotKeys.minRows"
+ROWS_PER_TASK_SETTING = "spark.stampbook.shuffle.rowsPerTask"
 DEFAULT_PROBE_FRACTION = 0.01
 DEFAULT_MIN_ROWS = 10_000
+DEFAULT_ROWS_PER_TASK = 500_000
 
 # A key is hot if it alone would fill more than one part in this many of an average task.
 TASK_PARTS = 4
@@ -22,6 +24,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """Enough tasks to use every core, and to give each a bounded share of the rows of `tables`.
+
+    Spark sizes tasks by compressed bytes and never makes more than the session's shuffle
+    partitions. Narrow rows take many times those bytes once they are sorted or grouped.
+    """
+    spark = tables[0].sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(tables[0]))
+    return max(sum(table.count() for table in tables) // per_task + 1, fewest)
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the hot values of `keys`, or None if no value is hot.
 
@@ -42,3 +56,16 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     threshold = max(probed / most_keys, min_rows * fraction)
     hot = [value for value, count in counts.items() if count > threshold]
     return key_hash.isin(hot) if hot else None
+
+
+def one_per_key(
+    rows: DataFrame, keys: Sequence[str], tasks: int, bound: DataFrame | None = None
+) -> DataFrame:
+    """Any one row of each key, dealt by key to `tasks` tasks. Hot keys are thinned out first.
+
+    They are looked for in `rows`, or else in `bound`: a cheaper table that has all their keys.
+    """
+    is_hot = hot_key_test(rows if bound is None else bound, keys)
+    if is_hot is not None:
+        rows = rows.where(~is_hot).unionByName(rows.where(is_hot).dropDuplicates(list(keys)))
+    return rows.repartition(tasks, *keys).dropDuplicates(list(keys))

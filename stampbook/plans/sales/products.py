@@ -47,9 +47,10 @@ def enriched_line_facts(
     Lookups never add or drop lines. A rerun replaces the table.
     """
     warehouse = Warehouse(spark, data_dir)
-    sited = site_lookup(warehouse, snapshot_day).attach(purchases(warehouse.read("txn")))
+    txn = warehouse.read("txn")
+    sited = site_lookup(warehouse, snapshot_day).attach(purchases(txn))
     headers = sited.select("transaction_id", "partition_dt", "card_no", "partner_id", "outlet_id")
-    lines = lines_with_headers(sold_lines(warehouse.read("txn_detail")), headers)
+    lines = lines_with_headers(sold_lines(warehouse.read("txn_detail")), headers, txn)
     facts = (
         label_lookup(warehouse, snapshot_day)
         .attach(lines)
@@ -64,10 +65,9 @@ def category_sales(
 ) -> DataFrame:
     """Report weekly sales and points by product category. Each line counts exactly once."""
     warehouse = Warehouse(spark, data_dir)
-    headers = purchases(warehouse.read("txn")).select(
-        "transaction_id", week_of("partition_dt").alias("week")
-    )
-    lines = lines_with_headers(sold_lines(warehouse.read("txn_detail")), headers)
+    txn = warehouse.read("txn")
+    headers = purchases(txn).select("transaction_id", week_of("partition_dt").alias("week"))
+    lines = lines_with_headers(sold_lines(warehouse.read("txn_detail")), headers, txn)
     return (
         label_lookup(warehouse, snapshot_day)
         .attach(lines)

@@ -17,6 +17,7 @@ from stampbook.functions.numbers import (
 )
 from stampbook.functions.text import is_one_of, strip
 from stampbook.operators.joins import salted_join
+from stampbook.operators.skew import one_per_key, tasks_for
 from stampbook.operators.windows import slices_for_hot_keys
 
 
@@ -105,10 +106,19 @@ def line_points() -> Column:
     return or_zero(number("std_pts")) + or_zero(number("bonus_pts"))
 
 
-def lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each line that belongs to one of `headers`, once, with the header's columns."""
+def lines_with_headers(
+    lines: DataFrame, headers: DataFrame, txn: DataFrame | None = None
+) -> DataFrame:
+    """Each line that belongs to one of `headers`, once, with the header's columns.
+
+    More rows make more tasks, not larger ones. If `txn`, the table that the headers come from, is
+    given, it is measured in their place.
+    """
+    txn = headers if txn is None else txn
+    tasks = tasks_for(lines, txn)
     return salted_join(
         lines.where(F.isnotnull("transaction_id")),
-        headers.dropDuplicates(["transaction_id"]),
+        one_per_key(headers, ["transaction_id"], tasks, bound=txn),
         ["transaction_id"],
+        tasks=tasks,
     )
