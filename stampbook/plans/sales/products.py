@@ -87,10 +87,11 @@ def top_products_per_outlet(
 ) -> DataFrame:
     """Find the products that are in the most baskets at each outlet."""
     warehouse = Warehouse(spark, data_dir)
-    sited = site_lookup(warehouse, snapshot_day).attach(purchases(warehouse.read("txn")), "inner")
+    txn = warehouse.read("txn")
+    sited = site_lookup(warehouse, snapshot_day).attach(purchases(txn), "inner")
     lines = sold_lines(warehouse.read("txn_detail"))
     sales = (
-        lines_with_headers(lines, sited.select("transaction_id", "outlet_id"))
+        lines_with_headers(lines, sited.select("transaction_id", "outlet_id"), txn)
         .where(F.isnotnull("product_code"))
         .groupBy("outlet_id", "product_code")
         .agg(F.count_distinct("transaction_id").alias("baskets"), total("amount").alias("amount"))

@@ -6,7 +6,7 @@ import pytest
 
 from stampbook.definitions import definition_of
 from stampbook.operators.skew import ROWS_PER_TASK_SETTING
-from stampbook.plans.sales.products import category_sales
+from stampbook.plans.sales.products import category_sales, top_products_per_outlet
 from tests.comparison import assert_matches_sql, plan_of
 from tests.tables import one_site, purchase, session_settings
 
@@ -32,3 +32,7 @@ def assert_tasks_follow_the_rows(spark, warehouse, job):
 
 def test_category_sales_take_more_tasks_for_more_lines(spark, warehouse):
     assert_tasks_follow_the_rows(spark, warehouse, category_sales)
+
+
+def test_top_products_take_more_tasks_for_more_lines(spark, warehouse):
+    assert_tasks_follow_the_rows(spark, warehouse, top_products_per_outlet)
