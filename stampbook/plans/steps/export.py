@@ -23,6 +23,7 @@ from stampbook.plans.export.documents import (
 )
 from stampbook.plans.export.markers import delivered_batches
 from stampbook.plans.transactions import (
+    headers_without_lines,
     lines_with_headers,
     once_each,
     purchases,
@@ -88,10 +89,10 @@ def constant_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_header_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each purchase with its raw lines. One without lines appears once, with nulls."""
     warehouse = Warehouse(spark, data_dir)
-    headers = purchases(warehouse.read("txn")).select("transaction_id", "partition_dt")
-    lines = warehouse.read("txn_detail")
-    bare = headers.distinct().join(once_each(lines), "transaction_id", "left_anti")
-    return bare.unionByName(lines_with_headers(lines, headers), allowMissingColumns=True)
+    txn, lines = warehouse.read("txn"), warehouse.read("txn_detail")
+    headers = purchases(txn).select("transaction_id", "partition_dt")
+    bare = headers_without_lines(lines, headers, txn)
+    return bare.unionByName(lines_with_headers(lines, headers, txn), allowMissingColumns=True)
 
 
 def join_lookups(spark: SparkSession, data_dir: str, *, snapshot_day: date = RUN_DAY) -> DataFrame:

@@ -122,3 +122,12 @@ def lines_with_headers(
         ["transaction_id"],
         tasks=tasks,
     )
+
+
+def headers_without_lines(lines: DataFrame, headers: DataFrame, txn: DataFrame) -> DataFrame:
+    """Each of `headers` that `lines_with_headers` leaves out, once, in tasks of the same size."""
+    key, tasks = ["transaction_id"], tasks_for(lines, txn)
+    sold = one_per_key(lines.select(key).dropna(), key, tasks).withColumn("_sold", F.lit(True))
+    # Spark may move an anti join below the shuffle that sizes the tasks.
+    marked = one_per_key(headers, key, tasks, bound=txn).join(sold.hint("merge"), key, "left")
+    return marked.where(F.isnull("_sold")).drop("_sold")

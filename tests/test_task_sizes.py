@@ -7,6 +7,7 @@ import pytest
 from stampbook.definitions import definition_of
 from stampbook.operators.skew import ROWS_PER_TASK_SETTING
 from stampbook.plans.sales.products import category_sales, top_products_per_outlet
+from stampbook.plans.steps.export import join_header_detail
 from tests.comparison import assert_matches_sql, plan_of
 from tests.tables import one_site, purchase, session_settings
 
@@ -36,3 +37,7 @@ def test_category_sales_take_more_tasks_for_more_lines(spark, warehouse):
 
 def test_top_products_take_more_tasks_for_more_lines(spark, warehouse):
     assert_tasks_follow_the_rows(spark, warehouse, top_products_per_outlet)
+
+
+def test_headers_with_and_without_lines_take_more_tasks_for_more_rows(spark, warehouse):
+    assert_tasks_follow_the_rows(spark, warehouse, join_header_detail)
