@@ -104,11 +104,11 @@ class Lookup:
     def where(self, condition: Column) -> "Lookup":
         return replace(self, rows=self.rows.where(condition))
 
-    def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, facts: DataFrame, how: str = "left", tasks: int | None = None) -> DataFrame:
         """Join `facts`, as the left side, to the lookup. Null keys match nothing."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
-        return salted_join(facts, self.rows, self.keys, how)
+        return salted_join(facts, self.rows, self.keys, how, tasks)
 
 
 def _fixed_bytes(rows: DataFrame) -> int:

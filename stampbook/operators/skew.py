@@ -24,14 +24,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def tasks_for(*tables: DataFrame) -> int:
     """Enough tasks to use every core, and to give each a bounded share of the rows of `tables`.
 
     Spark sizes tasks by compressed bytes and never makes more than the session's shuffle
     partitions. Narrow rows take many times those bytes once they are sorted or grouped.
     """
-    spark = tables[0].sparkSession
-    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    spark, per_task = tables[0].sparkSession, rows_per_task(tables[0])
     fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(tables[0]))
     return max(sum(table.count() for table in tables) // per_task + 1, fewest)
 

@@ -98,6 +98,10 @@ class Dimensions:
         lookups = lambda: self.by_terminal, lambda: self.by_card, lambda: self.by_group
         concurrently(self.groups.sparkSession, *lookups)
 
+    def header_lookups(self, *, small: bool) -> list[Lookup]:
+        """The lookups by card and by terminal that can be broadcast, or those that cannot."""
+        return [lookup for lookup in (self.by_card, self.by_terminal) if lookup.is_small == small]
+
     @cached_property
     def by_group(self) -> Lookup:
         """Adds `group_matches` by `group_code`."""

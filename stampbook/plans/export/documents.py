@@ -1,9 +1,9 @@
 """Nesting purchases into documents, and rendering those in the receiver's columns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,7 @@ from stampbook.functions.numbers import code_text, or_zero
 from stampbook.functions.text import strip
 from stampbook.operators.id_sets import IdRanges, dense_block, sift
 from stampbook.operators.joins import Lookup
+from stampbook.operators.skew import TASK_PARTS, rows_per_task, tasks_for
 from stampbook.plans.export.dimensions import Dimensions
 from stampbook.plans.transactions import is_purchase, purchases, typed_line_columns
 from stampbook.sinks.rejects import Rejects
@@ -126,23 +127,37 @@ def checked_export(
     return rows
 
 
-def nest(txn: DataFrame, txn_detail: DataFrame, dimensions: Dimensions) -> DataFrame:
+def nest(
+    txn: DataFrame, txn_detail: DataFrame, dimensions: Dimensions, *, by_day: bool = False
+) -> DataFrame:
     """The `purchase_headers` of `txn` with the four nested columns.
 
     The receiver gets an item once for each copy of the header and each match in a lookup, and a
     purchase without lines gets an item of defaults. Items are sorted, so reruns are identical.
+
+    `by_day` also gathers the documents for a write by load day, before broadcast lookups, repeats
+    and JSON make them wide. It needs a `txn` whose copies have been dropped.
     """
-    lines, _ = concurrently(
-        txn.sparkSession, lambda: lines_of(txn.where(is_purchase()), txn_detail), dimensions.prepare
-    )
-    baskets = basket_items(lines, dimensions.by_group)
+    carried = ["partition_dt"] if by_day else []
+
+    def sized_lines() -> tuple[DataFrame, int]:
+        tasks = tasks_for(txn)
+        return lines_of(txn.where(is_purchase()), txn_detail, tasks, *carried), tasks
+
+    (lines, tasks), _ = concurrently(txn.sparkSession, sized_lines, dimensions.prepare)
+    lines = lines.repartition(tasks, "transaction_id")
+    baskets = basket_items(lines, dimensions.by_group, *carried)
+    large = dimensions.header_lookups(small=False)
+    if by_day:
+        rows = _joined_by_day(txn, baskets, large, tasks)
+    else:
+        rows = _counted_headers(txn, large, tasks).join(baskets, "transaction_id", "left")
     items = F.coalesce("items", F.array(line_item(lambda _: F.lit(None))))
     repeats = F.col("copies") * _matches("contact_matches") * _matches("outlet_matches")
     repeated = F.flatten(F.transform(items, lambda item: F.array_repeat(item, repeats.cast("int"))))
     products = F.when(repeats == 1, items).otherwise(repeated)
     return (
-        purchase_headers(txn, dimensions)
-        .join(baskets, "transaction_id", "left")
+        _attached(rows, dimensions.header_lookups(small=True))
         .withColumns(header_structs() | {"products": products})
         .drop("items")
     )
@@ -171,10 +186,49 @@ def render(documents: DataFrame, *carried: str) -> DataFrame:
 
 def purchase_headers(txn: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per purchase, with its number of `copies` and its card's and terminal's lookups."""
+    headers = _counted_headers(txn, dimensions.header_lookups(small=False), tasks_for(txn))
+    return _attached(headers, dimensions.header_lookups(small=True))
+
+
+def _counted_headers(txn: DataFrame, lookups: Iterable[Lookup], tasks: int) -> DataFrame:
+    """Each purchase with its `copies` and `lookups`, dealt by id as the join to its lines needs."""
     bought = purchases(txn).drop("tx_type_code")
+    rows = _attached(bought, lookups, tasks).repartition(tasks, "transaction_id")
     # Copies are exact, so grouping by every column keeps this a hash aggregate.
-    headers = bought.groupBy(*bought.columns).agg(F.count("*").alias("copies"))
-    return dimensions.by_terminal.attach(dimensions.by_card.attach(headers))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _joined_by_day(
+    txn: DataFrame, baskets: DataFrame, lookups: Iterable[Lookup], tasks: int
+) -> DataFrame:
+    """Each purchase of `txn`, which has no copies, with its `lookups` and basket.
+
+    Header, matches and items meet in the one shuffle that also gathers the days, a large day in
+    several shares. Before that, only ids and keys travel to the lookups.
+    """
+    keys, bought = ["partition_dt", "transaction_id"], purchases(txn).drop("tx_type_code")
+    rows = headers = bought.withColumn("copies", F.lit(1).cast("bigint"))
+    for lookup in lookups:
+        found = lookup.attach(bought.select(*keys, *lookup.keys), "inner", tasks)
+        rows = rows.unionByName(found.drop(*lookup.keys), allowMissingColumns=True)
+    rows = rows.unionByName(baskets, allowMissingColumns=True)
+    shares = F.ceil(F.count("*") * TASK_PARTS / rows_per_task(txn)).alias("shares")
+    purchase = Window.partitionBy(*keys, "share")
+    added = [name for name in rows.columns if name not in headers.columns]
+    return (
+        rows.join(F.broadcast(txn.groupBy("partition_dt").agg(shares)), "partition_dt", "left")
+        .withColumn("share", F.pmod(F.xxhash64("transaction_id"), "shares"))
+        .repartition(TASK_PARTS * tasks, "partition_dt", "share")
+        .withColumns({name: F.first(name, ignorenulls=True).over(purchase) for name in added})
+        .where(F.isnotnull("copies"))
+        .drop("share", "shares")
+    )
+
+
+def _attached(rows: DataFrame, lookups: Iterable[Lookup], tasks: int | None = None) -> DataFrame:
+    for lookup in lookups:
+        rows = lookup.attach(rows, tasks=tasks)
+    return rows
 
 
 def header_structs() -> dict[str, Column]:
@@ -188,30 +242,34 @@ def header_structs() -> dict[str, Column]:
     }
 
 
-def lines_of(headers: DataFrame, txn_detail: DataFrame) -> DataFrame:
-    """The lines that belong to `headers`.
+def lines_of(
+    headers: DataFrame, txn_detail: DataFrame, tasks: int | None = None, *carried: str
+) -> DataFrame:
+    """The lines that belong to `headers`, with the `carried` columns of those.
 
     Lines have no date, but ids roughly rise with time. A few ranges around the headers' ids let the
     scan skip most of the history. If the ids are too many to broadcast, only the lines in their
     dense block, and those that pass a sieve of the late ids, are shuffled for the exact join.
     """
-    key, ids = F.col("transaction_id"), headers.select("transaction_id")
+    key, ids = F.col("transaction_id"), headers.select("transaction_id", *carried)
     found = IdRanges.of(ids, "transaction_id")
     nearby = txn_detail.where(found.cover("transaction_id"))
-    wanted = Lookup.of_rows(ids.distinct(), ["transaction_id"], found.count)
+    dealt = ids if tasks is None else ids.repartition(tasks, key)
+    wanted = Lookup.of_rows(dealt.distinct(), ["transaction_id"], found.count)
     if found.count and not wanted.is_small:
         # The whole dense block counts as the one key null, so it does not fill the sieve.
         nearby = sift(nearby, F.when(~dense_block(ids, "transaction_id"), key), ids)
-    return wanted.attach(nearby, "left_semi")
+    # Spark would move a semi join below the shuffle that sizes the tasks, and so shuffle twice.
+    return wanted.attach(nearby, "inner", tasks)
 
 
-def basket_items(txn_detail: DataFrame, groups: Lookup) -> DataFrame:
-    """The sorted `items` of each transaction. Identical lines all count."""
+def basket_items(txn_detail: DataFrame, groups: Lookup, *carried: str) -> DataFrame:
+    """The `carried` columns and sorted `items` of each transaction. Identical lines all count."""
     copies = F.array_repeat(line_item(), _matches("group_matches").cast("int"))
     return (
         groups.attach(txn_detail.withColumns(typed_line_columns()))
-        .select("transaction_id", F.explode(copies).alias("item"))
-        .groupBy("transaction_id")
+        .select("transaction_id", *carried, F.explode(copies).alias("item"))
+        .groupBy("transaction_id", *carried)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
 

@@ -44,10 +44,25 @@ def write_parquet(
     return read_parquet_if_present(rows.sparkSession, target, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, target: str, partition_by: Sequence[str]) -> None:
-    """Replace the Parquet partitions that occur in `rows`, and leave the others alone."""
-    writer = _partitioned_writer(rows, partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(target, mode="overwrite")
+def replace_partitions(
+    rows: DataFrame,
+    target: str,
+    partition_by: Sequence[str],
+    *,
+    gathered: bool = False,
+    compression: str | None = None,
+) -> None:
+    """Replace the Parquet partitions that occur in `rows`, and leave the others alone.
+
+    Rows that are already `gathered` by partition are not shuffled again.
+    """
+    if gathered:
+        writer = rows.write.partitionBy(*partition_by)
+    else:
+        writer = _partitioned_writer(rows, partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(
+        target, mode="overwrite", compression=compression
+    )
 
 
 def _partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:

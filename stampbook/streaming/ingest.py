@@ -4,6 +4,7 @@ Each batch has folders `batch=<number>` of its own, which a replay of that batch
 """
 
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +90,9 @@ def stream_transaction_export(
     dimensions.prepare()
 
     def export(txn: DataFrame, batch_id: int) -> None:
-        rows = render(nest(txn, warehouse.read("txn_detail"), dimensions))
-        _append(rows.drop("transaction_id"), batch_id, f"{target}/export", "partition_dt")
+        nested = nest(txn, warehouse.read("txn_detail"), dimensions, by_day=True)
+        rows, folder = render(nested).drop("transaction_id"), f"{target}/export"
+        _append(rows, batch_id, folder, "partition_dt", gathered=True, compression="zstd")
 
     run_without_copies(read_feed(warehouse, "txn", feed).where(is_purchase()), export, target, feed)
     schema = f"{EXPORT_SCHEMA.toDDL()}, partition_dt date"
@@ -147,5 +149,6 @@ def stream_landing_files(
     )
 
 
-def _append(rows: DataFrame, batch_id: int, folder: str, *partition_by: str) -> None:
-    replace_partitions(rows.withColumn("batch", F.lit(batch_id)), folder, [*partition_by, "batch"])
+def _append(rows: DataFrame, batch_id: int, folder: str, *partition_by: str, **how: Any) -> None:
+    numbered = rows.withColumn("batch", F.lit(batch_id))
+    replace_partitions(numbered, folder, [*partition_by, "batch"], **how)

@@ -5,10 +5,14 @@ import re
 import pytest
 
 from stampbook.definitions import definition_of
+from stampbook.operators.joins import BROADCAST_BYTES_SETTING
 from stampbook.operators.skew import ROWS_PER_TASK_SETTING
+from stampbook.plans.export.documents import transaction_export
 from stampbook.plans.sales.products import category_sales, top_products_per_outlet
 from stampbook.plans.steps.export import join_header_detail
+from stampbook.streaming import ingest
 from tests.comparison import assert_matches_sql, plan_of
+from tests.odd_rows import odd_tables
 from tests.tables import one_site, purchase, session_settings
 
 
@@ -41,3 +45,35 @@ def test_top_products_take_more_tasks_for_more_lines(spark, warehouse):
 
 def test_headers_with_and_without_lines_take_more_tasks_for_more_rows(spark, warehouse):
     assert_tasks_follow_the_rows(spark, warehouse, join_header_detail)
+
+
+def shuffled_columns(plan):
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+@pytest.mark.parametrize("limit", ["-1", "1000000"])
+def test_the_streamed_export_shuffles_headers_once_and_no_json(
+    spark, warehouse, tmp_path, monkeypatch, limit
+):
+    frame, plans = type(spark.range(0)), []
+    write = frame.write.fget
+
+    def recorded(rows):
+        if "products" in rows.columns:
+            plans.append(plan_of(rows))
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(recorded))
+    data_dir, job = warehouse(**odd_tables()), ingest.stream_transaction_export
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: limit, ROWS_PER_TASK_SETTING: "100"}):
+        rows = job(spark, data_dir, target=str(tmp_path))
+    (shuffled,) = map(shuffled_columns, plans)
+    assert sum("merch_ref#" in columns for columns in shuffled) == 1
+    assert not any("products#" in columns for columns in shuffled)
+    assert_matches_sql(rows, data_dir, definition_of(job))
+
+
+def test_the_daily_export_shuffles_headers_once(spark, warehouse):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(transaction_export(spark, warehouse(**baskets(10))))
+    assert sum("merch_ref#" in columns for columns in shuffled_columns(plan)) == 1
