@@ -38,11 +38,16 @@ MAP_BINS = 2 * _MAP_REACH + 1
 _STRIDES_AT_A_TIME = 32
 _SLOTS_AT_A_TIME = _GRAMS_AT_A_TIME = 1 << 14
 
-# A slot as it is stored and sent: its key, and the predictions of its cells.
-ENTRY = np.dtype([("slot", "<i8"), ("cells", "<u4", 16)])
+# A slot as it is stored and joined: its key, and the row of predictions of its cells.
+_STORED = np.dtype([("slot", "<i8"), ("cells", "<u4", 16)])
+ROW_BYTES = _STORED["cells"].itemsize
+
+# A slot in a table: its key, and the number of its row. Most slots have seen so little that they
+# predict exactly what many others do, and a table holds such a row once.
+ENTRY = np.dtype([("slot", "<i8"), ("row", "<i4")])
 
 # The keys of slots, and a row of predictions for each. One more row gives all others even odds.
-Table = tuple[pd.Index, np.ndarray]
+Table = tuple[pd.Index, pa.DictionaryArray]
 
 
 @dataclass(frozen=True)
@@ -101,31 +106,34 @@ def predictions(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
     table = np.zeros((len(slots), 16, 4), np.int8)
     used, values = np.flatnonzero(slots.any(axis=1)), np.arange(16)
     for rows in np.split(used, range(_SLOTS_AT_A_TIME, len(used), _SLOTS_AT_A_TIME)):
-        for bit in range(4):
-            branches = slots[rows].reshape(len(rows), 2 << bit, 8 >> bit).sum(axis=2)
-            taken = values >> (3 - bit)
-            same = np.maximum(branches[:, taken] - left_out, 0) + _UNSEEN_COUNT
-            odds = np.log(same / (branches[:, taken ^ 1] + _UNSEEN_COUNT))
-            table[rows, :, bit] = np.clip(np.rint(odds * _INPUT_STEPS), -127, 127)
+        branches = slots[rows]
+        for bit in reversed(range(4)):
+            same = np.maximum(branches - left_out, 0) + _UNSEEN_COUNT
+            odds = np.log(same / (branches[:, values[: 2 << bit] ^ 1] + _UNSEEN_COUNT))
+            steps = np.clip(np.rint(odds * _INPUT_STEPS), -127, 127).astype(np.int8)
+            table[rows, :, bit] = steps[:, values >> (3 - bit)]
+            branches = branches[:, ::2] + branches[:, 1::2]
     return table.view(np.uint32).ravel()
 
 
 def entries(slots: np.ndarray, counts: np.ndarray, left_out: int = 0) -> pa.Array:
-    """An `ENTRY` for each of `slots`, with the `predictions` that its 16 `counts` make."""
-    packed = np.empty(len(slots), ENTRY)
+    """Each of `slots` as it is stored, with the `predictions` that its 16 `counts` make."""
+    packed = np.empty(len(slots), _STORED)
     packed["slot"], packed["cells"] = slots, predictions(counts, left_out).reshape(-1, 16)
-    buffers = [None, pa.py_buffer(packed.tobytes())]
-    return pa.Array.from_buffers(pa.binary(ENTRY.itemsize), len(slots), buffers).cast(pa.binary())
+    return _cut(packed.tobytes(), _STORED.itemsize).cast(pa.binary())
+
+
+def table_of(stored: pa.Array) -> Table:
+    """The table of distinct `entries`."""
+    packed = np.frombuffer(b"".join(stored.to_numpy(zero_copy_only=False)), _STORED)
+    return shared_table(packed["slot"], packed["cells"].tobytes(), np.ones(len(packed), np.int64))
 
 
-def table_of(*parts: pa.Array) -> Table:
-    """The table of the distinct `entries` in `parts`."""
-    offsets = offsets_of([len(part) for part in parts])
-    slots, cells = np.empty(offsets[-1], np.int64), np.zeros((offsets[-1] + 1, 16), np.uint32)
-    for part, start, stop in zip(parts, offsets, offsets[1:]):
-        packed = np.frombuffer(b"".join(part.to_numpy(zero_copy_only=False)), ENTRY)
-        slots[start:stop], cells[start:stop] = packed["slot"], packed["cells"]
-    return pd.Index(slots), cells
+def shared_table(slots: np.ndarray, rows: bytes, sharers: np.ndarray) -> Table:
+    """The table in which each of `rows` serves as many consecutive `slots` as it has `sharers`."""
+    numbers = np.arange(len(sharers) + 1, dtype=ENTRY["row"]).repeat(np.append(sharers, 1))
+    shared = pa.DictionaryArray.from_arrays(numbers, _cut(rows + bytes(ROW_BYTES), ROW_BYTES))
+    return pd.Index(np.ascontiguousarray(slots, ENTRY["slot"])), shared
 
 
 def gram_predictions(
@@ -137,7 +145,9 @@ def gram_predictions(
         slots, cells = settings.slots(grams[rows]), settings.cells(grams[rows])
         for index, table in tables:
             places = index.get_indexer(slots.ravel()).reshape(slots.shape)
-            found[rows] |= table.take(16 * places + cells)
+            numbers = table.indices.to_numpy().take(places).astype(np.intp)
+            predicted = np.frombuffer(table.dictionary.buffers()[1], np.uint32)
+            found[rows] |= predicted.take(16 * numbers + cells)
     return found
 
 
@@ -208,7 +218,7 @@ def text_bits(
 
         inputs = _inputs(predicted.take(chosen, axis=0)).astype(np.float32)
         odds = np.einsum("lhgt,lgt->lht", weights[lanes] / _INPUT_STEPS @ inputs, gates)
-        bins = _map_bins(odds) + MAP_BINS * np.arange(len(lanes))[:, None, None]
+        bins = _map_bins(odds, MAP_BINS * np.arange(len(lanes), dtype=np.float32)[:, None, None])
         seen = np.bincount(bins.ravel(), minlength=MAP_BINS * len(lanes)).reshape(-1, MAP_BINS)
         # Beyond a text's end no gate is open, so those bits all fell on even odds.
         seen[:, _MAP_REACH] -= 8 * (stride - is_text.sum(axis=1))
@@ -229,6 +239,10 @@ def refining_map(bits_per_bin: Sequence[float]) -> np.ndarray:
     return right / (right + right[::-1])
 
 
+def _cut(data: bytes, width: int) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(width), len(data) // width, [None, pa.py_buffer(data)])
+
+
 def _grams(texts: pa.Array, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A view of the gram at every position of the joined texts, and each text's start and size."""
     encoded = texts.fill_null("").cast(pa.binary()).to_pylist()
@@ -277,6 +291,8 @@ def _error(odds: np.ndarray) -> np.ndarray:
     return 0.5 - 0.5 * np.tanh(0.5 * odds)
 
 
-def _map_bins(odds: np.ndarray) -> np.ndarray:
-    steps = np.clip(np.rint(odds * _MAP_STEPS), -_MAP_REACH, _MAP_REACH)
-    return (steps + _MAP_REACH).astype(np.intp)
+def _map_bins(odds: np.ndarray, first: np.ndarray | int = 0) -> np.ndarray:
+    steps = odds * _MAP_STEPS
+    np.rint(steps, out=steps).clip(-_MAP_REACH, _MAP_REACH, out=steps)
+    steps += first + _MAP_REACH
+    return steps.astype(np.intp)

@@ -11,8 +11,9 @@ weights and the map then go on learning online within each text that is scored.
 the order or partitioning of the documents.
 
 Every context of the corpus has its own slot, so the model grows with it. The commonest slots are
-broadcast, as far as the session's limit allows. The rest stay in a stored table and are joined to
-the texts that need them. No score depends on that limit either.
+broadcast, as far as the session's limit allows, and those with equal predictions share one copy of
+them. The rest stay in a stored table and are joined to the texts that need them. No score depends
+on that limit either.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampbook.llm import bit_mixer
-from stampbook.llm.bit_mixer import ENTRY, GATE_COUNT, MAP_BINS, MixerSettings, Table
+from stampbook.llm.bit_mixer import ENTRY, GATE_COUNT, MAP_BINS, ROW_BYTES, MixerSettings, Table
 from stampbook.llm.corpus import or_empty, with_findings
 from stampbook.llm.words import block_slices, list_array, run_starts, text_blocks
 from stampbook.operators.joins import broadcast_limit, salted_join
@@ -158,7 +159,10 @@ def _combined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Rec
 
 
 def _slot_entries(grams: DataFrame, settings: MixerSettings) -> DataFrame:
-    """Every `slot`, its `band` of frequency, and its entry as `counted` and with one `left_out`."""
+    """Every `slot`, its `band` of frequency, and its entry as `counted` and with one `left_out`.
+
+    Slots with the same counts have the same `pattern`, and share a row of either kind.
+    """
 
     def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,26 +186,38 @@ def _slot_entries(grams: DataFrame, settings: MixerSettings) -> DataFrame:
         .repartition("slot")
         .groupBy("slot")
         .agg(counts.alias("counts"), F.floor(_BANDS * F.log2(F.sum(count))).alias("band"))
-        .mapInArrow(entries_of, "slot bigint, band bigint, counted binary, left_out binary")
+        .withColumn("pattern", F.xxhash64("counts"))
+        .mapInArrow(
+            entries_of, "slot bigint, band bigint, pattern bigint, counted binary, left_out binary"
+        )
     )
 
 
 def _highest_rare_band(entries: DataFrame) -> int | None:
     """The first band from the top that the broadcast has no room for, or None if all fit."""
-    room = broadcast_limit(entries.sparkSession) // ENTRY.itemsize
-    for band, count in sorted(entries.groupBy("band").count().collect(), reverse=True):
-        room -= count
+    # A shared row takes room in the highest band that has it.
+    rows = entries.groupBy("pattern").agg(F.max("band").alias("band"))
+    sizes = entries.select("band", F.lit(ENTRY.itemsize).alias("size"))
+    sizes = sizes.union(rows.select("band", F.lit(ROW_BYTES)))
+    room = broadcast_limit(entries.sparkSession)
+    for band, size in sorted(sizes.groupBy("band").sum("size").collect(), reverse=True):
+        room -= size
         if room < 0:
             return band
     return None
 
 
 def _shared_out(entries: DataFrame, column: str, rare_band: int | None) -> Slots:
-    entry, rare = F.col(column).alias("entry"), None
+    entry, row = F.col(column).alias("entry"), F.substring(column, -ROW_BYTES, ROW_BYTES)
+    rare = None
     if rare_band is not None:
         rare = entries.where(F.col("band") <= rare_band).select("slot", entry)
         entries = entries.where(F.col("band") > rare_band)
-    common = bit_mixer.table_of(*entries.select(entry).toArrow()["entry"].chunks)
+    shared = entries.select(row.alias("row"), "slot").groupBy("row")
+    rows, slots = shared.agg(F.collect_list("slot")).toArrow().columns
+    slots, rows = slots.combine_chunks(), b"".join(rows.to_numpy())
+    sharers = slots.value_lengths().to_numpy()
+    common = bit_mixer.shared_table(slots.flatten().to_numpy(), rows, sharers)
     return Slots(entries.sparkSession.sparkContext.broadcast(common), rare)
 
 

@@ -1,6 +1,7 @@
 """The context mixer and its word-model baseline."""
 
 import math
+import pickle
 import random
 import re
 import zlib
@@ -158,6 +159,19 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, large_scale, train
     assert (split.weights == whole.weights).all()
 
 
+def test_slots_with_equal_predictions_share_their_room_in_the_broadcast(spark):
+    # Random letters, made up for the test, give many contexts that occur only once.
+    text = "".join(random.Random(9).choices("abcdefghijklmnopqrstuvwxyz", k=5000))
+    docs, limit = table(spark, [(1, text)]), 1 << 20
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(limit)}):
+        whole = train_context_mixer(docs)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(limit // 8)}):
+        split = train_context_mixer(docs)
+    assert whole.slots.rare is None and 64 * len(broadcast_slots(whole)) > limit
+    assert len(pickle.dumps(whole.slots.common.value)) <= limit
+    assert broadcast_slots(split) and len(pickle.dumps(split.slots.common.value)) <= limit // 8
+
+
 def test_an_untrained_model_takes_eight_bits_per_byte(spark):
     untrained = train_context_mixer(table(spark, []), SMALL)
     assert bits_of(untrained, ["", "né"]).tolist() == [8, 32]
